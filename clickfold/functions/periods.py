@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickfold.schemas import DAY, GRAIN_NAMES, MONTH, YEAR
 
 EPOCH = date(1970, 1, 1)
+MICROS_PER_DAY = 86_400_000_000
 
 
 def day_bucket(moment: Column | str) -> Column:
@@ -55,10 +56,19 @@ def week_slot(week: Column) -> Column:
     return F.when(week % 2 == 0, "even").when(week.isNotNull(), "odd")
 
 
+def epoch_minutes(moment: str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to a time without zone, as a wall clock counts them."""
+    return F.unix_date(day_bucket(moment)).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+
+
+def from_epoch_minutes(minutes: Column) -> Column:
+    """The inverse of :func:`epoch_minutes`."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + minutes * F.expr("INTERVAL 1 MINUTE")
+
+
 def epoch_micros(moment: str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a time without zone, as a wall clock counts them."""
-    whole_minutes = F.unix_date(day_bucket(moment)).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
-    return whole_minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")
+    """Like :func:`epoch_minutes`, in microseconds."""
+    return epoch_minutes(moment) * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")
 
 
 def hour_start(moment: str) -> Column:

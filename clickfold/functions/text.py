@@ -24,8 +24,9 @@ def _accent_table() -> tuple[str, str]:
     return "".join(bases) + _COMBINING_ACCENTS, "".join(bases.values())
 
 
-def strip_accents(text: Column) -> Column:
+def strip_accents(text: Column | str) -> Column:
     """``text`` without accents. ASCII text, the usual case, skips the lookup per character."""
+    text = F.col(text) if isinstance(text, str) else text
     is_ascii = F.length(text) == F.octet_length(text)
     return F.when(is_ascii, text).otherwise(F.translate(text, *_accent_table()))
 
@@ -35,7 +36,7 @@ def match_key(text: Column | str) -> Column:
 
     It is a plain string rather than a collated one, so grouping on it stays a hash aggregation.
     """
-    return F.upper(strip_accents(F.rtrim(text)))
+    return F.upper(F.rtrim(strip_accents(text)))
 
 
 def uncut_text(dimension: str) -> Column:
@@ -43,6 +44,12 @@ def uncut_text(dimension: str) -> Column:
     return F.substring_index(dimension, "/", 3) if dimension == "referrer" else F.col(dimension)
 
 
+def length_limit(dimension: str) -> Column:
+    """The length limit of the dimension that the column ``dimension`` names."""
+    cases = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in LENGTH_LIMITS.items())
+    return F.expr(f"CASE {dimension} {cases} END")
+
+
 def dimension_text(dimension: str) -> Column:
     """A click's text in ``dimension``, cut to the length that the dictionary stores."""
     return F.substring(uncut_text(dimension), 1, LENGTH_LIMITS[dimension])
@@ -53,6 +60,11 @@ def referrer_origin() -> Column:
     return F.rtrim(dimension_text("referrer"))
 
 
+def plain_origin() -> Column:
+    """:func:`referrer_origin` in lower case and without accents: one spelling per site, without a dictionary."""
+    return F.lower(strip_accents(referrer_origin()))
+
+
 def origin_host(origin: Column | str) -> Column:
     """The lower-case host of an origin, without scheme, port or one leading 'www.'."""
     return F.regexp_extract(F.trim(F.lower(origin)), r"^(?:[a-z]+://)?(?:www\.)?([^/:?#]*)", 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import day_bucket, hour_start
-from clickfold.functions.text import referrer_origin, strip_accents
+from clickfold.functions.text import plain_origin
 from clickfold.operators.joins import lookup
 from clickfold.runtime import checkpointed
 
@@ -42,7 +42,7 @@ def score_bot_traffic(clicks: DataFrame, rules: BotRules | None = None) -> DataF
         hour_start("clicked_at").alias("hour"),
         day_bucket("clicked_at").alias("day"),
         F.col("url_id").cast("string").alias("link"),
-        F.lower(strip_accents(referrer_origin())).alias("referrer"),
+        plain_origin().alias("referrer"),
         (anonymous | F.col("browser").rlike(rules.agent_pattern)).alias("agent"),
     )
     # Offenders are rare, so their lists are usually broadcast and the clicks themselves never shuffled.

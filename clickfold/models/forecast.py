@@ -1,15 +1,14 @@
 """Predictions of each link's coming clicks, from models fitted across all links on earlier weeks."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.models.history import HISTORY_DAYS, WEEKS, linear_score, link_histories, training_cutoffs
-from clickfold.runtime import cached
+from clickfold.models.history import HISTORY_DAYS, link_histories, training_cutoffs
+from clickfold.models.regression import fit_median, fit_probability
+from clickfold.runtime import checkpointed
 
 # The weakest of the four weeks measures a link's lasting audience, and tells it from a burst that will fade.
 CLICK_FEATURES = {
@@ -17,51 +16,37 @@ CLICK_FEATURES = {
     "rest_of_week": "week_1 - last_two_days",
     "week_before": "week_2",
     "older": "week_3 + week_4",
-    "lasting": f"least({', '.join(WEEKS)})",
+    "lasting": "least(week_1, week_2, week_3, week_4)",
 }
 DORMANCY_FEATURES = {
-    "volume": f"log1p({' + '.join(WEEKS)})",
+    "volume": "log1p(recent_clicks)",
     "latest_volume": "log1p(week_1)",
     "regularity": "log1p(active_days)",
     "idleness": f"idle_days / {HISTORY_DAYS}",
     "age": f"age_days / {HISTORY_DAYS}",
 }
-# Residuals below this many clicks weigh no more than it, which keeps the reweighting stable.
-MIN_RESIDUAL = 0.25
 
 
-def _with_features(histories: DataFrame, features: dict[str, str]) -> DataFrame:
-    rows = histories.withColumns({name: F.expr(formula).cast("double") for name, formula in features.items()})
-    return rows.withColumn("features", array_to_vector(F.array(*features)))
+def _with_features(histories: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    columns = (f"double({formula}) AS {name}" for name, formula in features.items())
+    return histories.selectExpr("url_id", "recent_clicks", "week_1", "following", *columns)
 
 
 def forecast_link_clicks(time_counts: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
     """Predict the clicks of the week after ``cutoff`` for every link clicked in the four weeks up to it.
 
-    Only rows up to ``cutoff`` influence ``predicted``; ``actual`` is there to check it once the week has passed.
+    The model learns the change from the last week, so with nothing to learn from it predicts none. It minimises
+    absolute rather than squared errors, which would let a few viral links decide it. Only rows up to ``cutoff``
+    influence ``predicted``; ``actual`` is there to check it once the week has passed.
     """
     examples = link_histories(time_counts, training_cutoffs(cutoff, 7, training_weeks), 7)
-    with cached(_with_features(examples, CLICK_FEATURES)) as training:
-        forecast = _fit_median(training)
+    training = checkpointed(_with_features(examples, CLICK_FEATURES))
+    change = fit_median(training, list(CLICK_FEATURES), F.expr("following - week_1"), F.expr("1 + recent_clicks / 4"))
     current = _with_features(link_histories(time_counts, [cutoff], 7), CLICK_FEATURES)
-    predicted = current.withColumn("predicted", F.round(F.greatest(forecast, F.lit(0.0)), 4))
+    predicted = current.withColumn("predicted", F.greatest(F.col("week_1") + change, F.lit(0.0)))
     return predicted.selectExpr("url_id", "week_1 AS last_week", "following AS actual", "predicted")
 
 
-def _fit_median(training: DataFrame, passes: int = 4) -> Column:
-    """Least absolute deviations by reweighted least squares: plain least squares would chase a few viral links."""
-    count, least, most = training.agg(F.count("*"), F.min("following"), F.max("following")).first()
-    if count <= len(CLICK_FEATURES) or least == most:
-        return F.col("week_1")
-    spread = F.expr(f"1 + ({' + '.join(WEEKS)}) / {len(WEEKS)}")
-    regression = LinearRegression(labelCol="following", weightCol="weight", solver="normal", regParam=1e-6)
-    for _ in range(passes):
-        model = regression.fit(training.withColumn("weight", 1 / spread))
-        fitted = linear_score(list(CLICK_FEATURES), model.coefficients, model.intercept)
-        spread = F.greatest(F.abs(F.col("following") - fitted), F.lit(MIN_RESIDUAL))
-    return fitted
-
-
 def predict_dormant_links(
     time_counts: DataFrame, cutoff: date, horizon_days: int = 14, training_weeks: int = 3
 ) -> DataFrame:
@@ -71,21 +56,7 @@ def predict_dormant_links(
     """
     dormant = F.col("following") == 0
     examples = link_histories(time_counts, training_cutoffs(cutoff, horizon_days, training_weeks), horizon_days)
-    with cached(_with_features(examples, DORMANCY_FEATURES).withColumn("label", dormant.cast("double"))) as training:
-        probability = _fit_probability(training)
+    training = checkpointed(_with_features(examples, DORMANCY_FEATURES))
+    probability = fit_probability(training, list(DORMANCY_FEATURES), dormant)
     current = _with_features(link_histories(time_counts, [cutoff], horizon_days), DORMANCY_FEATURES)
-    return current.select(
-        "url_id",
-        F.expr(" + ".join(WEEKS)).alias("recent_clicks"),
-        dormant.alias("dormant"),
-        F.round(probability, 6).alias("probability"),
-    )
-
-
-def _fit_probability(training: DataFrame) -> Column:
-    """Logistic regression or, unless both outcomes have been seen, their smoothed share."""
-    count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-    model = LogisticRegression(regParam=1 / count, maxIter=25, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-linear_score(list(DORMANCY_FEATURES), model.coefficients, model.intercept)))
+    return current.select("url_id", "recent_clicks", dormant.alias("dormant"), probability.alias("probability"))

@@ -3,48 +3,43 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.functions.counts import clicks_where, has_grain
+from clickfold.functions.counts import has_grain
 from clickfold.schemas import DAY
 
 HISTORY_DAYS = 28
-WEEKS = tuple(f"week_{number + 1}" for number in range(HISTORY_DAYS // 7))
 
+# Aggregates over a link's day rows, where ``ago`` counts days back from the cutoff. Only the last looks past it.
+SUMMARY = {
+    "recent_clicks": "sum(if(ago >= 0, clicks, 0))",
+    "last_two_days": "sum(if(ago BETWEEN 0 AND 1, clicks, 0))",
+    "week_1": "sum(if(ago BETWEEN 0 AND 6, clicks, 0))",
+    "week_2": "sum(if(ago BETWEEN 7 AND 13, clicks, 0))",
+    "week_3": "sum(if(ago BETWEEN 14 AND 20, clicks, 0))",
+    "week_4": "sum(if(ago BETWEEN 21 AND 27, clicks, 0))",
+    "active_days": "bit_count(bit_or(if(ago >= 0, shiftleft(1L, ago), 0L)))",
+    "idle_days": "min(if(ago >= 0, ago, NULL))",
+    "age_days": "max(ago)",
+    "following": "sum(if(ago < 0, clicks, 0))",
+}
 
-def link_histories(time_counts: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
-    """One row per cutoff day and link clicked in the four weeks up to it.
 
-    ``week_1`` (the latest) to ``week_4``, ``last_two_days``, ``active_days``, ``idle_days`` and ``age_days`` describe
-    those weeks. ``following`` holds the clicks of the next ``horizon_days`` and is the only column that knows them.
-    """
+def link_histories(time_counts: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """The ``SUMMARY`` of each cutoff day and link clicked in the four weeks up to it."""
     first, last = min(cutoffs) - timedelta(days=HISTORY_DAYS - 1), max(cutoffs) + timedelta(days=horizon_days)
-    days = time_counts.where(has_grain(DAY) & F.col("bucket").between(first, last))
-    framed = days.withColumn("cutoff", F.explode(F.lit(list(cutoffs)))).withColumn("ago", F.datediff("cutoff", "bucket"))
-    ago = F.col("ago")
-    known = F.when(ago >= 0, ago)
-    histories = (
-        framed.where(ago.between(-horizon_days, HISTORY_DAYS - 1))
+    return (
+        time_counts.where(has_grain(DAY) & F.col("bucket").between(first, last))
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .withColumn("ago", F.datediff("cutoff", "bucket"))
+        .where(F.col("ago").between(-horizon_days, HISTORY_DAYS - 1))
         .groupBy("url_id", "cutoff")
-        .agg(
-            *(clicks_where(ago.between(7 * i, 7 * i + 6)).alias(week) for i, week in enumerate(WEEKS)),
-            clicks_where(ago.between(0, 1)).alias("last_two_days"),
-            F.expr("bit_count(bit_or(if(ago >= 0, shiftleft(1L, ago), 0L)))").alias("active_days"),
-            F.min(known).alias("idle_days"),
-            F.max(known).alias("age_days"),
-            clicks_where(ago < 0).alias("following"),
-        )
+        .agg(*(F.expr(formula).alias(name) for name, formula in SUMMARY.items()))
+        .where("active_days > 0")
     )
-    return histories.where("active_days > 0")
 
 
 def training_cutoffs(cutoff: date, horizon_days: int, count: int) -> list[date]:
     """Earlier cutoffs, a week apart, whose whole horizon is known by ``cutoff``."""
     return [cutoff - timedelta(days=horizon_days + 7 * weeks) for weeks in range(count)]
-
-
-def linear_score(features: Sequence[str], coefficients: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a column expression, so that scoring stays in generated code."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, coefficients, strict=True))
-    return sum(terms, F.lit(float(intercept)))

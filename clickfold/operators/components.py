@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.operators.joins import lookup
-from clickfold.runtime import checkpointed
+from clickfold.runtime import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         size = edges.count()
         if not size:
             break
-        leaders = checkpointed(_leaders(edges, seed))
+        leaders = _leaders(edges, seed)
         passes.append((leaders, size))
         edges = _simplified(_relabel(_relabel(edges, "node", leaders, size), "neighbour", leaders, size))
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.where("node <> neighbour").distinct())
+    return staged(edges.where("node <> neighbour").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -4,15 +4,17 @@ All dimensions go through one plan: a dictionary here is (dimension, value_id, v
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.functions.text import dimension_text, match_key
+from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators.joins import lookup
 from clickfold.operators.ordering import number_rows
 from clickfold.operators.rollups import count_clicks
-from clickfold.runtime import checkpointed
+from clickfold.runtime import checkpointed, in_parallel
 from clickfold.schemas import DIMENSION_KEY, DIMENSIONS
 
 VALUE_KEY = ("dimension", "match_key")
@@ -20,27 +22,40 @@ ENTRY_KEY = ("dimension", "value_id")
 ENTRY_COLUMNS = (*ENTRY_KEY, "value")
 
 
-def spellings(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per click and dimension in which it has a text: the ``keep`` columns, dimension and value."""
-    texts = clicks.select(*keep, *(dimension_text(name).alias(name) for name in dimensions))
-    return texts.unpivot(list(keep), list(dimensions), "dimension", "value").where("value IS NOT NULL")
+def texts(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per click and dimension in which it has a ``text``, not yet cut to length, with the ``keep`` columns."""
+    wide = clicks.select(*keep, *(uncut_text(name).alias(name) for name in dimensions))
+    return wide.unpivot(list(keep), list(dimensions), "dimension", "text").where("text IS NOT NULL")
+
+
+def cut(rows: DataFrame) -> DataFrame:
+    """Turn ``text`` into the ``value`` that a dictionary can store."""
+    return rows.withColumn("value", F.substring("text", 1, length_limit("dimension"))).drop("text")
 
 
 def keyed(values: DataFrame) -> DataFrame:
-    """Add the ``match_key`` of ``value``. Null matches nothing, so those rows go."""
-    return values.where("value IS NOT NULL").withColumn("match_key", match_key("value"))
+    """Add the ``match_key`` of ``value``, which must not be null."""
+    # A join on a nullable key gains a null check that is pushed below aggregations and folds every raw row again.
+    return values.withColumn("match_key", F.coalesce(match_key("value"), F.lit("")))
+
+
+def spellings(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The (dimension, value) pairs of ``clicks``, exactly as spelt, with their ``clicks``.
+
+    Texts are cut after counting, which spares that work on raw rows. Overlong ones may thus give a value twice.
+    """
+    return cut(texts(clicks, dimensions).groupBy("dimension", "text").agg(F.expr("count(*) AS clicks")))
 
 
 def distinct_values(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """One row per dimension and match key, with its least spelling, less trailing spaces, as ``value``."""
-    # Taking the minimum of a string sorts its input, so exact repeats are hashed away first.
-    seen = keyed(spellings(clicks, dimensions).distinct())
-    return seen.groupBy(*VALUE_KEY).agg(F.min(F.rtrim("value")).alias("value"))
+    """One row per dimension and match key: its least spelling, less trailing spaces, as ``value``, and its clicks."""
+    by_key = keyed(spellings(clicks, dimensions)).groupBy(*VALUE_KEY)
+    return by_key.agg(F.expr("min(rtrim(value)) AS value"), F.expr("sum(clicks) AS clicks"))
 
 
 def dictionary_index(dictionary: DataFrame) -> DataFrame:
     """The id under which each match key is counted: the lowest, where a dictionary has a value twice."""
-    return keyed(dictionary).groupBy(*VALUE_KEY).agg(F.min("value_id").alias("value_id"))
+    return keyed(dictionary.where("value IS NOT NULL")).groupBy(*VALUE_KEY).agg(F.expr("min(value_id) AS value_id"))
 
 
 def build_dictionary(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -49,74 +64,102 @@ def build_dictionary(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
     return numbered.selectExpr("dimension", "place AS value_id", "value")
 
 
-def assign_ids(values: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """An id for every match key among ``values``: (dimension, match_key, value, value_id, is_new).
+@dataclass(frozen=True)
+class Assignment:
+    """Ids for a set of values.
 
-    Known values get their stored id. The others are numbered in key order after their dimension's highest id, so
-    the result depends neither on partitioning nor on retries.
+    Attributes:
+        ids: The (dimension, match_key, value_id) of every value.
+        size: The number of rows in ``ids``.
+        new_entries: The dictionary entries to add for the values that were unknown.
+        grown: The dimensions that have such entries.
     """
-    seen = values.selectExpr("dimension", "rtrim(value) AS value").distinct()
-    both = keyed(seen.unionByName(dictionary, allowMissingColumns=True))
-    matched = both.groupBy(*VALUE_KEY).agg(
-        F.min(F.when(F.isnull("value_id"), F.col("value"))).alias("value"), F.min("value_id").alias("value_id")
-    )
-    wanted = matched.where("value IS NOT NULL").withColumn("is_new", F.isnull("value_id"))
-    numbered = number_rows(wanted, ["match_key"], within=["dimension", "is_new"])
 
-    highest = dictionary.groupBy("dimension").agg(F.max("value_id")).collect()
-    start = F.coalesce(*(F.when(F.col("dimension") == name, last_id) for name, last_id in highest), F.lit(0))
-    return numbered.withColumn("value_id", F.coalesce("value_id", start + F.col("place"))).drop("place")
+    ids: DataFrame
+    size: int
+    new_entries: DataFrame
+    grown: tuple[str, ...]
 
 
-def new_entries(ids: DataFrame) -> DataFrame:
-    """The dictionary entries that a result of :func:`assign_ids` calls for."""
-    return ids.where("is_new").select(*ENTRY_COLUMNS)
+def assign_ids(values: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None) -> Assignment:
+    """Find or make an id for each (dimension, value) row of ``values``.
+
+    Known values get their lowest stored id. The others are numbered in key order after their dimension's highest
+    id, so the result depends neither on partitioning nor on retries. Ids in ``counts`` are taken too, even without
+    an entry: a new value must not inherit the clicks of a lost one.
+    """
+    taken = dictionary if counts is None else dictionary.select(*ENTRY_KEY).union(counts.select(*ENTRY_KEY))
+    both = values.selectExpr("dimension", "NULL AS value_id", "value").unionByName(dictionary.where("value IS NOT NULL"))
+    by_key = keyed(both).groupBy(*VALUE_KEY)
+    matches = by_key.agg(
+        F.expr("min(value_id) AS value_id"), F.expr("min(if(value_id IS NULL, rtrim(value), NULL)) AS value")
+    )
+    matched, highest = in_parallel(
+        values.sparkSession,
+        partial(checkpointed, matches.where("value IS NOT NULL")),
+        taken.groupBy("dimension").max("value_id").collect,
+    )
+    sizes = matched.groupBy("dimension").agg(F.expr("count(*) AS seen"), F.expr("count_if(value_id IS NULL) AS new"))
+    sizes = sizes.collect()
+
+    unknown = matched.where("value_id IS NULL")
+    numbered = number_rows(unknown, ["match_key"], within=["dimension"], row_count=sum(size.new for size in sizes))
+    start = F.coalesce(*(F.when(F.col("dimension") == name, last_id) for name, last_id in highest), F.lit(0))
+    added = numbered.withColumn("value_id", start + F.col("place")).drop("place")
+    return Assignment(
+        ids=matched.where("value_id IS NOT NULL").union(added).drop("value"),
+        size=sum(size.seen for size in sizes),
+        new_entries=added.select(*ENTRY_COLUMNS),
+        grown=tuple(size.dimension for size in sizes if size.new),
+    )
 
 
 def extend_dictionary(dictionary: DataFrame, clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The dictionary, unchanged, and an entry marked ``is_new`` for each value of ``clicks`` that it lacks."""
-    added = new_entries(assign_ids(spellings(clicks, dimensions), dictionary))
+    added = assign_ids(spellings(clicks, dimensions), dictionary).new_entries
     return dictionary.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def encode_dimension(rows: DataFrame, ids: DataFrame, id_rows: int | None = None) -> DataFrame:
-    """Add the ``value_id`` of each row's dimension and match key. Rows whose value is unknown drop out.
+def encode_dimension(values: DataFrame, ids: DataFrame, id_rows: int | None = None) -> DataFrame:
+    """Add the ``value_id`` of each row's dimension and value. Rows whose value is unknown drop out.
 
     ``ids`` comes from :func:`assign_ids` or :func:`dictionary_index`, and has at most ``id_rows`` rows.
     """
-    return lookup(rows, ids.select(*VALUE_KEY, "value_id"), VALUE_KEY, id_rows).where("value_id IS NOT NULL")
+    return lookup(keyed(values), ids, VALUE_KEY, id_rows).where("value_id IS NOT NULL")
+
+
+def dimension_deltas(
+    clicks: DataFrame, ids: DataFrame, id_rows: int | None = None, dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """Clicks per link, dimension and value id, in one row per spelling: a merge adds those up anyway.
+
+    Counting comes first, so texts are folded and looked up once per link rather than once per click.
+    """
+    counts = count_clicks(texts(clicks, dimensions, keep=["url_id", "owner_id"]), ["url_id", "dimension", "text"])
+    return encode_dimension(cut(counts), ids, id_rows).select(*DIMENSION_KEY, "owner_id", "clicks")
 
 
 def clicks_by_key(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Count clicks per link, dimension and match key."""
-    values = spellings(clicks, dimensions, keep=["url_id", "owner_id"])
-    return count_clicks(keyed(values), ["url_id", *VALUE_KEY])
+    return count_clicks(keyed(cut(texts(clicks, dimensions, keep=["url_id", "owner_id"]))), ["url_id", *VALUE_KEY])
 
 
 def clicks_by_value(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Count clicks per link, dimension and value, shown in its least spelling among all ``clicks``."""
-    values = checkpointed(distinct_values(clicks, dimensions))
+    values = checkpointed(distinct_values(clicks, dimensions)).drop("clicks")
     named = lookup(clicks_by_key(clicks, dimensions), values, VALUE_KEY)
     return named.select("url_id", "dimension", "value", "owner_id", "clicks")
 
 
-def clicks_by_id(
-    clicks: DataFrame, ids: DataFrame, dimensions: Sequence[str] = DIMENSIONS, id_rows: int | None = None
-) -> DataFrame:
-    """Count clicks per link, dimension and value id. The join with ``ids`` sees counts, not raw rows."""
-    encoded = encode_dimension(clicks_by_key(clicks, dimensions), ids, id_rows)
-    return encoded.select(*DIMENSION_KEY, "owner_id", "clicks")
-
-
 def encode_clicks(clicks: DataFrame, dictionary: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Replace each dimension's text by ``<dimension>_id``, null where nothing matches. Every row stays."""
     sizes = dict(dictionary.groupBy("dimension").count().collect())
     kept = [name for name in clicks.columns if name not in dimensions]
+    clicks = clicks.withColumns({name: dimension_text(name) for name in dimensions})
     for name in dimensions:
         index = dictionary_index(dictionary.where(F.col("dimension") == name))
-        ids = index.selectExpr("match_key", f"value_id AS {name}_id")
-        clicks = clicks.withColumn("match_key", match_key(dimension_text(name)))
-        clicks = lookup(clicks, ids, ["match_key"], sizes.get(name, 0))
+        ids = index.selectExpr(f"match_key AS {name}", f"value_id AS {name}_id")
+        clicks = lookup(clicks.withColumn(name, match_key(name)), ids, [name], sizes.get(name, 0))
     return clicks.select(*kept, *(f"{name}_id" for name in dimensions))
 
 

@@ -9,6 +9,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickfold.runtime import checkpointed, local_table
 
+# Rows that one task may number, where their count is known.
+ROWS_PER_TASK = 100_000
+
 
 def top_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
@@ -32,26 +35,35 @@ def top_rows_with_total(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), amount: str | None = None
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), row_count: int | None = None
 ) -> DataFrame:
     """Give all rows a ``place`` from 1 in ``order``, which must have no ties, in each of a few groups.
 
-    With ``amount``, an integer column, rows also get its ``running_total`` and their group's ``total``.
+    A caller that has counted the rows can pass ``row_count``, and is spared several passes if they are few.
+    """
+    if row_count is not None and row_count <= ROWS_PER_TASK:
+        return rows.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long"))
+    return running_totals(rows, order, F.lit(0), within).drop("running_total", "total")
+
 
-    The order is cut into ranges that are numbered independently, then shifted by the rows that precede each. The
-    cuts come from a sample, so the numbered ranges are checkpointed: every later pass must see the same ones.
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amount: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows like :func:`number_rows`, with the ``running_total`` of an integer ``amount`` and its ``total``.
+
+    The order is cut into ranges that are summed independently, then shifted by what precedes each. The cuts come
+    from a sample, so the summed ranges are checkpointed: every later pass must see the same ones.
     """
     slices = [*within, "_slice"]
     so_far = Window.partitionBy(*slices).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weight = F.col(amount) if amount else F.lit(0)
     sliced = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
     numbered = checkpointed(
-        sliced.withColumns({"_place": F.row_number().over(so_far), "_running": F.sum(weight).over(so_far)})
+        sliced.withColumns({"_place": F.row_number().over(so_far), "_running": F.sum(amount).over(so_far)})
+    )
+    sizes = numbered.groupBy(*slices).agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
+    return numbered.join(F.broadcast(_slice_offsets(sizes, within)), slices).selectExpr(
+        *rows.columns, "_rows_before + _place AS place", "_amount_before + _running AS running_total", "total"
     )
-    sizes = numbered.groupBy(*slices).agg(F.count("*").alias("rows"), F.sum(weight).alias("amount"))
-    totals = ["_amount_before + _running AS running_total", "total"] if amount else []
-    shifted = numbered.join(F.broadcast(_slice_offsets(sizes, within)), slices)
-    return shifted.selectExpr(*rows.columns, "_rows_before + _place AS place", *totals)
 
 
 def _slice_offsets(sizes: DataFrame, within: Sequence[str]) -> DataFrame:

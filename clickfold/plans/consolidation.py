@@ -20,20 +20,21 @@ def absorb(store: Store, other: Store) -> DataFrame:
     if other.root in (store.root, *absorbed):
         raise StoreError(f"the counters of {other.root} are in {store.root} already")
 
-    ours, theirs = store.dictionary(), other.dictionary()
-    ids = dictionaries.assign_ids(theirs, ours)
+    ours, theirs = store.dictionary(), other.dictionary().where("value IS NOT NULL")
+    stored = store.read("dimension_counts")
+    assigned = dictionaries.assign_ids(theirs, ours, stored)
     their_keys = dictionaries.keyed(theirs).selectExpr(*dictionaries.VALUE_KEY, "value_id AS source_id")
-    pairs = their_keys.join(ids, list(dictionaries.VALUE_KEY)).withColumn("source", F.lit(other.root))
+    pairs = their_keys.join(assigned.ids, list(dictionaries.VALUE_KEY)).withColumn("source", F.lit(other.root))
     mapping = store.append("imported_ids", pairs).drop("source")
 
-    merged = merges.merge_dimension_counts(store.read("dimension_counts"), _translated(other, mapping))
+    merged = merges.merge_dimension_counts(stored, _translated(other, mapping))
     store.marks["absorbed stores"] = [*absorbed, other.root]
     publish_tables(
         store,
         {
             "dimension_counts": merged,
             "time_counts": merges.merge_counts(store.read("time_counts"), other.read("time_counts"), TIME_KEY),
-            **dictionary_tables(ours.unionByName(dictionaries.new_entries(ids))),
+            **dictionary_tables(ours.unionByName(assigned.new_entries)),
         },
     )
     return merged

@@ -95,13 +95,17 @@ class Fold:
         self._upsert("time_counts", clicks, merge)
 
     def _count_dimensions(self, clicks: DataFrame) -> None:
-        ids = dictionaries.assign_ids(dictionaries.spellings(clicks), self.store.dictionary())
-        sizes = ids.groupBy("dimension").agg(F.count("*").alias("values"), F.bool_or("is_new").alias("grows")).collect()
-        delta = dictionaries.clicks_by_id(clicks, ids, id_rows=sum(size["values"] for size in sizes))
+        values = dictionaries.spellings(clicks)
+        assigned = dictionaries.assign_ids(values, self.store.dictionary(), self.store.read("dimension_counts"))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.size)
+            return merges.merge_dimension_counts(stored, delta)
+
         in_parallel(
             self.store.spark,
-            partial(self._upsert, "dimension_counts", clicks, partial(merges.merge_dimension_counts, delta=delta)),
-            *(partial(self._extend, size.dimension, dictionaries.new_entries(ids)) for size in sizes if size.grows),
+            partial(self._upsert, "dimension_counts", clicks, merge),
+            *(partial(self._extend, dimension, assigned.new_entries) for dimension in assigned.grown),
         )
 
     def _extend(self, dimension: str, entries: DataFrame) -> None:

@@ -16,7 +16,7 @@ from clickfold.sources.dumps import parse_dump
 from clickfold.sources.files import Files
 from clickfold.sources.layout import cluster_table
 from clickfold.sources.store import Store
-from clickfold.streaming.runner import into_store, read_click_stream
+from clickfold.streaming.runner import file_stream, into_store, read_click_stream
 
 # A load commits after this much text, which bounds both its cache and the work that a failure loses.
 DUMP_BYTES_PER_BATCH = 256 << 30
@@ -51,7 +51,7 @@ def load_dump(spark: SparkSession, folder: str, root: str, schema: StructType =
 
     Other rows go to the quarantine with their defect, and unreadable lines with their text as well.
     """
-    lines = spark.readStream.option("maxBytesPerTrigger", DUMP_BYTES_PER_BATCH).text(folder)
+    lines = file_stream(spark).option("maxBytesPerTrigger", DUMP_BYTES_PER_BATCH).text(folder)
     reason = F.when(F.isnotnull("raw_line"), "unreadable").otherwise(defect())
 
     def sort_out(store: Store, batch: DataFrame) -> None:

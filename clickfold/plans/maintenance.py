@@ -125,7 +125,7 @@ def retract_week(store: Store, week: int | None = None) -> DataFrame:
     index = dictionaries.dictionary_index(dictionary)
     deltas = {
         "time_counts": clicks_by_period(clicks),
-        "dimension_counts": dictionaries.clicks_by_id(clicks, index, id_rows=dictionary.count()),
+        "dimension_counts": dictionaries.dimension_deltas(clicks, index, dictionary.count()),
     }
     corrected = {
         table: merges.subtract_counts(store.read(table), deltas[table], key) for table, key in COUNTER_KEYS.items()

@@ -34,11 +34,11 @@ def referrer_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling in the history, with the key under which it is matched."""
-    return dictionaries.keyed(dictionaries.spellings(read(spark, data_dir, "click_history")).distinct())
+    return dictionaries.keyed(dictionaries.cut(dictionaries.texts(read(spark, data_dir, "click_history"))).distinct())
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different values of each dimension in the history, each in its least spelling."""
+    """The different values of each dimension in the history, each in its least spelling and with its clicks."""
     return dictionaries.distinct_values(read(spark, data_dir, "click_history")).drop("match_key")
 
 
@@ -61,8 +61,7 @@ def build_referrer_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the entries that the pending clicks would add to the dictionaries, with the ids that they would get."""
     tables = open_tables(spark, data_dir)
-    ids = dictionaries.assign_ids(dictionaries.spellings(pending(tables)), tables.dictionary())
-    return dictionaries.new_entries(ids)
+    return dictionaries.assign_ids(dictionaries.spellings(pending(tables)), tables.dictionary()).new_entries
 
 
 def extend_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def encode_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each queued click and dimension in which the stored dictionary knows its value."""
     tables = open_tables(spark, data_dir)
-    values = dictionaries.keyed(dictionaries.spellings(tables.read("click_queue"), keep=["click_id"]))
+    values = dictionaries.cut(dictionaries.texts(tables.read("click_queue"), keep=["click_id"]))
     dictionary = tables.dictionary()
     encoded = dictionaries.encode_dimension(values, dictionaries.dictionary_index(dictionary), dictionary.count())
     return encoded.select("click_id", "dimension", "value_id")
@@ -121,15 +120,16 @@ def merge_dimension_counts(
     """The browser, system and country counters with the pending clicks, as written beside the grown dictionaries."""
     tables = open_tables(spark, data_dir)
     clicks, dictionary, stored = pending(tables), tables.dictionary(dimensions), tables.read("dimension_counts")
-    ids = dictionaries.assign_ids(dictionaries.spellings(clicks, dimensions), dictionary)
+    assigned = dictionaries.assign_ids(dictionaries.spellings(clicks, dimensions), dictionary, stored)
+    delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.size, dimensions)
 
     chosen = stored["dimension"].isin(*dimensions)
-    merged = merges.merge_dimension_counts(stored.where(chosen), dictionaries.clicks_by_id(clicks, ids, dimensions))
+    merged = merges.merge_dimension_counts(stored.where(chosen), delta)
     whole = merged.unionByName(merges.unchanged(stored.where(~chosen)))
     counts, extended = in_parallel(
         spark,
         partial(write_table, whole, scratch_folder(spark, "dimension_counts")),
-        partial(_write_dictionaries, dictionary.unionByName(dictionaries.new_entries(ids))),
+        partial(_write_dictionaries, dictionary.unionByName(assigned.new_entries)),
     )
     return merged_values(counts.where(counts["dimension"].isin(*dimensions)), extended)
 

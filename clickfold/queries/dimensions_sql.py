@@ -16,7 +16,7 @@ _MERGED = merged_values_of(PENDING)
 
 REFERRER_ORIGIN = f"SELECT click_id, {ORIGIN} AS origin FROM click_history"
 MATCH_KEY = f"SELECT DISTINCT dimension, spelling AS value, match_key FROM {_ALL_VALUES}"
-DISTINCT_VALUES = f"SELECT DISTINCT dimension, value FROM {_ALL_VALUES}"
+DISTINCT_VALUES = f"SELECT dimension, value, count(*) AS clicks FROM {_ALL_VALUES} GROUP BY ALL"
 
 BUILD_DICTIONARY = f"""
     SELECT dimension, value, row_number() OVER (PARTITION BY dimension ORDER BY match_key) AS value_id

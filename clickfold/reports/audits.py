@@ -70,6 +70,8 @@ def clicks_per_run(archive: DataFrame, queue: DataFrame, log: DataFrame, admit_d
     runs = log.groupBy("last_click_id").agg(F.min("run_id").alias("run_id"))
     runs_by_bin = (
         _binned(runs, "last_click_id", ends)
+        # Bins are found in floating point, where a huge id just above a bin's end can still fall inside it.
+        .withColumn("bin", F.explode(F.array("bin", F.col("bin") + 1)))
         .groupBy("bin")
         .agg(F.array_sort(F.collect_list(F.struct("last_click_id", "run_id"))).alias("runs"))
     )

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfold.functions.counts import clicks_and_links, clicks_where, has_grain
-from clickfold.functions.periods import epoch_micros, month_bucket, month_number
-from clickfold.functions.text import LENGTH_LIMITS, dimension_text, match_key, uncut_text
+from clickfold.functions.counts import clicks_where, has_grain
+from clickfold.functions.periods import MICROS_PER_DAY, epoch_micros, month_bucket, month_number
+from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators import dictionaries
 from clickfold.operators.joins import lookup
 from clickfold.operators.ordering import top_rows_with_total
@@ -24,7 +24,7 @@ def profile_raw_clicks(clicks: DataFrame) -> DataFrame:
     blanks = clicks.sparkSession.range(1).select(F.explode(F.lit(list(DIMENSIONS))), F.lit(None), F.lit(0))
     spellings = tallies.union(blanks).groupBy("dimension", "text").agg(F.sum("clicks").alias("clicks"))
 
-    limit = F.coalesce(*(F.when(F.col("dimension") == name, limit) for name, limit in LENGTH_LIMITS.items()))
+    limit = length_limit("dimension")
     return spellings.groupBy("dimension").agg(
         clicks_where(F.isnull("text")).alias("null_rows"),
         clicks_where(F.rtrim("text") == "").alias("empty_rows"),
@@ -37,7 +37,7 @@ def profile_raw_clicks(clicks: DataFrame) -> DataFrame:
 
 def spelling_variants(clicks: DataFrame) -> DataFrame:
     """Every raw spelling that shares its dictionary ``value`` with another, with the clicks of both."""
-    counted = dictionaries.spellings(clicks).groupBy("dimension", "value").agg(F.count("*").alias("clicks"))
+    counted = dictionaries.spellings(clicks).groupBy("dimension", "value").agg(F.sum("clicks").alias("clicks"))
     spellings = checkpointed(dictionaries.keyed(counted).withColumnRenamed("value", "spelling"))
     groups = (
         spellings.groupBy(*dictionaries.VALUE_KEY)
@@ -77,9 +77,16 @@ def link_cohorts(clicks: DataFrame) -> DataFrame:
 def dimension_crosstab(clicks: DataFrame) -> DataFrame:
     """Clicks and links for every combination of browser, os and country, and for all their subtotals (as nulls)."""
     complete = clicks.where(" AND ".join(f"{name} IS NOT NULL" for name in LABEL_DIMENSIONS))
-    keys = {f"{name}_key": match_key(dimension_text(name)) for name in LABEL_DIMENSIONS}
-    per_link = complete.withColumns(keys).groupBy("url_id", *keys).agg(F.count("*").alias("clicks"))
-    cells = per_link.cube(*keys).agg(*clicks_and_links())
+    keys = {f"{name}_key": match_key(name) for name in LABEL_DIMENSIONS}
+    keyed = complete.withColumns({name: dimension_text(name) for name in LABEL_DIMENSIONS}).withColumns(keys)
+    # A link has at most one row per combination. With these in one task, its subtotals need no further shuffle,
+    # whereas ``cube`` with a distinct count would shuffle all eight copies.
+    per_link = keyed.groupBy("url_id", *keys).agg(F.count("*").alias("clicks")).repartition("url_id")
+    subsets = per_link.withColumn("subset", F.explode(F.lit(list(range(2 ** len(keys)))))).withColumns(
+        {key: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)) for bit, key in enumerate(keys)}
+    )
+    link_cells = subsets.groupBy("url_id", *keys).agg(F.sum("clicks").alias("clicks"))
+    cells = link_cells.groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.count("*").alias("links"))
 
     values = checkpointed(dictionaries.distinct_values(complete, LABEL_DIMENSIONS))
     value_rows = values.count()
@@ -96,19 +103,19 @@ def net_clicks(clicks: DataFrame, gap_seconds: int = 30) -> DataFrame:
     are repeats, and the first is one only if the last click of the cell before is close enough.
     """
     gap = gap_seconds * 1_000_000
-    timed = clicks.select("url_id", "visitor", "clicked_at", epoch_micros("clicked_at").alias("at"))
-    offered = timed.where("visitor IS NOT NULL").withColumn("own", F.explode(F.lit([True, False])))
-    cell = F.col("at") - F.pmod("at", F.lit(gap)) + F.when(F.col("own"), 0).otherwise(gap)
-    cells = offered.groupBy("url_id", "visitor", cell).agg(
-        F.min(F.when(F.col("own"), F.col("at"))).alias("first"),
-        F.min(F.when(F.col("own"), month_bucket("clicked_at"))).alias("bucket"),
-        F.max(F.when(~F.col("own"), F.col("at"))).alias("previous"),
+    if gap <= 0 or MICROS_PER_DAY % gap:
+        raise ValueError("the gap must divide a day, so that no cell spans two months")
+    timed = clicks.select("url_id", "visitor", epoch_micros("clicked_at").alias("at"))
+    # Each click goes to its own cell and, as a possible predecessor, to the next.
+    offered = timed.withColumn("own", F.explode(F.lit([True, False])))
+    cells = offered.groupBy("url_id", "visitor", F.expr(f"at - pmod(at, {gap}L) + if(own, 0, {gap}L) AS start")).agg(
+        F.expr("count_if(own) AS clicks"),
+        F.expr(f"min(if(own, at, NULL)) - max(if(own, NULL, at)) <= {gap}L AS continued"),
     )
-    fresh = cells.where(f"first IS NOT NULL AND (previous IS NULL OR first - previous > {gap})")
-
-    every = timed.select("url_id", month_bucket("clicked_at"), F.lit(1), F.isnull("visitor"))
-    marks = fresh.selectExpr("url_id", "bucket", "0 AS clicks", "true AS net").union(every)
-    return marks.groupBy("url_id", "bucket").agg(F.sum("clicks").alias("clicks"), F.count_if("net").alias("net_clicks"))
+    day = F.date_from_unix_date(F.expr(f"int((start - pmod(start, {MICROS_PER_DAY}L)) DIV {MICROS_PER_DAY}L)"))
+    by_month = cells.where("clicks > 0").groupBy("url_id", month_bucket(day).alias("bucket"))
+    net = F.when(F.isnull("visitor"), F.col("clicks")).when(F.col("continued"), 0).otherwise(1)
+    return by_month.agg(F.sum("clicks").alias("clicks"), F.sum(net).alias("net_clicks"))
 
 
 def sample_raw_clicks(clicks: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

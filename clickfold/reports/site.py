@@ -7,7 +7,7 @@ from clickfold.functions.counts import clicks_and_links, clicks_where, has_grain
 from clickfold.functions.text import origin_host
 from clickfold.operators.dictionaries import ENTRY_COLUMNS, ENTRY_KEY
 from clickfold.operators.joins import lookup
-from clickfold.operators.ordering import number_rows, top_rows_with_total
+from clickfold.operators.ordering import running_totals, top_rows_with_total
 from clickfold.operators.rollups import sum_counts
 from clickfold.schemas import DAY, TIME_KEY, YEAR
 
@@ -33,7 +33,7 @@ def site_daily_series(time_counts: DataFrame) -> DataFrame:
 def site_dimension_shares(dimension_counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """A complete league table of each dimension's values."""
     totals = dimension_counts.groupBy(*ENTRY_KEY).agg(*clicks_and_links()).join(dictionary, list(ENTRY_KEY), "left")
-    ranked = number_rows(totals, [F.desc("clicks"), "value_id"], within=["dimension"], amount="clicks")
+    ranked = running_totals(totals, [F.desc("clicks"), "value_id"], F.col("clicks"), within=["dimension"])
     return ranked.selectExpr(*ENTRY_COLUMNS, "clicks", "links", "clicks / total AS share", "place")
 
 
@@ -55,5 +55,5 @@ def referrer_hosts(dimension_counts: DataFrame, referrers: DataFrame) -> DataFra
 def traffic_concentration(time_counts: DataFrame) -> DataFrame:
     """All links from the most clicked down, with the share of the site's clicks reached at each."""
     totals = time_counts.where(has_grain(YEAR)).groupBy("url_id").agg(F.sum("clicks").alias("clicks"))
-    ranked = number_rows(totals, [F.desc("clicks"), "url_id"], amount="clicks")
+    ranked = running_totals(totals, [F.desc("clicks"), "url_id"], F.col("clicks"))
     return ranked.selectExpr("url_id", "clicks", "place", "running_total / total AS running_share")

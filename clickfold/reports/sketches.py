@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import day_bucket, month_bucket, year_bucket
-from clickfold.functions.text import referrer_origin, strip_accents
+from clickfold.functions.text import plain_origin
 from clickfold.operators.rollups import sum_counts
 from clickfold.schemas import MONTH, TIME_KEY, YEAR
 
@@ -63,12 +63,13 @@ def heavy_referrers(clicks: DataFrame, share: float = 0.005, error: float = 0.00
     """
     tracked, cutoff = math.ceil(8 / error), share - error / 2
     origins = clicks.where("referrer IS NOT NULL").select(
-        F.lower(strip_accents(referrer_origin())).alias("origin"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group")
+        plain_origin().alias("origin"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group")
     )
     partial = origins.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(origin, {tracked})").alias("sketch"), F.count("*").alias("total")
     )
-    merged = partial.agg(
+    # An ungrouped aggregate would also combine the sketches of empty partitions, which Spark cannot do.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))})")

@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning a small run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every run and micro-batch generates the same few hundred classes; the default cache keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -58,6 +61,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, for loops.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies. After a dozen passes that
+    number has millions of digits and planning takes longer than running. A table starts again from its real size.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""

@@ -22,6 +22,11 @@ class Files:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._resolve(path)
+        return system.exists(location)
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         system, location = self._resolve(path)

@@ -79,10 +79,14 @@ class Store(Tables):
         schemas.require_columns(found, schemas.table_schema(table), table)
         self.click_schema = schemas.widen(self.click_schema, found, table)
 
-    def adopt(self, source: Tables, tables: Sequence[str]) -> None:
-        """Start an empty store from existing tables, whose files are shared until a job rewrites them."""
+    def require_empty(self) -> None:
+        """Refuse to install over a store that has been published."""
         if self.version:
             raise StoreError(f"{self.root} already holds a store")
+
+    def adopt(self, source: Tables, tables: Sequence[str]) -> None:
+        """Start an empty store from existing tables, whose files are shared until a job rewrites them."""
+        self.require_empty()
         found = in_parallel(self.spark, *(partial(source.checked_schema, table) for table in tables))
         for table, schema in zip(tables, found):
             if table in schemas.RAW_TABLES:

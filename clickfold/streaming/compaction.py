@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickfold.operators.batches import id_range, purge_raw_processed
@@ -13,7 +13,7 @@ from clickfold.plans.compaction import STREAM_FLOOR
 from clickfold.plans.fold import Fold
 from clickfold.runtime import cached, in_parallel
 from clickfold.settings import SCHEDULED, RunPolicy
-from clickfold.sources.store import Store, open_store
+from clickfold.sources.store import Store
 from clickfold.streaming.runner import into_store
 
 Clock = Callable[[], datetime]
@@ -50,9 +50,8 @@ def start_compaction(
     return into_store(new_clicks, root, "compaction", fold_batch, interval, after_batch)
 
 
-def hand_back(spark: SparkSession, root: str) -> None:
+def hand_back(store: Store) -> None:
     """Allow scheduled runs again. Call it once the stream has stopped with no click below the checkpoint unread."""
-    store = open_store(spark, root)
     store.marks.pop(STREAM_FLOOR, None)
     store.publish()
 

@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickfold.functions.periods import day_bucket, hour_start
+from clickfold.functions.periods import day_bucket, epoch_minutes, from_epoch_minutes, hour_start
 from clickfold.functions.text import match_key, referrer_origin
 from clickfold.operators.clicks import countable, is_countable
 from clickfold.operators.joins import lookup
-from clickfold.streaming.runner import log_updates
+from clickfold.streaming.runner import log_updates, read_updates
 
 # Tasks that share the clicks of one link and hour while first sightings are picked out.
 SIGHTING_SALTS = 64
+# Sliding windows that share one row of streaming state.
+WINDOWS_PER_ROW = 8
 
 
 class Monitor(ABC):
     """Running totals of a click stream. Each micro-batch writes only the rows that it changed."""
 
+    schema: str
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -43,7 +46,7 @@ class Monitor(ABC):
 
     def updates(self) -> DataFrame:
         """All written rows with their ``batch_id``. A batch that was delivered twice may be there twice."""
-        return self.spark.read.parquet(f"{self.folder}/updates")
+        return read_updates(self.spark, self.folder, self.schema)
 
     def result(self) -> DataFrame:
         """The totals so far: the newest row of each key."""
@@ -60,6 +63,7 @@ class Monitor(ABC):
 class SiteTraffic(Monitor):
     """Site-wide clicks, rejected rows and exact number of different links per clock hour."""
 
+    schema = "hour_start timestamp_ntz, clicks bigint, rejected bigint, links bigint"
     keys = ("hour_start",)
 
     def watch(self, clicks: DataFrame) -> DataFrame:
@@ -75,6 +79,7 @@ class SiteTraffic(Monitor):
 class HourlyLinkClicks(Monitor):
     """Each link's clicks per clock hour, from a feed that may deliver a click again at any time."""
 
+    schema = "url_id bigint, hour_start timestamp_ntz, clicks bigint"
     keys = ("url_id", "hour_start")
 
     def watch(self, clicks: DataFrame) -> DataFrame:
@@ -83,26 +88,40 @@ class HourlyLinkClicks(Monitor):
 
 
 class ClickFloods(Monitor):
-    """Visitors who click one link at least ``threshold`` times within a sliding window."""
+    """Visitors who click one link at least ``threshold`` times in a window of ``steps`` times ``step_minutes``."""
 
+    schema = "url_id bigint, visitor string, window_start timestamp_ntz, clicks bigint"
     keys = ("url_id", "visitor", "window_start")
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: int = 15, length: str = "10 minutes", slide: str = "5 minutes"
+        self, spark: SparkSession, folder: str, threshold: int = 15, step_minutes: int = 5, steps: int = 2
     ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.window = F.window("clicked_at", length, slide)
+        self.step_minutes = step_minutes
+        self.steps = steps
 
     def watch(self, clicks: DataFrame) -> DataFrame:
+        # Most visitors click once, so a sliding window would cost a state row per click and step. Here one row
+        # counts a block of consecutive windows, and a click reaches a second block only at its edge.
         known = clicks.where("url_id IS NOT NULL AND visitor IS NOT NULL AND clicked_at IS NOT NULL")
-        windows = known.select("url_id", "visitor", self.window["start"].alias("window_start"))
-        return windows.groupBy(*self.keys).agg(F.count("*").alias("clicks")).where(F.col("clicks") >= self.threshold)
+        last, first = F.col("step"), F.col("step") - (self.steps - 1)
+        blocks = F.sequence(F.floor(first / WINDOWS_PER_ROW), F.floor(last / WINDOWS_PER_ROW))
+        rows = known.withColumn("step", F.floor(epoch_minutes("clicked_at") / self.step_minutes))
+        by_block = rows.withColumn("block", F.explode(blocks)).groupBy("url_id", "visitor", "block")
+
+        opening = F.col("block") * WINDOWS_PER_ROW
+        counts = F.array(*(F.count_if((opening + offset).between(first, last)) for offset in range(WINDOWS_PER_ROW)))
+        windows = by_block.agg(counts.alias("counts")).select("*", F.posexplode("counts").alias("offset", "clicks"))
+        start = from_epoch_minutes((opening + F.col("offset")) * self.step_minutes)
+        floods = windows.where(F.col("clicks") >= self.threshold)
+        return floods.select("url_id", "visitor", start.alias("window_start"), "clicks")
 
 
 class NewReferrers(Monitor):
     """Referring sites that match no entry of the dictionary ``referrers``."""
 
+    schema = "match_key string, origin string, clicks bigint, first_click_id bigint, first_seen timestamp_ntz"
     keys = ("match_key",)
 
     def __init__(self, spark: SparkSession, folder: str, referrers: DataFrame) -> None:
@@ -129,6 +148,7 @@ class NewReferrers(Monitor):
 class DeadLinkClicks(Monitor):
     """Clicks per link and day on links that had expired, or that ``links`` does not have."""
 
+    schema = "url_id bigint, bucket date, reason string, clicks bigint, last_click timestamp_ntz"
     keys = ("url_id", "bucket")
 
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame) -> None:

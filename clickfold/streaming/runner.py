@@ -6,10 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickfold.runtime import local_table
 from clickfold.schemas import VISITOR_CLICKS
+from clickfold.sources.files import Files
 from clickfold.sources.store import Store, StoreError
 
 # No click may be dropped as late, so state is never evicted and has to live on disk rather than on the heap.
@@ -22,11 +24,16 @@ STATE_SETTINGS = {
 }
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one dated a week before the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_click_stream(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType = VISITOR_CLICKS, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files at ``paths``, and those that arrive there later, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless it is given a pattern, and a path may be a single file.
     parts = (path.rstrip("/").rpartition("/") for path in ([paths] if isinstance(paths, str) else paths))
     return reduce(DataFrame.union, (reader.parquet(f"{parent}{slash}{{{name}}}") for parent, slash, name in parts))
@@ -64,21 +71,21 @@ def into_store(
     With an ``interval`` such as '5 minutes' the stream runs until it is stopped; without, until its input is used
     up. Its progress is kept in the store under ``name``. ``after_batch`` hears of each batch once it is published.
     """
-    mark = f"last batch of {name}"
+    mark, progress = f"last batch of {name}", f"{root}/streams/{name}"
+    found = Store(stream.sparkSession, root)
+    if mark in found.marks and not found.files.exists(f"{progress}/offsets/{found.marks[mark]}"):
+        raise StoreError(f"the progress in {progress} is lost or stale, so clicks would be skipped or counted twice")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, root)
-        last = store.marks.get(mark, -1)
-        if batch_id < last:
-            raise StoreError(f"stream {name} is at batch {batch_id}, but {root} has {last}: its progress was lost")
-        if batch_id > last:
+        if batch_id > store.marks.get(mark, -1):
             apply(store, batch)
             store.marks[mark] = batch_id
             store.publish()
             if after_batch:
                 after_batch(batch_id)
 
-    return _start(stream.writeStream.foreachBatch(apply_once), f"{root}/streams/{name}/progress", interval)
+    return _start(stream.writeStream.foreachBatch(apply_once), progress, interval)
 
 
 def log_updates(
@@ -91,3 +98,11 @@ def log_updates(
 
     with _state_on_disk(stream.sparkSession):
         return _start(stream.writeStream.outputMode("update").foreachBatch(append), f"{folder}/progress", interval)
+
+
+def read_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What :func:`log_updates` has written to ``folder``, which is nothing before the first micro-batch."""
+    columns = StructType.fromDDL(f"{schema}, batch_id bigint")
+    if not Files(spark).exists(f"{folder}/updates"):
+        return local_table(spark, [], columns)
+    return spark.read.schema(columns).parquet(f"{folder}/updates")

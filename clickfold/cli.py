@@ -1,0 +1,268 @@
+"""Run the click statistics jobs from the command line."""
+
+import argparse
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date, datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from clickfold import schemas
+from clickfold.plans import backfill, compaction, consolidation, exchange, ingest, maintenance
+from clickfold.queries.catalog import all_queries
+from clickfold.queries.jobs import SCHEDULED_TABLES
+from clickfold.runtime import build_session
+from clickfold.settings import MANUAL, SCHEDULED, Retention, RunPolicy
+from clickfold.sources.database import Database
+from clickfold.sources.store import Store, StoreError, open_store, open_tables
+from clickfold.sources.tables import Tables
+from clickfold.streaming import compaction as streams
+from clickfold.streaming import monitors
+from clickfold.streaming.runner import read_click_stream
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def _retention(args: Namespace) -> Retention:
+    return Retention(**{field.name: getattr(args, field.name) for field in fields(Retention)})
+
+
+def _policy(args: Namespace) -> RunPolicy:
+    base = MANUAL if args.manual else SCHEDULED
+    return replace(
+        base,
+        span=base.span if args.span is None else args.span or None,
+        safety_copy=base.safety_copy and not args.no_safety_copy,
+        archive_floor=args.archive_floor,
+        retention=_retention(args),
+    )
+
+
+def _click_schema(args: Namespace) -> StructType:
+    return schemas.widen(schemas.CLICKS, StructType.fromDDL(args.extra_columns)) if args.extra_columns else schemas.CLICKS
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_click_stream(spark, args.source, _click_schema(args), args.files_per_batch)
+
+
+def _links(spark: SparkSession, args: Namespace) -> DataFrame:
+    tables = Tables(spark, {"short_links": [args.links]})
+    tables.checked_schema("short_links")
+    return tables.read("short_links")
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    return Database(spark, args.url, args.prefix, json.loads(args.options.read_text()) if args.options else {})
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    store = Store(spark, args.store)
+    store.adopt(open_tables(spark, args.source), args.tables)
+    store.publish()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    backfill.backfill(spark, args.source, args.store, args.run_at, args.up_to, _retention(args))
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    ingest.migrate_raw_clicks(spark.read.parquet(args.source), args.target)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    load = ingest.load_dump if args.text else ingest.load_parquet
+    load(spark, args.source, args.store, _click_schema(args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    if args.catch_up and not args.maintenance:
+        compaction.catch_up(spark, args.store, args.run_at, _policy(args))
+    else:
+        compaction.compact(spark, args.store, args.run_at, _policy(args), paused=args.maintenance)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    policy = replace(SCHEDULED, retention=_retention(args))
+    streams.start_compaction(_feed(spark, args), args.store, policy=policy, interval=args.interval).awaitTermination()
+
+
+def _stream_archive(spark: SparkSession, args: Namespace) -> None:
+    streams.start_archiving(_feed(spark, args), args.store, interval=args.interval).awaitTermination()
+
+
+# Each monitor, with the tables that it compares the clicks with.
+MONITORS = {
+    "site-traffic": (monitors.SiteTraffic, ()),
+    "hourly-link-clicks": (monitors.HourlyLinkClicks, ()),
+    "click-floods": (monitors.ClickFloods, ()),
+    "new-referrers": (monitors.NewReferrers, ("dict_referrer",)),
+    "dead-link-clicks": (monitors.DeadLinkClicks, ("short_links",)),
+}
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    kind, tables = MONITORS[args.name]
+    if tables and not args.data:
+        raise SystemExit(f"{args.name} needs --data, a store or folder with {', '.join(tables)}")
+    monitor = kind(spark, args.folder, *(open_tables(spark, args.data).read(table) for table in tables))
+    if args.source:
+        monitor.start(_feed(spark, args), args.interval).awaitTermination()
+    return monitor.result()
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    query = all_queries()[args.name]
+    dates = {"run_at": args.run_at, "last_day": args.last_day or args.run_at.date() - timedelta(days=1)}
+    accepted = inspect.signature(query).parameters
+    return query(spark, args.data, **{name: value for name, value in dates.items() if name in accepted})
+
+
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    for folder in open_store(spark, args.store).obsolete_folders():
+        print(folder)
+
+
+def _on_store(job: Callable[..., object], *inputs: Callable[[SparkSession, Namespace], object]) -> Command:
+    """A command that calls ``job`` with the store and further ``inputs``, and passes on its report if it has one."""
+
+    def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
+        report = job(open_store(spark, args.store), *(make(spark, args) for make in inputs))
+        return report if isinstance(report, DataFrame) else None
+
+    return run
+
+
+# Every argument of any command.
+ARGUMENTS = {
+    "store": {"help": "root folder of the statistics store"},
+    "source": {"help": "file or folder to read"},
+    "target": {"help": "new folder to write"},
+    "data": {"help": "a store, or a folder of <table>.parquet"},
+    "links": {"help": "Parquet table of the application's links"},
+    "folder": {"help": "folder that keeps the monitor's progress and results"},
+    "url": {"help": "JDBC address of the application's database"},
+    "--source": {"help": "folder in which Parquet files of clicks arrive; without it, only show the results so far"},
+    "--data": {"help": "a store, or a folder of <table>.parquet"},
+    "--out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
+    "--run-at": {"type": datetime.fromisoformat, "help": "time of the run, in the zone of the clicks (default: now)"},
+    "--last-day": {"type": date.fromisoformat, "help": "last fully counted day (default: the day before the run)"},
+    "--up-to": {"type": int, "help": "highest click id to count (default: all)"},
+    "--tables": {"nargs": "+", "default": SCHEDULED_TABLES, "help": "table names (default: those of a scheduled run)"},
+    "--span": {"type": int, "help": "click ids per run, 0 for all (default: 200000, or 400000 with --manual)"},
+    "--manual": {"action": "store_true", "help": "purge all processed rows; do not archive or expire"},
+    "--catch-up": {"action": "store_true", "help": "repeat runs until the queue is empty"},
+    "--maintenance": {"action": "store_true", "help": "the site is in maintenance: change and log nothing"},
+    "--no-safety-copy": {"action": "store_true", "help": "keep purged rows only in the weekly archive"},
+    "--archive-floor": {"type": int, "default": 0, "help": "purge rows below this id without archiving them"},
+    "--admit-days": {"type": int, "default": Retention.admit_days, "help": "age up to which a day row may open"},
+    "--keep-days": {"type": int, "default": Retention.keep_days, "help": "retention of day rows"},
+    "--keep-months": {"type": int, "default": Retention.keep_months, "help": "retention of month rows"},
+    "--log-days": {"type": int, "default": Retention.log_days, "help": "retention of the run log"},
+    "--text": {"action": "store_true", "help": "the files are tab-separated dumps, not Parquet"},
+    "--extra-columns": {"default": "visitor string", "help": "columns after the standard eight (default: %(default)s)"},
+    "--interval": {"help": "such as '5 minutes', to run until stopped (default: until the input is used up)"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "most files in one micro-batch"},
+    "--week": {"type": int, "help": "archive week (default: the latest)"},
+    "--prefix": {"default": "", "help": "prefix of the table names"},
+    "--options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
+}
+_RETENTION = "--admit-days --keep-days --keep-months --log-days"
+_STREAM = "--extra-columns --interval --files-per-batch"
+_DATABASE = "store url --prefix --options"
+
+# Each command's purpose, arguments and action.
+COMMANDS: dict[str, tuple[str, str, Command]] = {
+    "backfill": ("install a store from a raw click history", f"store source --run-at --up-to {_RETENTION}", _backfill),
+    "adopt": ("start a store from existing Parquet tables", "store source --tables", _adopt),
+    "migrate": ("rewrite raw clicks with 64-bit ids and bounded text", "source target", _migrate),
+    "load": ("queue the clicks of files not loaded before", "store source --text --extra-columns", _load),
+    "compact": (
+        "fold queued clicks into the counters, then archive and purge them",
+        f"store --run-at --span --manual --catch-up --maintenance --no-safety-copy --archive-floor {_RETENTION}",
+        _compact,
+    ),
+    "stream": ("fold clicks into the counters as their files arrive", f"store source {_STREAM} {_RETENTION}", _stream),
+    "stream-archive": ("copy clicks to the weekly archive as they arrive", f"store source {_STREAM}", _stream_archive),
+    "hand-back": ("allow scheduled runs again after a stream", "store", _on_store(streams.hand_back)),
+    "monitor": ("keep live totals of arriving clicks", f"folder --source --data --out {_STREAM}", _monitor),
+    "query": ("run a report, or try a job on a working copy", "data --run-at --last-day --out", _query),
+    "repair": ("leave one row per key in the counters", "store", _on_store(maintenance.repair_repeated_keys)),
+    "vacuum": ("remove unused dictionary entries", "store --out", _on_store(maintenance.vacuum_dictionaries)),
+    "reassign-owners": (
+        "move counters to each link's present owner",
+        "store links --out",
+        _on_store(maintenance.reassign_owners, _links),
+    ),
+    "drop-deleted-links": (
+        "erase the counters and raw clicks of links that are gone",
+        "store links --out",
+        _on_store(maintenance.drop_deleted_links, _links),
+    ),
+    "retract": (
+        "subtract an archived week from the counters",
+        "store --week --out",
+        _on_store(maintenance.retract_week, lambda _, args: args.week),
+    ),
+    "restore": ("put archived clicks back into the queue", "store --out", _on_store(maintenance.restore_raw_clicks)),
+    "absorb": (
+        "add the counters of another store",
+        "store source --out",
+        _on_store(consolidation.absorb, lambda spark, args: open_store(spark, args.source)),
+    ),
+    "pack": (
+        "rewrite tables into few large files",
+        "store --tables",
+        _on_store(maintenance.pack_tables, lambda _, args: args.tables),
+    ),
+    "obsolete": ("list the folders that the store no longer uses", "store", _obsolete),
+    "import": (
+        "start a store from the counters in the application's database",
+        _DATABASE,
+        lambda spark, args: exchange.import_counters(Store(spark, args.store), _database(spark, args)),
+    ),
+    "pull": ("queue new clicks from the application's database", _DATABASE, _on_store(exchange.pull_clicks, _database)),
+    "export": ("write the counters to new database tables", _DATABASE, _on_store(exchange.export_counters, _database)),
+}
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="clickfold", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (purpose, arguments, action) in COMMANDS.items():
+        command = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        if name == "monitor":
+            command.add_argument("name", choices=MONITORS)
+        if name == "query":
+            command.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+            command.epilog = "\n".join(f"{key}: {query.__doc__.splitlines()[0]}" for key, query in all_queries().items())
+        for argument in arguments.split():
+            command.add_argument(argument, **ARGUMENTS[argument])
+        command.set_defaults(action=action, run_at=datetime.now())
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result if it has one."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickfold").setLevel(logging.INFO)
+    try:
+        result = args.action(SparkSession.getActiveSession() or build_session(), args)
+    except (StoreError, schemas.SchemaError) as error:
+        raise SystemExit(f"clickfold: {error}") from error
+    if result is None:
+        return
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)

@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 
@@ -28,5 +28,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for field in expected.schema:
-        found, wanted = actual[field.name].to_pylist(), expected[field.name].to_pylist()
-        assert found == (pytest.approx(wanted, rel=1e-12) if pa.types.is_floating(field.type) else wanted), field.name
+        found, wanted = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert found.is_null() == wanted.is_null(), field.name
+            np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), rtol=1e-12, err_msg=field.name)
+        else:
+            assert found.to_pylist() == wanted.to_pylist(), field.name

@@ -38,7 +38,7 @@ def score_bot_traffic(clicks: DataFrame, rules: BotRules | None = None) -> DataF
     anonymous = F.trim(F.concat_ws("", "browser", "os")) == ""
     rows = clicks.select(
         "url_id",
-        "visitor",
+        F.when(F.isnotnull("visitor"), F.xxhash64("visitor")).alias("visitor"),
         hour_start("clicked_at").alias("hour"),
         day_bucket("clicked_at").alias("day"),
         F.col("url_id").cast("string").alias("link"),

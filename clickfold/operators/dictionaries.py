@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
-from clickfold.operators.joins import lookup
+from clickfold.operators.joins import KEY_LOAD, lookup
 from clickfold.operators.ordering import number_rows
 from clickfold.operators.rollups import count_clicks
 from clickfold.runtime import checkpointed, in_parallel
@@ -69,7 +69,7 @@ class Assignment:
     """Ids for a set of values.
 
     Attributes:
-        ids: The (dimension, match_key, value_id) of every value.
+        ids: The (dimension, match_key, value_id) of every value, with its clicks as the load of that key.
         size: The number of rows in ``ids``.
         new_entries: The dictionary entries to add for the values that were unknown.
         grown: The dimensions that have such entries.
@@ -82,17 +82,19 @@ class Assignment:
 
 
 def assign_ids(values: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None) -> Assignment:
-    """Find or make an id for each (dimension, value) row of ``values``.
+    """Find or make an id for each (dimension, value, clicks) row of ``values``.
 
     Known values get their lowest stored id. The others are numbered in key order after their dimension's highest
     id, so the result depends neither on partitioning nor on retries. Ids in ``counts`` are taken too, even without
     an entry: a new value must not inherit the clicks of a lost one.
     """
     taken = dictionary if counts is None else dictionary.select(*ENTRY_KEY).union(counts.select(*ENTRY_KEY))
-    both = values.selectExpr("dimension", "NULL AS value_id", "value").unionByName(dictionary.where("value IS NOT NULL"))
+    both = values.unionByName(dictionary.where("value IS NOT NULL"), allowMissingColumns=True)
     by_key = keyed(both).groupBy(*VALUE_KEY)
     matches = by_key.agg(
-        F.expr("min(value_id) AS value_id"), F.expr("min(if(value_id IS NULL, rtrim(value), NULL)) AS value")
+        F.expr("min(value_id) AS value_id"),
+        F.expr("min(if(value_id IS NULL, rtrim(value), NULL)) AS value"),
+        F.sum("clicks").alias(KEY_LOAD),
     )
     matched, highest = in_parallel(
         values.sparkSession,
@@ -146,7 +148,7 @@ def clicks_by_key(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 
 def clicks_by_value(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Count clicks per link, dimension and value, shown in its least spelling among all ``clicks``."""
-    values = checkpointed(distinct_values(clicks, dimensions)).drop("clicks")
+    values = checkpointed(distinct_values(clicks, dimensions)).withColumnRenamed("clicks", KEY_LOAD)
     named = lookup(clicks_by_key(clicks, dimensions), values, VALUE_KEY)
     return named.select("url_id", "dimension", "value", "owner_id", "clicks")
 

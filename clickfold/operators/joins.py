@@ -10,9 +10,11 @@ from clickfold.runtime import checkpointed
 # Lookup tables hold ids and texts of at most 100 characters, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 # A key with more rows than this is split over several tasks.
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 200_000
 # Only this many keys are split. Any other then has under 1/10,000 of the rows, and joins unsplit.
 MAX_HOT_KEYS = 10_000
+# An optional column of a lookup table: an upper bound on the rows that will look up each key.
+KEY_LOAD = "key_load"
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -24,25 +26,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: i
     """Left-join ``rows`` to a ``table`` that has each key at most once.
 
     A small table is broadcast; a large one is joined with the hot keys salted. ``table_rows`` is an upper bound on
-    its size, for callers that know one; otherwise the table is counted.
+    its size, for callers that know one; otherwise the table is counted. Likewise the hot keys are taken from the
+    table's ``KEY_LOAD`` if it has one, and otherwise found in an extra pass over ``rows``.
     """
     if fits_broadcast(table.count() if table_rows is None else table_rows):
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return _salted_lookup(rows, table, keys)
+        return rows.join(F.broadcast(table.drop(KEY_LOAD)), list(keys), "left")
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    return _salted_lookup(rows, table.withColumns(same_types), keys).drop(KEY_LOAD)
 
 
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Split each hot key in proportion to its rows, and repeat only its table entry to match."""
     # Hashing makes a null key a key like any other. A collision only splits a key that did not need it.
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
+    loads = table if KEY_LOAD in table.columns else rows.withColumn(KEY_LOAD, F.lit(1))
+    sizes = loads.groupBy(key_hash).agg(F.ceil(F.sum(KEY_LOAD) / ROWS_PER_SALT).cast("int").alias("_salts"))
     hot = checkpointed(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
 
     salts = F.coalesce("_salts", F.lit(1))
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = with_salts(table.withColumns(same_types)).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")

@@ -64,3 +64,10 @@ def subtract_counts(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     """Take ``delta`` out of the stored keys, drop those with nothing left, and report the amount as ``removed``."""
     merged = increment_matched(stored, delta.withColumn("clicks", -F.col("clicks")), keys)
     return merged.where("clicks > 0").selectExpr(*keys, "owner_id", "clicks", "-added AS removed")
+
+
+def raise_counts(stored: DataFrame, floor: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring every key up to its count in ``floor``, opening those that are missing, and report it as ``raised``."""
+    both = merge_counts(stored, floor, keys).withColumn("stored", F.expr("clicks - added"))
+    raised = both.withColumn("raised", F.expr("greatest(added - stored, 0)"))
+    return raised.selectExpr(*keys, "owner_id", "stored + raised AS clicks", "raised")

@@ -22,7 +22,7 @@ def absorb(store: Store, other: Store) -> DataFrame:
 
     ours, theirs = store.dictionary(), other.dictionary().where("value IS NOT NULL")
     stored = store.read("dimension_counts")
-    assigned = dictionaries.assign_ids(theirs, ours, stored)
+    assigned = dictionaries.assign_ids(theirs.selectExpr("dimension", "value", "0L AS clicks"), ours, stored)
     their_keys = dictionaries.keyed(theirs).selectExpr(*dictionaries.VALUE_KEY, "value_id AS source_id")
     pairs = their_keys.join(assigned.ids, list(dictionaries.VALUE_KEY)).withColumn("source", F.lit(other.root))
     mapping = store.append("imported_ids", pairs).drop("source")

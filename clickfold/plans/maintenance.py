@@ -9,14 +9,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfold.functions.counts import clicks_where, has_grain
 from clickfold.operators import archive, dictionaries, merges
 from clickfold.operators.clicks import countable
 from clickfold.operators.joins import lookup
-from clickfold.operators.rollups import clicks_by_period, sum_counts
+from clickfold.operators.rollups import clicks_by_period, rollup_day_to_month, rollup_month_to_year, sum_counts
 from clickfold.plans.compaction import finish_purge
 from clickfold.runtime import checkpointed, in_parallel
-from clickfold.schemas import CLICKS, COUNTER_KEYS, DICTIONARY_TABLES, YEAR
-from clickfold.sources.layout import TARGET_FILE_BYTES, pack
+from clickfold.schemas import CLICKS, COUNTER_KEYS, DAY, DICTIONARY_TABLES, MONTH, TIME_KEY, YEAR
+from clickfold.sources.layout import TARGET_FILE_BYTES
 from clickfold.sources.store import Store, StoreError
 
 # Tables that hold rows of links, and the report column that counts the rows removed from each.
@@ -47,6 +48,21 @@ def repair_repeated_keys(store: Store) -> dict[str, DataFrame]:
     return repaired
 
 
+def raise_short_periods(store: Store) -> DataFrame:
+    """Raise each month to the sum of its days, then each year to the sum of its months, where they fall short.
+
+    Days are merged before months and months before years, so a job without atomic runs leaves the coarser
+    counters behind when it breaks off. Reports the changed rows with the clicks that each was ``raised`` by.
+    """
+    stored = store.read("time_counts")
+    days = stored.where(has_grain(DAY))
+    months = merges.raise_counts(stored.where(has_grain(MONTH)), rollup_day_to_month(days), TIME_KEY)
+    years = merges.raise_counts(stored.where(has_grain(YEAR)), rollup_month_to_year(months), TIME_KEY)
+    coarse = months.union(years)
+    publish_tables(store, {"time_counts": days.unionByName(coarse.drop("raised"))})
+    return coarse.where("raised > 0")
+
+
 def vacuum_dictionaries(store: Store) -> DataFrame:
     """Remove the dictionary entries that no counter uses. Reports every id as 'used', 'unused' or 'orphan'."""
     usage = (
@@ -77,7 +93,7 @@ def reassign_owners(store: Store, links: DataFrame) -> DataFrame:
         .agg(
             F.count("grain").alias("time_rows"),
             F.count_if(F.isnull("grain")).alias("dimension_rows"),
-            F.sum(F.when(F.col("grain") == YEAR, F.col("clicks")).otherwise(0)).alias("year_clicks"),
+            clicks_where(has_grain(YEAR)).alias("year_clicks"),
         )
     )
     stale = checkpointed(holdings.join(links.select("url_id", "owner_id"), "url_id").where("owner_id <> old_owner_id"))
@@ -92,7 +108,10 @@ def reassign_owners(store: Store, links: DataFrame) -> DataFrame:
 
 
 def drop_deleted_links(store: Store, links: DataFrame) -> DataFrame:
-    """Erase the counters, queued clicks and archived clicks of links that ``links`` lacks. Reports rows per link."""
+    """Erase the counters, queued clicks and archived clicks of links that ``links`` lacks.
+
+    The safety copy and the quarantine keep theirs. Reports the rows removed per link.
+    """
     mentions = (store.read(table).select("url_id", F.lit(table).alias("source")) for table in LINK_TABLES)
     per_link = (
         reduce(DataFrame.union, mentions)
@@ -148,5 +167,6 @@ def restore_raw_clicks(store: Store) -> DataFrame:
 
 
 def pack_tables(store: Store, tables: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite tables that gain a folder with every run, such as the quarantine, into few large files."""
-    publish_tables(store, {table: pack(store.read(table), store.size(table), target_bytes) for table in tables})
+    """Merge the small files of tables, such as those that gain a folder with every run."""
+    in_parallel(store.spark, *(partial(store.pack, table, target_bytes) for table in tables))
+    store.publish()

@@ -149,9 +149,14 @@ def merge_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_dimension_counts(spark, data_dir, ["country"]).drop("dimension")
 
 
+def merge_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referrer counters with the pending clicks, in the same columns as the other dimensions."""
+    return merge_dimension_counts(spark, data_dir, ["referrer"]).drop("dimension")
+
+
 def merge_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The referrer counters with the pending clicks. Their dictionary may be as large as the counters."""
-    return _as_origins(merge_dimension_counts(spark, data_dir, ["referrer"]))
+    """The counters per link and referring site with the pending clicks, however large their dictionary is."""
+    return _as_origins(merge_referrer(spark, data_dir))
 
 
 def merge_counter_stores(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -59,6 +59,7 @@ MERGE_DIMENSION_COUNTS = f"SELECT * FROM {_MERGED} WHERE dimension <> 'referrer'
 MERGE_BROWSER = f"SELECT * EXCLUDE (dimension) FROM {_MERGED} WHERE dimension = 'browser'"
 MERGE_OS = f"SELECT * EXCLUDE (dimension) FROM {_MERGED} WHERE dimension = 'os'"
 MERGE_COUNTRY = f"SELECT * EXCLUDE (dimension) FROM {_MERGED} WHERE dimension = 'country'"
+MERGE_REFERRER = f"SELECT * EXCLUDE (dimension) FROM {_MERGED} WHERE dimension = 'referrer'"
 MERGE_REFERRER_COUNTS = f"""
     SELECT url_id, value AS origin, owner_id, clicks, added FROM {_MERGED} WHERE dimension = 'referrer'"""
 

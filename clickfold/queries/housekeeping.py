@@ -145,6 +145,11 @@ def repair_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_items(repaired["time_counts"], "source_rows").union(values)
 
 
+def raise_short_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month and year counters that were raised because their days or months summed to more."""
+    return maintenance.raise_short_periods(working_store(spark, data_dir, ["time_counts"]))
+
+
 def vacuum_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary id as used, unused or orphaned, after the unused entries are removed."""
     return maintenance.vacuum_dictionaries(working_store(spark, data_dir, ["dimension_counts", *DICTIONARIES]))

@@ -85,6 +85,22 @@ REPAIR_REPEATED_KEYS = f"""
         UNION ALL SELECT url_id, dimension, value_id::VARCHAR, owner_id, clicks FROM dimension_counts)
     GROUP BY ALL"""
 
+
+def _raised(grain: int, period: str, finer: str) -> str:
+    return f"""
+        SELECT url_id, {grain} AS grain, bucket, coalesce(s.owner_id, f.owner_id) AS owner_id,
+               greatest(s.clicks, f.clicks) AS clicks, greatest(s.clicks, f.clicks) - coalesce(s.clicks, 0) AS raised
+        FROM (SELECT * FROM {STORED_PERIODS} WHERE grain = {grain}) s FULL JOIN (
+            SELECT url_id, date_trunc('{period}', bucket)::DATE AS bucket,
+                   min(owner_id) AS owner_id, sum(clicks)::BIGINT AS clicks
+            FROM {finer} GROUP BY ALL
+        ) f USING (url_id, bucket)"""
+
+
+RAISE_SHORT_PERIODS = f"""
+    WITH days AS (SELECT * FROM time_counts WHERE grain = 1), months AS ({_raised(2, "month", "days")})
+    SELECT * FROM (SELECT * FROM months UNION ALL {_raised(3, "year", "months")}) WHERE raised > 0"""
+
 VACUUM_DICTIONARIES = f"""
     SELECT dimension, value_id, value,
            CASE WHEN d.value_id IS NULL THEN 'orphan' WHEN c.value_id IS NULL THEN 'unused' ELSE 'used' END AS status,

@@ -20,7 +20,6 @@ LAST_DAY = date(2024, 2, 29)
 
 COUNTERS = tuple(COUNTER_KEYS)
 DICTIONARIES = tuple(DICTIONARY_TABLES.values())
-LIVE_TABLES = ("click_queue", "run_log", *COUNTERS, *DICTIONARIES)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

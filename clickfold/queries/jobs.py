@@ -5,6 +5,7 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,15 @@ from clickfold.operators.rollups import sum_counts
 from clickfold.plans import backfill as installation
 from clickfold.plans import ingest
 from clickfold.plans.compaction import catch_up, compact
-from clickfold.plans.fold import Stopped, stop_before
-from clickfold.queries.inputs import LIVE_TABLES, RUN_AT, checkpoint, working_store
+from clickfold.plans.fold import Stopped, no_hook, stop_before
+from clickfold.queries.inputs import COUNTERS, DICTIONARIES, RUN_AT, checkpoint, working_store
 from clickfold.reports.audits import link_totals
 from clickfold.reports.counters import counter_listing, counter_summary
 from clickfold.runtime import scratch_folder
-from clickfold.schemas import DIMENSIONS, TIME_KEY
-from clickfold.settings import MANUAL, SCHEDULED
+from clickfold.schemas import DIMENSIONS, STORE_TABLES, TIME_KEY
+from clickfold.settings import MANUAL, SCHEDULED, RunPolicy
 from clickfold.sources.store import Store, open_store, open_tables
 
-SCHEDULED_TABLES = (*LIVE_TABLES, "click_archive")
 UNBOUNDED = replace(SCHEDULED, span=None)
 
 # A staged migration: the share of the history's id range that is covered so many days before the last run.
@@ -49,76 +49,82 @@ def backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> D
 
 def compact_incremental(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters after one scheduled run over the whole backlog, with its expiry, archive and purge."""
-    root = working_store(spark, data_dir, SCHEDULED_TABLES).root
+    root = working_store(spark, data_dir, STORE_TABLES).root
     compact(spark, root, run_at, UNBOUNDED)
     return _listing(open_store(spark, root))
 
 
 def compact_manual(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters after one hand-started run over the whole backlog, which neither expires nor archives."""
-    root = working_store(spark, data_dir, LIVE_TABLES).root
+    root = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES]).root
     compact(spark, root, run_at, replace(MANUAL, span=None))
     return _listing(open_store(spark, root))
 
 
+def _archived_on(store: Store, run_at: datetime) -> DataFrame:
+    return store.read("click_archive").where(F.col("archive_week") == week_of(run_at.date()))
+
+
 def compact_bounded_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """What one scheduled run with the default span did with each queued click, and where that click is now."""
-    root = working_store(spark, data_dir, SCHEDULED_TABLES).root
-    counted = compact(spark, root, run_at).counted
-    store = open_store(spark, root)
-
-    this_week = store.read("click_archive").where(F.col("archive_week") == week_of(run_at.date()))
-    sightings = (
-        open_tables(spark, data_dir).read("click_queue").selectExpr("click_id", "'given' AS place")
-        .union(store.read("click_queue").selectExpr("click_id", "'queue'"))
-        .union(this_week.selectExpr("click_id", "'archive'"))
-        .union(store.read("quarantine").selectExpr("click_id", "'quarantine'"))
-    )
-    places = sightings.groupBy("click_id").agg(
-        *(F.bool_or(F.col("place") == place).alias(place) for place in ("given", "queue", "archive", "quarantine"))
-    )
+    before = working_store(spark, data_dir, STORE_TABLES)
+    counted = compact(spark, before.root, run_at).counted
+    after = open_store(spark, before.root)
+
+    places = {
+        "given": before.read("click_queue"),
+        "queue": after.read("click_queue"),
+        "archive": _archived_on(after, run_at),
+        "quarantine": after.read("quarantine"),
+    }
+    sightings = (rows.select("click_id", F.lit(place).alias("place")) for place, rows in places.items())
+    by_click = reduce(DataFrame.union, sightings).groupBy("click_id")
+    found = by_click.agg(*(F.bool_or(F.col("place") == place).alias(place) for place in places))
     outcome = (
         F.when(F.col("click_id") < counted.lo, "earlier")
         .when(F.col("click_id") > counted.hi, "waiting")
         .when(F.col("quarantine"), "quarantined")
         .otherwise("counted")
     )
-    return places.where("given").select(
+    return found.where("given").select(
         "click_id",
         outcome.alias("outcome"),
         F.when(F.col("queue"), "queue").when(F.col("archive"), "archive").alias("found_in"),
-        F.lit(checkpoint(store)).cast("long").alias("new_checkpoint"),
+        F.lit(checkpoint(after)).cast("long").alias("new_checkpoint"),
     )
 
 
-def compact_catch_up(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, runs: int = 3) -> DataFrame:
-    """A summary of the counters once bounded runs have emptied the queue, with a span that needs ``runs`` of them."""
-    store = working_store(spark, data_dir, SCHEDULED_TABLES)
-    backlog = id_range(store.read("click_queue")).hi - checkpoint(store)
-    # The largest span with which one run fewer would leave an id uncovered.
-    span = max(1, (backlog - 1) // (runs - 1))
-    catch_up(spark, store.root, run_at, replace(SCHEDULED, span=span))
+def compact_catch_up(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, runs: int = 3, policy: RunPolicy = SCHEDULED
+) -> DataFrame:
+    """A summary of the counters once bounded runs, each over an equal share of the ids, have emptied the queue."""
+    store = working_store(spark, data_dir, STORE_TABLES)
+    queued = id_range(store.read("click_queue"))
+    ids_to_cover = queued.hi - min(queued.lo - 1, checkpoint(store))
+    catch_up(spark, store.root, run_at, replace(policy, span=max(1, math.ceil(Fraction(ids_to_cover, runs)))))
     store = open_store(spark, store.root)
     return counter_summary(store.read("time_counts"), store.read("dimension_counts"))
 
 
+def compact_in_increments(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The catch-up as a large store does it: the day's first run rewrites the counters and later ones only append."""
+    return compact_catch_up(spark, data_dir, run_at, policy=replace(SCHEDULED, rewrite_bytes=0))
+
+
 def compact_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A recovery drill: each link's totals and archived rows after a run was stopped twice, finished and repeated."""
-    root = working_store(spark, data_dir, SCHEDULED_TABLES).root
-    for step in ("dimension_counts", "purge"):
+    before = working_store(spark, data_dir, STORE_TABLES)
+    for hook in (stop_before("dimension_counts"), stop_before("purge"), no_hook, no_hook):
         with suppress(Stopped):
-            compact(spark, root, run_at, UNBOUNDED, before_step=stop_before(step))
-    for _ in ("restart", "run with nothing pending"):
-        compact(spark, root, run_at, UNBOUNDED)
+            compact(spark, before.root, run_at, UNBOUNDED, before_step=hook)
+    after = open_store(spark, before.root)
 
-    store = open_store(spark, root)
     # A link whose only counters have expired still gets its row of zeros.
-    known = open_tables(spark, data_dir).read("time_counts").withColumn("clicks", F.lit(0))
-    totals = link_totals(store.read("time_counts").union(known), store.read("dimension_counts"))
-    this_week = store.read("click_archive").where(F.col("archive_week") == week_of(run_at.date()))
-    archived = this_week.where("url_id IS NOT NULL").groupBy("url_id").agg(F.count("*").alias("archived"))
+    known = before.read("time_counts").withColumn("clicks", F.lit(0))
+    totals = link_totals(after.read("time_counts").union(known), after.read("dimension_counts"))
     renamed = totals.withColumnsRenamed({counter: f"{counter}_clicks" for counter in ("year", *DIMENSIONS)})
-    return renamed.join(archived, "url_id", "full").fillna(0)
+    by_link = _archived_on(after, run_at).where("url_id IS NOT NULL").groupBy("url_id")
+    return renamed.join(by_link.agg(F.count("*").alias("archived")), "url_id", "full").fillna(0)
 
 
 def backfill_then_compact(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -52,6 +52,8 @@ COMPACT_CATCH_UP = f"""
         FROM {values_of(PENDING)} LEFT JOIN {INDEX} USING (dimension, match_key))
     GROUP BY ALL"""
 
+COMPACT_IN_INCREMENTS = COMPACT_CATCH_UP
+
 COMPACT_RESTART = f"""
     SELECT url_id, sum(if(counter = 'year', clicks, 0))::BIGINT AS year_clicks,
            sum(if(counter = 'browser', clicks, 0))::BIGINT AS browser_clicks,

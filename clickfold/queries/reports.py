@@ -13,8 +13,8 @@ from clickfold.sources.store import open_tables
 def link_stats_page(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Each link's statistics page: its totals and its leading browser, system, country and referrer."""
     tables = open_tables(spark, data_dir)
-    month = last_day.replace(day=1)
-    return links.link_stats_page(tables.read("time_counts"), tables.read("dimension_counts"), tables.dictionary(), month)
+    periods, values = tables.read("time_counts"), tables.read("dimension_counts")
+    return links.link_stats_page(periods, values, tables.dictionary(), month=last_day.replace(day=1))
 
 
 def live_link_totals(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -100,6 +100,11 @@ def link_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.link_cohorts(counted_history(spark, data_dir))
 
 
+def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks arrived too late for the day counters in each month, as a guide to the admission period."""
+    return raw.late_clicks(counted_history(spark, data_dir))
+
+
 def dimension_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's browser, system and country combinations, which the separate counters lose."""
     return raw.dimension_crosstab(counted_history(spark, data_dir))

@@ -160,6 +160,15 @@ LINK_COHORTS = f"""
     FROM dated JOIN (SELECT cohort, count(DISTINCT url_id) AS members FROM dated GROUP BY cohort) USING (cohort)
     GROUP BY ALL"""
 
+LATE_CLICKS = f"""
+    SELECT date_trunc('month', arrival)::DATE AS bucket, count(*) AS clicks,
+           count(*) FILTER (arrival - day > 30) AS past_admission,
+           count(*) FILTER (arrival - day > 62) AS past_retention, max(arrival - day)::INT AS longest_delay_days
+    FROM (
+        SELECT clicked_at::DATE AS day, quantile_disc(day, 0.5) OVER (PARTITION BY click_id // 10000) AS arrival
+        FROM {HISTORY})
+    GROUP BY ALL"""
+
 _COMPLETE = f"(SELECT * FROM {HISTORY} WHERE browser IS NOT NULL AND os IS NOT NULL AND country IS NOT NULL)"
 
 DIMENSION_CROSSTAB = f"""

@@ -23,7 +23,8 @@ def stream_new_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_link_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue's clicks on links that had expired or been deleted, per link and day."""
     tables = open_tables(spark, data_dir)
-    monitor = monitors.DeadLinkClicks(spark, scratch_folder(spark, "dead_link_clicks"), tables.read("short_links"))
+    folder = scratch_folder(spark, "dead_link_clicks")
+    monitor = monitors.DeadLinkClicks(spark, folder, lambda: tables.read("short_links"))
     return monitor.run(_as_stream(tables, "click_queue"))
 
 

@@ -1,5 +1,7 @@
 """Audits that find what failed or overlapping runs have left behind."""
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,12 +116,13 @@ def click_id_gaps(clicks: DataFrame, min_missing: int = 10_000) -> DataFrame:
         F.min("click_id").alias("lo"), F.max("click_id").alias("hi")
     )
     in_order = Window.partitionBy("block").orderBy("lo")
-    gaps, width = None, min_missing
+    neighbours, width = [], min_missing
     while width < 1 << 63:
         ranges = ranges.withColumn("block", F.expr(f"block DIV {RANGES_PER_WINDOW}"))
-        found = ranges.select(F.lag("hi").over(in_order).alias("before"), F.col("lo").alias("after"))
-        gaps = found if gaps is None else gaps.union(found)
+        neighbours.append(ranges.select(F.lag("hi").over(in_order).alias("before"), F.col("lo").alias("after")))
         ranges = ranges.groupBy("block").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         width *= RANGES_PER_WINDOW
-    gaps = gaps.selectExpr("before + 1 AS first_missing", "after - 1 AS last_missing", "after - before - 1 AS missing_ids")
-    return gaps.where(F.col("missing_ids") >= min_missing)
+    sized = reduce(DataFrame.union, neighbours).selectExpr(
+        "before + 1 AS first_missing", "after - 1 AS last_missing", "after - before - 1 AS missing_ids"
+    )
+    return sized.where(F.col("missing_ids") >= min_missing)

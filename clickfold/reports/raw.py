@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions.counts import clicks_where, has_grain
-from clickfold.functions.periods import MICROS_PER_DAY, epoch_micros, month_bucket, month_number
+from clickfold.functions.periods import MICROS_PER_DAY, day_bucket, epoch_micros, month_bucket, month_number
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators import dictionaries
 from clickfold.operators.joins import lookup
@@ -14,6 +14,7 @@ from clickfold.operators.ordering import top_rows_with_total
 from clickfold.operators.rollups import time_rollup
 from clickfold.runtime import checkpointed
 from clickfold.schemas import DIMENSIONS, LABEL_DIMENSIONS, YEAR
+from clickfold.settings import RETENTION, Retention
 
 
 def profile_raw_clicks(clicks: DataFrame) -> DataFrame:
@@ -74,6 +75,28 @@ def link_cohorts(clicks: DataFrame) -> DataFrame:
     return cells.withColumn("active_share", F.col("links") / F.max("links").over(Window.partitionBy("cohort")))
 
 
+def late_clicks(clicks: DataFrame, retention: Retention = RETENTION, block_ids: int = 10_000) -> DataFrame:
+    """Per month of arrival, the clicks that came too late to open a day row, or even to find one still kept.
+
+    Arrival is not recorded, but ids follow it and most clicks are punctual. So the clicks in a block of
+    ``block_ids`` ids are taken to have arrived on the day of their median click.
+    """
+    block = F.expr(f"click_id DIV {block_ids}L AS block")
+    days = clicks.groupBy(block, day_bucket("clicked_at").alias("day")).agg(F.count("*").alias("clicks"))
+    in_block = Window.partitionBy("block")
+    past_half = 2 * F.sum("clicks").over(in_block.orderBy("day")) >= F.sum("clicks").over(in_block)
+    median = F.min(F.when(F.col("past_half"), F.col("day"))).over(in_block)
+    dated = days.withColumn("past_half", past_half).withColumn("arrival", median)
+
+    delay = F.datediff("arrival", "day")
+    return dated.groupBy(month_bucket("arrival").alias("bucket")).agg(
+        F.sum("clicks").alias("clicks"),
+        clicks_where(delay > retention.admit_days).alias("past_admission"),
+        clicks_where(delay > retention.keep_days).alias("past_retention"),
+        F.max(delay).alias("longest_delay_days"),
+    )
+
+
 def dimension_crosstab(clicks: DataFrame) -> DataFrame:
     """Clicks and links for every combination of browser, os and country, and for all their subtotals (as nulls)."""
     complete = clicks.where(" AND ".join(f"{name} IS NOT NULL" for name in LABEL_DIMENSIONS))

@@ -26,6 +26,9 @@ TIME_KEY = ("url_id", "grain", "bucket")
 DIMENSION_KEY = ("url_id", "dimension", "value_id")
 COUNTER_KEYS = {"time_counts": TIME_KEY, "dimension_counts": DIMENSION_KEY}
 
+# The state that a scheduled run works on.
+STORE_TABLES = ("click_queue", "click_archive", "run_log", *COUNTER_KEYS, *DICTIONARY_TABLES.values())
+
 
 class SchemaError(ValueError):
     """A table lacks a column that the jobs need."""

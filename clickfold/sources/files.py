@@ -32,6 +32,12 @@ class Files:
         system, location = self._resolve(path)
         return system.getContentSummary(location).getLength()
 
+    def mean_file_size(self, path: str) -> float:
+        """Bytes per file at or below ``path``."""
+        system, location = self._resolve(path)
+        summary = system.getContentSummary(location)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob, in name order."""
         system, location = self._resolve(pattern)

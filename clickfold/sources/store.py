@@ -12,7 +12,9 @@ A store takes one writer at a time and any number of readers.
 """
 
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from typing import Any
@@ -24,9 +26,14 @@ from pyspark.sql.types import StructType
 
 from clickfold import schemas
 from clickfold.runtime import in_parallel
+from clickfold.sources import layout
 from clickfold.sources.files import Files
 from clickfold.sources.tables import Tables, folder_tables
 
+DEFAULT_LABEL = "rows"
+# A written folder is named after its content, a random token and the version that it was written for.
+FOLDER_NAME = re.compile(r"/(?P<label>[^/]+)-[0-9a-f]{32}-v(?P<version>\d+)")
+
 
 class StoreError(RuntimeError):
     """The store is not in a state in which the job can run safely."""
@@ -100,7 +107,7 @@ class Store(Tables):
         """Make ``rows`` the whole of ``table``."""
         self.paths[table] = [self._write(table, rows)]
 
-    def append(self, table: str, rows: DataFrame, label: str = "rows") -> DataFrame:
+    def append(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
         """Add ``rows`` to ``table``, in a folder whose name starts with ``label``, and return them as written."""
         folder = self._write(table, rows, label)
         self.paths[table] = [*self.paths.get(table, []), folder]
@@ -122,6 +129,19 @@ class Store(Tables):
             kept.append(self._write(table, self._scan(mixed, rows.schema).where(~unwanted)))
         self.paths[table] = kept
 
+    def pack(self, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> None:
+        """Rewrite the small files of ``table`` into few large ones. Archive weeks stay apart and large files stay."""
+        kept, small = [], defaultdict(list)
+        for path in self.paths.get(table, []):
+            if self.files.mean_file_size(path) >= target_bytes / 4:
+                kept.append(path)
+            else:
+                small[match["label"] if (match := FOLDER_NAME.search(path)) else DEFAULT_LABEL].append(path)
+        for label, paths in small.items():
+            rows, size = self._scan(paths, self.checked_schema(table)), sum(map(self.files.size, paths))
+            kept.append(self._write(table, layout.pack(rows, size, target_bytes), label))
+        self.paths[table] = kept
+
     def size(self, table: str) -> int:
         """Bytes that ``table`` takes."""
         return sum(self.files.size(path) for path in self.paths.get(table, []))
@@ -133,10 +153,10 @@ class Store(Tables):
         """
         paths = [path for table_paths in self.paths.values() for path in table_paths]
         used = {*paths, *(path.rpartition("/")[0] for path in paths)}
-        written = self.files.matching(f"{self.root}/*/*-v[0-9]*")
-        return [folder for folder in written if folder not in used and int(folder.rpartition("-v")[2]) <= self.version]
+        unused = (FOLDER_NAME.search(path) for path in self.files.matching(f"{self.root}/*/*-v*") if path not in used)
+        return [match.string for match in unused if match and int(match["version"]) <= self.version]
 
-    def _write(self, table: str, rows: DataFrame, label: str = "rows") -> str:
+    def _write(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> str:
         folder = f"{self.root}/{table}/{label}-{uuid.uuid4().hex}-v{self.version + 1}"
         rows.to(self.checked_schema(table)).write.parquet(folder)
         return folder

@@ -5,6 +5,7 @@ past all others. Each monitor keeps its progress and results under one folder, a
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,25 @@ from clickfold.operators.clicks import countable, is_countable
 from clickfold.operators.joins import lookup
 from clickfold.streaming.runner import log_updates, read_updates
 
-# Tasks that share the clicks of one link and hour while first sightings are picked out.
-SIGHTING_SALTS = 64
 # Sliding windows that share one row of streaming state.
 WINDOWS_PER_ROW = 8
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` once, in the first micro-batch that has it.
+
+    ``dropDuplicates`` would send all copies of a hot key to one task; an aggregation merges them before the
+    shuffle. In a stream ``current_timestamp`` is the time of the micro-batch, and stays so if the batch is rerun.
+    """
+    by_key = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return by_key.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
+
+
 class Monitor(ABC):
-    """Running totals of a click stream. Each micro-batch writes only the rows that it changed."""
+    """Running totals of a click stream. Each micro-batch writes only the rows that it changed.
+
+    A monitor declares the ``schema`` of those rows and their ``keys``.
+    """
 
     schema: str
     keys: tuple[str, ...]
@@ -36,9 +48,14 @@ class Monitor(ABC):
     def watch(self, clicks: DataFrame) -> DataFrame:
         """The streaming query whose updates are written."""
 
-    def finish_batch(self, updates: DataFrame) -> DataFrame:
+    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """A last step on each micro-batch, for work that needs a batch DataFrame."""
-        return updates
+        return batch
+
+    def totals(self, updates: DataFrame) -> DataFrame:
+        """What written rows amount to: by default, the newest of each key."""
+        values = [name for name in updates.columns if name not in (*self.keys, "batch_id")]
+        return updates.groupBy(*self.keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
     def start(self, clicks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``clicks`` every ``interval`` or, without one, until they are used up."""
@@ -49,10 +66,8 @@ class Monitor(ABC):
         return read_updates(self.spark, self.folder, self.schema)
 
     def result(self) -> DataFrame:
-        """The totals so far: the newest row of each key."""
-        updates = self.updates()
-        values = [name for name in updates.columns if name not in (*self.keys, "batch_id")]
-        return updates.groupBy(*self.keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+        """The totals so far."""
+        return self.totals(self.updates())
 
     def run(self, clicks: DataFrame) -> DataFrame:
         """Read all that ``clicks`` holds now, and return the result."""
@@ -65,26 +80,38 @@ class SiteTraffic(Monitor):
 
     schema = "hour_start timestamp_ntz, clicks bigint, rejected bigint, links bigint"
     keys = ("hour_start",)
+    kinds = ("clicks", "rejected", "links")
 
     def watch(self, clicks: DataFrame) -> DataFrame:
         rows = clicks.where("clicked_at IS NOT NULL").withColumn("hour_start", hour_start("clicked_at"))
-        # Streaming deduplication has no map-side step, so a hot link is thinned out under a salt first.
-        salted = countable(rows).select("hour_start", "url_id", F.pmod(F.xxhash64("click_id"), SIGHTING_SALTS))
-        sightings = salted.dropDuplicates().select("hour_start", "url_id").dropDuplicates()
-        kinds = rows.select("hour_start", F.when(is_countable(), "clicks").otherwise("rejected").alias("kind"))
-        by_hour = kinds.union(sightings.select("hour_start", F.lit("links"))).groupBy("hour_start")
-        return by_hour.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("clicks", "rejected", "links")))
+        new_links = first_sightings(countable(rows), ["hour_start", "url_id"])
+        marks = rows.select("hour_start", F.when(is_countable(), "clicks").otherwise("rejected").alias("kind"))
+        return marks.union(new_links.select("hour_start", F.lit("links")))
+
+    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        added = batch.groupBy("hour_start").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in self.kinds))
+        earlier = self.totals(self.updates().where(F.col("batch_id") < batch_id))
+        sums = ((added[kind] + F.zeroifnull(earlier[kind])).alias(kind) for kind in self.kinds)
+        return added.join(earlier, "hour_start", "left").select("hour_start", *sums)
 
 
 class HourlyLinkClicks(Monitor):
-    """Each link's clicks per clock hour, from a feed that may deliver a click again at any time."""
+    """Each link's clicks per clock hour, from a feed that may deliver a click again at any time.
+
+    Each micro-batch writes the counts of the clicks that it was first to see.
+    """
 
     schema = "url_id bigint, hour_start timestamp_ntz, clicks bigint"
     keys = ("url_id", "hour_start")
 
     def watch(self, clicks: DataFrame) -> DataFrame:
-        once = countable(clicks).select("click_id", "url_id", "clicked_at").dropDuplicates()
-        return once.groupBy("url_id", hour_start("clicked_at").alias("hour_start")).agg(F.count("*").alias("clicks"))
+        return first_sightings(countable(clicks), ["click_id", "url_id", "clicked_at"])
+
+    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("url_id", hour_start("clicked_at").alias("hour_start")).agg(F.count("*").alias("clicks"))
+
+    def totals(self, updates: DataFrame) -> DataFrame:
+        return updates.distinct().groupBy(*self.keys).agg(F.sum("clicks").alias("clicks"))
 
 
 class ClickFloods(Monitor):
@@ -105,9 +132,9 @@ class ClickFloods(Monitor):
         # Most visitors click once, so a sliding window would cost a state row per click and step. Here one row
         # counts a block of consecutive windows, and a click reaches a second block only at its edge.
         known = clicks.where("url_id IS NOT NULL AND visitor IS NOT NULL AND clicked_at IS NOT NULL")
-        last, first = F.col("step"), F.col("step") - (self.steps - 1)
-        blocks = F.sequence(F.floor(first / WINDOWS_PER_ROW), F.floor(last / WINDOWS_PER_ROW))
         rows = known.withColumn("step", F.floor(epoch_minutes("clicked_at") / self.step_minutes))
+        first, last = F.col("step") - (self.steps - 1), F.col("step")
+        blocks = F.sequence(F.floor(first / WINDOWS_PER_ROW), F.floor(last / WINDOWS_PER_ROW))
         by_block = rows.withColumn("block", F.explode(blocks)).groupBy("url_id", "visitor", "block")
 
         opening = F.col("block") * WINDOWS_PER_ROW
@@ -137,37 +164,41 @@ class NewReferrers(Monitor):
             F.min("clicked_at").alias("first_seen"),
         )
 
-    def finish_batch(self, updates: DataFrame) -> DataFrame:
+    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # Joining after the aggregation meets the dictionary with one row per site, however popular the site is.
-        return updates.join(self.known, "match_key", "left_anti")
+        return batch.join(self.known, "match_key", "left_anti")
 
-    def result(self) -> DataFrame:
-        return super().result().drop("match_key")
+    def totals(self, updates: DataFrame) -> DataFrame:
+        return super().totals(updates).drop("match_key")
 
 
 class DeadLinkClicks(Monitor):
-    """Clicks per link and day on links that had expired, or that ``links`` does not have."""
+    """Clicks per link and day on links that had expired or been deleted. Each micro-batch writes its own counts.
+
+    ``read_links`` is called for every micro-batch, so that a link made since the start does not pass for deleted.
+    """
 
     schema = "url_id bigint, bucket date, reason string, clicks bigint, last_click timestamp_ntz"
     keys = ("url_id", "bucket")
 
-    def __init__(self, spark: SparkSession, folder: str, links: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, read_links: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
-        self.links = links.selectExpr("url_id", "expires_at", "true AS listed")
+        self.read_links = read_links
 
     def watch(self, clicks: DataFrame) -> DataFrame:
         return clicks.where("url_id IS NOT NULL AND clicked_at IS NOT NULL").select("url_id", "clicked_at")
 
-    def finish_batch(self, updates: DataFrame) -> DataFrame:
-        # A stream-static join could not split a hot link. Each batch writes its own subtotals, so there is no state.
+    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # The join is made here because a stream-static join could not split a hot link.
+        links = self.read_links().selectExpr("url_id", "expires_at", "true AS listed")
         reason = F.when(F.isnull("listed"), "deleted").when(F.col("clicked_at") >= F.col("expires_at"), "expired")
-        dead = lookup(updates, self.links, ["url_id"]).withColumn("reason", reason).where("reason IS NOT NULL")
+        dead = lookup(batch, links, ["url_id"]).withColumn("reason", reason).where("reason IS NOT NULL")
         by_day = dead.groupBy("url_id", day_bucket("clicked_at").alias("bucket"), "reason")
         return by_day.agg(F.count("*").alias("clicks"), F.max("clicked_at").alias("last_click"))
 
-    def result(self) -> DataFrame:
-        subtotals = self.updates().distinct()
-        return subtotals.groupBy(*self.keys).agg(
+    def totals(self, updates: DataFrame) -> DataFrame:
+        by_day = updates.distinct().groupBy(*self.keys)
+        return by_day.agg(
             F.max_by("reason", "batch_id").alias("reason"),
             F.sum("clicks").alias("clicks"),
             F.max("last_click").alias("last_click"),

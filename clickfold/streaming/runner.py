@@ -89,12 +89,13 @@ def into_store(
 
 
 def log_updates(
-    stream: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame], interval: str | None = None
+    stream: DataFrame, folder: str, finish: Callable[[DataFrame, int], DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Append the rows that each micro-batch changes, after ``finish``, to ``<folder>/updates`` with its ``batch_id``."""
+    """Append each micro-batch's changed rows, after ``finish``, to ``<folder>/updates`` with their ``batch_id``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{folder}/updates", "append")
+        rows = finish(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.parquet(f"{folder}/updates", mode="append")
 
     with _state_on_disk(stream.sparkSession):
         return _start(stream.writeStream.outputMode("update").foreachBatch(append), f"{folder}/progress", interval)

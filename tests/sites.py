@@ -16,7 +16,6 @@ from clickfold.runtime import local_table
 from clickfold.sources.store import Store, open_tables
 
 NOW = datetime(2024, 3, 15, 12)
-STORE_TABLES = ("click_queue", "click_archive", "run_log", *schemas.COUNTER_KEYS, *schemas.DICTIONARY_TABLES.values())
 
 
 def click(click_id: int, clicked_at: datetime | str | None = NOW, **columns) -> dict:
@@ -46,7 +45,7 @@ def write_file(path: Path, table: str, rows) -> str:
 
 def write_site(folder: Path, **tables) -> str:
     """Write a plain folder of all tables; those not given are empty."""
-    for table in (*STORE_TABLES, "click_history", "short_links"):
+    for table in (*schemas.STORE_TABLES, "click_history", "short_links"):
         write_file(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
@@ -82,7 +81,7 @@ def counts_in(store: Store) -> dict[tuple, int]:
 
 
 LABELS = [
-    *(None, "", "  ", " Otter", "Otter", "OTTER ", "otter", "Ottér", "Ottér", "Otter\t", "Zebu", "ápex", "Apex"),
+    *(None, "", "  ", " Otter", "Otter", "OTTER ", "otter", "Ottér", "Otte\u0301r", "Otter\t", "Zebu", "ápex", "Apex"),
     *("Ωμέγας", "ΩΜΕΓΑΣ", "Ёлка", "елка", "岚汐", "🦦" * 51, "x" * 50 + "a", "X" * 50 + "b", "y" * 49 + " z", "y" * 49),
 ]
 REFERRERS = [
@@ -128,9 +127,9 @@ def _awkward_counters(draw: random.Random) -> dict[str, list]:
     time_counts = [
         (draw.randint(9, 13), draw.randint(1, 10), *draw.choice(periods), draw.randint(1, 4)) for _ in range(400)
     ]
+    entries = [(dimension, value_id) for dimension in schemas.DIMENSIONS for value_id in range(1, 13)]
     dimension_counts = [
-        (draw.randint(9, 13), draw.randint(3, 12), draw.choice(schemas.DIMENSIONS), draw.randint(1, 12), draw.randint(1, 3))
-        for _ in range(400)
+        (draw.randint(9, 13), draw.randint(3, 12), *draw.choice(entries), draw.randint(1, 3)) for _ in range(400)
     ]
     only_expired = (9, 77, 1, date(2023, 1, 1), 5)
     return {
@@ -142,7 +141,8 @@ def _awkward_counters(draw: random.Random) -> dict[str, list]:
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     """A site with nulls, repeated rows and keys, ties, equal dictionary values and clicks on every boundary."""
     draw = random.Random(seed)
-    flood = [click(900_000 + n, datetime(2024, 3, 10, 1, 58) + timedelta(seconds=20 * n), visitor="f") for n in range(150)]
+    flood_start = datetime(2024, 3, 10, 1, 58)
+    flood = [click(900_000 + n, flood_start + timedelta(seconds=20 * n), visitor="f") for n in range(150)]
     edges = {FIRST_QUEUED, FIRST_QUEUED + 200_000, CHECKPOINT, CHECKPOINT + 200_000, CHECKPOINT + 700_000}
     queued = sorted({*draw.sample(range(FIRST_QUEUED, CHECKPOINT + 300_000), 300), *edges, *(n + 1 for n in edges)})
     gap_ends = [FIRST_QUEUED - 10_000, FIRST_QUEUED - 20_001]
@@ -160,7 +160,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "dict_browser": [(7, "OTTER"), (3, "ottér  "), (4, ""), (5, None), (9, "x" * 50), (40, None)],
         "dict_os": [(2, "zebu"), (8, "Ωμεγας"), (30, "unused")],
         "dict_country": [],
-        "dict_referrer": [(1, "https://A.example"), (2, ""), (5, " HTTP://www.www.É.example:80#x"), (6, "a.example/p/q")],
+        "dict_referrer": [
+            (1, "https://A.example"),
+            (2, ""),
+            (5, " HTTP://www.www.É.example:80#x"),
+            (6, "a.example/p/q"),
+        ],
         "run_log": [
             (n + 1, last, datetime(2024, 2, 13, 23, 59, 58) + timedelta(seconds=n), n % 2)
             for n, last in enumerate(checkpoints)

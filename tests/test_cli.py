@@ -3,6 +3,7 @@
 import pytest
 
 from clickfold.cli import COMMANDS, main
+from clickfold.queries.reports import audit_dimension_totals
 from clickfold.sources.store import Store
 from tests.sites import click, counts_in, ids_in, rows_of, write_file
 
@@ -48,10 +49,25 @@ def test_stream_and_monitor(spark, tmp_path):
     run("hand-back", tmp_path / "store")
     assert counts_in(Store(spark, str(tmp_path / "store")))[1, "year", "2024-01-01"] == 2
 
-    run("monitor", "hourly-link-clicks", tmp_path / "hours", "--source", tmp_path / "landing", "--out", tmp_path / "out")
+    run("monitor", "hourly-link-clicks", tmp_path / "hours", "--source", tmp_path / "landing")
+    run("monitor", "hourly-link-clicks", tmp_path / "hours", "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).first().clicks == 2
 
 
+def test_clicks_survive_migrating_merging_dumping_and_loading(spark, tmp_path):
+    history = write_file(tmp_path / "history.parquet", "click_history", [click(1, referrer="a\tb"), click(2, os=None)])
+    run("migrate", history, tmp_path / "migrated")
+    run("merge-files", tmp_path / "migrated", tmp_path / "merged")
+    run("dump", tmp_path / "merged", tmp_path / "dump")
+    run("load", tmp_path / "store", tmp_path / "dump", "--text")
+    assert rows_of(Store(spark, str(tmp_path / "store")).read("click_queue")) == rows_of(spark.read.parquet(history))
+
+
+def test_reports_read_the_clustered_copy(spark, tmp_path, awkward_site):
+    run("cluster", awkward_site, tmp_path)
+    assert rows_of(audit_dimension_totals(spark, str(tmp_path))) == rows_of(audit_dimension_totals(spark, awkward_site))
+
+
 def test_a_missing_store_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="holds no store"):
         run("compact", tmp_path)

@@ -13,7 +13,7 @@ from clickfold.plans.backfill import TotalsError, backfill
 from clickfold.plans.compaction import catch_up, compact
 from clickfold.plans.fold import Stopped, stop_before
 from clickfold.plans.ingest import enqueue
-from clickfold.schemas import COUNTER_KEYS, TIME_KEY, SchemaError
+from clickfold.schemas import COUNTER_KEYS, STORE_TABLES, TIME_KEY, SchemaError
 from clickfold.settings import MANUAL, SCHEDULED
 from clickfold.sources.store import Store, StoreError
 from tests import sites
@@ -24,7 +24,7 @@ CLICKS = [
     click(99),
     click(101, "2024-03-15T09:00", browser="Chrome", os="Windows", country="Perú", referrer="https://a.example/x?q=1"),
     click(102, "2024-03-15T10:00", browser="CHROME ", os="Windows", country="peru", referrer="https://a.example/y"),
-    click(103, "2024-02-01T12:00", owner_id=9, browser="Firefox", os=None, country="Greece", referrer="http://a.example/"),
+    click(103, "2024-02-01", owner_id=9, browser="Firefox", os=None, country="Greece", referrer="http://a.example/"),
     click(104, "2024-02-14T00:00", browser=None, os="Linux", country="Greece"),
     click(105, "2024-02-13T23:59:59", browser="Firefox", os="Linux", country=None, referrer=None),
     click(106, "2022-02-20T08:00", **SECOND_LINK, referrer="b.example/p/q/r"),
@@ -165,7 +165,7 @@ def test_catching_up_steps_over_spans_without_rows(spark, tmp_path):
 
 
 def test_appended_increments_give_the_same_counters_as_rewrites(spark, tmp_path):
-    tables = {name: rows for name, rows in sites.awkward_tables().items() if name in sites.STORE_TABLES}
+    tables = {name: rows for name, rows in sites.awkward_tables().items() if name in STORE_TABLES}
     rewritten, appended = (make_store(spark, tmp_path / name, **tables) for name in ("rewritten", "appended"))
     for _ in range(3):
         compact(spark, rewritten.root, NOW, replace(SCHEDULED, span=90_000))

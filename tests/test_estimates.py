@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickfold.models import audiences, bots, forecast
-from clickfold.queries import estimates
+from clickfold.queries import estimates, estimates_sql
 from clickfold.queries.catalog import all_queries
 from clickfold.queries.inputs import counted_history, read
-from clickfold.queries.shared_sql import HISTORY, ORIGIN, STORED_PERIODS
 from clickfold.reports import raw, sketches
 from tests.comparison import assert_matches_sql, run_sql
 from tests.sites import NOW, click, frame, rows_of
@@ -38,11 +37,7 @@ def test_no_clicks_give_no_rows(spark, empty_site, query):
 
 
 def test_unique_visitors(spark, site):
-    exact = f"""
-        SELECT url_id, grain, date_trunc(if(grain = 2, 'month', 'year'), clicked_at)::DATE AS bucket,
-               count(*) AS clicks, count(DISTINCT visitor) AS exact
-        FROM (SELECT *, unnest([2, 3]) AS grain FROM {HISTORY}) WHERE visitor IS NOT NULL GROUP BY ALL"""
-    rows = beside_exact(estimates.approx_unique_visitors(spark, site), site, exact)
+    rows = beside_exact(estimates.approx_unique_visitors(spark, site), site, estimates_sql.EXACT_UNIQUE_VISITORS)
     error = (rows.visitors - rows.exact).abs()
     assert rows.visitors.between(1, rows.clicks).all()
     assert (error <= np.maximum(0.05 * rows.exact, 1)).mean() >= 0.95
@@ -51,20 +46,17 @@ def test_unique_visitors(spark, site):
 
 def test_visitor_sketches_are_bounded_and_combine_across_runs(spark):
     def sketched(first: int):
-        clicks = spark.range(first, first + 200_000)
-        return sketches.visitor_sketches(clicks.selectExpr("1 url_id", "DATE '2024-03-15' clicked_at", "hex(id) visitor"))
+        columns = ("1 AS url_id", "DATE '2024-03-15' AS clicked_at", "hex(id) AS visitor")
+        return sketches.visitor_sketches(spark.range(first, first + 200_000).selectExpr(*columns))
 
     overlapping = sketched(0).union(sketched(100_000))
     assert max(len(row.sketch) for row in overlapping.collect()) < 5000
-    assert [row.visitors for row in sketches.unique_visitors(overlapping).collect()] == pytest.approx([300_000] * 2, 0.05)
+    month_and_year = [row.visitors for row in sketches.unique_visitors(overlapping).collect()]
+    assert month_and_year == pytest.approx([300_000] * 2, rel=0.05)
 
 
 def test_active_links(spark, site):
-    exact = f"""
-        WITH days AS (SELECT clicked_at::DATE AS day, url_id, count(*) AS clicks FROM {HISTORY} GROUP BY ALL)
-        SELECT bucket, sum(clicks)::BIGINT AS clicks, count(DISTINCT url_id) AS exact
-        FROM (SELECT DISTINCT day AS bucket FROM days) JOIN days ON day BETWEEN bucket - 29 AND bucket GROUP BY ALL"""
-    rows = beside_exact(estimates.approx_active_links(spark, site), site, exact)
+    rows = beside_exact(estimates.approx_active_links(spark, site), site, estimates_sql.EXACT_ACTIVE_LINKS)
     assert ((rows.links - rows.exact).abs() <= np.maximum(0.06 * rows.exact, 2)).all()
 
 
@@ -76,22 +68,21 @@ def assert_heavy_within_bounds(found, exact: dict[str, int]) -> None:
 
 
 def test_heavy_referrers(spark, site):
-    sql = f"SELECT lower(strip_accents({ORIGIN})) AS origin FROM click_history WHERE referrer IS NOT NULL"
-    exact = Counter(run_sql(site, sql)["origin"].to_pylist())
+    exact = {row["origin"]: row["clicks"] for row in run_sql(site, estimates_sql.EXACT_ORIGIN_CLICKS).to_pylist()}
     assert_heavy_within_bounds(estimates.approx_heavy_referrers(spark, site), exact)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_heavy_referrers_survive_a_flood_of_sites_seen_once(spark, as_if_huge, partitions):
-    origin = "CASE WHEN id < 2000 THEN 'first' WHEN id < 3599 THEN 'light' WHEN id >= 398000 THEN 'last' ELSE hex(id) END"
-    clicks = spark.range(400_000, numPartitions=partitions).selectExpr(f"lower({origin}) AS referrer")
+    repeated = "CASE WHEN id < 2000 THEN 'first' WHEN id < 3599 THEN 'light' WHEN id >= 398000 THEN 'last' END"
+    clicks = spark.range(400_000, numPartitions=partitions).selectExpr(f"coalesce({repeated}, string(id)) AS referrer")
     exact = Counter(clicks.toArrow()["referrer"].to_pylist())
     assert_heavy_within_bounds(sketches.heavy_referrers(clicks), exact)
 
 
 def test_link_click_quantiles(spark, site):
-    exact = f"SELECT grain, bucket, count(*) AS links, list(clicks ORDER BY clicks) AS counts FROM {STORED_PERIODS}"
-    for row in beside_exact(estimates.approx_link_click_quantiles(spark, site), site, f"{exact} GROUP BY ALL").itertuples():
+    rows = beside_exact(estimates.approx_link_click_quantiles(spark, site), site, estimates_sql.SORTED_LINK_CLICKS)
+    for row in rows.itertuples():
         assert row.p50 <= row.p90 <= row.p99
         for name, quantile in sketches.QUANTILES.items():
             positions = np.flatnonzero(row.counts == getattr(row, name)) + 1
@@ -99,18 +90,17 @@ def test_link_click_quantiles(spark, site):
 
 
 def test_the_sample_is_uniform_and_its_weights_restore_the_totals(spark, site):
-    ranks = f"""
-        SELECT *, count(*) OVER (PARTITION BY url_id) AS n, row_number() OVER (PARTITION BY url_id ORDER BY click_id) AS i
-        FROM {HISTORY}"""
-    sample, clicks = estimates.sample_raw_clicks(spark, site).toArrow().to_pandas(), run_sql(site, ranks).to_pandas()
+    sample = estimates.sample_raw_clicks(spark, site).toArrow().to_pandas()
+    clicks = run_sql(site, estimates_sql.CLICK_POSITIONS).to_pandas()
     drawn = sample.merge(clicks, validate="one_to_one")
     totals = clicks.groupby("url_id").size()
 
     assert len(drawn) == len(sample)
     assert drawn.groupby("url_id").size().equals(totals.clip(upper=100))
     assert np.allclose(drawn.groupby("url_id").weight.sum(), totals)
-    thinned = drawn[drawn.n > 100]
-    assert abs((thinned.i <= thinned.n / 2).mean() - 0.5) <= 0.005 + 2.5 / len(thinned) ** 0.5
+    thinned = drawn[drawn.link_clicks > 100]
+    in_lower_half = (thinned.position <= thinned.link_clicks / 2).mean()
+    assert abs(in_lower_half - 0.5) <= 0.005 + 2.5 / len(thinned) ** 0.5
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_site):
@@ -120,16 +110,9 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_site
     assert rows_of(raw.sample_raw_clicks(clicks, 5, seed=1)) != sample
 
 
-def days_sum(first: str, last: str) -> str:
-    return f"sum(if(grain = 1 AND bucket BETWEEN DATE '{first}' AND DATE '{last}', clicks, 0))::BIGINT"
-
-
 def test_the_forecast_beats_repeating_last_week(spark, site):
     result = estimates.forecast_link_clicks(spark, site)
-    known = f"""
-        SELECT url_id, {days_sum("2024-02-16", "2024-02-22")} AS last_week, {days_sum("2024-02-23", "2024-02-29")} AS actual
-        FROM time_counts GROUP BY url_id HAVING {days_sum("2024-01-26", "2024-02-22")} > 0"""
-    assert_matches_sql(result.drop("predicted"), site, known)
+    assert_matches_sql(result.drop("predicted"), site, estimates_sql.FORECAST_OUTCOMES)
     rows = result.toArrow().to_pandas()
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
     if len(rows) >= 1000:
@@ -138,11 +121,7 @@ def test_the_forecast_beats_repeating_last_week(spark, site):
 
 def test_dormancy_is_predicted_better_than_by_its_share(spark, site):
     result = estimates.predict_dormant_links(spark, site)
-    known = f"""
-        SELECT url_id, {days_sum("2024-01-19", "2024-02-15")} AS recent_clicks,
-               {days_sum("2024-02-16", "2024-02-29")} = 0 AS dormant
-        FROM time_counts GROUP BY url_id HAVING recent_clicks > 0"""
-    assert_matches_sql(result.drop("probability"), site, known)
+    assert_matches_sql(result.drop("probability"), site, estimates_sql.DORMANCY_OUTCOMES)
     rows = result.toArrow().to_pandas()
     assert rows.probability.between(0, 1).all()
     if len(rows) >= 300:
@@ -173,7 +152,7 @@ def test_links_with_huge_and_constant_traffic_are_forecast_to_keep_it(spark):
 
 def test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, site):
     links = estimates.cluster_link_audiences(spark, site).toArrow().to_pandas().set_index("url_id").sort_index()
-    counts = run_sql(site, "SELECT * FROM dimension_counts WHERE dimension = 'os'").to_pandas()
+    counts = run_sql(site, estimates_sql.OS_CLICKS).to_pandas()
     clicks = counts.pivot_table("clicks", "url_id", "value_id", "sum", fill_value=0)
     profiles = clicks.div(clicks.sum(axis=1), axis=0)
     centres = profiles.groupby(links.segment).mean()

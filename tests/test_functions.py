@@ -39,14 +39,20 @@ def test_labels_are_cut_by_characters_not_bytes(spark):
 
 @pytest.mark.parametrize(
     "spellings",
-    [["Perú", "peru", "PERU  ", "Perú"], ["Ωμέγας", "ΩΜΕΓΑΣ"], ["Việt Nam", "viet nam"], ["", "  "], ["İz", "iz"]],
+    [
+        ["Perú", "peru", "PERU  ", "Peru\u0301"],
+        ["Ωμέγας", "ΩΜΕΓΑΣ"],
+        ["Việt Nam", "viet nam"],
+        ["İz", "iz"],
+        ["", "  "],
+    ],
 )
 def test_case_accents_and_trailing_spaces_do_not_matter(spark, spellings):
     assert len(set(evaluate(spark, "value string", spellings, text.match_key("value")))) == 1
 
 
 def test_other_differences_matter(spark):
-    spellings = ["peru", " peru", "peru\t", "peru ", "pe ru", "a=b", "a≠b", "岚", "汐", None]
+    spellings = ["peru", " peru", "peru\t", "peru\u00a0", "pe ru", "a=b", "a≠b", "岚", "汐", None]
     assert len(set(evaluate(spark, "value string", spellings, text.match_key("value")))) == len(spellings)
 
 
@@ -85,10 +91,12 @@ def test_archive_weeks_turn_on_thursday(spark):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 7, 250), datetime(2023, 11, 5, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    skipped, repeated = datetime(2024, 3, 10, 2, 30, 7, 250), datetime(2023, 11, 5, 1, 30)
+    moments = [skipped, repeated, datetime(1969, 12, 31, 23, 59, 59, 5)]
     micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
     minutes = [moment.replace(second=0, microsecond=0) for moment in moments]
+    hours = [moment.replace(minute=0) for moment in minutes]
     column = "at timestamp_ntz"
     assert evaluate(spark, column, moments, periods.epoch_micros("at")) == micros
     assert evaluate(spark, column, moments, periods.from_epoch_minutes(periods.epoch_minutes("at"))) == minutes
-    assert evaluate(spark, column, moments, periods.hour_start("at")) == [moment.replace(minute=0) for moment in minutes]
+    assert evaluate(spark, column, moments, periods.hour_start("at")) == hours

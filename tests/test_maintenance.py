@@ -1,14 +1,17 @@
 """What the repair jobs leave in a store. Their reports are compared with SQL elsewhere."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from clickfold.plans import maintenance
 from clickfold.plans.compaction import compact
 from clickfold.plans.consolidation import absorb
+from clickfold.plans.fold import Fold
+from clickfold.reports.audits import audit_time_counts
+from clickfold.settings import SCHEDULED
 from clickfold.sources.store import StoreError
-from tests.sites import NOW, click, counts_in, frame, ids_in, make_store, reopened, rows_of
+from tests.sites import NOW, awkward_tables, click, counts_in, frame, ids_in, make_store, reopened, rows_of
 
 YEAR = (3, date(2024, 1, 1))
 
@@ -96,6 +99,26 @@ def test_packing_leaves_one_file_with_the_same_rows(spark, tmp_path):
     assert ids_in(store, "safety_copy") == [1, 2, 2]
 
 
+def test_packing_keeps_archive_weeks_apart_and_leaves_large_files_alone(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[])
+    for weeks in (0, 0, 1, 1):
+        Fold(store, NOW + timedelta(weeks=weeks), SCHEDULED).archive(frame(spark, "click_queue", [click(1)]))
+    maintenance.pack_tables(store, ["click_archive"])
+    packed = store.paths["click_archive"]
+    assert [rows_of(spark.read.parquet(path), "archive_week") for path in packed] == [{(2828,): 2}, {(2829,): 2}]
+    maintenance.pack_tables(store, ["click_archive"], target_bytes=100)
+    assert store.paths["click_archive"] == packed
+
+
+def test_raising_short_periods_leaves_nothing_for_the_audit(spark, tmp_path):
+    store = make_store(spark, tmp_path, time_counts=awkward_tables()["time_counts"])
+    days = rows_of(store.read("time_counts").where("grain = 1"))
+    assert not audit_time_counts(store.read("time_counts")).isEmpty()
+    maintenance.raise_short_periods(store)
+    assert audit_time_counts(reopened(store).read("time_counts")).isEmpty()
+    assert rows_of(reopened(store).read("time_counts").where("grain = 1")) == days
+
+
 @pytest.fixture
 def ours(spark, tmp_path):
     tables = {"dict_os": [(1, "Plan")], "dimension_counts": [(8, 1, "os", 1, 4)], "time_counts": [(8, 1, *YEAR, 4)]}

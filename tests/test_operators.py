@@ -53,7 +53,8 @@ def test_days_are_admitted_for_30_days_and_kept_for_62(spark):
 
 def test_stored_days_always_grow_but_only_recent_ones_open(spark):
     recent, old = date(2024, 2, 14), date(2024, 2, 13)
-    stored = frame(spark, "time_counts", [(8, 1, 1, recent, 1), (9, 1, 1, old, 1), (8, 1, 1, old, 2), (8, 3, 1, old, 7)])
+    repeated = [(9, 1, 1, old, 1), (8, 1, 1, old, 2)]
+    stored = frame(spark, "time_counts", [(8, 1, 1, recent, 1), *repeated, (8, 3, 1, old, 7)])
     delta = frame(spark, "time_counts", [(5, link, 1, day, 10) for link in (1, 2) for day in (recent, old)])
     assert set(rows_of(merges.merge_time_counts(stored, delta, TODAY))) == {
         (1, 1, recent, 8, 11, 10),
@@ -81,7 +82,8 @@ def stacked(spark, entries):
 def test_extending_keeps_stored_entries_and_adds_nothing_the_second_time(spark):
     browsers = ["otter", "Zebu ", "ZEBÚ", "ápex", "", None]
     clicks = frame(spark, "click_queue", [click(n, browser=name) for n, name in enumerate(browsers)])
-    once = dictionaries.extend_dictionary(stacked(spark, [(3, "OTTER "), (7, None)]), clicks, ["browser"]).drop("is_new")
+    stored = stacked(spark, [(3, "OTTER "), (7, None)])
+    once = dictionaries.extend_dictionary(stored, clicks, ["browser"]).drop("is_new")
     assert sorted(rows_of(once, "value_id", "value")) == [(3, "OTTER "), (7, None), (8, ""), (9, "ápex"), (10, "ZEBÚ")]
     assert dictionaries.extend_dictionary(once, clicks, ["browser"]).where("is_new").isEmpty()
 
@@ -94,7 +96,7 @@ def test_a_new_value_never_takes_the_id_of_an_orphaned_counter(spark):
 
 
 def test_archiving_twice_adds_nothing_and_a_skipped_week_leaves_nothing_stale(spark):
-    held = frame(spark, "click_archive", [{**click(week), "archive_week": week, "slot": "odd"} for week in (2825, 2827)])
+    held = frame(spark, "click_archive", [{**click(n), "archive_week": n, "slot": "odd"} for n in (2825, 2827)])
     clicks = frame(spark, "click_queue", [click(2827), click(3000, "1999-01-01")])
     once = archive.archive_weekly(held, clicks, TODAY)
     assert sorted(rows_of(once, "click_id", "archive_week", "slot").elements()) == [

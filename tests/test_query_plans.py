@@ -30,7 +30,8 @@ def test_the_rollup_is_one_narrow_scan_and_one_shuffle(spark, awkward_site):
 
 
 def test_the_checkpoint_and_retention_reach_the_scan(spark, awkward_site):
-    assert re.search(r"PushedFilters: .*GreaterThan\(click_id,", plan_of(periods.pending_time_deltas(spark, awkward_site)))
+    deltas = periods.pending_time_deltas(spark, awkward_site)
+    assert re.search(r"PushedFilters: .*GreaterThan\(click_id,", plan_of(deltas))
     assert "GreaterThanOrEqual(bucket,2022-02-15)" in plan_of(periods.expire_monthly(spark, awkward_site))
 
 
@@ -50,12 +51,14 @@ def test_encoding_shuffles_no_click_while_the_dictionaries_are_small(spark, awkw
 
 def test_top_rows_are_cut_before_the_shuffle(spark, awkward_site):
     sample = raw.sample_raw_clicks(counted_history(spark, awkward_site))
-    for rows in (sample, reports.top_links_by_period(spark, awkward_site), reports.link_top_referrers(spark, awkward_site)):
+    leaders = [report(spark, awkward_site) for report in (reports.top_links_by_period, reports.link_top_referrers)]
+    for rows in (sample, *leaders):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(rows))
 
 
 @pytest.mark.parametrize(
-    "report", [reports.link_daily_chart, reports.link_timeline, reports.live_link_totals, reports.audit_dimension_totals]
+    "report",
+    [reports.link_daily_chart, reports.link_timeline, reports.live_link_totals, reports.audit_dimension_totals],
 )
 def test_report_needs_one_shuffle_and_no_join(spark, awkward_site, report):
     plan = plan_of(report(spark, awkward_site))

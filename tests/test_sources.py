@@ -90,7 +90,7 @@ def test_small_files_become_few_with_weeks_apart(spark, tmp_path):
 
 
 def file_ranges(folder: Path, column: str) -> list[tuple]:
-    values = (pq.read_table(file, columns=[column])[column].drop_null().to_pylist() for file in folder.glob("*.parquet"))
+    values = (pq.read_table(file)[column].drop_null().to_pylist() for file in folder.glob("*.parquet"))
     return sorted((min(found), max(found)) for found in values if found)
 
 
@@ -110,7 +110,7 @@ def test_clustered_counters_can_be_skipped_by_grain_and_date(spark, tmp_path, as
 
 
 def test_every_text_survives_a_dump(spark, tmp_path):
-    pieces = ["", "\\", "\\N", "\\134", "n", "t", "\n", "\r", "\t", '"', " ", "\x00", "﻿", " ", "🦦"]
+    pieces = ["", "\\", "\\N", "\\134", "n", "t", "\n", "\r", "\t", '"', " ", "\x00", "\ufeff", "\u2028", "🦦"]
     texts = [None, "long" * 5000, *map("".join, product(pieces, repeat=3))]
     moment = datetime(2024, 3, 10, 2, 30, 0, 120)
     clicks = frame(spark, "click_history", [click(n, moment, os=text, visitor=text) for n, text in enumerate(texts)])
@@ -142,7 +142,8 @@ def test_a_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path):
 
 
 def test_a_parquet_load_takes_a_new_file_however_old_its_date(spark, tmp_path):
-    write_file(tmp_path / "landing" / "a.parquet", "click_queue", [click(2), click(3, None)])
-    load_parquet(spark, str(tmp_path / "landing"), str(tmp_path / "store"))
-    os.utime(write_file(tmp_path / "landing" / "b.parquet", "click_queue", [click(1), click(4)]), (1e9, 1e9))
-    assert ids_in(load_parquet(spark, str(tmp_path / "landing"), str(tmp_path / "store")), "click_queue") == [1, 2, 3, 4]
+    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    write_file(landing / "a.parquet", "click_queue", [click(2), click(3, None)])
+    load_parquet(spark, str(landing), root)
+    os.utime(write_file(landing / "b.parquet", "click_queue", [click(1), click(4)]), (1e9, 1e9))
+    assert ids_in(load_parquet(spark, str(landing), root), "click_queue") == [1, 2, 3, 4]

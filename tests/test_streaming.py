@@ -39,17 +39,18 @@ def crash(batch_id: int) -> None:
 
 
 def test_a_stream_takes_over_and_counts_a_redelivered_batch_once(spark, tmp_path, feed):
-    deliveries = [[click(30), click(9), click(31, None)], [click(11, "2020-05-05", browser="OTTER"), click(12, os="New")]]
+    first = [click(30), click(9), click(31, None)]
+    second = [click(11, "2020-05-05", browser="OTTER"), click(12, os="New")]
     tables = {"run_log": [(1, 10, NOW, 0)], "dict_browser": [(4, "otter")]}
-    scheduled = make_store(spark, tmp_path / "scheduled", **tables, click_queue=[*deliveries[0], *deliveries[1]])
+    scheduled = make_store(spark, tmp_path / "scheduled", **tables, click_queue=[*first, *second])
     compact(spark, scheduled.root, NOW)
 
     store = make_store(spark, tmp_path, **tables)
     with pytest.raises(StreamingQueryException, match="crashed"):
-        start_compaction(feed.deliver(*deliveries[0]), store.root, lambda: NOW, after_batch=crash).awaitTermination()
+        start_compaction(feed.deliver(*first), store.root, lambda: NOW, after_batch=crash).awaitTermination()
     first_ids = set(rows_of(reopened(store).dictionary()))
     appending = replace(SCHEDULED, rewrite_bytes=0)
-    start_compaction(feed.deliver(*deliveries[1]), store.root, lambda: NOW, appending).awaitTermination()
+    start_compaction(feed.deliver(*second), store.root, lambda: NOW, appending).awaitTermination()
 
     assert counts_in(store) == counts_in(scheduled)
     assert first_ids < set(rows_of(reopened(store).dictionary()))
@@ -144,7 +145,33 @@ def test_a_new_referrer_keeps_its_least_spelling_across_batches(spark, tmp_path,
 def test_dead_link_subtotals_add_up_even_if_a_batch_was_written_twice(spark, tmp_path, feed):
     for first_id in (1, 11):
         feed.deliver(click(first_id), click(first_id + 1, NOW - timedelta(seconds=1)), click(first_id + 2, url_id=2))
-    monitor = monitors.DeadLinkClicks(spark, str(tmp_path / "monitor"), frame(spark, "short_links", [(1, 10, NOW)]))
+    links = [(1, 10, NOW)]
+    monitor = monitors.DeadLinkClicks(spark, str(tmp_path / "monitor"), lambda: frame(spark, "short_links", links))
     monitor.run(feed.stream)
     monitor.updates().where("batch_id = 1").write.parquet(f"{monitor.folder}/updates", "append")
     assert sorted(rows_of(monitor.result())) == [(1, NOW.date(), "expired", 2, NOW), (2, NOW.date(), "deleted", 2, NOW)]
+
+
+def test_a_link_made_while_the_stream_runs_is_not_dead(spark, tmp_path, feed):
+    versions = iter([[(1, 10, None)], [(1, 10, None), (2, 10, None)]])
+    folder = str(tmp_path / "monitor")
+    monitor = monitors.DeadLinkClicks(spark, folder, lambda: frame(spark, "short_links", next(versions)))
+    monitor.run(feed.deliver(click(1)))
+    assert monitor.run(feed.deliver(click(2, url_id=2))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "expected"), [(monitors.SiteTraffic, (NOW, 3, 0, 1)), (monitors.HourlyLinkClicks, (1, NOW, 2))]
+)
+def test_a_batch_that_is_written_and_then_run_again_counts_once(spark, tmp_path, feed, kind, expected):
+    class Crashing(kind):
+        def finish_batch(self, batch, batch_id):
+            rows = super().finish_batch(batch, batch_id).selectExpr("*", f"{batch_id}L AS batch_id")
+            rows.write.parquet(f"{self.folder}/updates", "append")
+            crash(batch_id)
+
+    folder = str(tmp_path / "monitor")
+    kind(spark, folder).run(feed.deliver(click(1)))
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        Crashing(spark, folder).run(feed.deliver(click(1), click(2)))
+    assert list(rows_of(kind(spark, folder).run(feed.stream))) == [expected]

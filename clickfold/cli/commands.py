@@ -14,6 +14,7 @@ from clickfold.cli.arguments import DATABASE_OPTIONS, RETENTION_OPTIONS, RUN_OPT
 from clickfold.operators.clicks import typed_clicks
 from clickfold.plans import backfill, compaction, consolidation, exchange, ingest, maintenance
 from clickfold.queries.catalog import all_queries
+from clickfold.queries.inputs import read
 from clickfold.schemas import COUNTER_KEYS, STORE_TABLES
 from clickfold.settings import SCHEDULED
 from clickfold.sources import layout
@@ -75,6 +76,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load(spark, args.source, args.store, arguments.click_schema(args))
 
 
+@command("store", "links")
+def _load_links(spark: SparkSession, args: Namespace) -> None:
+    """Give a store a copy of the application's links, for the reports that need them."""
+    maintenance.publish_tables(open_store(spark, args.store), {"short_links": _links(spark, args)})
+
+
 @command("store", "--run-at", *RUN_OPTIONS, *RETENTION_OPTIONS)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold queued clicks into the counters, then archive and purge them."""
@@ -113,10 +120,9 @@ def _chosen_monitor(spark: SparkSession, args: Namespace) -> monitors.Monitor:
         case "click-floods":
             return monitors.ClickFloods(spark, args.folder)
         case "new-referrers" if args.data:
-            return monitors.NewReferrers(spark, args.folder, open_tables(spark, args.data).read("dict_referrer"))
+            return monitors.NewReferrers(spark, args.folder, read(spark, args.data, "dict_referrer"))
         case "dead-link-clicks" if args.data:
-            tables = open_tables(spark, args.data)
-            return monitors.DeadLinkClicks(spark, args.folder, lambda: tables.read("short_links"))
+            return monitors.DeadLinkClicks(spark, args.folder, lambda: read(spark, args.data, "short_links"))
     raise SystemExit(f"clickfold: {args.monitor} needs --data")
 
 

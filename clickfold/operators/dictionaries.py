@@ -170,6 +170,7 @@ def decode(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return lookup(counts, dictionary, ENTRY_KEY)
 
 
-def named_counts(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The counter rows that have a dictionary value, with that ``value`` less its trailing spaces."""
-    return decode(counts, dictionary.withColumn("value", F.rtrim("value"))).where("value IS NOT NULL")
+def named_counts(counts: DataFrame, dictionary: DataFrame, values: int | None = None) -> DataFrame:
+    """The counter rows that have one of the dictionary's ``values``, with that ``value`` less its trailing spaces."""
+    names = dictionary.where("value IS NOT NULL").withColumn("value", F.rtrim("value"))
+    return lookup(counts, names, ENTRY_KEY, values).where("value IS NOT NULL")

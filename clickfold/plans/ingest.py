@@ -4,12 +4,13 @@ import hashlib
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickfold.operators.batches import id_range, processed, purge_raw_processed
+from clickfold.operators.batches import id_range
 from clickfold.operators.clicks import conform_clicks, defect, typed_clicks
+from clickfold.operators.run_log import log_position
 from clickfold.runtime import cached, in_parallel
 from clickfold.schemas import VISITOR_CLICKS
 from clickfold.sources.dumps import parse_dump
@@ -27,18 +28,29 @@ def migrate_raw_clicks(raw: DataFrame, folder: str, renames: Mapping[str, str] |
     return cluster_table(conform_clicks(raw, renames), folder, sort_by=["url_id", "click_id"])
 
 
-def enqueue(store: Store, clicks: DataFrame) -> None:
+def enqueue(store: Store, clicks: DataFrame, rejected: Column | None = None) -> None:
     """Add to the queue those ``clicks`` whose id it does not hold. The caller publishes.
 
-    Ids above all queued ones, which is normally every id, pass without a join.
+    No run would ever count a click without an id or with one that the checkpoint has passed, so these go to the
+    quarantine instead, as do rows for which ``rejected`` gives a reason.
     """
-    clicks = typed_clicks(clicks)
-    store.accept_columns(clicks.schema)
+    store.accept_columns(clicks.drop("raw_line").schema)
     queue = store.read("click_queue").select("click_id")
-    if queued := id_range(queue):
-        stragglers = processed(clicks, queued.hi).join(queue, "click_id", "left_anti")
-        clicks = purge_raw_processed(clicks, queued.hi).unionByName(stragglers)
-    store.append("click_queue", clicks)
+    position, queued = in_parallel(store.spark, partial(log_position, store.read("run_log")), partial(id_range, queue))
+    behind = F.col("click_id") <= position.checkpoint
+    reason = F.coalesce(F.lit(rejected), F.when(F.isnull("click_id"), "no_id").when(behind, "behind_checkpoint"))
+
+    with cached(typed_clicks(clicks).withColumn("defect", reason)) as rows:
+        new = rows.where("defect IS NULL")
+        if queued:
+            # Ids above all queued ones, which is normally every id, pass without a join.
+            is_later = F.col("click_id") > queued.hi
+            new = new.where(is_later).unionByName(new.where(~is_later).join(queue, "click_id", "left_anti"))
+        in_parallel(
+            store.spark,
+            partial(store.append, "click_queue", new),
+            partial(store.append, "quarantine", rows.where("defect IS NOT NULL")),
+        )
 
 
 def load_parquet(spark: SparkSession, folder: str, root: str, schema: StructType = VISITOR_CLICKS) -> Store:
@@ -53,17 +65,7 @@ def load_dump(spark: SparkSession, folder: str, root: str, schema: StructType =
     """
     lines = file_stream(spark).option("maxBytesPerTrigger", DUMP_BYTES_PER_BATCH).text(folder)
     reason = F.when(F.isnotnull("raw_line"), "unreadable").otherwise(defect())
-
-    def sort_out(store: Store, batch: DataFrame) -> None:
-        store.accept_columns(schema)
-        with cached(parse_dump(batch, schema).withColumn("defect", reason)) as rows:
-            in_parallel(
-                store.spark,
-                partial(enqueue, store, rows.where("defect IS NULL").select(*schema.names)),
-                partial(store.append, "quarantine", rows.where("defect IS NOT NULL")),
-            )
-
-    return _load_new_files(lines, folder, root, sort_out)
+    return _load_new_files(lines, folder, root, lambda store, batch: enqueue(store, parse_dump(batch, schema), reason))
 
 
 def _load_new_files(files: DataFrame, folder: str, root: str, apply: Callable[[Store, DataFrame], None]) -> Store:

@@ -161,7 +161,7 @@ def merge_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_counter_stores(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The dimension counters after the history is compacted into a store of its own and that store is absorbed."""
-    history = open_tables(spark, data_dir).paths["click_history"]
+    history = open_tables(spark, data_dir).locations("click_history")
     store, other = in_parallel(
         spark,
         partial(working_store, spark, data_dir, ["dimension_counts", *DICTIONARIES]),

@@ -31,8 +31,11 @@ UNBOUNDED = replace(SCHEDULED, span=None)
 MIGRATION_STAGES = ((Fraction(90, 100), 41), (Fraction(95, 100), 19), (Fraction(1), 0))
 
 
-def _listing(store: Store) -> DataFrame:
-    return counter_listing(store.read("time_counts"), store.read("dimension_counts"), store.dictionary())
+def _counters_after_run(before: Store, run_at: datetime, policy: RunPolicy) -> DataFrame:
+    compact(before.spark, before.root, run_at, replace(policy, span=None))
+    after = open_store(before.spark, before.root)
+    counts, earlier = after.read("dimension_counts"), before.read("dimension_counts")
+    return counter_listing(after.read("time_counts"), counts, after.dictionary(), earlier)
 
 
 def migrate_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +46,20 @@ def migrate_raw_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters of a new store installed from the click history."""
-    history = open_tables(spark, data_dir).paths["click_history"]
-    return _listing(installation.backfill(spark, history, scratch_folder(spark, "store"), run_at))
+    history = open_tables(spark, data_dir).locations("click_history")
+    store = installation.backfill(spark, history, scratch_folder(spark, "store"), run_at)
+    return counter_listing(store.read("time_counts"), store.read("dimension_counts"), store.dictionary())
 
 
 def compact_incremental(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters after one scheduled run over the whole backlog, with its expiry, archive and purge."""
-    root = working_store(spark, data_dir, STORE_TABLES).root
-    compact(spark, root, run_at, UNBOUNDED)
-    return _listing(open_store(spark, root))
+    return _counters_after_run(working_store(spark, data_dir, STORE_TABLES), run_at, SCHEDULED)
 
 
 def compact_manual(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters after one hand-started run over the whole backlog, which neither expires nor archives."""
-    root = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES]).root
-    compact(spark, root, run_at, replace(MANUAL, span=None))
-    return _listing(open_store(spark, root))
+    store = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES])
+    return _counters_after_run(store, run_at, MANUAL)
 
 
 def _archived_on(store: Store, run_at: datetime) -> DataFrame:
@@ -123,8 +124,10 @@ def compact_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     known = before.read("time_counts").withColumn("clicks", F.lit(0))
     totals = link_totals(after.read("time_counts").union(known), after.read("dimension_counts"))
     renamed = totals.withColumnsRenamed({counter: f"{counter}_clicks" for counter in ("year", *DIMENSIONS)})
-    by_link = _archived_on(after, run_at).where("url_id IS NOT NULL").groupBy("url_id")
-    return renamed.join(by_link.agg(F.count("*").alias("archived")), "url_id", "full").fillna(0)
+    now, then = (_archived_on(store, run_at).where("url_id IS NOT NULL").select("url_id") for store in (after, before))
+    changes = now.selectExpr("url_id", "1 AS change").union(then.selectExpr("url_id", "-1"))
+    archived = changes.groupBy("url_id").agg(F.sum("change").alias("archived")).where("archived > 0")
+    return renamed.join(archived, "url_id", "full").fillna(0)
 
 
 def backfill_then_compact(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -135,7 +138,7 @@ def backfill_then_compact(spark: SparkSession, data_dir: str, run_at: datetime =
         (ids.lo + math.floor(share * (ids.hi - ids.lo)), run_at - timedelta(days=days_before))
         for share, days_before in MIGRATION_STAGES
     )
-    installation.backfill(spark, tables.paths["click_history"], root, installed_at, up_to=covered)
+    installation.backfill(spark, tables.locations("click_history"), root, installed_at, up_to=covered)
     for last_id, moment in later_runs:
         compact(spark, root, moment, UNBOUNDED, up_to=last_id)
     return sum_counts(open_store(spark, root).read("time_counts"), TIME_KEY)

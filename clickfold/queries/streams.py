@@ -9,15 +9,16 @@ from clickfold.streaming import monitors
 from clickfold.streaming.runner import read_click_stream
 
 
-def _as_stream(tables: Tables, table: str) -> DataFrame:
-    return read_click_stream(tables.spark, tables.paths[table])
+def _replay(monitor: monitors.Monitor, tables: Tables, table: str) -> DataFrame:
+    paths = tables.locations(table)
+    return monitor.run(read_click_stream(tables.spark, paths)) if paths else monitor.result()
 
 
 def stream_new_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referring sites in the queue that the dictionary has never seen."""
     tables = open_tables(spark, data_dir)
     monitor = monitors.NewReferrers(spark, scratch_folder(spark, "new_referrers"), tables.read("dict_referrer"))
-    return monitor.run(_as_stream(tables, "click_queue"))
+    return _replay(monitor, tables, "click_queue")
 
 
 def stream_dead_link_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +26,10 @@ def stream_dead_link_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     folder = scratch_folder(spark, "dead_link_clicks")
     monitor = monitors.DeadLinkClicks(spark, folder, lambda: tables.read("short_links"))
-    return monitor.run(_as_stream(tables, "click_queue"))
+    return _replay(monitor, tables, "click_queue")
 
 
 def stream_click_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows of the history in which one visitor flooded a link with clicks."""
     monitor = monitors.ClickFloods(spark, scratch_folder(spark, "click_floods"))
-    return monitor.run(_as_stream(open_tables(spark, data_dir), "click_history"))
+    return _replay(monitor, open_tables(spark, data_dir), "click_history")

@@ -112,9 +112,8 @@ def click_id_gaps(clicks: DataFrame, min_missing: int = 10_000) -> DataFrame:
     Neighbouring blocks are compared within larger blocks, those within still larger ones, and so on until one
     covers all 64-bit ids. No window ever orders more than ``RANGES_PER_WINDOW`` rows.
     """
-    ranges = clicks.groupBy(F.expr(f"click_id DIV {min_missing}L").alias("block")).agg(
-        F.min("click_id").alias("lo"), F.max("click_id").alias("hi")
-    )
+    block = F.expr(f"(click_id - pmod(click_id, {min_missing}L)) DIV {min_missing}L AS block")
+    ranges = clicks.groupBy(block).agg(F.min("click_id").alias("lo"), F.max("click_id").alias("hi"))
     in_order = Window.partitionBy("block").orderBy("lo")
     neighbours, width = [], min_missing
     while width < 1 << 63:

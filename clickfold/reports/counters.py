@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.periods import grain_name
 from clickfold.operators.dictionaries import named_counts
-from clickfold.operators.rollups import sum_counts
 
 
 def period_items(time_counts: DataFrame, *more: str) -> DataFrame:
@@ -20,10 +19,23 @@ def value_items(dimension_counts: DataFrame, item: str, *more: str) -> DataFrame
     return dimension_counts.selectExpr(*columns)
 
 
-def counter_listing(time_counts: DataFrame, dimension_counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every count by link, counter and period or value. Ids without a dictionary value are left out."""
-    items = period_items(time_counts).union(value_items(named_counts(dimension_counts, dictionary), "value"))
-    return sum_counts(items, ["url_id", "counter", "item"])
+def counter_listing(
+    time_counts: DataFrame, dimension_counts: DataFrame, dictionary: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Every count by link, counter and period or value. Ids without a dictionary value are left out.
+
+    Ids that are spelt alike add up. Given the dimension counters from ``earlier``, before a run, such a sum keeps
+    the owner that it had then, just as a single counter does.
+    """
+    entries, spellings = dictionary.selectExpr("count(value)", "count(DISTINCT dimension, rtrim(value))").first()
+    counts = dimension_counts.selectExpr("*", "bigint(NULL) AS stored_owner")
+    if earlier is not None and spellings < entries:
+        counts = counts.union(earlier.withColumns({"clicks": F.lit(0), "stored_owner": F.col("owner_id")}))
+    values = value_items(named_counts(counts, dictionary, entries), "value", "stored_owner")
+    items = values.unionByName(period_items(time_counts), allowMissingColumns=True)
+    return items.groupBy("url_id", "counter", "item").agg(
+        F.expr("coalesce(min(stored_owner), min(owner_id)) AS owner_id"), F.sum("clicks").alias("clicks")
+    )
 
 
 def counter_summary(time_counts: DataFrame, dimension_counts: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ COUNTER_KEYS = {"time_counts": TIME_KEY, "dimension_counts": DIMENSION_KEY}
 
 # The state that a scheduled run works on.
 STORE_TABLES = ("click_queue", "click_archive", "run_log", *COUNTER_KEYS, *DICTIONARY_TABLES.values())
+# Inputs that belong to the application.
+SUPPLIED_TABLES = ("click_history", "short_links")
 
 
 class SchemaError(ValueError):

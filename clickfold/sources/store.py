@@ -77,6 +77,12 @@ class Store(Tables):
             raise StoreError(f"another job changed {self.root} during this one; nothing was published") from error
         self.version += 1
 
+    def locations(self, table: str) -> list[str]:
+        """The paths of ``table``. One that the jobs keep starts empty; one that they only read must be supplied."""
+        if table in schemas.SUPPLIED_TABLES and table not in self.paths:
+            raise StoreError(f"{self.root} holds no {table}")
+        return super().locations(table)
+
     def checked_schema(self, table: str) -> StructType:
         """The recorded columns of ``table``; they were checked when its rows came in."""
         return schemas.table_schema(table, self.click_schema)
@@ -98,7 +104,7 @@ class Store(Tables):
         for table, schema in zip(tables, found):
             if table in schemas.RAW_TABLES:
                 self.accept_columns(schema, table)
-            self.paths[table] = [self.files.qualified(path) for path in source.paths.get(table, [])]
+            self.paths[table] = [self.files.qualified(path) for path in source.locations(table)]
             # Columns that live in folder names would be lost once the table has further paths.
             if any(self.files.last_matching(f"{path}/*=*") for path in self.paths[table]):
                 self.replace(table, self.read(table))
@@ -110,7 +116,7 @@ class Store(Tables):
     def append(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
         """Add ``rows`` to ``table``, in a folder whose name starts with ``label``, and return them as written."""
         folder = self._write(table, rows, label)
-        self.paths[table] = [*self.paths.get(table, []), folder]
+        self.paths[table] = [*self.locations(table), folder]
         return self._scan([folder], self.checked_schema(table))
 
     def discard(self, table: str, unwanted: Column) -> None:
@@ -118,7 +124,7 @@ class Store(Tables):
 
         Clicks arrive in id order and are archived week by week, so a purge or rotation rewrites almost nothing.
         """
-        if not self.paths.get(table):
+        if not self.locations(table):
             return
         rows, unwanted = self.read(table), unwanted.eqNullSafe(True)
         by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
@@ -132,7 +138,7 @@ class Store(Tables):
     def pack(self, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> None:
         """Rewrite the small files of ``table`` into few large ones. Archive weeks stay apart and large files stay."""
         kept, small = [], defaultdict(list)
-        for path in self.paths.get(table, []):
+        for path in self.locations(table):
             if self.files.mean_file_size(path) >= target_bytes / 4:
                 kept.append(path)
             else:
@@ -144,7 +150,7 @@ class Store(Tables):
 
     def size(self, table: str) -> int:
         """Bytes that ``table`` takes."""
-        return sum(self.files.size(path) for path in self.paths.get(table, []))
+        return sum(self.files.size(path) for path in self.locations(table))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of this store that its present version does not use: superseded, purged or left by failed runs.
@@ -158,6 +164,9 @@ class Store(Tables):
 
     def _write(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> str:
         folder = f"{self.root}/{table}/{label}-{uuid.uuid4().hex}-v{self.version + 1}"
+        if key := schemas.COUNTER_KEYS.get(table):
+            # Sorting by grain or dimension, then link, lets reports skip pages and costs no shuffle.
+            rows = rows.sortWithinPartitions(key[1], "url_id")
         rows.to(self.checked_schema(table)).write.parquet(folder)
         return folder
 

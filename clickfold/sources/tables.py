@@ -21,14 +21,18 @@ class Tables:
         self.paths = paths
         self.click_schema = click_schema
 
+    def locations(self, table: str) -> list[str]:
+        """The files and folders that make up ``table``."""
+        return self.paths.get(table, [])
+
     def read(self, table: str) -> DataFrame:
         """The declared columns of ``table``. A table without files is empty."""
-        return self._scan(self.paths.get(table, []), schemas.table_schema(table, self.click_schema))
+        return self._scan(self.locations(table), schemas.table_schema(table, self.click_schema))
 
     def read_whole(self, table: str) -> DataFrame:
         """A raw click table with all its columns: the declared ones in their declared types, then any others."""
         click_schema = schemas.widen(schemas.CLICKS, self.checked_schema(table), table)
-        return self._scan(self.paths.get(table, []), schemas.table_schema(table, click_schema))
+        return self._scan(self.locations(table), schemas.table_schema(table, click_schema))
 
     def checked_schema(self, table: str) -> StructType:
         """The columns that the files of ``table`` hold. Raises ``SchemaError`` if a declared one is missing."""

@@ -145,10 +145,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     flood = [click(900_000 + n, flood_start + timedelta(seconds=20 * n), visitor="f") for n in range(150)]
     edges = {FIRST_QUEUED, FIRST_QUEUED + 200_000, CHECKPOINT, CHECKPOINT + 200_000, CHECKPOINT + 700_000}
     queued = sorted({*draw.sample(range(FIRST_QUEUED, CHECKPOINT + 300_000), 300), *edges, *(n + 1 for n in edges)})
-    gap_ends = [FIRST_QUEUED - 10_000, FIRST_QUEUED - 20_001]
+    gap_ends = [FIRST_QUEUED - 10_000, FIRST_QUEUED - 20_001, -9_999]
     archive = [
         {**row, "archive_week": week, "slot": ("even", "odd")[week % 2]}
-        for week in (2820, 2826, 2827)
+        for week in (2820, 2827, 2828)
         for row in _awkward_clicks(draw, [*draw.sample(range(1, 90), 40), *gap_ends, *queued[:9]])
     ]
     checkpoints = [0, 30, 30, 60, FIRST_QUEUED, CHECKPOINT, CHECKPOINT - 1000]
@@ -157,8 +157,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "click_queue": _awkward_clicks(draw, queued),
         "click_archive": [*archive, *archive[::3]],
         **_awkward_counters(draw),
-        "dict_browser": [(7, "OTTER"), (3, "ottér  "), (4, ""), (5, None), (9, "x" * 50), (40, None)],
-        "dict_os": [(2, "zebu"), (8, "Ωμεγας"), (30, "unused")],
+        "dict_browser": [(7, "OTTER"), (3, "ottér  "), (4, ""), (5, None), (9, "x" * 50), (10, " "), (40, None)],
+        "dict_os": [(2, "zebu"), (6, "zebu "), (8, "Ωμεγας"), (30, "unused")],
         "dict_country": [],
         "dict_referrer": [
             (1, "https://A.example"),

@@ -1,9 +1,12 @@
 """The backfill and the compaction run: what they write, and what happens when they are stopped."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickfold.operators import rollups
@@ -164,6 +167,34 @@ def test_catching_up_steps_over_spans_without_rows(spark, tmp_path):
     assert (ids_in(store, "click_queue"), ids_in(store, "click_archive")) == ([], [5, 35])
 
 
+DRAWN_CLICKS = st.lists(
+    st.builds(
+        click,
+        click_id=st.integers(1, 30),
+        clicked_at=st.none() | st.sampled_from(sites.MOMENTS) | st.just(NOW),
+        url_id=st.integers(1, 2),
+        browser=st.sampled_from(["Otter", "OTTER ", "Zebu", None]),
+    ),
+    min_size=8,
+    unique_by=lambda row: row["click_id"],
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(clicks=DRAWN_CLICKS, span=st.integers(8, 30))
+def test_any_span_counts_and_archives_each_click_once(spark, tmp_path_factory, clicks, span):
+    store = make_store(spark, tmp_path_factory.mktemp("span"), click_queue=clicks)
+    reports = catch_up(spark, store.root, NOW, replace(SCHEDULED, span=span))
+
+    dated = [row for row in clicks if row["clicked_at"]]
+    expected = Counter((row["url_id"], "year", f"{row['clicked_at'].year}-01-01") for row in dated)
+    expected.update((row["url_id"], "browser", row["browser"].upper().strip()) for row in dated if row["browser"])
+    counts = {(link, counter, item.upper()): n for (link, counter, item), n in counts_in(store).items()}
+    assert {key: n for key, n in counts.items() if key[1] in ("year", "browser")} == expected
+    assert all(report.purged.hi <= report.checkpoint for report in reports)
+    assert ids_in(store, "click_archive") == sorted(row["click_id"] for row in clicks)
+
+
 def test_appended_increments_give_the_same_counters_as_rewrites(spark, tmp_path):
     tables = {name: rows for name, rows in sites.awkward_tables().items() if name in STORE_TABLES}
     rewritten, appended = (make_store(spark, tmp_path / name, **tables) for name in ("rewritten", "appended"))

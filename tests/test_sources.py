@@ -86,7 +86,7 @@ def test_small_files_become_few_with_weeks_apart(spark, tmp_path):
     compacted = layout.compact_table(spark, str(source), str(target), rows.schema, "archive_week")
     assert rows_of(compacted) == rows_of(fragmented) == rows_of(rows)
     assert len(list(source.glob("*/*.parquet"))) == 24
-    assert sorted(file.parent.name[-4:] for file in target.glob("*/*.parquet")) == ["2820", "2826", "2827"]
+    assert sorted(file.parent.name[-4:] for file in target.glob("*/*.parquet")) == ["2820", "2827", "2828"]
 
 
 def file_ranges(folder: Path, column: str) -> list[tuple]:
@@ -147,3 +147,15 @@ def test_a_parquet_load_takes_a_new_file_however_old_its_date(spark, tmp_path):
     load_parquet(spark, str(landing), root)
     os.utime(write_file(landing / "b.parquet", "click_queue", [click(1), click(4)]), (1e9, 1e9))
     assert ids_in(load_parquet(spark, str(landing), root), "click_queue") == [1, 2, 3, 4]
+
+
+def test_clicks_that_no_run_would_count_are_quarantined_on_arrival(spark, tmp_path):
+    store = make_store(spark, tmp_path, run_log=[(1, 10, sites.NOW, 0)])
+    enqueue(store, frame(spark, "click_queue", [click(10), click(11), click(None)]))
+    assert list(rows_of(store.read("click_queue"), "click_id")) == [(11,)]
+    assert set(rows_of(store.read("quarantine"), "click_id", "defect")) == {(10, "behind_checkpoint"), (None, "no_id")}
+
+
+def test_a_store_without_links_does_not_pass_for_a_site_without_links(spark, tmp_path):
+    with pytest.raises(StoreError, match="no short_links"):
+        make_store(spark, tmp_path, click_queue=[]).read("short_links")

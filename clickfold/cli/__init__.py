@@ -1,7 +1,7 @@
 """Run the click statistics jobs from the command line."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from clickfold.cli.arguments import ARGUMENTS
 from clickfold.cli.commands import COMMANDS
+from clickfold.queries.catalog import all_queries
 from clickfold.runtime import build_session
 from clickfold.schemas import SchemaError
 from clickfold.sources.store import StoreError
@@ -23,6 +24,9 @@ def build_parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
         command.set_defaults(action=action, run_at=datetime.now())
+    query = commands.choices["query"]
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28} {function.__doc__}" for name, function in all_queries().items())
     return parser
 
 

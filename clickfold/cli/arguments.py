@@ -20,7 +20,7 @@ ARGUMENTS = {
     "target": {"help": "new folder to write"},
     "data": {"help": "a store, or a folder of <table>.parquet"},
     "links": {"help": "Parquet table of the application's links"},
-    "query": {"choices": all_queries(), "metavar": "query", "help": "a name that the command 'queries' lists"},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of those listed below"},
     "monitor": {"choices": MONITORS},
     "folder": {"help": "folder that keeps the monitor's progress and results"},
     "url": {"help": "JDBC address of the application's database"},
@@ -42,6 +42,7 @@ ARGUMENTS = {
     "--catch-up": {"action": "store_true", "help": "repeat runs until the queue is empty"},
     "--maintenance": {"action": "store_true", "help": "the site is in maintenance: change and log nothing"},
     "--no-safety-copy": {"action": "store_true", "help": "keep purged rows only in the weekly archive"},
+    "--archive": {"action": "store_true", "help": "also copy the clicks to the weekly archive"},
     "--archive-floor": {"type": int, "default": 0, "help": "purge rows below this id without archiving them"},
     "--admit-days": {"type": int, "default": RETENTION.admit_days, "help": "age up to which a day row may open"},
     "--keep-days": {"type": int, "default": RETENTION.keep_days, "help": "retention of day rows"},

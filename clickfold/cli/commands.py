@@ -16,7 +16,7 @@ from clickfold.plans import backfill, compaction, consolidation, exchange, inges
 from clickfold.queries.catalog import all_queries
 from clickfold.queries.inputs import read
 from clickfold.schemas import COUNTER_KEYS, STORE_TABLES
-from clickfold.settings import SCHEDULED
+from clickfold.settings import STREAMING
 from clickfold.sources import layout
 from clickfold.sources.database import Database
 from clickfold.sources.dumps import write_dump
@@ -92,10 +92,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         compaction.compact(spark, args.store, args.run_at, policy, paused=args.maintenance)
 
 
-@command("store", "source", *STREAM_OPTIONS, *RETENTION_OPTIONS)
+@command("store", "source", "--archive", *STREAM_OPTIONS, *RETENTION_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Fold clicks into the counters as their files arrive."""
-    policy = replace(SCHEDULED, retention=arguments.retention(args))
+    policy = replace(STREAMING, archive=args.archive, retention=arguments.retention(args))
     start_compaction(_feed(spark, args), args.store, policy=policy, interval=args.interval).awaitTermination()
 
 
@@ -135,13 +135,6 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return monitor.result()
 
 
-@command()
-def _queries(spark: SparkSession, args: Namespace) -> None:
-    """List the reports and trial runs that 'query' offers."""
-    for name, query in all_queries().items():
-        print(f"{name:28} {query.__doc__.splitlines()[0]}")
-
-
 @command("query", "data", "--run-at", "--last-day", "--out")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, or try a job on a working copy."""

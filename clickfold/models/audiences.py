@@ -7,7 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.runtime import cached
+from clickfold.runtime import checkpointed
 
 # Profiles are dense vectors, which suits a dimension with a small vocabulary only.
 MAX_VALUES = 10_000
@@ -33,10 +33,9 @@ def cluster_link_audiences(
 
     shares = F.array(*(F.expr(f"sum(if(value_id = {value}L, clicks, 0)) / sum(clicks)") for value in values))
     links = rows.groupBy("url_id").agg(F.sum("clicks").alias("clicks"), shares.alias("profile"))
-    with cached(links.withColumn("features", array_to_vector("profile"))) as profiles:
-        start = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(profiles).clusterCenters()
-        assigned = _refine(profiles, start, segments)
-    return assigned.selectExpr("url_id", "clicks", "segment + 1 AS segment", "distance")
+    profiles = checkpointed(links).withColumn("features", array_to_vector("profile"))
+    start = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(profiles).clusterCenters()
+    return _refine(profiles, start, segments).selectExpr("url_id", "clicks", "segment + 1 AS segment", "distance")
 
 
 def _distances(centres: list[np.ndarray]) -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.operators.batches import IdRange, batch_bounds, id_range, purge_bounds, scan_click_range
@@ -105,28 +105,18 @@ def _merge_and_log(fold: Fold, up_to: int | None) -> RunReport:
     copied = IdRange(max(purged.lo, policy.archive_floor), purged.hi)
 
     has_batch = counted and queued.lo <= counted.hi
-    steps = [
+    in_parallel(
+        store.spark,
         partial(fold.count, scan_click_range(queue, counted)) if has_batch else fold.expire,
+        partial(fold.keep_copies, scan_click_range(queue, copied) if copied else None),
         partial(fold.log, position, counted.hi),
-    ]
-    if policy.archive:
-        steps.append(partial(_archive, fold, queue, copied))
-    if policy.safety_copy and copied:
-        steps.append(partial(store.append, "safety_copy", scan_click_range(queue, copied)))
-    in_parallel(store.spark, *steps)
-
+    )
     if purged:
         store.marks[PURGE_DUE] = purged.hi
     store.publish()
     return RunReport(queued, counted, purged)
 
 
-def _archive(fold: Fold, queue: DataFrame, ids: IdRange) -> None:
-    fold.rotate_archive()
-    if ids:
-        fold.archive(scan_click_range(queue, ids))
-
-
 def _log_failure(spark: SparkSession, root: str, run_at: datetime) -> None:
     """Best effort: whatever broke the run may break this too, and must not be hidden by it."""
     try:

@@ -69,16 +69,12 @@ class Fold:
             stored = self.store.read("time_counts")
             self._rewrite("time_counts", expire_time_counts(stored, self.as_of, self.policy.retention))
 
-    def rotate_archive(self) -> None:
-        """Drop the archive weeks before last week, in the first run of each week."""
-        week = week_of(self.as_of)
-        if self.store.marks.get("archive week") != week:
-            self.store.discard("click_archive", archive.is_rotated_out(self.as_of))
-            self.store.marks["archive week"] = week
-
-    def archive(self, rows: DataFrame) -> None:
-        """Copy raw rows to this week's archive, in a folder that holds no other week."""
-        self.store.append("click_archive", archive.stamp_week(rows, self.as_of), f"week-{week_of(self.as_of)}")
+    def keep_copies(self, rows: DataFrame | None) -> None:
+        """Copy raw rows, if there are any, to the weekly archive and the safety copy, as far as the policy has them."""
+        steps = [partial(self._archive, rows)] if self.policy.archive else []
+        if self.policy.safety_copy and rows is not None:
+            steps.append(partial(self.store.append, "safety_copy", rows))
+        in_parallel(self.store.spark, *steps)
 
     def log(self, position: LogPosition, last_click_id: int) -> None:
         """Log the run as successful, with its checkpoint."""
@@ -87,6 +83,15 @@ class Fold:
         # One row per run: without this the log would gain a file with each.
         self.store.replace("run_log", log.coalesce(1))
 
+    def _archive(self, rows: DataFrame | None) -> None:
+        """Rotate the archive in the first run of each week, and add ``rows`` in a folder that holds no other week."""
+        week = week_of(self.as_of)
+        if self.store.marks.get("archive week") != week:
+            self.store.discard("click_archive", archive.is_rotated_out(self.as_of))
+            self.store.marks["archive week"] = week
+        if rows is not None:
+            self.store.append("click_archive", archive.stamp_week(rows, self.as_of), f"week-{week}")
+
     def _count_periods(self, clicks: DataFrame) -> None:
         def merge(stored: DataFrame) -> DataFrame:
             merged = merges.merge_time_counts(stored, clicks_by_period(clicks), self.as_of, self.policy.retention)

@@ -29,30 +29,34 @@ def migrate_raw_clicks(raw: DataFrame, folder: str, renames: Mapping[str, str] |
 
 
 def enqueue(store: Store, clicks: DataFrame, rejected: Column | None = None) -> None:
-    """Add to the queue those ``clicks`` whose id it does not hold. The caller publishes.
+    """Add to the queue those ``clicks`` whose id it does not hold, each id once. The caller publishes.
 
     No run would ever count a click without an id or with one that the checkpoint has passed, so these go to the
     quarantine instead, as do rows for which ``rejected`` gives a reason.
     """
     store.accept_columns(clicks.drop("raw_line").schema)
     queue = store.read("click_queue").select("click_id")
-    position, queued = in_parallel(store.spark, partial(log_position, store.read("run_log")), partial(id_range, queue))
-    behind = F.col("click_id") <= position.checkpoint
+    behind = F.col("click_id") <= log_position(store.read("run_log")).checkpoint
     reason = F.coalesce(F.lit(rejected), F.when(F.isnull("click_id"), "no_id").when(behind, "behind_checkpoint"))
 
     with cached(typed_clicks(clicks).withColumn("defect", reason)) as rows:
-        new = rows.where("defect IS NULL")
-        if queued:
-            # Ids above all queued ones, which is normally every id, pass without a join.
-            is_later = F.col("click_id") > queued.hi
-            new = new.where(is_later).unionByName(new.where(~is_later).join(queue, "click_id", "left_anti"))
         in_parallel(
             store.spark,
-            partial(store.append, "click_queue", new),
+            partial(store.append, "click_queue", _new_ids_only(rows.where("defect IS NULL"), queue)),
             partial(store.append, "quarantine", rows.where("defect IS NOT NULL")),
         )
 
 
+def _new_ids_only(clicks: DataFrame, queue: DataFrame) -> DataFrame:
+    """Drop repeats, as overlapping exports bring them. Normally there are none, and only the ids are shuffled."""
+    if not clicks.groupBy("click_id").count().where("count > 1").isEmpty():
+        clicks = clicks.dropDuplicates(["click_id"]).repartitionByRange("click_id")
+    if not (queued := id_range(queue)):
+        return clicks
+    is_later = F.col("click_id") > queued.hi
+    return clicks.where(is_later).unionByName(clicks.where(~is_later).join(queue, "click_id", "left_anti"))
+
+
 def load_parquet(spark: SparkSession, folder: str, root: str, schema: StructType = VISITOR_CLICKS) -> Store:
     """Queue the clicks of those Parquet files in ``folder`` that the store at ``root`` has not loaded before."""
     return _load_new_files(read_click_stream(spark, folder, schema), folder, root, enqueue)

@@ -47,3 +47,5 @@ class RunPolicy:
 
 SCHEDULED = RunPolicy()
 MANUAL = RunPolicy(span=400_000, expire=False, archive=False, safety_copy=False, bounded_purge=False)
+# A stream leaves the files that it reads where they are, so it needs no copies of its own.
+STREAMING = RunPolicy(span=None, archive=False, safety_copy=False)

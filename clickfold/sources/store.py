@@ -128,10 +128,11 @@ class Store(Tables):
             return
         rows, unwanted = self.read(table), unwanted.eqNullSafe(True)
         by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
-        files = by_file.agg(F.bool_or(unwanted).alias("touched"), F.bool_and(unwanted).alias("emptied"))
-        remaining = files.where("NOT emptied").collect()
-        kept = sorted(unquote(file.path) for file in remaining if not file.touched)
-        if mixed := [unquote(file.path) for file in remaining if file.touched]:
+        files = by_file.agg(F.bool_or(unwanted).alias("touched"), F.bool_and(unwanted).alias("emptied")).collect()
+        untouched = [unquote(file.path) for file in files if not file.touched]
+        intact = set(self.locations(table)) - {_folder_of(unquote(file.path)) for file in files if file.touched}
+        kept = sorted({_folder_of(path) if _folder_of(path) in intact else path for path in untouched})
+        if mixed := [unquote(file.path) for file in files if file.touched and not file.emptied]:
             kept.append(self._write(table, self._scan(mixed, rows.schema).where(~unwanted)))
         self.paths[table] = kept
 
@@ -158,7 +159,7 @@ class Store(Tables):
         Folders written for the next version are left out, since a run may be in progress.
         """
         paths = [path for table_paths in self.paths.values() for path in table_paths]
-        used = {*paths, *(path.rpartition("/")[0] for path in paths)}
+        used = {*paths, *map(_folder_of, paths)}
         unused = (FOLDER_NAME.search(path) for path in self.files.matching(f"{self.root}/*/*-v*") if path not in used)
         return [match.string for match in unused if match and int(match["version"]) <= self.version]
 
@@ -171,6 +172,10 @@ class Store(Tables):
         return folder
 
 
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def open_store(spark: SparkSession, root: str) -> Store:
     """The store at ``root``, which must exist: a mistyped path must not pass for a site without clicks."""
     store = Store(spark, root)

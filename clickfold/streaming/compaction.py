@@ -12,8 +12,8 @@ from clickfold.operators.run_log import log_position
 from clickfold.plans.compaction import STREAM_FLOOR
 from clickfold.plans.fold import Fold
 from clickfold.runtime import cached, in_parallel
-from clickfold.settings import SCHEDULED, RunPolicy
-from clickfold.sources.store import Store
+from clickfold.settings import STREAMING, RunPolicy
+from clickfold.sources.store import Store, StoreError
 from clickfold.streaming.runner import into_store
 
 Clock = Callable[[], datetime]
@@ -23,7 +23,7 @@ def start_compaction(
     clicks: DataFrame,
     root: str,
     clock: Clock = datetime.now,
-    policy: RunPolicy = SCHEDULED,
+    policy: RunPolicy = STREAMING,
     interval: str | None = None,
     after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
@@ -35,7 +35,10 @@ def start_compaction(
     store = Store(clicks.sparkSession, root)
     store.accept_columns(clicks.schema)
     if STREAM_FLOOR not in store.marks:
-        store.marks[STREAM_FLOOR] = log_position(store.read("run_log")).checkpoint
+        checkpoint = log_position(store.read("run_log")).checkpoint
+        if not purge_raw_processed(store.read("click_queue"), checkpoint).isEmpty():
+            raise StoreError(f"{root} has queued clicks that the stream would pass over; catch up first")
+        store.marks[STREAM_FLOOR] = checkpoint
     store.publish()
 
     def fold_batch(current: Store, batch: DataFrame) -> None:
@@ -43,8 +46,12 @@ def start_compaction(
         with cached(batch):
             log = current.read("run_log")
             position, ids = in_parallel(current.spark, partial(log_position, log), partial(id_range, batch))
-            count = partial(fold.count, batch) if ids else fold.expire
-            in_parallel(current.spark, count, partial(fold.log, position, ids.hi))
+            in_parallel(
+                current.spark,
+                partial(fold.count, batch) if ids else fold.expire,
+                partial(fold.keep_copies, batch if ids else None),
+                partial(fold.log, position, ids.hi),
+            )
 
     new_clicks = purge_raw_processed(clicks, store.marks[STREAM_FLOOR])
     return into_store(new_clicks, root, "compaction", fold_batch, interval, after_batch)
@@ -65,13 +72,11 @@ def start_archiving(
 ) -> StreamingQuery:
     """Copy every row of ``clicks`` once into the weekly archive at ``root``, which rotates as the clock moves on.
 
-    A store takes one writer, so an archive that runs beside a compaction stream needs a root of its own.
+    This counts nothing. To do both in one store, give :func:`start_compaction` a policy that archives.
     """
 
     def archive_batch(store: Store, batch: DataFrame) -> None:
         store.accept_columns(batch.schema)
-        fold = Fold(store, clock(), SCHEDULED)
-        fold.rotate_archive()
-        fold.archive(batch)
+        Fold(store, clock(), RunPolicy(safety_copy=False)).keep_copies(batch)
 
     return into_store(clicks, root, "archive", archive_batch, interval, after_batch)

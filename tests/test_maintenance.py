@@ -102,7 +102,7 @@ def test_packing_leaves_one_file_with_the_same_rows(spark, tmp_path):
 def test_packing_keeps_archive_weeks_apart_and_leaves_large_files_alone(spark, tmp_path):
     store = make_store(spark, tmp_path, click_queue=[])
     for weeks in (0, 0, 1, 1):
-        Fold(store, NOW + timedelta(weeks=weeks), SCHEDULED).archive(frame(spark, "click_queue", [click(1)]))
+        Fold(store, NOW + timedelta(weeks=weeks), SCHEDULED).keep_copies(frame(spark, "click_queue", [click(1)]))
     maintenance.pack_tables(store, ["click_archive"])
     packed = store.paths["click_archive"]
     assert [rows_of(spark.read.parquet(path), "archive_week") for path in packed] == [{(2828,): 2}, {(2829,): 2}]

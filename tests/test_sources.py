@@ -49,8 +49,11 @@ def test_obsolete_folders_are_those_neither_in_use_nor_being_written(spark, tmp_
     store, rows = make_store(spark, tmp_path, click_queue=[]), frame(spark, "click_queue", [click(1)])
     store.replace("click_queue", rows)
     superseded = store.paths["click_queue"]
-    store.replace("click_queue", rows)
-    store.discard("click_queue", F.col("click_id") < 0)
+    store.replace("click_queue", rows.union(frame(spark, "click_queue", [click(2)])).repartitionByRange(2, "click_id"))
+    whole = store.paths["click_queue"]
+    store.discard("click_queue", F.col("click_id") < 1)
+    assert store.paths["click_queue"] == whole
+    store.discard("click_queue", F.col("click_id") < 2)
     store.publish()
     store.append("safety_copy", rows)
     assert reopened(store).obsolete_folders() == superseded
@@ -137,7 +140,7 @@ def test_a_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path):
         assert rows_of(store.read("quarantine"), "defect") == {("unreadable",): len(damaged), ("no_link",): 1}
     assert ("3\t1\tcut short",) in rows_of(store.read("quarantine"), "raw_line")
 
-    (dump / "overlapping.txt").write_bytes(b"\r\n".join([dump_line(), dump_line("7")]))
+    (dump / "overlapping.txt").write_bytes(b"\r\n".join([dump_line(), dump_line("7"), dump_line("7")]))
     assert ids_in(load_dump(spark, str(dump), root), "click_queue") == [1, 7]
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickfold.plans.compaction import compact
 from clickfold.plans.fold import Stopped
-from clickfold.settings import SCHEDULED
+from clickfold.settings import STREAMING
 from clickfold.sources.store import Store, StoreError
 from clickfold.streaming import monitors
 from clickfold.streaming.compaction import hand_back, start_archiving, start_compaction
@@ -49,12 +49,12 @@ def test_a_stream_takes_over_and_counts_a_redelivered_batch_once(spark, tmp_path
     with pytest.raises(StreamingQueryException, match="crashed"):
         start_compaction(feed.deliver(*first), store.root, lambda: NOW, after_batch=crash).awaitTermination()
     first_ids = set(rows_of(reopened(store).dictionary()))
-    appending = replace(SCHEDULED, rewrite_bytes=0)
-    start_compaction(feed.deliver(*second), store.root, lambda: NOW, appending).awaitTermination()
+    policy = replace(STREAMING, archive=True, rewrite_bytes=0)
+    start_compaction(feed.deliver(*second), store.root, lambda: NOW, policy).awaitTermination()
 
     assert counts_in(store) == counts_in(scheduled)
     assert first_ids < set(rows_of(reopened(store).dictionary()))
-    assert ids_in(store, "quarantine") == [31]
+    assert (ids_in(store, "quarantine"), ids_in(store, "click_archive")) == ([31], [11, 12])
     assert sorted(rows_of(reopened(store).read("run_log"), "run_id", "last_click_id")) == [(1, 10), (2, 31), (3, 31)]
 
 
@@ -67,6 +67,11 @@ def test_scheduled_runs_wait_until_the_stream_hands_the_store_back(spark, tmp_pa
     assert compact(spark, store.root, NOW).drained
 
 
+def test_a_stream_does_not_take_over_while_clicks_are_queued(spark, tmp_path, feed):
+    with pytest.raises(StoreError, match="catch up"):
+        start_compaction(feed.stream, make_store(spark, tmp_path, click_queue=[click(1)]).root)
+
+
 def test_the_archive_stream_resumes_and_rotates_with_the_clock(spark, tmp_path, feed):
     store = Store(spark, str(tmp_path / "archive"))
     with pytest.raises(StreamingQueryException, match="crashed"):

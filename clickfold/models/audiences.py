@@ -1,6 +1,7 @@
 """Segments of links with a similar mix of operating systems."""
 
-import numpy as np
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -14,6 +15,8 @@ MAX_VALUES = 10_000
 # Refinement ends once at most this share of the links has a centre nearer than its own.
 SETTLED = 0.005
 MAX_REFINEMENTS = 200
+# A squared distance this small comes from floating-point error, not from a different profile.
+ROUNDING_NOISE = 1e-24
 
 
 def cluster_link_audiences(
@@ -34,38 +37,39 @@ def cluster_link_audiences(
     shares = F.array(*(F.expr(f"sum(if(value_id = {value}L, clicks, 0)) / sum(clicks)") for value in values))
     links = rows.groupBy("url_id").agg(F.sum("clicks").alias("clicks"), shares.alias("profile"))
     profiles = checkpointed(links).withColumn("features", array_to_vector("profile"))
-    start = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(profiles).clusterCenters()
-    return _refine(profiles, start, segments).selectExpr("url_id", "clicks", "segment + 1 AS segment", "distance")
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(profiles)
+    return _settle(model.transform(profiles), segments).select("url_id", "clicks", "segment", "distance")
+
 
+def _distance_to(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _distances(centres: list[np.ndarray]) -> Column:
-    """The squared distance from ``profile`` to each centre."""
-    matrix = F.from_json(F.lit(str([centre.tolist() for centre in centres])), "array<array<double>>")
-    return F.transform(matrix, lambda centre: _squared_distance(F.col("profile"), centre))
 
+def _matrix(centres: list[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
 
-def _squared_distance(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
 
+def _settle(clustered: DataFrame, segments: int) -> DataFrame:
+    """Measure links against the exact means of their clusters, and go on with Lloyd's algorithm if need be.
 
-def _refine(profiles: DataFrame, centres: list[np.ndarray], segments: int) -> DataFrame:
-    """Continue Lloyd's algorithm until the centres are exactly their segments' means and no segment is empty."""
+    MLlib's k-means may stop early, and may leave a cluster empty when most links share one profile. An empty
+    cluster restarts from the link that lies farthest from its mean.
+    """
     for _ in range(MAX_REFINEMENTS):
-        scored = profiles.withColumn("to_centres", _distances(centres))
-        nearest = scored.withColumn("nearest", F.expr("int(array_position(to_centres, array_min(to_centres))) - 1"))
-        means = sorted(nearest.groupBy("nearest").agg(Summarizer.mean(F.col("features"))).collect())
-        centres = [mean.toArray() for _, mean in means]
-
-        segment = F.array_position(F.lit([number for number, _ in means]), F.col("nearest")).cast("int") - 1
-        assigned = nearest.withColumns({"segment": segment, "to_means": _distances(centres)})
-        assigned = assigned.withColumn("distance", F.get("to_means", "segment"))
-        misplaced, worst, outlier = assigned.agg(
-            F.avg((F.array_min("to_means") < F.col("distance")).cast("int")),
-            F.max("distance"),
-            F.max_by("profile", "distance"),
-        ).first()
-        if len(centres) < segments and worst > 1e-24:
-            centres.append(np.array(outlier))
+        means = sorted(clustered.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect())
+        centres = [mean.toArray().tolist() for _, mean in means]
+        segment = F.array_position(F.lit([cluster for cluster, _ in means]), F.col("cluster")).cast("int")
+        distance = _distance_to(F.element_at(_matrix(centres), segment))
+        assigned = clustered.withColumns({"segment": segment, "distance": distance})
+
+        nearer_exists = F.array_min(F.transform(_matrix(centres), _distance_to)) < F.col("distance")
+        checks = F.avg(nearer_exists.cast("int")), F.max("distance"), F.max_by("profile", "distance")
+        misplaced, worst, outlier = assigned.agg(*checks).first()
+        if len(centres) < segments and worst > ROUNDING_NOISE:
+            centres.append(outlier)
         elif misplaced <= SETTLED:
             return assigned
+        scored = clustered.withColumn("distances", F.transform(_matrix(centres), _distance_to))
+        clustered = scored.withColumn("cluster", F.array_position("distances", F.array_min("distances")))
     raise RuntimeError(f"the segments did not settle in {MAX_REFINEMENTS} passes")

@@ -3,15 +3,15 @@
 All dimensions go through one plan: a dictionary here is (dimension, value_id, value), for any number of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
-from clickfold.operators.joins import KEY_LOAD, lookup
+from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup
 from clickfold.operators.ordering import number_rows
 from clickfold.operators.rollups import count_clicks
 from clickfold.runtime import checkpointed, in_parallel
@@ -70,13 +70,13 @@ class Assignment:
 
     Attributes:
         ids: The (dimension, match_key, value_id) of every value, with its clicks as the load of that key.
-        size: The number of rows in ``ids``.
+        sizes: The number of rows that each dimension has in ``ids``.
         new_entries: The dictionary entries to add for the values that were unknown.
         grown: The dimensions that have such entries.
     """
 
     ids: DataFrame
-    size: int
+    sizes: dict[str, int]
     new_entries: DataFrame
     grown: tuple[str, ...]
 
@@ -101,8 +101,8 @@ def assign_ids(values: DataFrame, dictionary: DataFrame, counts: DataFrame | Non
         partial(checkpointed, matches.where("value IS NOT NULL")),
         taken.groupBy("dimension").max("value_id").collect,
     )
-    sizes = matched.groupBy("dimension").agg(F.expr("count(*) AS seen"), F.expr("count_if(value_id IS NULL) AS new"))
-    sizes = sizes.collect()
+    by_dimension = matched.groupBy("dimension")
+    sizes = by_dimension.agg(F.expr("count(*) AS seen"), F.expr("count_if(value_id IS NULL) AS new")).collect()
 
     unknown = matched.where("value_id IS NULL")
     numbered = number_rows(unknown, ["match_key"], within=["dimension"], row_count=sum(size.new for size in sizes))
@@ -110,7 +110,7 @@ def assign_ids(values: DataFrame, dictionary: DataFrame, counts: DataFrame | Non
     added = numbered.withColumn("value_id", start + F.col("place")).drop("place")
     return Assignment(
         ids=matched.where("value_id IS NOT NULL").union(added).drop("value"),
-        size=sum(size.seen for size in sizes),
+        sizes={size.dimension: size.seen for size in sizes},
         new_entries=added.select(*ENTRY_COLUMNS),
         grown=tuple(size.dimension for size in sizes if size.new),
     )
@@ -122,23 +122,74 @@ def extend_dictionary(dictionary: DataFrame, clicks: DataFrame, dimensions: Sequ
     return dictionary.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def encode_dimension(values: DataFrame, ids: DataFrame, id_rows: int | None = None) -> DataFrame:
-    """Add the ``value_id`` of each row's dimension and value. Rows whose value is unknown drop out.
+def dimension_sizes(table: DataFrame) -> dict[str, int]:
+    """The number of rows that each dimension has in ``table``."""
+    return dict(table.groupBy("dimension").count().collect())
 
-    ``ids`` comes from :func:`assign_ids` or :func:`dictionary_index`, and has at most ``id_rows`` rows.
+
+def of_dimensions(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The rows of some dimensions."""
+    return rows.where(F.col("dimension").isin(*dimensions))
+
+
+def _look_up(
+    rows_of: Callable[[Sequence[str]], DataFrame],
+    table: DataFrame,
+    keys: Sequence[str],
+    sizes: Mapping[str, int],
+    dimensions: Sequence[str] = DIMENSIONS,
+) -> DataFrame:
+    """:func:`lookup` in a table of several dimensions, with at most ``sizes`` rows in each.
+
+    Dimensions too large to broadcast, as referrers become, are joined apart, so that only their rows are shuffled.
     """
-    return lookup(keyed(values), ids, VALUE_KEY, id_rows).where("value_id IS NOT NULL")
+    small = [name for name in dimensions if fits_broadcast(sizes.get(name, 0))]
+    large = [name for name in dimensions if name not in small]
+    parts = (
+        lookup(rows_of(group), of_dimensions(table, group), keys, sum(sizes.get(name, 0) for name in group))
+        for group in (small, large)
+        if group
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def encode_dimension(clicks: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One (click_id, dimension, value_id) row for each value of a click that the dictionary knows."""
+
+    def values_of(group: Sequence[str]) -> DataFrame:
+        return keyed(cut(texts(clicks, group, keep=["click_id"])))
+
+    encoded = _look_up(values_of, dictionary_index(dictionary), VALUE_KEY, dimension_sizes(dictionary))
+    return encoded.where("value_id IS NOT NULL").select("click_id", *ENTRY_KEY)
+
+
+def encode_clicks(clicks: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace each dimension's text by ``<dimension>_id``, null where nothing matches. Every row stays."""
+    sizes = dimension_sizes(dictionary)
+    kept = [name for name in clicks.columns if name not in DIMENSIONS]
+    clicks = clicks.withColumns({name: dimension_text(name) for name in DIMENSIONS})
+    for name in DIMENSIONS:
+        index = dictionary_index(of_dimensions(dictionary, [name]))
+        ids = index.selectExpr(f"match_key AS {name}", f"value_id AS {name}_id")
+        clicks = lookup(clicks.withColumn(name, match_key(name)), ids, [name], sizes.get(name, 0))
+    return clicks.select(*kept, *(f"{name}_id" for name in DIMENSIONS))
 
 
 def dimension_deltas(
-    clicks: DataFrame, ids: DataFrame, id_rows: int | None = None, dimensions: Sequence[str] = DIMENSIONS
+    clicks: DataFrame, ids: DataFrame, sizes: Mapping[str, int], dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
     """Clicks per link, dimension and value id, in one row per spelling: a merge adds those up anyway.
 
+    ``ids`` comes from :func:`assign_ids` or :func:`dictionary_index`, and values that it lacks go uncounted.
     Counting comes first, so texts are folded and looked up once per link rather than once per click.
     """
-    counts = count_clicks(texts(clicks, dimensions, keep=["url_id", "owner_id"]), ["url_id", "dimension", "text"])
-    return encode_dimension(cut(counts), ids, id_rows).select(*DIMENSION_KEY, "owner_id", "clicks")
+
+    def counts_of(group: Sequence[str]) -> DataFrame:
+        rows = texts(clicks, group, keep=["url_id", "owner_id"])
+        return keyed(cut(count_clicks(rows, ["url_id", "dimension", "text"])))
+
+    encoded = _look_up(counts_of, ids, VALUE_KEY, sizes, dimensions)
+    return encoded.where("value_id IS NOT NULL").select(*DIMENSION_KEY, "owner_id", "clicks")
 
 
 def clicks_by_key(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -149,28 +200,15 @@ def clicks_by_key(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 def clicks_by_value(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Count clicks per link, dimension and value, shown in its least spelling among all ``clicks``."""
     values = checkpointed(distinct_values(clicks, dimensions)).withColumnRenamed("clicks", KEY_LOAD)
-    named = lookup(clicks_by_key(clicks, dimensions), values, VALUE_KEY)
+    named = _look_up(partial(clicks_by_key, clicks), values, VALUE_KEY, dimension_sizes(values), dimensions)
     return named.select("url_id", "dimension", "value", "owner_id", "clicks")
 
 
-def encode_clicks(clicks: DataFrame, dictionary: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Replace each dimension's text by ``<dimension>_id``, null where nothing matches. Every row stays."""
-    sizes = dict(dictionary.groupBy("dimension").count().collect())
-    kept = [name for name in clicks.columns if name not in dimensions]
-    clicks = clicks.withColumns({name: dimension_text(name) for name in dimensions})
-    for name in dimensions:
-        index = dictionary_index(dictionary.where(F.col("dimension") == name))
-        ids = index.selectExpr(f"match_key AS {name}", f"value_id AS {name}_id")
-        clicks = lookup(clicks.withColumn(name, match_key(name)), ids, [name], sizes.get(name, 0))
-    return clicks.select(*kept, *(f"{name}_id" for name in dimensions))
-
-
-def decode(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add each row's dictionary ``value`` exactly as stored, or null if it has none."""
-    return lookup(counts, dictionary, ENTRY_KEY)
+def decode(counts: DataFrame, dictionary: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Add each row's dictionary ``value`` exactly as stored, or null if it has none. Known ``sizes`` save a count."""
+    return _look_up(partial(of_dimensions, counts), dictionary, ENTRY_KEY, sizes or dimension_sizes(dictionary))
 
 
-def named_counts(counts: DataFrame, dictionary: DataFrame, values: int | None = None) -> DataFrame:
-    """The counter rows that have one of the dictionary's ``values``, with that ``value`` less its trailing spaces."""
-    names = dictionary.where("value IS NOT NULL").withColumn("value", F.rtrim("value"))
-    return lookup(counts, names, ENTRY_KEY, values).where("value IS NOT NULL")
+def named_counts(counts: DataFrame, dictionary: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """The counter rows that have a dictionary value, with that ``value`` less its trailing spaces."""
+    return decode(counts, dictionary.withColumn("value", F.rtrim("value")), sizes).where("value IS NOT NULL")

@@ -104,7 +104,7 @@ class Fold:
         assigned = dictionaries.assign_ids(values, self.store.dictionary(), self.store.read("dimension_counts"))
 
         def merge(stored: DataFrame) -> DataFrame:
-            delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.size)
+            delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes)
             return merges.merge_dimension_counts(stored, delta)
 
         in_parallel(
@@ -115,7 +115,7 @@ class Fold:
 
     def _extend(self, dimension: str, entries: DataFrame) -> None:
         table = DICTIONARY_TABLES[dimension]
-        added = entries.where(F.col("dimension") == dimension).drop("dimension")
+        added = dictionaries.of_dimensions(entries, [dimension]).drop("dimension")
         if self._takes_increments(table):
             self.store.append(table, added)
         else:

@@ -37,7 +37,7 @@ def publish_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
 
 def dictionary_tables(dictionary: DataFrame) -> dict[str, DataFrame]:
     """Split a stacked dictionary into the store's four tables."""
-    return {table: dictionary.where(F.col("dimension") == name) for name, table in DICTIONARY_TABLES.items()}
+    return {table: dictionaries.of_dimensions(dictionary, [name]) for name, table in DICTIONARY_TABLES.items()}
 
 
 def repair_repeated_keys(store: Store) -> dict[str, DataFrame]:
@@ -144,7 +144,7 @@ def retract_week(store: Store, week: int | None = None) -> DataFrame:
     index = dictionaries.dictionary_index(dictionary)
     deltas = {
         "time_counts": clicks_by_period(clicks),
-        "dimension_counts": dictionaries.dimension_deltas(clicks, index, dictionary.count()),
+        "dimension_counts": dictionaries.dimension_deltas(clicks, index, dictionaries.dimension_sizes(dictionary)),
     }
     corrected = {
         table: merges.subtract_counts(store.read(table), deltas[table], key) for table, key in COUNTER_KEYS.items()

@@ -83,10 +83,7 @@ def encode_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each queued click and dimension in which the stored dictionary knows its value."""
     tables = open_tables(spark, data_dir)
-    values = dictionaries.cut(dictionaries.texts(tables.read("click_queue"), keep=["click_id"]))
-    dictionary = tables.dictionary()
-    encoded = dictionaries.encode_dimension(values, dictionaries.dictionary_index(dictionary), dictionary.count())
-    return encoded.select("click_id", "dimension", "value_id")
+    return dictionaries.encode_dimension(tables.read("click_queue"), tables.dictionary())
 
 
 def clicks_by_dimension(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = LABEL_DIMENSIONS) -> DataFrame:
@@ -121,7 +118,7 @@ def merge_dimension_counts(
     tables = open_tables(spark, data_dir)
     clicks, dictionary, stored = pending(tables), tables.dictionary(dimensions), tables.read("dimension_counts")
     assigned = dictionaries.assign_ids(dictionaries.spellings(clicks, dimensions), dictionary, stored)
-    delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.size, dimensions)
+    delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes, dimensions)
 
     chosen = stored["dimension"].isin(*dimensions)
     merged = merges.merge_dimension_counts(stored.where(chosen), delta)

@@ -27,11 +27,13 @@ def counter_listing(
     Ids that are spelt alike add up. Given the dimension counters from ``earlier``, before a run, such a sum keeps
     the owner that it had then, just as a single counter does.
     """
-    entries, spellings = dictionary.selectExpr("count(value)", "count(DISTINCT dimension, rtrim(value))").first()
+    checks = F.count("*").alias("entries"), F.expr("count(value) > count(DISTINCT rtrim(value)) AS has_twins")
+    found = dictionary.groupBy("dimension").agg(*checks).collect()
     counts = dimension_counts.selectExpr("*", "bigint(NULL) AS stored_owner")
-    if earlier is not None and spellings < entries:
-        counts = counts.union(earlier.withColumns({"clicks": F.lit(0), "stored_owner": F.col("owner_id")}))
-    values = value_items(named_counts(counts, dictionary, entries), "value", "stored_owner")
+    if earlier is not None and any(row.has_twins for row in found):
+        counts = counts.unionByName(earlier.withColumns({"clicks": F.lit(0), "stored_owner": F.col("owner_id")}))
+    named = named_counts(counts, dictionary, {row.dimension: row.entries for row in found})
+    values = value_items(named, "value", "stored_owner")
     items = values.unionByName(period_items(time_counts), allowMissingColumns=True)
     return items.groupBy("url_id", "counter", "item").agg(
         F.expr("coalesce(min(stored_owner), min(owner_id)) AS owner_id"), F.sum("clicks").alias("clicks")

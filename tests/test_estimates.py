@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from clickfold.models import audiences, bots, forecast
@@ -173,6 +174,11 @@ def test_every_profile_gets_a_segment_even_if_nearly_all_links_share_one(spark,
     assert max(row.distance for row in links) < 1e-20
 
 
+def test_segments_settle_from_the_worst_start(spark, awkward_site, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "transform", lambda model, profiles: profiles.withColumn("cluster", F.lit(3)))
+    test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, awkward_site)
+
+
 def test_automated_traffic_outscores_people(spark):
     people = [click(n, url_id=1, referrer="https://news.example/a") for n in range(100)]
     flood = [click(100 + n, url_id=2, visitor="flooder", referrer="https://FARM.example/b") for n in range(40)]

@@ -6,11 +6,12 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from clickfold.operators import dictionaries
+from clickfold.operators import dictionaries, joins
 from clickfold.queries import dimensions, periods, reports
 from clickfold.queries.inputs import counted_history
 from clickfold.reports import raw
 from clickfold.sources.store import open_tables
+from tests.sites import rows_of
 
 
 def plan_of(rows) -> str:
@@ -37,13 +38,23 @@ def test_the_checkpoint_and_retention_reach_the_scan(spark, awkward_site):
 
 def test_dimensions_are_counted_by_hashing_and_folded_only_afterwards(spark, awkward_site):
     ids = dictionaries.dictionary_index(open_tables(spark, awkward_site).dictionary(["os"]))
-    plan = plan_of(dictionaries.dimension_deltas(counted_history(spark, awkward_site), ids))
+    plan = plan_of(dictionaries.dimension_deltas(counted_history(spark, awkward_site), ids, {"os": 4}))
     before_the_first_shuffle = re.split(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)[0]
     assert "click_history" in before_the_first_shuffle and "partial_count" in before_the_first_shuffle
     assert "translate" not in before_the_first_shuffle
     assert "SortAggregate" not in plan
 
 
+def test_a_large_referrer_dictionary_does_not_stop_the_others_from_being_broadcast(spark, awkward_site, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    clicks, dictionary = counted_history(spark, awkward_site), open_tables(spark, awkward_site).dictionary()
+    ids, sizes = dictionaries.dictionary_index(dictionary), dictionaries.dimension_sizes(dictionary)
+    split = dictionaries.dimension_deltas(clicks, ids, {**sizes, "referrer": 21})
+    for columns in ("browser:string,os:string,country:string", "referrer:string"):
+        assert f"clicked_at:timestamp_ntz,{columns}>" in plan_of(split)
+    assert rows_of(split) == rows_of(dictionaries.dimension_deltas(clicks, ids, sizes))
+
+
 def test_encoding_shuffles_no_click_while_the_dictionaries_are_small(spark, awkward_site):
     plan = plan_of(dimensions.encode_clicks(spark, awkward_site))
     assert (nodes(plan, "BroadcastHashJoin"), nodes(plan, "SortMergeJoin")) == (4, 0)

@@ -120,9 +120,10 @@ class Store(Tables):
         return self._scan([folder], self.checked_schema(table))
 
     def discard(self, table: str, unwanted: Column) -> None:
-        """Take the ``unwanted`` rows out of ``table``, rewriting only files that also hold wanted ones.
+        """Take the ``unwanted`` rows out of a raw click table, rewriting only files that also hold wanted ones.
 
         Clicks arrive in id order and are archived week by week, so a purge or rotation rewrites almost nothing.
+        Files that prove to be in another order are put into that one, or every later purge would rewrite them too.
         """
         if not self.locations(table):
             return
@@ -133,7 +134,8 @@ class Store(Tables):
         intact = set(self.locations(table)) - {_folder_of(unquote(file.path)) for file in files if file.touched}
         kept = sorted({_folder_of(path) if _folder_of(path) in intact else path for path in untouched})
         if mixed := [unquote(file.path) for file in files if file.touched and not file.emptied]:
-            kept.append(self._write(table, self._scan(mixed, rows.schema).where(~unwanted)))
+            survivors = self._scan(mixed, rows.schema).where(~unwanted)
+            kept.append(self._write(table, survivors.repartitionByRange("click_id") if len(mixed) > 1 else survivors))
         self.paths[table] = kept
 
     def pack(self, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> None:

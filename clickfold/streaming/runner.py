@@ -1,5 +1,6 @@
 """Starting streams, and sinks for which a micro-batch that is delivered again changes nothing."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The settings are the session's, so two threads must not start streams at once.
+_STARTING = threading.Lock()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -97,7 +100,7 @@ def log_updates(
         rows = finish(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows.write.parquet(f"{folder}/updates", mode="append")
 
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         return _start(stream.writeStream.outputMode("update").foreachBatch(append), f"{folder}/progress", interval)
 
 

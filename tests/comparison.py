@@ -26,11 +26,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same column names, types and rows, in any row order. Only doubles may differ, in their last bits."""
     actual, expected = _sorted(result.toArrow()), _sorted(run_sql(data_dir, sql))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, data_dir
     for field in expected.schema:
-        found, wanted = actual[field.name], expected[field.name]
+        found, wanted, where = actual[field.name], expected[field.name], f"{field.name} on {data_dir}"
         if pa.types.is_floating(field.type):
-            assert found.is_null() == wanted.is_null(), field.name
-            np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), rtol=1e-12, err_msg=field.name)
+            assert found.is_null() == wanted.is_null(), where
+            np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), rtol=1e-12, err_msg=where)
         else:
-            assert found.to_pylist() == wanted.to_pylist(), field.name
+            assert found.to_pylist() == wanted.to_pylist(), where

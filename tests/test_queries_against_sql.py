@@ -1,11 +1,13 @@
 """Every exact query against its SQL, on realistic, awkward and empty tables."""
 
 import importlib
+from functools import partial
 
 import pytest
 
 from clickfold.queries import estimates
 from clickfold.queries.catalog import all_queries
+from clickfold.runtime import in_parallel
 from tests.comparison import assert_matches_sql
 
 EXACT = {name: query for name, query in all_queries().items() if query.__module__ != estimates.__name__}
@@ -31,17 +33,16 @@ SIZE_DEPENDENT = [
 ]
 
 
-def sql_of(name: str) -> str:
-    return getattr(importlib.import_module(f"{EXACT[name].__module__}_sql"), name.upper())
+def check(spark, name: str, data_dir: str) -> None:
+    sql = getattr(importlib.import_module(f"{EXACT[name].__module__}_sql"), name.upper())
+    assert_matches_sql(EXACT[name](spark, data_dir), data_dir, sql)
 
 
-@pytest.mark.parametrize("site", ["sample_site", "awkward_site", "empty_site"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, site):
-    data_dir = request.getfixturevalue(site)
-    assert_matches_sql(EXACT[name](spark, data_dir), data_dir, sql_of(name))
+def test_query_matches_its_sql(spark, sample_site, awkward_site, empty_site, name):
+    in_parallel(spark, *(partial(check, spark, name, site) for site in (sample_site, awkward_site, empty_site)))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_its_sql_on_the_paths_for_large_tables(spark, awkward_site, as_if_huge, name):
-    assert_matches_sql(EXACT[name](spark, awkward_site), awkward_site, sql_of(name))
+    check(spark, name, awkward_site)

@@ -45,6 +45,17 @@ def test_discarding_rewrites_only_the_file_that_straddles_the_limit(spark, tmp_p
     assert all(Path(file).exists() for file in files)
 
 
+def test_a_shuffled_queue_is_rewritten_by_its_first_purge_only(spark, tmp_path, as_if_huge):
+    store = make_store(spark, tmp_path, click_queue=[])
+    store.replace("click_queue", frame(spark, "click_queue", [click(n) for n in range(100)]).repartition(4))
+    store.discard("click_queue", F.col("click_id") < 20)
+    ordered = set(store.read("click_queue").inputFiles())
+    store.discard("click_queue", F.col("click_id") < 25)
+    store.publish()
+    assert len(ordered - set(store.read("click_queue").inputFiles())) == 1 < len(ordered)
+    assert ids_in(store, "click_queue") == list(range(25, 100))
+
+
 def test_obsolete_folders_are_those_neither_in_use_nor_being_written(spark, tmp_path):
     store, rows = make_store(spark, tmp_path, click_queue=[]), frame(spark, "click_queue", [click(1)])
     store.replace("click_queue", rows)

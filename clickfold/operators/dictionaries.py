@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
-from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup
+from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup, probable_matches
 from clickfold.operators.ordering import number_rows
 from clickfold.operators.rollups import count_clicks
 from clickfold.runtime import checkpointed, in_parallel
@@ -81,16 +81,23 @@ class Assignment:
     grown: tuple[str, ...]
 
 
-def assign_ids(values: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None) -> Assignment:
+def assign_ids(
+    values: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None, prefilter: bool = False
+) -> Assignment:
     """Find or make an id for each (dimension, value, clicks) row of ``values``.
 
     Known values get their lowest stored id. The others are numbered in key order after their dimension's highest
     id, so the result depends neither on partitioning nor on retries. Ids in ``counts`` are taken too, even without
     an entry: a new value must not inherit the clicks of a lost one.
+
+    ``prefilter`` spends an extra step on keeping a very large dictionary out of the shuffle.
     """
     taken = dictionary if counts is None else dictionary.select(*ENTRY_KEY).union(counts.select(*ENTRY_KEY))
-    both = values.unionByName(dictionary.where("value IS NOT NULL"), allowMissingColumns=True)
-    by_key = keyed(both).groupBy(*VALUE_KEY)
+    seen, entries = keyed(values), keyed(dictionary.where("value IS NOT NULL"))
+    if prefilter:
+        seen = checkpointed(seen)
+        entries = probable_matches(entries, seen, VALUE_KEY)
+    by_key = seen.unionByName(entries, allowMissingColumns=True).groupBy(*VALUE_KEY)
     matches = by_key.agg(
         F.expr("min(value_id) AS value_id"),
         F.expr("min(if(value_id IS NULL, rtrim(value), NULL)) AS value"),

@@ -1,4 +1,4 @@
-"""A lookup join that stays even when one key, such as the top link or the empty referrer, has most of the rows."""
+"""Joins that stay even when one key, such as the top link or the empty referrer, has most of the rows."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,8 @@ ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 10_000
 # An optional column of a lookup table: an upper bound on the rows that will look up each key.
 KEY_LOAD = "key_load"
+# 64-bit words in a Bloom filter. With 5 million keys it lets 3% of the other rows through, with 20 million 20%.
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -50,3 +52,16 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts)
     repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def probable_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``wanted``, and perhaps some others, without shuffling ``rows``.
+
+    The keys, which must have the same types on both sides, are sent as a Bloom filter. It is a table of at most
+    ``FILTER_WORDS`` rows however many keys there are, so it can always be broadcast.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = f"shiftleft(1L, int({key_hash} >>> 58)) | shiftleft(1L, int({key_hash} >>> 52 & 63))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from clickfold.functions.periods import week_of
 from clickfold.operators import archive, dictionaries, merges
 from clickfold.operators.clicks import countable, uncountable
-from clickfold.operators.joins import fits_broadcast
+from clickfold.operators.joins import probable_matches
 from clickfold.operators.retention import expire_time_counts
 from clickfold.operators.rollups import clicks_by_period
 from clickfold.operators.run_log import LogPosition, record_run
-from clickfold.runtime import checkpointed, in_parallel
+from clickfold.runtime import in_parallel
 from clickfold.schemas import DICTIONARY_TABLES
 from clickfold.settings import RunPolicy
 from clickfold.sources.store import Store
@@ -100,8 +100,8 @@ class Fold:
         self._upsert("time_counts", clicks, merge)
 
     def _count_dimensions(self, clicks: DataFrame) -> None:
-        values = dictionaries.spellings(clicks)
-        assigned = dictionaries.assign_ids(values, self.store.dictionary(), self.store.read("dimension_counts"))
+        values, counts = dictionaries.spellings(clicks), self.store.read("dimension_counts")
+        assigned = dictionaries.assign_ids(values, self.store.dictionary(), counts, self._is_large("dict_referrer"))
 
         def merge(stored: DataFrame) -> DataFrame:
             delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes)
@@ -130,18 +130,19 @@ class Fold:
         self.before_step(table)
         stored = self.store.read(table)
         if self._takes_increments(table):
-            links = checkpointed(clicks.select("url_id").distinct())
-            if fits_broadcast(links.count()):
-                merged = merge(stored.join(F.broadcast(links), "url_id", "left_semi"))
-                self.store.append(table, merged.where("added > 0").withColumn("clicks", F.col("added")))
-                return
-        self._rewrite(table, merge(stored))
+            merged = merge(probable_matches(stored, clicks, ["url_id"]))
+            self.store.append(table, merged.where("added > 0").withColumn("clicks", F.col("added")))
+        else:
+            self._rewrite(table, merge(stored))
 
     def _is_fresh(self, table: str) -> bool:
         return self.store.marks.get(f"{table} rewritten") == self._stamp
 
+    def _is_large(self, table: str) -> bool:
+        return self.store.size(table) > self.policy.rewrite_bytes
+
     def _takes_increments(self, table: str) -> bool:
-        return self._is_fresh(table) and self.store.size(table) > self.policy.rewrite_bytes
+        return self._is_fresh(table) and self._is_large(table)
 
     def _rewrite(self, table: str, rows: DataFrame) -> None:
         self.store.replace(table, rows)

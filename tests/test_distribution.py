@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickfold.operators.components import connected_components
-from clickfold.operators.joins import lookup
+from clickfold.operators.joins import lookup, probable_matches
 from clickfold.operators.ordering import running_totals
 from clickfold.reports import audits
 from clickfold.runtime import local_table
@@ -38,6 +38,15 @@ def test_hot_keys_beyond_the_limit_still_join(spark, as_if_huge, monkeypatch):
     assert rows_of(lookup(rows, names, ["key"])) == {(key, -key): 100 for key in range(6)}
 
 
+@pytest.mark.parametrize(("words", "most_extra"), [(1, 1.0), (53, 0.25), (211, 0.04), (1 << 20, 0.0001)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, monkeypatch, words, most_extra):
+    monkeypatch.setattr("clickfold.operators.joins.FILTER_WORDS", words)
+    wanted = set(range(-500, 500))
+    kept = [row.id for row in probable_matches(spark.range(-500, 30_500), spark.range(-500, 500), ["id"]).collect()]
+    assert wanted <= set(kept) and len(kept) == len(set(kept))
+    assert len(kept) - len(wanted) <= most_extra * 30_000
+
+
 def test_running_totals_continue_across_partitions_and_restart_in_each_group(spark, as_if_huge):
     draw = random.Random(1)
     rows = [(draw.choice("aaaab"), number, draw.choice([1, 1, 1, 2, 2**40])) for number in range(900)]

@@ -75,12 +75,28 @@ FIXED_TABLES = {
     "imported_ids": _columns(source=StringType(), dimension=StringType(), source_id=LongType(), value_id=LongType()),
 }
 
+# Results of the live monitors. Where a later row of a key replaces an earlier one, ``version`` orders them.
+_TIME, _COUNT = TimestampNTZType(), LongType()
+MONITOR_TABLES = {
+    "site_traffic": _columns(hour_start=_TIME, clicks=_COUNT, rejected=_COUNT, links=_COUNT),
+    "hourly_link_clicks": _columns(url_id=LongType(), hour_start=_TIME, clicks=_COUNT),
+    "dead_link_clicks": _columns(
+        url_id=LongType(), bucket=DateType(), reason=StringType(), clicks=_COUNT, last_click=_TIME, version=_COUNT
+    ),
+    "click_floods": _columns(
+        url_id=LongType(), visitor=StringType(), window_start=_TIME, clicks=_COUNT, version=_COUNT
+    ),
+    "new_referrers": _columns(
+        origin=StringType(), clicks=_COUNT, first_click_id=LongType(), first_seen=_TIME, version=_COUNT
+    ),
+}
+
 
 def table_schema(table: str, click_schema: StructType = CLICKS) -> StructType:
     """The schema of ``table`` at a site whose raw clicks have the columns of ``click_schema``."""
     if table in RAW_TABLES:
         return StructType([*click_schema, *RAW_TABLES[table]])
-    return FIXED_TABLES[table]
+    return MONITOR_TABLES[table] if table in MONITOR_TABLES else FIXED_TABLES[table]
 
 
 def require_columns(found: StructType, declared: StructType, what: str) -> None:

@@ -1,13 +1,13 @@
 """Live totals and alerts over the click stream.
 
 None uses a watermark: clicks arrive years late and weeks early, and one future-dated click would move a watermark
-past all others. Each monitor keeps its progress and results under one folder, and resumes from it after a stop.
+past all others. Each monitor keeps its progress and results in a store of its own, and resumes from it after a stop.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,8 @@ from clickfold.functions.periods import day_bucket, epoch_minutes, from_epoch_mi
 from clickfold.functions.text import match_key, referrer_origin
 from clickfold.operators.clicks import countable, is_countable
 from clickfold.operators.joins import lookup
-from clickfold.streaming.runner import log_updates, read_updates
+from clickfold.sources.store import Store
+from clickfold.streaming.runner import into_store
 
 # Sliding windows that share one row of streaming state.
 WINDOWS_PER_ROW = 8
@@ -31,55 +32,67 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return by_key.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new").drop("is_new")
 
 
+def _newest(*columns: str) -> list[Column]:
+    return [F.max_by(name, "version").alias(name) for name in columns]
+
+
 class Monitor(ABC):
-    """Running totals of a click stream. Each micro-batch writes only the rows that it changed.
+    """Running totals of a click stream, kept as ``table`` in the store at ``root``.
 
-    A monitor declares the ``schema`` of those rows and their ``keys``.
+    A micro-batch appends only its own rows. Once the table has ``max_parts`` such parts, they are replaced by
+    their totals, so neither writing nor reading gets slower with every batch.
     """
 
-    schema: str
-    keys: tuple[str, ...]
+    table: str
+    max_parts = 64
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.root = root
 
     @abstractmethod
     def watch(self, clicks: DataFrame) -> DataFrame:
         """The streaming query whose updates are written."""
 
-    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         """A last step on each micro-batch, for work that needs a batch DataFrame."""
         return batch
 
-    def totals(self, updates: DataFrame) -> DataFrame:
-        """What written rows amount to: by default, the newest of each key."""
-        values = [name for name in updates.columns if name not in (*self.keys, "batch_id")]
-        return updates.groupBy(*self.keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+    @abstractmethod
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several micro-batches amount to."""
 
-    def start(self, clicks: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, clicks: DataFrame, interval: str | None = None, after_batch: Callable[[int], None] | None = None
+    ) -> StreamingQuery:
         """Follow ``clicks`` every ``interval`` or, without one, until they are used up."""
-        return log_updates(self.watch(clicks), self.folder, self.finish_batch, interval)
-
-    def updates(self) -> DataFrame:
-        """All written rows with their ``batch_id``. A batch that was delivered twice may be there twice."""
-        return read_updates(self.spark, self.folder, self.schema)
+        return into_store(self.watch(clicks), self.root, self.table, self._write_batch, interval, after_batch)
 
     def result(self) -> DataFrame:
         """The totals so far."""
-        return self.totals(self.updates())
+        return self.totals(Store(self.spark, self.root).read(self.table))
 
     def run(self, clicks: DataFrame) -> DataFrame:
         """Read all that ``clicks`` holds now, and return the result."""
         self.start(clicks).awaitTermination()
         return self.result()
 
+    def _write_batch(self, store: Store, batch: DataFrame) -> None:
+        version = F.lit(store.version)
+        rows = self.finish_batch(batch).withColumn("version", version)
+        if len(store.locations(self.table)) < self.max_parts:
+            store.append(self.table, rows)
+        else:
+            everything = rows.unionByName(store.read(self.table), allowMissingColumns=True)
+            store.replace(self.table, self.totals(everything).withColumn("version", version))
+
 
 class SiteTraffic(Monitor):
     """Site-wide clicks, rejected rows and exact number of different links per clock hour."""
 
-    schema = "hour_start timestamp_ntz, clicks bigint, rejected bigint, links bigint"
-    keys = ("hour_start",)
+    table = "site_traffic"
+    # With one row per hour, the totals are small enough to be rewritten by every micro-batch.
+    max_parts = 1
     kinds = ("clicks", "rejected", "links")
 
     def watch(self, clicks: DataFrame) -> DataFrame:
@@ -88,42 +101,37 @@ class SiteTraffic(Monitor):
         marks = rows.select("hour_start", F.when(is_countable(), "clicks").otherwise("rejected").alias("kind"))
         return marks.union(new_links.select("hour_start", F.lit("links")))
 
-    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        added = batch.groupBy("hour_start").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in self.kinds))
-        earlier = self.totals(self.updates().where(F.col("batch_id") < batch_id))
-        sums = ((added[kind] + F.zeroifnull(earlier[kind])).alias(kind) for kind in self.kinds)
-        return added.join(earlier, "hour_start", "left").select("hour_start", *sums)
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("hour_start").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in self.kinds))
 
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(*(F.sum(kind).alias(kind) for kind in self.kinds))
 
-class HourlyLinkClicks(Monitor):
-    """Each link's clicks per clock hour, from a feed that may deliver a click again at any time.
 
-    Each micro-batch writes the counts of the clicks that it was first to see.
-    """
+class HourlyLinkClicks(Monitor):
+    """Each link's clicks per clock hour, from a feed that may deliver a click again at any time."""
 
-    schema = "url_id bigint, hour_start timestamp_ntz, clicks bigint"
-    keys = ("url_id", "hour_start")
+    table = "hourly_link_clicks"
 
     def watch(self, clicks: DataFrame) -> DataFrame:
         return first_sightings(countable(clicks), ["click_id", "url_id", "clicked_at"])
 
-    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("url_id", hour_start("clicked_at").alias("hour_start")).agg(F.count("*").alias("clicks"))
 
-    def totals(self, updates: DataFrame) -> DataFrame:
-        return updates.distinct().groupBy(*self.keys).agg(F.sum("clicks").alias("clicks"))
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("url_id", "hour_start").agg(F.sum("clicks").alias("clicks"))
 
 
 class ClickFloods(Monitor):
     """Visitors who click one link at least ``threshold`` times in a window of ``steps`` times ``step_minutes``."""
 
-    schema = "url_id bigint, visitor string, window_start timestamp_ntz, clicks bigint"
-    keys = ("url_id", "visitor", "window_start")
+    table = "click_floods"
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: int = 15, step_minutes: int = 5, steps: int = 2
+        self, spark: SparkSession, root: str, threshold: int = 15, step_minutes: int = 5, steps: int = 2
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, root)
         self.threshold = threshold
         self.step_minutes = step_minutes
         self.steps = steps
@@ -144,15 +152,17 @@ class ClickFloods(Monitor):
         floods = windows.where(F.col("clicks") >= self.threshold)
         return floods.select("url_id", "visitor", start.alias("window_start"), "clicks")
 
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("url_id", "visitor", "window_start").agg(*_newest("clicks"))
+
 
 class NewReferrers(Monitor):
     """Referring sites that match no entry of the dictionary ``referrers``."""
 
-    schema = "match_key string, origin string, clicks bigint, first_click_id bigint, first_seen timestamp_ntz"
-    keys = ("match_key",)
+    table = "new_referrers"
 
-    def __init__(self, spark: SparkSession, folder: str, referrers: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, referrers: DataFrame) -> None:
+        super().__init__(spark, root)
         self.known = referrers.select(match_key("value").alias("match_key"))
 
     def watch(self, clicks: DataFrame) -> DataFrame:
@@ -164,31 +174,31 @@ class NewReferrers(Monitor):
             F.min("clicked_at").alias("first_seen"),
         )
 
-    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         # Joining after the aggregation meets the dictionary with one row per site, however popular the site is.
         return batch.join(self.known, "match_key", "left_anti")
 
-    def totals(self, updates: DataFrame) -> DataFrame:
-        return super().totals(updates).drop("match_key")
+    def totals(self, rows: DataFrame) -> DataFrame:
+        by_site = rows.groupBy(match_key("origin").alias("match_key"))
+        return by_site.agg(*_newest("origin", "clicks", "first_click_id", "first_seen")).drop("match_key")
 
 
 class DeadLinkClicks(Monitor):
-    """Clicks per link and day on links that had expired or been deleted. Each micro-batch writes its own counts.
+    """Clicks per link and day on links that had expired or been deleted.
 
     ``read_links`` is called for every micro-batch, so that a link made since the start does not pass for deleted.
     """
 
-    schema = "url_id bigint, bucket date, reason string, clicks bigint, last_click timestamp_ntz"
-    keys = ("url_id", "bucket")
+    table = "dead_link_clicks"
 
-    def __init__(self, spark: SparkSession, folder: str, read_links: Callable[[], DataFrame]) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, root: str, read_links: Callable[[], DataFrame]) -> None:
+        super().__init__(spark, root)
         self.read_links = read_links
 
     def watch(self, clicks: DataFrame) -> DataFrame:
         return clicks.where("url_id IS NOT NULL AND clicked_at IS NOT NULL").select("url_id", "clicked_at")
 
-    def finish_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def finish_batch(self, batch: DataFrame) -> DataFrame:
         # The join is made here because a stream-static join could not split a hot link.
         links = self.read_links().selectExpr("url_id", "expires_at", "true AS listed")
         reason = F.when(F.isnull("listed"), "deleted").when(F.col("clicked_at") >= F.col("expires_at"), "expired")
@@ -196,10 +206,6 @@ class DeadLinkClicks(Monitor):
         by_day = dead.groupBy("url_id", day_bucket("clicked_at").alias("bucket"), "reason")
         return by_day.agg(F.count("*").alias("clicks"), F.max("clicked_at").alias("last_click"))
 
-    def totals(self, updates: DataFrame) -> DataFrame:
-        by_day = updates.distinct().groupBy(*self.keys)
-        return by_day.agg(
-            F.max_by("reason", "batch_id").alias("reason"),
-            F.sum("clicks").alias("clicks"),
-            F.max("last_click").alias("last_click"),
-        )
+    def totals(self, rows: DataFrame) -> DataFrame:
+        by_day = rows.groupBy("url_id", "bucket")
+        return by_day.agg(*_newest("reason"), F.sum("clicks").alias("clicks"), F.max("last_click").alias("last_click"))

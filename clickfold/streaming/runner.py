@@ -1,4 +1,4 @@
-"""Starting streams, and sinks for which a micro-batch that is delivered again changes nothing."""
+"""File streams, and a sink that applies each micro-batch to a store exactly once."""
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -6,13 +6,10 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickfold.runtime import local_table
 from clickfold.schemas import VISITOR_CLICKS
-from clickfold.sources.files import Files
 from clickfold.sources.store import Store, StoreError
 
 # No click may be dropped as late, so state is never evicted and has to live on disk rather than on the heap.
@@ -55,11 +52,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
 def into_store(
     stream: DataFrame,
     root: str,
@@ -87,26 +79,11 @@ def into_store(
             store.publish()
             if after_batch:
                 after_batch(batch_id)
+        else:
+            # A stateful stream saves its state only if the batch is computed in full.
+            batch.write.format("noop").mode("append").save()
 
-    return _start(stream.writeStream.foreachBatch(apply_once), progress, interval)
-
-
-def log_updates(
-    stream: DataFrame, folder: str, finish: Callable[[DataFrame, int], DataFrame], interval: str | None = None
-) -> StreamingQuery:
-    """Append each micro-batch's changed rows, after ``finish``, to ``<folder>/updates`` with their ``batch_id``."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.parquet(f"{folder}/updates", mode="append")
-
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).option("checkpointLocation", progress)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _STARTING, _state_on_disk(stream.sparkSession):
-        return _start(stream.writeStream.outputMode("update").foreachBatch(append), f"{folder}/progress", interval)
-
-
-def read_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """What :func:`log_updates` has written to ``folder``, which is nothing before the first micro-batch."""
-    columns = StructType.fromDDL(f"{schema}, batch_id bigint")
-    if not Files(spark).exists(f"{folder}/updates"):
-        return local_table(spark, [], columns)
-    return spark.read.schema(columns).parquet(f"{folder}/updates")
+        return writer.trigger(**trigger).start()

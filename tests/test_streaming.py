@@ -147,14 +147,24 @@ def test_a_new_referrer_keeps_its_least_spelling_across_batches(spark, tmp_path,
     assert list(rows_of(result)) == [("https://NE.example", 2, 5, NOW)]
 
 
-def test_dead_link_subtotals_add_up_even_if_a_batch_was_written_twice(spark, tmp_path, feed):
+@pytest.mark.parametrize("max_parts", [1, 64])
+def test_dead_link_clicks_add_up_across_batches(spark, tmp_path, feed, max_parts):
     for first_id in (1, 11):
         feed.deliver(click(first_id), click(first_id + 1, NOW - timedelta(seconds=1)), click(first_id + 2, url_id=2))
     links = [(1, 10, NOW)]
     monitor = monitors.DeadLinkClicks(spark, str(tmp_path / "monitor"), lambda: frame(spark, "short_links", links))
-    monitor.run(feed.stream)
-    monitor.updates().where("batch_id = 1").write.parquet(f"{monitor.folder}/updates", "append")
-    assert sorted(rows_of(monitor.result())) == [(1, NOW.date(), "expired", 2, NOW), (2, NOW.date(), "deleted", 2, NOW)]
+    monitor.max_parts = max_parts
+    result = monitor.run(feed.stream)
+    assert sorted(rows_of(result)) == [(1, NOW.date(), "expired", 2, NOW), (2, NOW.date(), "deleted", 2, NOW)]
+
+
+def test_a_monitor_merges_its_parts_and_later_rows_still_win(spark, tmp_path, feed):
+    for click_id in range(4):
+        feed.deliver(click(click_id, visitor="a"))
+    monitor = monitors.ClickFloods(spark, str(tmp_path / "monitor"), threshold=1, steps=1)
+    monitor.max_parts = 2
+    assert list(rows_of(monitor.run(feed.stream))) == [(1, "a", NOW, 4)]
+    assert len(Store(spark, monitor.root).locations(monitor.table)) == 2
 
 
 def test_a_link_made_while_the_stream_runs_is_not_dead(spark, tmp_path, feed):
@@ -166,17 +176,18 @@ def test_a_link_made_while_the_stream_runs_is_not_dead(spark, tmp_path, feed):
 
 
 @pytest.mark.parametrize(
-    ("kind", "expected"), [(monitors.SiteTraffic, (NOW, 3, 0, 1)), (monitors.HourlyLinkClicks, (1, NOW, 2))]
+    ("kind", "expected"), [(monitors.SiteTraffic, (NOW, 5, 0, 1)), (monitors.HourlyLinkClicks, (1, NOW, 3))]
 )
-def test_a_batch_that_is_written_and_then_run_again_counts_once(spark, tmp_path, feed, kind, expected):
-    class Crashing(kind):
-        def finish_batch(self, batch, batch_id):
-            rows = super().finish_batch(batch, batch_id).selectExpr("*", f"{batch_id}L AS batch_id")
-            rows.write.parquet(f"{self.folder}/updates", "append")
-            crash(batch_id)
+def test_a_batch_counts_once_whether_a_crash_comes_before_or_after_publishing(spark, tmp_path, feed, kind, expected):
+    class CrashingEarly(kind):
+        def finish_batch(self, batch):
+            super().finish_batch(batch).collect()
+            raise Stopped("crashed with the state saved but nothing published")
 
-    folder = str(tmp_path / "monitor")
-    kind(spark, folder).run(feed.deliver(click(1)))
+    monitor = kind(spark, str(tmp_path / "monitor"))
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        CrashingEarly(spark, monitor.root).run(feed.deliver(click(1)))
+    monitor.run(feed.stream)
     with pytest.raises(StreamingQueryException, match="crashed"):
-        Crashing(spark, folder).run(feed.deliver(click(1), click(2)))
-    assert list(rows_of(kind(spark, folder).run(feed.stream))) == [expected]
+        monitor.start(feed.deliver(click(1), click(2)), after_batch=crash).awaitTermination()
+    assert list(rows_of(monitor.run(feed.deliver(click(2), click(3))))) == [expected]

@@ -16,11 +16,17 @@ ROWS_PER_TASK = 100_000
 def top_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
-    For ``k`` below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) every task keeps only its own first
-    ``k`` rows of a group before the shuffle, so a hot group never meets in one task.
+    A hot group never meets whole in one task: every task first keeps only its own leading ``k`` rows of it. Spark
+    does that unasked, and before the shuffle, for ``k`` up to a threshold. Above it, it takes a shuffle of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    def leading(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows.withColumn("_task", F.spark_partition_id()), [*within, "_task"]).drop("_task", "place")
+    return leading(rows, within)
 
 
 def top_rows_with_total(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from clickfold.operators.components import connected_components
 from clickfold.operators.joins import lookup, probable_matches
-from clickfold.operators.ordering import running_totals
+from clickfold.operators.ordering import running_totals, top_rows
 from clickfold.reports import audits
 from clickfold.runtime import local_table
 from tests.sites import NOW, click, frame, rows_of
@@ -60,6 +60,13 @@ def test_running_totals_continue_across_partitions_and_restart_in_each_group(spa
     assert rows_of(ranked) == Counter(expected)
 
 
+@pytest.mark.parametrize("k", [3, 1000, 1001])
+def test_top_rows_on_both_sides_of_the_limit_that_spark_cuts_early(spark, k):
+    rows = spark.range(9000, numPartitions=4).selectExpr("if(id < 2, 'rare', 'hot') AS kind", "id")
+    expected = [("rare", 1, 1), ("rare", 0, 2), *(("hot", 8999 - n, n + 1) for n in range(k))]
+    assert rows_of(top_rows(rows, ["kind"], [F.desc("id")], k)) == Counter(expected)
+
+
 def components_by_search(edges) -> set[frozenset]:
     groups: list[set] = []
     for edge in (set(edge) for edge in edges if edge[0] != edge[1]):

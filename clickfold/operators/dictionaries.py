@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
-from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup, probable_matches
+from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup, probable_matches, weighted_rows
 from clickfold.operators.ordering import number_rows
 from clickfold.operators.rollups import count_clicks
 from clickfold.runtime import checkpointed, in_parallel
@@ -73,12 +73,14 @@ class Assignment:
         sizes: The number of rows that each dimension has in ``ids``.
         new_entries: The dictionary entries to add for the values that were unknown.
         grown: The dimensions that have such entries.
+        highest_ids: The highest id of each dimension once they are added.
     """
 
     ids: DataFrame
     sizes: dict[str, int]
     new_entries: DataFrame
     grown: tuple[str, ...]
+    highest_ids: dict[str, int]
 
 
 def assign_ids(
@@ -111,15 +113,17 @@ def assign_ids(
     by_dimension = matched.groupBy("dimension")
     sizes = by_dimension.agg(F.expr("count(*) AS seen"), F.expr("count_if(value_id IS NULL) AS new")).collect()
 
+    last_ids, new = dict(highest), {size.dimension: size.new for size in sizes if size.new}
     unknown = matched.where("value_id IS NULL")
-    numbered = number_rows(unknown, ["match_key"], within=["dimension"], row_count=sum(size.new for size in sizes))
+    numbered = number_rows(unknown, ["match_key"], within=["dimension"], row_count=sum(new.values()))
     start = F.coalesce(*(F.when(F.col("dimension") == name, last_id) for name, last_id in highest), F.lit(0))
     added = numbered.withColumn("value_id", start + F.col("place")).drop("place")
     return Assignment(
         ids=matched.where("value_id IS NOT NULL").union(added).drop("value"),
         sizes={size.dimension: size.seen for size in sizes},
         new_entries=added.select(*ENTRY_COLUMNS),
-        grown=tuple(size.dimension for size in sizes if size.new),
+        grown=tuple(new),
+        highest_ids=last_ids | {name: last_ids.get(name, 0) + entries for name, entries in new.items()},
     )
 
 
@@ -130,8 +134,8 @@ def extend_dictionary(dictionary: DataFrame, clicks: DataFrame, dimensions: Sequ
 
 
 def dimension_sizes(table: DataFrame) -> dict[str, int]:
-    """The number of rows that each dimension has in ``table``."""
-    return dict(table.groupBy("dimension").count().collect())
+    """The :func:`weighted_rows` that each dimension has in ``table``."""
+    return dict(table.groupBy("dimension").agg(weighted_rows(table)).collect())
 
 
 def of_dimensions(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.runtime import checkpointed
 
-# Lookup tables hold ids and texts of at most 100 characters, so this many rows take some tens of megabytes.
+# Most rows of a lookup table that is broadcast. They usually take some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# A row counts once more for each so many bytes of its text, which limits a broadcast to 128 MB of text.
+ROW_BYTES = 256
 # A key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 200_000
 # Only this many keys are split. Any other then has under 1/10,000 of the rows, and joins unsplit.
@@ -19,6 +21,12 @@ KEY_LOAD = "key_load"
 FILTER_WORDS = 1 << 20
 
 
+def weighted_rows(table: DataFrame) -> Column:
+    """An aggregate that counts the rows of a lookup ``table``, those with long texts as several."""
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    return F.zeroifnull(F.sum(1 + F.floor(sum(lengths, F.lit(0)) / ROW_BYTES)))
+
+
 def fits_broadcast(row_count: int) -> bool:
     """Whether a lookup table with so many rows may be sent to every executor."""
     return row_count <= BROADCAST_ROWS
@@ -28,10 +36,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: i
     """Left-join ``rows`` to a ``table`` that has each key at most once.
 
     A small table is broadcast; a large one is joined with the hot keys salted. ``table_rows`` is an upper bound on
-    its size, for callers that know one; otherwise the table is counted. Likewise the hot keys are taken from the
+    its size, for callers that know one; otherwise the table is measured. Likewise the hot keys are taken from the
     table's ``KEY_LOAD`` if it has one, and otherwise found in an extra pass over ``rows``.
     """
-    if fits_broadcast(table.count() if table_rows is None else table_rows):
+    if fits_broadcast(table.agg(weighted_rows(table)).first()[0] if table_rows is None else table_rows):
         return rows.join(F.broadcast(table.drop(KEY_LOAD)), list(keys), "left")
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     return _salted_lookup(rows, table.withColumns(same_types), keys).drop(KEY_LOAD)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickfold.operators import dictionaries, merges
 from clickfold.operators.joins import lookup
+from clickfold.plans.fold import reserve_ids
 from clickfold.plans.maintenance import dictionary_tables, publish_tables
 from clickfold.schemas import TIME_KEY
 from clickfold.sources.store import Store, StoreError
@@ -21,13 +22,12 @@ def absorb(store: Store, other: Store) -> DataFrame:
         raise StoreError(f"the counters of {other.root} are in {store.root} already")
 
     ours, theirs = store.dictionary(), other.dictionary().where("value IS NOT NULL")
-    stored = store.read("dimension_counts")
-    assigned = dictionaries.assign_ids(theirs.selectExpr("dimension", "value", "0L AS clicks"), ours, stored)
+    assigned = reserve_ids(store, theirs.selectExpr("dimension", "value", "0L AS clicks"))
     their_keys = dictionaries.keyed(theirs).selectExpr(*dictionaries.VALUE_KEY, "value_id AS source_id")
     pairs = their_keys.join(assigned.ids, list(dictionaries.VALUE_KEY)).withColumn("source", F.lit(other.root))
     mapping = store.append("imported_ids", pairs).drop("source")
 
-    merged = merges.merge_dimension_counts(stored, _translated(other, mapping))
+    merged = merges.merge_dimension_counts(store.read("dimension_counts"), _translated(other, mapping))
     store.marks["absorbed stores"] = [*absorbed, other.root]
     publish_tables(
         store,

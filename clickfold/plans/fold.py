@@ -14,11 +14,14 @@ from clickfold.operators.joins import probable_matches
 from clickfold.operators.retention import expire_time_counts
 from clickfold.operators.rollups import clicks_by_period
 from clickfold.operators.run_log import LogPosition, record_run
-from clickfold.runtime import in_parallel
-from clickfold.schemas import DICTIONARY_TABLES
+from clickfold.runtime import checkpointed, in_parallel, local_table
+from clickfold.schemas import COUNTER_KEYS, DICTIONARY_TABLES, table_schema
 from clickfold.settings import RunPolicy
 from clickfold.sources.store import Store
 
+# A mark in the store: the highest value id that each dimension has used.
+HIGHEST_IDS = "highest value ids"
+
 # Called with a step's name just before the step starts. An exception from it stops the job there.
 StepHook = Callable[[str], None]
 
@@ -41,6 +44,22 @@ def stop_before(last_step: str) -> StepHook:
     return hook
 
 
+def reserve_ids(store: Store, values: DataFrame, prefilter: bool = False) -> dictionaries.Assignment:
+    """Find or make the ids of ``values`` in the dictionaries of ``store``. The caller writes the new entries.
+
+    The highest ids are published with the tables. So only a store's first run searches the counters for them, and
+    an id that a run has handed out is not given to another value even after its entry has been vacuumed.
+    """
+    if HIGHEST_IDS in store.marks:
+        noted = [{"dimension": name, "value_id": last_id} for name, last_id in store.marks[HIGHEST_IDS].items()]
+        taken = local_table(store.spark, noted, table_schema("dimension_counts"))
+    else:
+        taken = store.read("dimension_counts")
+    assigned = dictionaries.assign_ids(values, store.dictionary(), taken, prefilter)
+    store.marks[HIGHEST_IDS] = assigned.highest_ids
+    return assigned
+
+
 class Fold:
     """One run's changes to a store, all made with the same clock and policy."""
 
@@ -93,23 +112,18 @@ class Fold:
             self.store.append("click_archive", archive.stamp_week(rows, self.as_of), f"week-{week}")
 
     def _count_periods(self, clicks: DataFrame) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            merged = merges.merge_time_counts(stored, clicks_by_period(clicks), self.as_of, self.policy.retention)
+        def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
+            merged = merges.merge_time_counts(stored, delta, self.as_of, self.policy.retention)
             return expire_time_counts(merged, self.as_of, self.policy.retention) if self.policy.expire else merged
 
-        self._upsert("time_counts", clicks, merge)
+        self._upsert("time_counts", clicks_by_period(clicks), merge)
 
     def _count_dimensions(self, clicks: DataFrame) -> None:
-        values, counts = dictionaries.spellings(clicks), self.store.read("dimension_counts")
-        assigned = dictionaries.assign_ids(values, self.store.dictionary(), counts, self._is_large("dict_referrer"))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes)
-            return merges.merge_dimension_counts(stored, delta)
-
+        assigned = reserve_ids(self.store, dictionaries.spellings(clicks), self._is_large("dict_referrer"))
+        delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes)
         in_parallel(
             self.store.spark,
-            partial(self._upsert, "dimension_counts", clicks, merge),
+            partial(self._upsert, "dimension_counts", delta, merges.merge_dimension_counts),
             *(partial(self._extend, dimension, assigned.new_entries) for dimension in assigned.grown),
         )
 
@@ -121,19 +135,22 @@ class Fold:
         else:
             self._rewrite(table, self.store.read(table).unionByName(added))
 
-    def _upsert(self, table: str, clicks: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def _upsert(self, table: str, delta: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite a counter table as ``merge`` gives it or, if that is out of proportion, append the increments.
 
-        Rows that share a key add up, so both give the same counts. Increments still need the stored rows of the
-        clicked links, for their owners and open days, but the rest is neither shuffled nor written.
+        Rows that share a key add up, so both give the same counts. Increments still need the stored rows that they
+        add to, for their owners and open days, but the rest is neither shuffled nor written.
         """
         self.before_step(table)
         stored = self.store.read(table)
         if self._takes_increments(table):
-            merged = merge(probable_matches(stored, clicks, ["url_id"]))
+            delta = checkpointed(delta)
+            # A very large run has so many keys that their filter lets most rows through; that of its links still holds.
+            of_clicked_links = probable_matches(stored, delta, ["url_id"])
+            merged = merge(probable_matches(of_clicked_links, delta, COUNTER_KEYS[table]), delta)
             self.store.append(table, merged.where("added > 0").withColumn("clicks", F.col("added")))
         else:
-            self._rewrite(table, merge(stored))
+            self._rewrite(table, merge(stored, delta))
 
     def _is_fresh(self, table: str) -> bool:
         return self.store.marks.get(f"{table} rewritten") == self._stamp

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.periods import grain_name
 from clickfold.operators.dictionaries import named_counts
+from clickfold.operators.joins import weighted_rows
 
 
 def period_items(time_counts: DataFrame, *more: str) -> DataFrame:
@@ -27,12 +28,12 @@ def counter_listing(
     Ids that are spelt alike add up. Given the dimension counters from ``earlier``, before a run, such a sum keeps
     the owner that it had then, just as a single counter does.
     """
-    checks = F.count("*").alias("entries"), F.expr("count(value) > count(DISTINCT rtrim(value)) AS has_twins")
-    found = dictionary.groupBy("dimension").agg(*checks).collect()
+    has_twins = F.expr("count(value) > count(DISTINCT rtrim(value)) AS has_twins")
+    found = dictionary.groupBy("dimension").agg(weighted_rows(dictionary).alias("size"), has_twins).collect()
     counts = dimension_counts.selectExpr("*", "bigint(NULL) AS stored_owner")
     if earlier is not None and any(row.has_twins for row in found):
         counts = counts.unionByName(earlier.withColumns({"clicks": F.lit(0), "stored_owner": F.col("owner_id")}))
-    named = named_counts(counts, dictionary, {row.dimension: row.entries for row in found})
+    named = named_counts(counts, dictionary, {row.dimension: row.size for row in found})
     values = value_items(named, "value", "stored_owner")
     items = values.unionByName(period_items(time_counts), allowMissingColumns=True)
     return items.groupBy("url_id", "counter", "item").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.counts import clicks_and_links, clicks_where, has_grain, in_days
 from clickfold.functions.periods import month_number
-from clickfold.operators.joins import lookup
+from clickfold.operators.joins import lookup, weighted_rows
 from clickfold.runtime import checkpointed
 from clickfold.schemas import MONTH, YEAR
 
@@ -56,7 +56,7 @@ def owner_country_shares(dimension_counts: DataFrame, countries: DataFrame) -> D
     site = checkpointed(
         rows.groupBy("value_id").agg(F.sum("clicks").alias("site_clicks")).join(countries, "value_id", "left")
     )
-    site_rows, site_total = site.agg(F.count("*"), F.sum("site_clicks")).first()
+    site_rows, site_total = site.agg(weighted_rows(site), F.sum("site_clicks")).first()
 
     cells = rows.groupBy("owner_id", "value_id").agg(F.sum("clicks").alias("clicks"))
     shares = cells.withColumn("share", F.col("clicks") / F.sum("clicks").over(Window.partitionBy("owner_id")))

@@ -1,17 +1,17 @@
 """Segments of links with a similar mix of operating systems."""
 
-import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.runtime import checkpointed
+from clickfold.operators.joins import lookup
+from clickfold.runtime import checkpointed, staged
 
-# Profiles are dense vectors, which suits a dimension with a small vocabulary only.
-MAX_VALUES = 10_000
+# The first guess at the segments looks at this many of the most clicked values. The refinement takes in all.
+LEADING_VALUES = 64
 # Refinement ends once at most this share of the links has a centre nearer than its own.
 SETTLED = 0.005
 MAX_REFINEMENTS = 200
@@ -25,51 +25,75 @@ def cluster_link_audiences(
     """Put each link in one of ``segments`` k-means clusters of its profile, its share of clicks for each value.
 
     ``distance`` is the squared distance to the mean profile of the link's own segment. All segments are used
-    whenever there are that many different profiles.
+    whenever there are that many different profiles. The dimension may have any number of values.
     """
     rows = dimension_counts.where(F.col("dimension") == dimension)
-    values = sorted(row.value_id for row in rows.select("value_id").distinct().take(MAX_VALUES + 1))
-    if len(values) > MAX_VALUES:
-        raise ValueError(f"{dimension} has over {MAX_VALUES} values, too many for audience profiles")
-    if not values:
+    popular = rows.groupBy("value_id").agg(F.sum("clicks").alias("clicks")).orderBy(F.desc("clicks"), "value_id")
+    leading = [row.value_id for row in popular.take(LEADING_VALUES)]
+    if not leading:
         return rows.selectExpr("url_id", "clicks", "1 AS segment", "0D AS distance")
+    cells = rows.groupBy("url_id", "value_id").agg(F.sum("clicks").alias("value_clicks"))
+    settled = _settle(cells, _first_guess(rows, leading, segments, seed), segments)
+    return settled.select("url_id", "clicks", "segment", "distance")
 
+
+def _first_guess(rows: DataFrame, values: Sequence[int], segments: int, seed: int) -> DataFrame:
+    """Each link's ``clicks``, and its ``cluster`` by MLlib's k-means over the shares of ``values``."""
     shares = F.array(*(F.expr(f"sum(if(value_id = {value}L, clicks, 0)) / sum(clicks)") for value in values))
     links = rows.groupBy("url_id").agg(F.sum("clicks").alias("clicks"), shares.alias("profile"))
     profiles = checkpointed(links).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(profiles)
-    return _settle(model.transform(profiles), segments).select("url_id", "clicks", "segment", "distance")
-
-
-def _distance_to(centre: Column) -> Column:
-    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _matrix(centres: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    # The block solver, which MLlib may pick on its own, fails when there are fewer different profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster").fit(profiles)
+    return model.transform(profiles).select("url_id", "clicks", "cluster")
 
 
-def _settle(clustered: DataFrame, segments: int) -> DataFrame:
+def _settle(cells: DataFrame, links: DataFrame, segments: int) -> DataFrame:
     """Measure links against the exact means of their clusters, and go on with Lloyd's algorithm if need be.
 
-    MLlib's k-means may stop early, and may leave a cluster empty when most links share one profile. An empty
-    cluster restarts from the link that lies farthest from its mean.
+    The first guess ignores rare values, may stop early, and may leave a cluster empty when most links share one
+    profile. An empty cluster restarts from the link that lies farthest from its mean.
     """
+    nearest = F.array_min("distances")
+    is_misplaced = F.col("distance") - nearest > ROUNDING_NOISE
+    checks = F.avg(is_misplaced.cast("int")), F.max("distance"), F.max_by("url_id", F.struct("distance", "url_id"))
     for _ in range(MAX_REFINEMENTS):
-        means = sorted(clustered.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect())
-        centres = [mean.toArray().tolist() for _, mean in means]
-        segment = F.array_position(F.lit([cluster for cluster, _ in means]), F.col("cluster")).cast("int")
-        distance = _distance_to(F.element_at(_matrix(centres), segment))
-        assigned = clustered.withColumns({"segment": segment, "distance": distance})
-
-        nearer_exists = F.array_min(F.transform(_matrix(centres), _distance_to)) < F.col("distance")
-        checks = F.avg(nearer_exists.cast("int")), F.max("distance"), F.max_by("profile", "distance")
-        misplaced, worst, outlier = assigned.agg(*checks).first()
-        if len(centres) < segments and worst > ROUNDING_NOISE:
-            centres.append(outlier)
+        sizes = dict(sorted(links.groupBy("cluster").count().collect()))
+        measured = staged(_measure(cells, links, sizes))
+        misplaced, worst, outlier = measured.agg(*checks).first()
+        cluster = F.when(is_misplaced, F.array_position("distances", nearest)).otherwise(F.col("segment"))
+        if len(sizes) < segments and worst > ROUNDING_NOISE:
+            cluster = F.when(F.col("url_id") == outlier, len(sizes) + 1).otherwise(cluster)
         elif misplaced <= SETTLED:
-            return assigned
-        scored = clustered.withColumn("distances", F.transform(_matrix(centres), _distance_to))
-        clustered = scored.withColumn("cluster", F.array_position("distances", F.array_min("distances")))
+            return measured
+        links = measured.select("url_id", "clicks", cluster.alias("cluster"))
     raise RuntimeError(f"the segments did not settle in {MAX_REFINEMENTS} passes")
+
+
+def _measure(cells: DataFrame, links: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Each link's ``distances`` to the centres of clusters with these ``sizes``, its ``segment`` and ``distance``.
+
+    Profiles have a row per link and value, and the centres a row per value, so neither is ever held whole.
+    """
+    joined = lookup(cells, links, ["url_id"], sum(sizes.values()))
+    shares = checkpointed(joined.withColumn("share", F.col("value_clicks") / F.col("clicks")))
+    means = {f"mean_{number}": f"sum(if(cluster = {number}, share, 0)) / {size}" for number, size in sizes.items()}
+    centres = checkpointed(shares.groupBy("value_id").agg(*(F.expr(mean).alias(name) for name, mean in means.items())))
+    totals = centres.agg(F.count("*").alias("rows"), *(_extent(name).alias(name) for name in means)).first()
+
+    def distance_to(centre: str) -> Column:
+        met, whole = _extent(centre), totals[centre]
+        # Each value that the link lacks adds the square of the centre's share. With none, that must be exactly 0.
+        lacking = F.when(met["values"] < whole["values"], whole["squares"] - met["squares"])
+        return F.sum((F.col("share") - F.col(centre)) ** 2) + F.greatest(lacking, F.lit(0.0))
+
+    by_link = lookup(shares, centres, ["value_id"], totals.rows).groupBy("url_id", "clicks", "cluster")
+    return (
+        by_link.agg(F.array(*map(distance_to, means)).alias("distances"))
+        .withColumn("segment", F.array_position(F.lit(list(sizes)), F.col("cluster")).cast("int"))
+        .withColumn("distance", F.element_at("distances", F.col("segment")))
+    )
+
+
+def _extent(centre: str) -> Column:
+    """The number of ``values`` in which a centre has a share, and the sum of the ``squares`` of those shares."""
+    return F.struct(F.count_if(F.col(centre) > 0).alias("values"), F.sum(F.col(centre) ** 2).alias("squares"))

@@ -1,55 +1,50 @@
-"""Linear models fitted by iteratively reweighted least squares.
-
-Each pass is one aggregation that yields the normal equations, a few dozen sums however many rows there are. The
-fitted model is a column expression, so scoring stays in generated code.
-"""
+"""Linear models fitted with MLlib. Each comes back as a column expression, so scoring stays in generated code."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keeps the equations solvable when features are collinear or the outcomes can be told apart perfectly.
-RIDGE = 0.1
+# Keeps a fit well defined when features are collinear or the outcomes can be told apart perfectly.
+RIDGE = 1e-4
 # Residuals below this weigh no more than it, which keeps the reweighting stable.
 MIN_RESIDUAL = 0.25
-MIN_VARIANCE = 1e-6
-
-
-def _least_squares(rows: DataFrame, features: Sequence[str], target: Column, weight: Column) -> Column:
-    terms = [*features, "1D"]
-    columns = [*terms, "target"]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    weighted = rows.select(*features, target.alias("target"), weight.alias("weight"))
-    [sums] = weighted.selectExpr(*(f"sum(weight * {columns[i]} * {columns[j]})" for i, j in pairs)).collect()
-
-    moments = np.zeros((len(columns), len(columns)))
-    for (i, j), total in zip(pairs, sums):
-        moments[i, j] = moments[j, i] = total or 0.0
-    coefficients = np.linalg.solve(moments[:-1, :-1] + RIDGE * np.eye(len(terms)), moments[:-1, -1])
-    # Eight digits hide the order in which tasks happened to add up their sums.
-    return F.expr(" + ".join(f"{coefficient:.7e}D * {term}" for coefficient, term in zip(coefficients, terms)))
 
 
 def fit_median(rows: DataFrame, features: Sequence[str], target: Column, spread: Column, passes: int = 4) -> Column:
-    """The linear function of ``features`` with the least absolute error. ``spread`` is a first guess at each error."""
+    """The linear function of ``features`` with the least absolute error. Without rows it is zero.
+
+    MLlib minimises squared errors, so each pass divides a row's weight by its error in the pass before. ``spread``
+    is a first guess at that error.
+    """
+    fitted = F.lit(0.0)
+    if rows.isEmpty():
+        return fitted
+    learner = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
     for _ in range(passes):
-        fitted = _least_squares(rows, features, target, 1 / F.greatest(spread, F.lit(MIN_RESIDUAL)))
+        weight = (1 / F.greatest(spread, F.lit(MIN_RESIDUAL))).alias("weight")
+        fitted = _formula(learner.fit(_examples(rows, features, target, weight)), features)
         spread = F.abs(target - fitted)
     return fitted
 
 
-def fit_probability(rows: DataFrame, features: Sequence[str], outcome: Column, passes: int = 4) -> Column:
+def fit_probability(rows: DataFrame, features: Sequence[str], outcome: Column) -> Column:
     """The probability of a boolean ``outcome`` by logistic regression. Without rows it is one half."""
-    log_odds = F.lit(0.0)
-    for _ in range(passes):
-        chance = _logistic(log_odds)
-        variance = F.greatest(chance * (1 - chance), F.lit(MIN_VARIANCE))
-        log_odds = _least_squares(rows, features, log_odds + (outcome.cast("double") - chance) / variance, variance)
-    return _logistic(log_odds)
+    if rows.isEmpty():
+        return F.lit(0.5)
+    log_odds = _formula(LogisticRegression(regParam=RIDGE).fit(_examples(rows, features, outcome)), features)
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _logistic(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _examples(rows: DataFrame, features: Sequence[str], label: Column, *more: Column) -> DataFrame:
+    vector = array_to_vector(F.array(*features))
+    return rows.select(vector.alias("features"), label.cast("double").alias("label"), *more)
+
+
+def _formula(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
+    # Eight digits hide the order in which tasks happened to add up their sums.
+    intercept, *slopes = (float(f"{number:.7e}") for number in (model.intercept, *model.coefficients.toArray()))
+    return sum((slope * F.col(name) for slope, name in zip(slopes, features)), F.lit(intercept))

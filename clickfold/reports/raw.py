@@ -2,20 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfold.functions.counts import clicks_where, has_grain
+from clickfold.functions.counts import clicks_and_links, clicks_where, has_grain
 from clickfold.functions.periods import MICROS_PER_DAY, day_bucket, epoch_micros, month_bucket, month_number
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators import dictionaries
-from clickfold.operators.joins import lookup
-from clickfold.operators.ordering import top_rows_with_total
+from clickfold.operators.joins import MAX_HOT_KEYS, lookup
+from clickfold.operators.ordering import top_rows
 from clickfold.operators.rollups import time_rollup
 from clickfold.runtime import checkpointed
 from clickfold.schemas import DIMENSIONS, LABEL_DIMENSIONS, YEAR
 from clickfold.settings import RETENTION, Retention
 
+# A link is thinned before it is sampled if it has over this many times the clicks that its sample takes.
+BUSY_FACTOR = 100
+
 
 def profile_raw_clicks(clicks: DataFrame) -> DataFrame:
     """Per dimension: how many texts are null, blank or overlong, and how many spellings fold into how many entries."""
@@ -102,14 +105,9 @@ def dimension_crosstab(clicks: DataFrame) -> DataFrame:
     complete = clicks.where(" AND ".join(f"{name} IS NOT NULL" for name in LABEL_DIMENSIONS))
     keys = {f"{name}_key": match_key(name) for name in LABEL_DIMENSIONS}
     keyed = complete.withColumns({name: dimension_text(name) for name in LABEL_DIMENSIONS}).withColumns(keys)
-    # A link has at most one row per combination. With these in one task, its subtotals need no further shuffle,
-    # whereas ``cube`` with a distinct count would shuffle all eight copies.
-    per_link = keyed.groupBy("url_id", *keys).agg(F.count("*").alias("clicks")).repartition("url_id")
-    subsets = per_link.withColumn("subset", F.explode(F.lit(list(range(2 ** len(keys)))))).withColumns(
-        {key: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(key)) for bit, key in enumerate(keys)}
-    )
-    link_cells = subsets.groupBy("url_id", *keys).agg(F.sum("clicks").alias("clicks"))
-    cells = link_cells.groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.count("*").alias("links"))
+    # Counting first makes the cube copy a row per link and combination eight times, rather than every click.
+    per_link = keyed.groupBy("url_id", *keys).agg(F.count("*").alias("clicks"))
+    cells = per_link.cube(*keys).agg(*clicks_and_links())
 
     values = checkpointed(dictionaries.distinct_values(complete, LABEL_DIMENSIONS))
     value_rows = values.count()
@@ -146,7 +144,24 @@ def sample_raw_clicks(clicks: DataFrame, size: int = 100, seed: int = 0) -> Data
 
     The clicks with the least hash of seed and id are taken, so the sample is the same in any row order, after any
     retry, and when samples of parts of a table are sampled again.
+
+    The busiest links have clicks in every file, and ``size`` rows from each would still swamp the task that ranks
+    them. So their clicks are first compared with a cutoff that no drawn click can exceed.
     """
-    order = [F.xxhash64(F.lit(seed), "click_id"), "click_id"]
-    drawn = top_rows_with_total(clicks, ["url_id"], order, size, F.count("*"))
+    draw = F.xxhash64(F.lit(seed), "click_id")
+    totals = checkpointed(clicks.groupBy("url_id").agg(F.count("*").alias("total")))
+    busiest = totals.where(F.col("total") > BUSY_FACTOR * size).orderBy(F.desc("total")).limit(MAX_HOT_KEYS)
+    cutoffs = draw_cutoffs(clicks.join(F.broadcast(busiest), "url_id", "left_semi"), draw, size)
+    candidates = clicks.join(F.broadcast(cutoffs), "url_id", "left").where(draw <= F.coalesce("cutoff", draw))
+    drawn = top_rows(candidates, ["url_id"], [draw, "click_id"], size).join(totals, "url_id")
     return drawn.select(*clicks.columns, (F.col("total") / F.least("total", F.lit(size))).alias("weight"))
+
+
+def draw_cutoffs(clicks: DataFrame, draw: Column, size: int) -> DataFrame:
+    """For each link, a ``cutoff`` at or below which its ``size`` least draws lie, found without sorting.
+
+    The clicks are dealt into ``size`` piles. If none is empty, the greatest of the piles' least draws has ``size``
+    clicks at or below it for certain, and about ``size * log(size)`` in all. Otherwise the cutoff is null.
+    """
+    piles = clicks.groupBy("url_id", F.pmod(draw, size)).agg(F.min(draw).alias("least"))
+    return piles.groupBy("url_id").agg(F.when(F.count("*") == size, F.max("least")).alias("cutoff"))

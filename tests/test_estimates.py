@@ -111,6 +111,19 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_site
     assert rows_of(raw.sample_raw_clicks(clicks, 5, seed=1)) != sample
 
 
+@pytest.mark.parametrize("hot_keys", [1, 100])
+def test_cutoffs_thin_a_busy_link_without_changing_its_sample(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(raw, "MAX_HOT_KEYS", hot_keys)
+    clicks = spark.range(1, 30_000, numPartitions=6).selectExpr("id AS click_id", "floor(log(3, id)) AS url_id")
+    draw = F.xxhash64(F.lit(0), "click_id")
+    everything = clicks.withColumn("draw", draw).toArrow().to_pandas()
+    least = everything.sort_values("draw").groupby("url_id").head(20)
+    assert sorted(row.click_id for row in raw.sample_raw_clicks(clicks, 20).collect()) == sorted(least.click_id)
+
+    cut = everything.merge(raw.draw_cutoffs(clicks.where("url_id >= 6"), draw, 20).toArrow().to_pandas())
+    assert (cut.draw <= cut.cutoff).groupby(cut.url_id).sum().between(20, 300).all()
+
+
 def test_the_forecast_beats_repeating_last_week(spark, site):
     result = estimates.forecast_link_clicks(spark, site)
     assert_matches_sql(result.drop("predicted"), site, estimates_sql.FORECAST_OUTCOMES)
@@ -179,6 +192,18 @@ def test_segments_settle_from_the_worst_start(spark, awkward_site, monkeypatch):
     test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, awkward_site)
 
 
+def test_values_that_the_first_guess_ignores_still_count(spark, awkward_site, monkeypatch):
+    monkeypatch.setattr(audiences, "LEADING_VALUES", 2)
+    test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, awkward_site)
+
+
+def test_links_are_segmented_however_many_values_there_are(spark, as_if_huge):
+    columns = ("id % 4 AS url_id", "'os' AS dimension", "id DIV 2 AS value_id", "1 + id % 4 AS clicks")
+    links = sorted(audiences.cluster_link_audiences(spark.range(48_000).selectExpr(*columns)).collect())
+    assert links[0].segment == links[1].segment != links[2].segment == links[3].segment
+    assert max(link.distance for link in links) < 1e-20
+
+
 def test_automated_traffic_outscores_people(spark):
     people = [click(n, url_id=1, referrer="https://news.example/a") for n in range(100)]
     flood = [click(100 + n, url_id=2, visitor="flooder", referrer="https://FARM.example/b") for n in range(40)]

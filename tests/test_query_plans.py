@@ -55,6 +55,20 @@ def test_a_large_referrer_dictionary_does_not_stop_the_others_from_being_broadca
     assert rows_of(split) == rows_of(dictionaries.dimension_deltas(clicks, ids, sizes))
 
 
+@pytest.mark.parametrize(("length", "salted"), [(10, False), (5000, True)])
+def test_a_table_of_few_rows_is_not_broadcast_if_its_texts_are_long(spark, monkeypatch, length, salted):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    names = spark.range(5).selectExpr("id", f"if(id > 0, repeat('x', {length}), NULL) AS name")
+    joined = joins.lookup(spark.range(5), names, ["id"])
+    assert ("_salt" in plan_of(joined)) == salted
+    assert rows_of(joined) == rows_of(names)
+
+
+def test_the_crosstab_never_gathers_a_link_in_one_task(spark, awkward_site):
+    shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(reports.dimension_crosstab(spark, awkward_site)))
+    assert shuffles and all("browser_key" in keys for keys in shuffles)
+
+
 def test_encoding_shuffles_no_click_while_the_dictionaries_are_small(spark, awkward_site):
     plan = plan_of(dimensions.encode_clicks(spark, awkward_site))
     assert (nodes(plan, "BroadcastHashJoin"), nodes(plan, "SortMergeJoin")) == (4, 0)

@@ -16,7 +16,7 @@ from clickfold.plans import backfill, compaction, consolidation, exchange, inges
 from clickfold.queries.catalog import all_queries
 from clickfold.queries.inputs import read
 from clickfold.schemas import COUNTER_KEYS, STORE_TABLES
-from clickfold.settings import STREAMING
+from clickfold.settings import STREAMING, Retention
 from clickfold.sources import layout
 from clickfold.sources.database import Database
 from clickfold.sources.dumps import write_dump
@@ -185,6 +185,13 @@ def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.restore_raw_clicks(open_store(spark, args.store))
 
 
+@command("store", "links", "--run-at", "--admit-days", "--out")
+def _release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the quarantined clicks whose missing owner the links supply."""
+    store, retention = open_store(spark, args.store), Retention(admit_days=args.admit_days)
+    return maintenance.release_quarantine(store, _links(spark, args), args.run_at, retention)
+
+
 @command("store", "source", "--out")
 def _absorb(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the counters of another store."""

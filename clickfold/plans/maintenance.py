@@ -4,6 +4,7 @@ Published files never change, so a report can be evaluated at any time after its
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from clickfold.operators.clicks import countable
 from clickfold.operators.joins import lookup
 from clickfold.operators.rollups import clicks_by_period, rollup_day_to_month, rollup_month_to_year, sum_counts
 from clickfold.plans.compaction import finish_purge
+from clickfold.plans.fold import Fold
 from clickfold.runtime import checkpointed, in_parallel
 from clickfold.schemas import CLICKS, COUNTER_KEYS, DAY, DICTIONARY_TABLES, MONTH, TIME_KEY, YEAR
+from clickfold.settings import RETENTION, Retention, RunPolicy
 from clickfold.sources.layout import TARGET_FILE_BYTES
 from clickfold.sources.store import Store, StoreError
 
@@ -166,6 +169,22 @@ def restore_raw_clicks(store: Store) -> DataFrame:
     return queue.withColumn("found_in", F.lit("queue")).union(restored.withColumn("found_in", F.lit("archive")))
 
 
+def release_quarantine(store: Store, links: DataFrame, run_at: datetime, retention: Retention = RETENTION) -> DataFrame:
+    """Count the quarantined clicks that lack only an owner, under their link's present owner in ``links``.
+
+    They stay in the quarantine and are copied to ``released_clicks``, so that none counts twice even if it is
+    quarantined again. Nothing expires and the checkpoint stays. Returns the clicks that this call released.
+    """
+    ownerless = store.read("quarantine").where("defect = 'no_owner' AND click_id IS NOT NULL").drop("owner_id")
+    owned = countable(lookup(ownerless, links.select("url_id", "owner_id"), ["url_id"]))
+    uncounted = owned.join(store.read("released_clicks"), "click_id", "left_anti").dropDuplicates(["click_id"])
+    released = store.append("released_clicks", uncounted)
+    if not released.isEmpty():
+        Fold(store, run_at, RunPolicy(expire=False, retention=retention)).count(released)
+    store.publish()
+    return released
+
+
 def pack_tables(store: Store, tables: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files of tables, such as those that gain a folder with every run."""
     in_parallel(store.spark, *(partial(store.pack, table, target_bytes) for table in tables))

@@ -10,18 +10,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfold.functions.counts import has_grain
 from clickfold.functions.periods import week_of
 from clickfold.operators.batches import id_range
-from clickfold.operators.rollups import sum_counts
+from clickfold.operators.rollups import count_clicks, sum_counts
 from clickfold.plans import backfill as installation
-from clickfold.plans import ingest
+from clickfold.plans import ingest, maintenance
 from clickfold.plans.compaction import catch_up, compact
 from clickfold.plans.fold import Stopped, no_hook, stop_before
-from clickfold.queries.inputs import COUNTERS, DICTIONARIES, RUN_AT, checkpoint, working_store
+from clickfold.queries.inputs import COUNTERS, DICTIONARIES, RUN_AT, checkpoint, read, working_store
 from clickfold.reports.audits import link_totals
 from clickfold.reports.counters import counter_listing, counter_summary
 from clickfold.runtime import scratch_folder
-from clickfold.schemas import DIMENSIONS, STORE_TABLES, TIME_KEY
+from clickfold.schemas import DIMENSIONS, STORE_TABLES, TIME_KEY, YEAR
 from clickfold.settings import MANUAL, SCHEDULED, RunPolicy
 from clickfold.sources.store import Store, open_store, open_tables
 
@@ -142,3 +143,14 @@ def backfill_then_compact(spark: SparkSession, data_dir: str, run_at: datetime =
     for last_id, moment in later_runs:
         compact(spark, root, moment, UNBOUNDED, up_to=last_id)
     return sum_counts(open_store(spark, root).read("time_counts"), TIME_KEY)
+
+
+def release_quarantine(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Per link, the ownerless clicks that a run set aside and that its present owner then got, and its new total."""
+    root = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES]).root
+    compact(spark, root, run_at, replace(MANUAL, span=None))
+    store = open_store(spark, root)
+    clicks = maintenance.release_quarantine(store, read(spark, data_dir, "short_links"), run_at)
+    years = store.read("time_counts").where(has_grain(YEAR))
+    totals = years.groupBy("url_id").agg(F.sum("clicks").alias("total_clicks"))
+    return count_clicks(clicks, ["url_id"]).withColumnRenamed("clicks", "released").join(totals, "url_id")

@@ -86,3 +86,12 @@ BACKFILL_THEN_COMPACT = f"""
     SELECT url_id, grain, bucket, arg_min(owner_id, run_date) AS owner_id, sum(clicks)::BIGINT AS clicks
     FROM per_run WHERE {KEPT}
     GROUP BY url_id, grain, bucket HAVING grain <> 1 OR bucket >= min(run_date) - 30"""
+
+RELEASE_QUARANTINE = f"""
+    WITH released AS (
+        SELECT url_id, l.owner_id, count(*) AS released FROM click_queue q JOIN short_links l USING (url_id)
+        WHERE click_id > {CHECKPOINT} AND q.owner_id IS NULL AND clicked_at IS NOT NULL AND l.owner_id IS NOT NULL
+        GROUP BY ALL),
+    counted AS (SELECT url_id, clicks FROM time_counts WHERE grain = 3 UNION ALL SELECT url_id, 1 FROM {PENDING})
+    SELECT url_id, owner_id, released, (released + coalesce(sum(clicks), 0))::BIGINT AS total_clicks
+    FROM released LEFT JOIN counted USING (url_id) GROUP BY url_id, owner_id, released"""

@@ -58,6 +58,7 @@ RAW_TABLES = {
     "click_history": _columns(),
     "click_queue": _columns(),
     "safety_copy": _columns(),
+    "released_clicks": _columns(),
     "click_archive": _columns(archive_week=LongType(), slot=StringType()),
     "quarantine": _columns(defect=StringType(), raw_line=StringType()),
 }

@@ -35,6 +35,15 @@ def test_backfill_load_compact_and_report(spark, tmp_path, capsys):
     assert f"{root}/time_counts/" in capsys.readouterr().out
 
 
+def test_release_counts_what_a_backfill_set_aside(spark, tmp_path):
+    root, clicks = tmp_path / "store", [click(1), click(2, "2024-03-01", owner_id=None)]
+    run("backfill", root, write_file(tmp_path / "history.parquet", "click_history", clicks), *CLOCK)
+    links = write_file(tmp_path / "links.parquet", "short_links", [(1, 10, None)])
+    run("release", root, links, *CLOCK, "--admit-days", 7)
+    counts = counts_in(Store(spark, str(root)))
+    assert counts[1, "month", "2024-03-01"] == 2 and (1, "day", "2024-03-01") not in counts
+
+
 def test_adopt_and_repair(spark, tmp_path, awkward_site):
     run("adopt", tmp_path, awkward_site)
     before = counts_in(Store(spark, str(tmp_path)))

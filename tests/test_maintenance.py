@@ -37,6 +37,40 @@ def test_vacuum_keeps_used_entries_under_their_ids(spark, tmp_path):
     assert (published(store, "dict_browser"), published(store, "dict_os")) == ([(2, "Otter "), (5, None)], [])
 
 
+def test_the_id_of_a_vacuumed_entry_is_not_given_to_another_value(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[click(1, os="Gone"), click(2, url_id=2, os="Later")])
+    compact(spark, store.root, NOW, up_to=1)
+    maintenance.drop_deleted_links(reopened(store), frame(spark, "short_links", [(2, 10, None)]))
+    maintenance.vacuum_dictionaries(reopened(store))
+    assert published(store, "dict_os") == []
+    compact(spark, store.root, NOW)
+    assert published(store, "dict_os") == [(2, "Later")]
+
+
+def test_later_runs_still_avoid_the_id_of_an_orphaned_counter(spark, tmp_path):
+    tables = {"dict_os": [(1, "Plan")], "dimension_counts": [(8, 1, "os", 7, 4)]}
+    store = make_store(spark, tmp_path, **tables, click_queue=[click(1, os=None), click(2, os="Later")])
+    compact(spark, store.root, NOW, up_to=1)
+    compact(spark, store.root, NOW)
+    assert published(store, "dict_os") == [(1, "Plan"), (8, "Later")]
+
+
+def test_an_ownerless_click_is_released_once_its_link_has_an_owner_and_never_twice(spark, tmp_path):
+    ownerless = [click(1), click(2, url_id=2), click(3, None), click(4, url_id=None), click(5, url_id=3)]
+    store = make_store(spark, tmp_path, click_queue=[{**row, "owner_id": None} for row in ownerless])
+    compact(spark, store.root, NOW)
+    store = reopened(store)
+
+    for second_owner, expected in ((None, {(1, 7): 1}), (9, {(2, 9): 1}), (9, {})):
+        # Overlapping dumps quarantine the same clicks again.
+        store.append("quarantine", store.read("quarantine"))
+        links = frame(spark, "short_links", [(1, 7, None), (2, second_owner, None)])
+        assert rows_of(maintenance.release_quarantine(store, links, NOW), "click_id", "owner_id") == expected
+    assert published(store, "time_counts", "url_id", "owner_id", "clicks") == [(1, 7, 1)] * 3 + [(2, 9, 1)] * 3
+    assert published(store, "dimension_counts", "url_id", "owner_id", "clicks") == [(1, 7, 1)] * 4 + [(2, 9, 1)] * 4
+    assert published(store, "run_log", "last_click_id") == [(5,)]
+
+
 def test_reassigning_moves_only_links_with_a_known_owner_and_then_finds_nothing(spark, tmp_path):
     periods = [(8, 1, *YEAR, 1), (7, 1, *YEAR, 2), (8, 2, *YEAR, 3), (8, 3, *YEAR, 4)]
     store = make_store(spark, tmp_path, time_counts=periods, dimension_counts=[(8, 1, "os", 4, 3)])

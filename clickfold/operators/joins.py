@@ -41,12 +41,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: i
     """
     if fits_broadcast(table.agg(weighted_rows(table)).first()[0] if table_rows is None else table_rows):
         return rows.join(F.broadcast(table.drop(KEY_LOAD)), list(keys), "left")
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    return _salted_lookup(rows, table.withColumns(same_types), keys).drop(KEY_LOAD)
+    return salted_lookup(rows, table, keys)
 
 
-def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Split each hot key in proportion to its rows, and repeat only its table entry to match."""
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`lookup` for a table that grows with ``rows`` and is never broadcast.
+
+    Each hot key is split in proportion to its rows, and only its table entry is repeated to match.
+    """
+    differing = (key for key in keys if dict(table.dtypes)[key] != dict(rows.dtypes)[key])
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in differing})
     # Hashing makes a null key a key like any other. A collision only splits a key that did not need it.
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     loads = table if KEY_LOAD in table.columns else rows.withColumn(KEY_LOAD, F.lit(1))
@@ -59,7 +63,7 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     salts = F.coalesce("_salts", F.lit(1))
     spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts)
     repeated = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], "left").drop("_salt", KEY_LOAD)
 
 
 def probable_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,8 +72,35 @@ def probable_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     The keys, which must have the same types on both sides, are sent as a Bloom filter. It is a table of at most
     ``FILTER_WORDS`` rows however many keys there are, so it can always be broadcast.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({key_hash}, {FILTER_WORDS})"
-    bits = f"shiftleft(1L, int({key_hash} >>> 58)) | shiftleft(1L, int({key_hash} >>> 52 & 63))"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return _through_filter(rows, _bloom_filter(wanted, keys), keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Anti-join wide ``rows`` to the keys of ``unwanted``, which must have the same types.
+
+    Only the probable matches are shuffled. All other rows stay where they are and in their order, at the price of
+    reading ``rows`` twice.
+    """
+    words = _bloom_filter(unwanted, keys)
+    doubtful = _through_filter(rows, words, keys, "left_semi")
+    cleared = doubtful.join(unwanted.select(*keys), list(keys), "left_anti")
+    return _through_filter(rows, words, keys, "left_anti").unionByName(cleared)
+
+
+def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which each row's key lies, and its two bits there."""
+    key_hash = F.xxhash64(*keys)
+    # A shift uses only the low six bits of its distance.
+    distances = (F.shiftright(key_hash, low_bit).cast("int") for low_bit in (52, 58))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), distance) for distance in distances)
+    return F.pmod(key_hash, F.lit(FILTER_WORDS)), first.bitwiseOR(second)
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    word, bits = _filter_position(keys)
+    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def _through_filter(rows: DataFrame, words: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    word, bits = _filter_position(keys)
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), how)

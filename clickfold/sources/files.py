@@ -51,20 +51,28 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         system, location = self._resolve(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a small text file appear whole or not at all. Raises ``FileExistsError`` if it is there already."""
+        """:meth:`create_bytes` for text."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if it is there already."""
         system, location = self._resolve(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):

@@ -19,7 +19,7 @@ from clickfold.runtime import checkpointed, staged
 # Adds a ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-STRATA_PER_DOUBLING = 2
+STRATA_PER_DOUBLING = 4
 # Measures are rounded to so many levels per doubling, which keeps each stratum's table of them small.
 LEVELS_PER_DOUBLING = 64
 # The logarithm of a rank that no random one reaches: that of a document with probability 1, negated.

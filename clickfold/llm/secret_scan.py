@@ -74,8 +74,11 @@ ALLOWED = AllowList(
     values=(
         # Numbers, and words in one case or capitalised.
         r"^(?:[0-9_/+-]+|[A-Z_/+-]+|[A-Z]{0,3}[a-z_/+-]+)$",
-        # Identifiers, slugs and paths: words of three or more letters, short numbers and separators.
-        r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}+(?![a-z])|[0-9]{1,4}+(?![0-9a-z])|[_/+-][a-z]{0,2}+(?![a-z])|[_/+-])++$",
+        # Identifiers, slugs and paths: words of three or more letters, acronyms, short numbers and separators.
+        r"^(?:[A-Za-z][a-z]{2,}+|[A-Z]{2,}(?=[A-Z][a-z]{2}|[_/+-]|$)|[0-9]{1,4}+(?![0-9a-z])"
+        r"|[_/+-][a-z]{0,2}+(?![a-z])|[_/+-])++$",
+        # Integrity hashes of scripts and packages.
+        r"^sha(?:1|256|384|512)-",
         # UUIDs.
         r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
         # Placeholders and spelled-out alphabets.

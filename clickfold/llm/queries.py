@@ -3,13 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.llm import license_scan, mixing, secret_scan, simhash, url_filter
+from clickfold.llm import (
+    decontamination,
+    language,
+    license_scan,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from clickfold.llm.token_counts import count_tokens
 from clickfold.llm.vocabulary import load_vocabulary
 from clickfold.runtime import scratch_folder, staged
 
 TOKENIZER = "piece_bpe_32k.model"
+FERTILITY_TOKENIZERS = (TOKENIZER, "byte_bpe_multi_50k.tiktoken")
 CONTEXT_TOKENS = 4096
+TOXIC_SCORE = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SHINGLE_WORDS = 3
@@ -27,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels no model here learns from, so that accuracy can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. Without ``cache``, a new one is made."""
     vocabulary = load_vocabulary(spark, TOKENIZER)
@@ -42,6 +59,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document repeats test items of ``benchmark``, how many, and the one that it matches best."""
+    docs = read_table(spark, data_dir)
+    leaks = decontamination.find_leaks(docs, decontamination.split_items(read_table(spark, data_dir, "benchmark")))
+    best = F.max(F.struct("bm25", "question_overlap", "answer_overlap", "item_id")).alias("best")
+    found = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(best, F.count("*").alias("n")), "doc_id", "left")
+    return found.select("doc_id", F.isnotnull("n").alias("contaminated"), F.zeroifnull("n").alias("n_leaks"), "best.*")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets of known shape, as counts and a digest, and all its spans as kind:start:end."""
 
@@ -60,6 +86,33 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the ``labels`` that are not held out."""
+    docs = read_table(spark, data_dir)
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "likelihood_gap",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and tokenizer measures, and whether the base rules and the bands let it stay."""
+    vocabularies = [load_vocabulary(spark, name) for name in FERTILITY_TOKENIZERS]
+    return quality.judge_quality(read_table(spark, data_dir), vocabularies).select(
+        "doc_id",
+        *quality.COUNTS,
+        "base_failed",
+        "kept",
+        "script",
+        *quality.MEASURES,
+        F.array_join("outside", ",").alias("outside"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host as written, its path, and the rule and verdict for them. Pages without a rule are allowed."""
     rules = url_filter.rule_table(spark, URL_RULES)
@@ -80,3 +133,12 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         *(closest[name].alias(name) for name in ("license", "dice", "shared_bigrams")),
         F.array_join("licenses.license", ",").alias("all_licenses"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability, learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir)
+    model = language.train_language_model(docs.where(~is_held_out()))
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )

@@ -21,6 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 # The published pattern that cuts text into pieces before the merges of a byte-level rank file apply.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What a token decodes to if it is only a part of a character.
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 class Vocabulary(ABC):
@@ -43,6 +45,10 @@ class Vocabulary(ABC):
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The token ids of whole texts, without padding and without begin, end or other added tokens."""
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The token ids that each word has after a space."""
+        return self.encode([f" {word}" for word in words])
+
     @property
     @abstractmethod
     def is_fallback(self) -> np.ndarray:
@@ -61,6 +67,10 @@ class SentencePieceVocabulary(Vocabulary):
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        # The model puts a space before every text itself.
+        return self.encode(words)
+
     @cached_property
     def is_fallback(self) -> np.ndarray:
         return np.array([self._model.is_byte(i) or self._model.is_unknown(i) for i in range(len(self._model))])
@@ -83,7 +93,7 @@ class JsonVocabulary(Vocabulary):
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
-        return np.array(["�" in self._model.decode([i]) for i in range(self._model.get_vocab_size())])
+        return np.array([REPLACEMENT in self._model.decode([i]) for i in range(self._model.get_vocab_size())])
 
 
 class RankVocabulary(Vocabulary):
@@ -101,7 +111,7 @@ class RankVocabulary(Vocabulary):
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
-        return np.array(["�" in self._model.decode([i]) for i in range(self._model.n_vocab)])
+        return np.array([REPLACEMENT in self._model.decode([i]) for i in range(self._model.n_vocab)])
 
 
 KINDS = {".model": SentencePieceVocabulary, ".json": JsonVocabulary, ".tiktoken": RankVocabulary}

@@ -1,22 +1,23 @@
 """Segments of links with a similar mix of operating systems."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from clickfold.operators.joins import lookup
-from clickfold.runtime import checkpointed, staged
+from clickfold.operators.joins import KEY_LOAD, lookup
+from clickfold.operators.ordering import number_rows
+from clickfold.runtime import checkpointed, scratch_folder, staged
 
-# The first guess at the segments looks at this many of the most clicked values. The refinement takes in all.
-LEADING_VALUES = 64
 # Refinement ends once at most this share of the links has a centre nearer than its own.
 SETTLED = 0.005
-MAX_REFINEMENTS = 200
 # A squared distance this small comes from floating-point error, not from a different profile.
 ROUNDING_NOISE = 1e-24
+# Likewise, a centre must be nearer by more than this share of the distance to draw a link away from its own.
+ROUNDING_SHARE = 1e-9
 
 
 def cluster_link_audiences(
@@ -25,38 +26,50 @@ def cluster_link_audiences(
     """Put each link in one of ``segments`` k-means clusters of its profile, its share of clicks for each value.
 
     ``distance`` is the squared distance to the mean profile of the link's own segment. All segments are used
-    whenever there are that many different profiles. The dimension may have any number of values.
+    whenever there are that many different profiles. Every value of the dimension takes part in the fit.
     """
     rows = dimension_counts.where(F.col("dimension") == dimension)
-    popular = rows.groupBy("value_id").agg(F.sum("clicks").alias("clicks")).orderBy(F.desc("clicks"), "value_id")
-    leading = [row.value_id for row in popular.take(LEADING_VALUES)]
-    if not leading:
+    cells = staged(rows.groupBy("url_id", "value_id").agg(F.sum("clicks").alias("value_clicks")))
+    values = checkpointed(cells.groupBy("value_id").agg(F.count("*").alias(KEY_LOAD)))
+    if not (width := values.count()):
         return rows.selectExpr("url_id", "clicks", "1 AS segment", "0D AS distance")
-    cells = rows.groupBy("url_id", "value_id").agg(F.sum("clicks").alias("value_clicks"))
-    settled = _settle(cells, _first_guess(rows, leading, segments, seed), segments)
-    return settled.select("url_id", "clicks", "segment", "distance")
-
 
-def _first_guess(rows: DataFrame, values: Sequence[int], segments: int, seed: int) -> DataFrame:
-    """Each link's ``clicks``, and its ``cluster`` by MLlib's k-means over the shares of ``values``."""
-    shares = F.array(*(F.expr(f"sum(if(value_id = {value}L, clicks, 0)) / sum(clicks)") for value in values))
-    links = rows.groupBy("url_id").agg(F.sum("clicks").alias("clicks"), shares.alias("profile"))
-    profiles = checkpointed(links).withColumn("features", array_to_vector("profile"))
+    profiles = _profiles(lookup(cells, number_rows(values, ["value_id"], row_count=width), ["value_id"], width), width)
     # The block solver, which MLlib may pick on its own, fails when there are fewer different profiles than segments.
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster").fit(profiles)
-    return model.transform(profiles).select("url_id", "clicks", "cluster")
+    settled = _settle(cells, model.transform(profiles).select("url_id", "clicks", "cluster"), segments)
+    return settled.select("url_id", "clicks", "segment", "distance")
+
+
+def _profiles(cells: DataFrame, width: int) -> DataFrame:
+    """Each link's ``clicks``, and its shares as the sparse vector ``features``, by the ``place`` of their values.
+
+    No built-in function makes a sparse vector, so they are written in MLlib's Parquet form and read back as vectors.
+    """
+    shares = F.sort_array(F.collect_list(F.struct("place", "value_clicks"))).alias("shares")
+    links = cells.groupBy("url_id").agg(F.sum("value_clicks").alias("clicks"), shares)
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(width).alias("size"),
+        F.transform("shares.place", lambda place: (place - 1).cast("int")).alias("indices"),
+        F.transform("shares.value_clicks", lambda clicks: clicks / F.col("clicks")).alias("values"),
+    )
+    folder = scratch_folder(cells.sparkSession, "profiles")
+    links.select("url_id", "clicks", vector.alias("features")).write.parquet(folder)
+    schema = StructType([*links.drop("shares").schema, StructField("features", VectorUDT())])
+    return cells.sparkSession.read.schema(schema).parquet(folder)
 
 
 def _settle(cells: DataFrame, links: DataFrame, segments: int) -> DataFrame:
     """Measure links against the exact means of their clusters, and go on with Lloyd's algorithm if need be.
 
-    The first guess ignores rare values, may stop early, and may leave a cluster empty when most links share one
-    profile. An empty cluster restarts from the link that lies farthest from its mean.
+    MLlib may stop early, and may leave a cluster empty when most links share one profile. An empty cluster restarts
+    from the link that lies farthest from its mean. Every pass lowers the total distance, so this comes to an end.
     """
     nearest = F.array_min("distances")
-    is_misplaced = F.col("distance") - nearest > ROUNDING_NOISE
+    is_misplaced = F.col("distance") * (1 - ROUNDING_SHARE) - nearest > ROUNDING_NOISE
     checks = F.avg(is_misplaced.cast("int")), F.max("distance"), F.max_by("url_id", F.struct("distance", "url_id"))
-    for _ in range(MAX_REFINEMENTS):
+    while True:
         sizes = dict(sorted(links.groupBy("cluster").count().collect()))
         measured = staged(_measure(cells, links, sizes))
         misplaced, worst, outlier = measured.agg(*checks).first()
@@ -66,7 +79,6 @@ def _settle(cells: DataFrame, links: DataFrame, segments: int) -> DataFrame:
         elif misplaced <= SETTLED:
             return measured
         links = measured.select("url_id", "clicks", cluster.alias("cluster"))
-    raise RuntimeError(f"the segments did not settle in {MAX_REFINEMENTS} passes")
 
 
 def _measure(cells: DataFrame, links: DataFrame, sizes: Mapping[int, int]) -> DataFrame:

@@ -1,16 +1,19 @@
 """Scores for how much of the traffic of a link or a referring site looks automated."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import day_bucket, hour_start
-from clickfold.functions.text import plain_origin
-from clickfold.operators.joins import lookup
-from clickfold.runtime import checkpointed
+from clickfold.functions.text import plain_origin, referrer_origin
+from clickfold.operators.joins import KEY_LOAD, lookup, probable_matches
+from clickfold.runtime import checkpointed, in_parallel, staged
 
 SIGNALS = ("flood", "roaming", "agent")
+ROAMING_KEY = ("visitor", "day")
+FLOOD_KEY = (*ROAMING_KEY, "url_id", "hour")
 
 
 @dataclass(frozen=True)
@@ -36,32 +39,47 @@ def score_bot_traffic(clicks: DataFrame, rules: BotRules | None = None) -> DataF
     """
     rules = rules or BotRules()
     anonymous = F.trim(F.concat_ws("", "browser", "os")) == ""
-    rows = clicks.select(
-        "url_id",
+    by_visit = clicks.groupBy(
         F.when(F.isnotnull("visitor"), F.xxhash64("visitor")).alias("visitor"),
+        "url_id",
         hour_start("clicked_at").alias("hour"),
-        day_bucket("clicked_at").alias("day"),
-        F.col("url_id").cast("string").alias("link"),
-        plain_origin().alias("referrer"),
-        (anonymous | F.col("browser").rlike(rules.agent_pattern)).alias("agent"),
+        referrer_origin().alias("referrer"),
+        (anonymous | F.col("browser").rlike(rules.agent_pattern)).eqNullSafe(True).alias("agent"),
     )
-    # Offenders are rare, so their lists are usually broadcast and the clicks themselves never shuffled.
-    visits = rows.where("visitor IS NOT NULL").groupBy("visitor", "url_id", "day", "hour").count()
-    floods = visits.where(F.col("count") >= rules.flood_clicks).selectExpr("visitor", "url_id", "hour", "true AS flood")
-    reach = visits.groupBy("visitor", "day").agg(F.count_distinct("url_id").alias("links"))
-    roamers = reach.where(F.col("links") >= rules.roaming_links).selectExpr("visitor", "day", "true AS roaming")
-    rows = lookup(rows, checkpointed(floods), ["visitor", "url_id", "hour"])
-    rows = lookup(rows, checkpointed(roamers), ["visitor", "day"])
-
-    subjects = rows.unpivot(list(SIGNALS), ["link", "referrer"], "kind", "subject").where("subject IS NOT NULL")
-    scored = subjects.groupBy("kind", "subject").agg(
-        F.count("*").alias("clicks"),
-        *(F.count_if(signal).alias(f"{signal}_clicks") for signal in SIGNALS),
-        F.count_if(F.expr(" OR ".join(SIGNALS))).alias("suspect_clicks"),
+    visits = staged(by_visit.agg(F.count("*").alias("clicks"))).withColumn("day", day_bucket("hour"))
+
+    # Every visit counts once as it stands, and an offender's counts again for just what its further signals add.
+    plain = visits.select("url_id", "referrer", "clicks", _part("agent", "agent"), _part("suspect", "agent"))
+    extra = _offences(visits, rules).select(
+        "url_id", "referrer", _part("flood", "flood"), _part("roaming", "roaming"), _part("suspect", "NOT agent")
     )
+    amounts = ["clicks", *(f"{name}_clicks" for name in (*SIGNALS, "suspect"))]
+    named = plain.unionByName(extra, allowMissingColumns=True).withColumns(
+        {"link": F.col("url_id").cast("string"), "referrer": plain_origin()}
+    )
+    subjects = named.unpivot(amounts, ["link", "referrer"], "kind", "subject").where("subject IS NOT NULL")
+    scored = subjects.groupBy("kind", "subject").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
     return scored.withColumn("score", wilson_lower_bound(F.col("suspect_clicks"), F.col("clicks")))
 
 
+def _part(name: str, condition: str) -> Column:
+    return F.expr(f"if({condition}, clicks, 0) AS {name}_clicks")
+
+
+def _offences(visits: DataFrame, rules: BotRules) -> DataFrame:
+    """The ``visits`` that are part of a ``flood`` or of ``roaming``. Only those of probable offenders are joined."""
+    known, load = visits.where("visitor IS NOT NULL"), F.count("*").alias(KEY_LOAD)
+    is_flood, is_roaming = F.sum("clicks") >= rules.flood_clicks, F.count_distinct("url_id") >= rules.roaming_links
+    floods, roamers = in_parallel(
+        visits.sparkSession,
+        partial(checkpointed, known.groupBy(*FLOOD_KEY).agg(is_flood.alias("flood"), load).where("flood")),
+        partial(checkpointed, known.groupBy(*ROAMING_KEY).agg(is_roaming.alias("roaming"), load).where("roaming")),
+    )
+    offenders = floods.select(*ROAMING_KEY).union(roamers.select(*ROAMING_KEY))
+    suspects = probable_matches(known, offenders, ROAMING_KEY)
+    return lookup(lookup(suspects, floods, FLOOD_KEY), roamers, ROAMING_KEY).where("flood OR roaming")
+
+
 def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:
     """The lower end of the Wilson score interval for the share ``hits / trials``."""
     margin = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)

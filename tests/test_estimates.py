@@ -133,6 +133,11 @@ def test_the_forecast_beats_repeating_last_week(spark, site):
         assert (rows.predicted - rows.actual).abs().sum() < 0.9 * (rows.last_week - rows.actual).abs().sum()
 
 
+def test_the_forecast_also_beats_it_a_week_earlier(spark, large_site):
+    rows = estimates.forecast_link_clicks(spark, large_site, date(2024, 2, 22)).toArrow().to_pandas()
+    assert (rows.predicted - rows.actual).abs().sum() < 0.9 * (rows.last_week - rows.actual).abs().sum()
+
+
 def test_dormancy_is_predicted_better_than_by_its_share(spark, site):
     result = estimates.predict_dormant_links(spark, site)
     assert_matches_sql(result.drop("probability"), site, estimates_sql.DORMANCY_OUTCOMES)
@@ -192,9 +197,12 @@ def test_segments_settle_from_the_worst_start(spark, awkward_site, monkeypatch):
     test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, awkward_site)
 
 
-def test_values_that_the_first_guess_ignores_still_count(spark, awkward_site, monkeypatch):
-    monkeypatch.setattr(audiences, "LEADING_VALUES", 2)
-    test_links_lie_nearest_to_the_mean_of_their_own_segment(spark, awkward_site)
+def test_segments_that_differ_only_in_rarely_clicked_values_are_found(spark):
+    busy = [(1, -1 - link, "os", 100 + link, 10**6) for link in range(70)]
+    planted = [(1, link, "os", value, 1 + link % 3) for link in range(3000) for value in (link % 5, 100 + link % 7)]
+    links = audiences.cluster_link_audiences(frame(spark, "dimension_counts", busy + planted + planted[::2] * 3))
+    pairs = {(row.url_id % 5, row.segment) for row in links.where("url_id >= 0").collect()}
+    assert len(pairs) == len({segment for _, segment in pairs}) == 5
 
 
 def test_links_are_segmented_however_many_values_there_are(spark, as_if_huge):
@@ -218,3 +226,13 @@ def test_automated_traffic_outscores_people(spark):
     assert 1 > rows["link", "2"].score > 0.9 > rows["link", "4"].score > rows["link", "100"].score > 0
     assert rows["link", "1"].score == rows["link", "3"].score == rows["referrer", "https://news.example"].score == 0
     assert sum(row.clicks for row in rows.values() if row.kind == "link") == 194
+
+
+def test_bot_scores_rank_links_as_their_labelled_clicks_do(spark, large_site):
+    labelled = counted_history(spark, large_site).join(read(spark, large_site, "click_labels"), "click_id")
+    by_link = labelled.groupBy(F.col("url_id").cast("string").alias("subject"))
+    truth = by_link.agg(F.avg(F.col("automated").cast("int")).alias("share"), F.count("automated").alias("labels"))
+    scores = estimates.score_bot_traffic(spark, large_site).where("kind = 'link'")
+    rows = scores.join(truth.where("labels >= 10"), "subject").toArrow().to_pandas()
+    automated, ordinary = rows.score[rows.share >= 0.3].to_numpy(), rows.score[rows.share < 0.1].to_numpy()
+    assert len(automated) >= 10 and (automated[:, None] > ordinary).mean() >= 0.9

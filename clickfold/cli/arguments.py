@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 from dataclasses import fields, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql.types import StructType
@@ -10,10 +10,24 @@ from pyspark.sql.types import StructType
 from clickfold import schemas
 from clickfold.queries.catalog import all_queries
 from clickfold.settings import MANUAL, RETENTION, SCHEDULED, Retention, RunPolicy
+from clickfold.sources.layout import LINK_BUCKETS
 
 TABLES = (*schemas.RAW_TABLES, *schemas.FIXED_TABLES)
 MONITORS = ("site-traffic", "hourly-link-clicks", "click-floods", "new-referrers", "dead-link-clicks")
 
+
+def minutes(text: str) -> timedelta:
+    """A period that is given in minutes."""
+    return timedelta(minutes=float(text))
+
+
+def positive(text: str) -> int:
+    """A whole number above 0."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 ARGUMENTS = {
     "store": {"help": "root folder of the statistics store"},
     "source": {"help": "file or folder to read"},
@@ -29,6 +43,17 @@ ARGUMENTS = {
     "--out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--run-at": {"type": datetime.fromisoformat, "help": "time of the run, in the zone of the clicks (default: now)"},
     "--last-day": {"type": date.fromisoformat, "help": "last fully counted day (default: the day before the run)"},
+    "--link": {"type": int, "dest": "url_id", "help": "only this link"},
+    "--owner": {"type": int, "dest": "owner_id", "help": "only this owner"},
+    "--link-buckets": {"type": positive, "default": LINK_BUCKETS, "help": "folders that the counters are dealt into"},
+    "--since": {"type": positive, "required": True, "help": "the version of the store that was last handed over"},
+    "--grace": {"type": minutes, "default": "60", "help": "minutes to keep superseded data (default: %(default)s)"},
+    "--reclaim": {
+        "type": minutes,
+        "metavar": "GRACE",
+        "help": "remove what this command wrote once it has been superseded for so many minutes",
+    },
+    "--append-increments": {"action": "store_true", "help": "rewrite the counters once a day, and append in between"},
     "--up-to": {"type": int, "help": "highest click id to count (default: all)"},
     "--tables": {
         "nargs": "+",
@@ -58,6 +83,7 @@ ARGUMENTS = {
 }
 
 RUN_OPTIONS = ("--span", "--manual", "--catch-up", "--maintenance", "--no-safety-copy", "--archive-floor")
+STORAGE_OPTIONS = ("--append-increments", "--reclaim")
 RETENTION_OPTIONS = ("--admit-days", "--keep-days", "--keep-months", "--log-days")
 STREAM_OPTIONS = ("--extra-columns", "--interval", "--files-per-batch")
 DATABASE_OPTIONS = ("url", "--prefix", "--options")
@@ -69,13 +95,14 @@ def retention(args: Namespace) -> Retention:
 
 
 def run_policy(args: Namespace) -> RunPolicy:
-    """What the ``RUN_OPTIONS`` and ``RETENTION_OPTIONS`` ask for."""
+    """What the ``RUN_OPTIONS``, ``STORAGE_OPTIONS`` and ``RETENTION_OPTIONS`` ask for."""
     base = MANUAL if args.manual else SCHEDULED
     return replace(
         base,
         span=base.span if args.span is None else args.span or None,
         safety_copy=base.safety_copy and not args.no_safety_copy,
         archive_floor=args.archive_floor,
+        append_increments=args.append_increments,
         retention=retention(args),
     )
 

@@ -1,6 +1,7 @@
 """The commands. Each is named after its function, explained by its docstring, and may return a report."""
 
 import json
+import sys
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import replace
@@ -10,11 +11,13 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from clickfold.cli import arguments
-from clickfold.cli.arguments import DATABASE_OPTIONS, RETENTION_OPTIONS, RUN_OPTIONS, STREAM_OPTIONS
+from clickfold.cli.arguments import DATABASE_OPTIONS, RETENTION_OPTIONS, RUN_OPTIONS, STORAGE_OPTIONS, STREAM_OPTIONS
 from clickfold.operators.clicks import typed_clicks
-from clickfold.plans import backfill, compaction, consolidation, exchange, ingest, maintenance
+from clickfold.plans import backfill, changes, compaction, consolidation, exchange, ingest, maintenance, reclaim
 from clickfold.queries.catalog import all_queries
 from clickfold.queries.inputs import read
+from clickfold.reports.counters import look_up_counters
+from clickfold.reports.storage import storage_use
 from clickfold.schemas import COUNTER_KEYS, STORE_TABLES
 from clickfold.settings import STREAMING, Retention
 from clickfold.sources import layout
@@ -55,10 +58,16 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.url, args.prefix, json.loads(args.options.read_text()) if args.options else {})
 
 
-@command("store", "source", "--run-at", "--up-to", *RETENTION_OPTIONS)
+def _reclaim_if_asked(spark: SparkSession, args: Namespace) -> None:
+    if args.reclaim is not None:
+        reclaim.reclaim(open_store(spark, args.store), args.reclaim)
+
+
+@command("store", "source", "--run-at", "--up-to", "--link-buckets", *RETENTION_OPTIONS)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Install a store from a raw click history."""
-    backfill.backfill(spark, args.source, args.store, args.run_at, args.up_to, arguments.retention(args))
+    retention = arguments.retention(args)
+    backfill.backfill(spark, args.source, args.store, args.run_at, args.up_to, retention, args.link_buckets)
 
 
 @command("store", "source", "--tables")
@@ -82,21 +91,27 @@ def _load_links(spark: SparkSession, args: Namespace) -> None:
     maintenance.publish_tables(open_store(spark, args.store), {"short_links": _links(spark, args)})
 
 
-@command("store", "--run-at", *RUN_OPTIONS, *RETENTION_OPTIONS)
+@command("store", "--run-at", *RUN_OPTIONS, *STORAGE_OPTIONS, *RETENTION_OPTIONS)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold queued clicks into the counters, then archive and purge them."""
     policy = arguments.run_policy(args)
     if args.catch_up and not args.maintenance:
-        compaction.catch_up(spark, args.store, args.run_at, policy)
-    else:
-        compaction.compact(spark, args.store, args.run_at, policy, paused=args.maintenance)
+        compaction.catch_up(spark, args.store, args.run_at, policy, lambda report: _reclaim_if_asked(spark, args))
+    elif compaction.compact(spark, args.store, args.run_at, policy, paused=args.maintenance):
+        _reclaim_if_asked(spark, args)
 
 
-@command("store", "source", "--archive", *STREAM_OPTIONS, *RETENTION_OPTIONS)
+@command("store", "source", "--archive", *STREAM_OPTIONS, *STORAGE_OPTIONS, *RETENTION_OPTIONS)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Fold clicks into the counters as their files arrive."""
-    policy = replace(STREAMING, archive=args.archive, retention=arguments.retention(args))
-    start_compaction(_feed(spark, args), args.store, policy=policy, interval=args.interval).awaitTermination()
+    chosen = {"archive": args.archive, "append_increments": args.append_increments}
+    start_compaction(
+        _feed(spark, args),
+        args.store,
+        policy=replace(STREAMING, **chosen, retention=arguments.retention(args)),
+        interval=args.interval,
+        after_batch=lambda batch_id: _reclaim_if_asked(spark, args),
+    ).awaitTermination()
 
 
 @command("store", "source", *STREAM_OPTIONS)
@@ -135,12 +150,22 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return monitor.result()
 
 
-@command("query", "data", "--run-at", "--last-day", "--out")
+@command("query", "data", "--run-at", "--last-day", "--link", "--owner", "--out")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, or try a job on a working copy."""
     query = all_queries()[args.query]
+    accepted = signature(query).parameters
     dates = {"run_at": args.run_at, "last_day": args.last_day or args.run_at.date() - timedelta(days=1)}
-    return query(spark, args.data, **{name: day for name, day in dates.items() if name in signature(query).parameters})
+    ids = {name: getattr(args, name) for name in ("url_id", "owner_id") if getattr(args, name) is not None}
+    if unknown := ids.keys() - accepted:
+        raise SystemExit(f"clickfold: {args.query} cannot be limited by {' or '.join(sorted(unknown))}")
+    return query(spark, args.data, **ids, **{name: day for name, day in dates.items() if name in accepted})
+
+
+@command("data", "--link", "--owner", "--out")
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sum up the counters of one link or one owner."""
+    return look_up_counters(open_tables(spark, args.data), args.url_id, args.owner_id)
 
 
 @command("store")
@@ -205,11 +230,37 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
     maintenance.pack_tables(store, args.tables or list(store.paths))
 
 
-@command("store")
+@command("store", "--link-buckets")
+def _rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Deal the counters into another number of link buckets."""
+    maintenance.rebucket_counters(open_store(spark, args.store), args.link_buckets)
+
+
+@command("store", "--tables", "--out")
+def _usage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the rows of each table with those on disk."""
+    store = open_store(spark, args.store)
+    return storage_use(store, args.tables or list(store.paths))
+
+
+@command("store", "--grace")
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a store no longer uses."""
-    for folder in open_store(spark, args.store).obsolete_folders():
-        print(folder)
+    """List the files and folders of a store that may be removed."""
+    unused = reclaim.find_unused(open_store(spark, args.store), args.grace)
+    for path in (*unused.versions, *unused.folders):
+        print(path)
+    for path in unused.inputs:
+        print(f"the store no longer needs its input {path}", file=sys.stderr)
+
+
+@command("store", "target", "--since")
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Write what has changed since a version, and print the present version."""
+    store = open_store(spark, args.store)
+    if not store.files.exists(store.version_file(args.since)):
+        raise SystemExit(f"clickfold: {store.root} has no version {args.since}")
+    changes.export_changes(Store(spark, args.store, args.since), store, args.target)
+    print(store.version)
 
 
 @command("source", "target")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import epoch_week, week_of, week_slot
@@ -15,21 +15,25 @@ def stamp_week(clicks: DataFrame, as_of: date) -> DataFrame:
     return clicks.withColumns({"archive_week": week, "slot": week_slot(week)})
 
 
-def is_rotated_out(as_of: date) -> Column:
-    """Whether an archive row is from before last week. Unlike clearing one slot, this survives a skipped week."""
-    return F.col("archive_week") < week_of(as_of) - 1
+def first_week_kept(as_of: date) -> int:
+    """Last week. Unlike clearing one of two slots, keeping the weeks from there on survives a skipped week."""
+    return week_of(as_of) - 1
 
 
 def rotate_archive(archive: DataFrame, as_of: date) -> DataFrame:
     """The archive rows that are still kept on ``as_of``."""
-    return archive.where(~is_rotated_out(as_of))
+    return archive.where(F.col("archive_week") >= first_week_kept(as_of))
 
 
 def archive_weekly(archive: DataFrame, clicks: DataFrame, as_of: date) -> DataFrame:
     """The rotated archive, and those ``clicks`` that this week does not hold yet."""
-    held = archive.where(F.col("archive_week") == week_of(as_of)).select("click_id").distinct()
-    added = stamp_week(clicks.join(held, "click_id", "left_anti"), as_of)
-    return added.unionByName(rotate_archive(archive, as_of), allowMissingColumns=True)
+    added = not_yet_copied(clicks, archive.where(F.col("archive_week") == week_of(as_of)))
+    return stamp_week(added, as_of).unionByName(rotate_archive(archive, as_of), allowMissingColumns=True)
+
+
+def not_yet_copied(clicks: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``clicks`` whose id is not among ``copies``, of which only the ids are read."""
+    return clicks.join(copies.select("click_id").distinct(), "click_id", "left_anti")
 
 
 def latest_copies(archive: DataFrame) -> DataFrame:

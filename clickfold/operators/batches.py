@@ -4,6 +4,7 @@ Bounds are plain integers rather than joined rows, so that they reach the Parque
 files. Both ends are always included.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,19 @@ class IdRange:
     def __bool__(self) -> bool:
         return self.lo <= self.hi
 
+    def __and__(self, other: "IdRange") -> "IdRange":
+        return IdRange(max(self.lo, other.lo), min(self.hi, other.hi))
+
 
 NO_IDS = IdRange(1, 0)
 
 
+def covering(ranges: Iterable[IdRange]) -> IdRange:
+    """The least range that holds all of ``ranges``."""
+    held = [ids for ids in ranges if ids]
+    return IdRange(min(ids.lo for ids in held), max(ids.hi for ids in held)) if held else NO_IDS
+
+
 def id_range(clicks: DataFrame) -> IdRange:
     """The least and greatest click id of a table."""
     lo, hi = clicks.agg(F.min("click_id"), F.max("click_id")).first()

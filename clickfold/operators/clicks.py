@@ -10,6 +10,7 @@ from clickfold.functions.text import LENGTH_LIMITS, dimension_text
 
 # A click needs all of these columns to be counted; the first that is null names its defect.
 DEFECTS = {"url_id": "no_link", "owner_id": "no_owner", "clicked_at": "no_time"}
+NO_ID = "no_id"
 
 
 def is_countable() -> Column:
@@ -28,8 +29,9 @@ def countable(clicks: DataFrame) -> DataFrame:
 
 
 def uncountable(clicks: DataFrame) -> DataFrame:
-    """The other clicks, whole and with their ``defect``."""
-    return clicks.where(~is_countable()).withColumn("defect", defect())
+    """The other clicks and those without an id, which no checkpoint could cover, whole and with their ``defect``."""
+    rows = clicks.where(~is_countable() | F.isnull("click_id"))
+    return rows.withColumn("defect", F.when(F.isnull("click_id"), NO_ID).otherwise(defect()))
 
 
 def typed_clicks(raw: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:

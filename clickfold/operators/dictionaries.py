@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators.joins import KEY_LOAD, fits_broadcast, lookup, probable_matches, weighted_rows
 from clickfold.operators.ordering import number_rows
-from clickfold.operators.rollups import count_clicks
-from clickfold.runtime import checkpointed, in_parallel
+from clickfold.operators.rollups import count_clicks, sum_counts
+from clickfold.runtime import checkpointed, in_parallel, staged
 from clickfold.schemas import DIMENSION_KEY, DIMENSIONS
 
 VALUE_KEY = ("dimension", "match_key")
@@ -47,10 +47,29 @@ def spellings(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Data
     return cut(texts(clicks, dimensions).groupBy("dimension", "text").agg(F.expr("count(*) AS clicks")))
 
 
+def link_spellings(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """:func:`spellings` for each link, with its least owner and the ``match_key``.
+
+    This is all that dictionaries and dimension counters need of the clicks, so a job that stages it scans them once.
+    Counting comes first, so texts are folded once per link rather than once per click.
+    """
+    rows = texts(clicks, dimensions, keep=["url_id", "owner_id"])
+    return keyed(cut(count_clicks(rows, ["url_id", "dimension", "text"])))
+
+
 def distinct_values(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One row per dimension and match key: its least spelling, less trailing spaces, as ``value``, and its clicks."""
-    by_key = keyed(spellings(clicks, dimensions)).groupBy(*VALUE_KEY)
-    return by_key.agg(F.expr("min(rtrim(value)) AS value"), F.expr("sum(clicks) AS clicks"))
+    return least_spellings(keyed(spellings(clicks, dimensions)))
+
+
+def least_spellings(values: DataFrame) -> DataFrame:
+    """:func:`distinct_values` from rows of (dimension, match_key, value, clicks)."""
+    return values.groupBy(*VALUE_KEY).agg(F.expr("min(rtrim(value)) AS value"), F.expr("sum(clicks) AS clicks"))
+
+
+def of_all_links(tallies: DataFrame) -> DataFrame:
+    """Sum :func:`link_spellings` over the links. Unlike a choice among spellings, this needs no sorting."""
+    return tallies.groupBy(*VALUE_KEY, "value").agg(F.expr("sum(clicks) AS clicks"))
 
 
 def dictionary_index(dictionary: DataFrame) -> DataFrame:
@@ -70,7 +89,7 @@ class Assignment:
 
     Attributes:
         ids: The (dimension, match_key, value_id) of every value, with its clicks as the load of that key.
-        sizes: The number of rows that each dimension has in ``ids``.
+        sizes: The :func:`weighted_rows` that each dimension has in ``ids``.
         new_entries: The dictionary entries to add for the values that were unknown.
         grown: The dimensions that have such entries.
         highest_ids: The highest id of each dimension once they are added.
@@ -110,8 +129,8 @@ def assign_ids(
         partial(checkpointed, matches.where("value IS NOT NULL")),
         taken.groupBy("dimension").max("value_id").collect,
     )
-    by_dimension = matched.groupBy("dimension")
-    sizes = by_dimension.agg(F.expr("count(*) AS seen"), F.expr("count_if(value_id IS NULL) AS new")).collect()
+    by_dimension, weight = matched.groupBy("dimension"), weighted_rows(matched.drop("value")).alias("weight")
+    sizes = by_dimension.agg(weight, F.expr("count_if(value_id IS NULL) AS new")).collect()
 
     last_ids, new = dict(highest), {size.dimension: size.new for size in sizes if size.new}
     unknown = matched.where("value_id IS NULL")
@@ -120,7 +139,7 @@ def assign_ids(
     added = numbered.withColumn("value_id", start + F.col("place")).drop("place")
     return Assignment(
         ids=matched.where("value_id IS NOT NULL").union(added).drop("value"),
-        sizes={size.dimension: size.seen for size in sizes},
+        sizes={size.dimension: size.weight for size in sizes},
         new_entries=added.select(*ENTRY_COLUMNS),
         grown=tuple(new),
         highest_ids=last_ids | {name: last_ids.get(name, 0) + entries for name, entries in new.items()},
@@ -187,31 +206,27 @@ def encode_clicks(clicks: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def dimension_deltas(
-    clicks: DataFrame, ids: DataFrame, sizes: Mapping[str, int], dimensions: Sequence[str] = DIMENSIONS
+    tallies: DataFrame, ids: DataFrame, sizes: Mapping[str, int], dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """Clicks per link, dimension and value id, in one row per spelling: a merge adds those up anyway.
+    """The :func:`link_spellings` in ``tallies`` by value id, still in one row per spelling: a merge adds those up.
 
     ``ids`` comes from :func:`assign_ids` or :func:`dictionary_index`, and values that it lacks go uncounted.
-    Counting comes first, so texts are folded and looked up once per link rather than once per click.
     """
-
-    def counts_of(group: Sequence[str]) -> DataFrame:
-        rows = texts(clicks, group, keep=["url_id", "owner_id"])
-        return keyed(cut(count_clicks(rows, ["url_id", "dimension", "text"])))
-
-    encoded = _look_up(counts_of, ids, VALUE_KEY, sizes, dimensions)
+    encoded = _look_up(partial(of_dimensions, tallies), ids, VALUE_KEY, sizes, dimensions)
     return encoded.where("value_id IS NOT NULL").select(*DIMENSION_KEY, "owner_id", "clicks")
 
 
-def clicks_by_key(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Count clicks per link, dimension and match key."""
-    return count_clicks(keyed(cut(texts(clicks, dimensions, keep=["url_id", "owner_id"]))), ["url_id", *VALUE_KEY])
+def clicks_by_key(tallies: DataFrame) -> DataFrame:
+    """Sum :func:`link_spellings` per link, dimension and match key."""
+    return sum_counts(tallies, ["url_id", *VALUE_KEY])
 
 
 def clicks_by_value(clicks: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Count clicks per link, dimension and value, shown in its least spelling among all ``clicks``."""
-    values = checkpointed(distinct_values(clicks, dimensions)).withColumnRenamed("clicks", KEY_LOAD)
-    named = _look_up(partial(clicks_by_key, clicks), values, VALUE_KEY, dimension_sizes(values), dimensions)
+    """Count clicks per link, dimension and value, shown in its least spelling among all ``clicks``, in one scan."""
+    tallies = staged(link_spellings(clicks, dimensions))
+    values = checkpointed(least_spellings(of_all_links(tallies))).withColumnRenamed("clicks", KEY_LOAD)
+    counts_of = partial(of_dimensions, clicks_by_key(tallies))
+    named = _look_up(counts_of, values, VALUE_KEY, dimension_sizes(values), dimensions)
     return named.select("url_id", "dimension", "value", "owner_id", "clicks")
 
 

@@ -87,6 +87,20 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return _through_filter(rows, words, keys, "left_anti").unionByName(cleared)
 
 
+def anti_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+    """The ``rows`` whose key is not in a ``table`` of at most ``table_rows`` different keys.
+
+    A small table is broadcast. Otherwise only the probable matches are shuffled, with the hot keys salted as in
+    :func:`lookup`.
+    """
+    if fits_broadcast(table_rows):
+        return rows.join(F.broadcast(table.select(*keys)), list(keys), "left_anti")
+    words = _bloom_filter(table, keys)
+    doubtful = _through_filter(rows, words, keys, "left_semi")
+    cleared = salted_lookup(doubtful, table.withColumn("_found", F.lit(True)), keys).where("_found IS NULL")
+    return _through_filter(rows, words, keys, "left_anti").unionByName(cleared.drop("_found"))
+
+
 def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
     """The word of a Bloom filter in which each row's key lies, and its two bits there."""
     key_hash = F.xxhash64(*keys)

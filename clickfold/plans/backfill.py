@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import grain_name
-from clickfold.operators.batches import scan_click_snapshot
+from clickfold.operators.batches import NO_IDS, IdRange, scan_click_snapshot
 from clickfold.operators.clicks import is_countable
 from clickfold.operators.run_log import LogPosition, record_run
 from clickfold.plans.compaction import PURGE_DUE, finish_purge
@@ -15,6 +15,7 @@ from clickfold.plans.fold import Fold
 from clickfold.runtime import in_parallel
 from clickfold.schemas import DAY, DIMENSIONS
 from clickfold.settings import RETENTION, Retention, RunPolicy
+from clickfold.sources.layout import LINK_BUCKETS
 from clickfold.sources.store import Store
 from clickfold.sources.tables import Tables
 
@@ -30,21 +31,28 @@ def backfill(
     run_at: datetime,
     up_to: int | None = None,
     retention: Retention = RETENTION,
+    link_buckets: int = LINK_BUCKETS,
 ) -> Store:
     """Build a new store at ``root`` from the raw clicks in the Parquet ``history``, which is left unchanged.
 
     Clicks up to the id ``up_to`` (by default all) are counted; later ones stay in the store's queue for the
     scheduled runs. Only recent days get a row, and no month expires. Nothing is published or purged unless the
     written counters add up to the raw rows.
+
+    The history is scanned four times: for its ids and totals, for the periods, for the dimensions and for the
+    quarantine. Purging it takes a fifth scan only if ``up_to`` leaves some clicks in the queue.
     """
     store = Store(spark, root)
+    store.link_buckets = link_buckets
     store.adopt(Tables(spark, {"click_queue": [history] if isinstance(history, str) else history}), ["click_queue"])
-    clicks, last_id = scan_click_snapshot(store.read("click_queue"), up_to)
+    raw = store.read("click_queue")
+    queued, expected = _ids_and_totals(raw, up_to)
+    store.id_ranges = dict.fromkeys(store.locations("click_queue"), queued)
+    clicks, last_id = scan_click_snapshot(raw, queued.hi if up_to is None else up_to)
 
     seeded = record_run(store.read("run_log"), LogPosition(), 0, run_at)
-    expected, *_ = in_parallel(
+    in_parallel(
         spark,
-        partial(_raw_totals, clicks),
         partial(Fold(store, run_at, RunPolicy(expire=False, retention=retention)).count, clicks),
         partial(store.replace, "run_log", record_run(seeded, LogPosition(run_id=1), last_id, run_at)),
     )
@@ -57,13 +65,14 @@ def backfill(
     return store
 
 
-def _raw_totals(clicks: DataFrame) -> dict[str, int]:
-    """How many of the raw rows each complete counter, and the quarantine, must hold."""
-    counted = is_countable()
-    takes = {"month": counted, "year": counted, "quarantine": ~counted}
+def _ids_and_totals(raw: DataFrame, up_to: int | None) -> tuple[IdRange, dict[str, int]]:
+    """The ids of the raw rows, and how many of them each complete counter, and the quarantine, must hold."""
+    taken = F.isnotnull("click_id") if up_to is None else F.col("click_id") <= up_to
+    counted = taken & is_countable()
+    takes = {"month": counted, "year": counted, "quarantine": taken & ~is_countable()}
     takes.update({name: counted & F.isnotnull(name) for name in DIMENSIONS})
-    totals = clicks.agg(*(F.count_if(condition).alias(name) for name, condition in takes.items())).first()
-    return {name: total for name, total in totals.asDict().items() if total}
+    lo, hi, *totals = raw.agg(F.min("click_id"), F.max("click_id"), *map(F.count_if, takes.values())).first()
+    return NO_IDS if lo is None else IdRange(lo, hi), {name: total for name, total in zip(takes, totals) if total}
 
 
 def _written_totals(store: Store) -> dict[str, int]:

@@ -6,14 +6,14 @@ first has changed nothing; one that stops between the two leaves a purge that th
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from clickfold.operators.batches import IdRange, batch_bounds, id_range, purge_bounds, scan_click_range
+from clickfold.operators.batches import IdRange, batch_bounds, covering, purge_bounds, scan_click_range
 from clickfold.operators.run_log import log_position, record_run
 from clickfold.plans.fold import Fold, StepHook, no_hook
 from clickfold.runtime import in_parallel
@@ -22,8 +22,9 @@ from clickfold.sources.store import Store, StoreError, open_store
 
 logger = logging.getLogger(__name__)
 
-# Marks in the store: the highest id due for purging, and the checkpoint at which a stream took over.
+# Marks in the store: the highest id due for purging and last purged, and the checkpoint at which a stream took over.
 PURGE_DUE = "purge due up to"
+PURGED = "purged up to"
 STREAM_FLOOR = "stream counts above"
 
 
@@ -80,35 +81,53 @@ def compact(
     return report
 
 
-def catch_up(spark: SparkSession, root: str, run_at: datetime, policy: RunPolicy = SCHEDULED) -> list[RunReport]:
+def catch_up(
+    spark: SparkSession,
+    root: str,
+    run_at: datetime,
+    policy: RunPolicy = SCHEDULED,
+    after_run: Callable[[RunReport], None] | None = None,
+) -> list[RunReport]:
     """Repeat runs, each from what the one before published, until the queue is empty."""
-    reports = [compact(spark, root, run_at, policy)]
-    while not reports[-1].drained:
+    reports = []
+    while not reports or not reports[-1].drained:
         reports.append(compact(spark, root, run_at, policy))
+        if after_run:
+            after_run(reports[-1])
     return reports
 
 
 def finish_purge(store: Store) -> None:
-    """Take out of the queue whatever a published run has marked as due."""
-    if PURGE_DUE in store.marks:
-        store.discard("click_queue", F.col("click_id") <= store.marks.pop(PURGE_DUE))
-        store.publish()
+    """Take out of the queue whatever a published run has marked as due.
+
+    Folders wholly below the limit go unread, and those above it stay unread. Only one that straddles it is rewritten.
+    """
+    if PURGE_DUE not in store.marks:
+        return
+    last_id = store.marks[PURGED] = store.marks.pop(PURGE_DUE)
+    store.queued_ids()
+    ranges = {folder: store.id_ranges[folder] for folder in store.locations("click_queue")}
+    due = [folder for folder, ids in ranges.items() if ids.lo <= last_id]
+    straddling = [folder for folder in due if ranges[folder].hi > last_id]
+    left = IdRange(last_id + 1, covering(ranges[folder] for folder in straddling).hi)
+    survivors = scan_click_range(store.scan("click_queue", straddling), left) if straddling else None
+    store.swap("click_queue", due, survivors, left)
+    store.publish()
 
 
 def _merge_and_log(fold: Fold, up_to: int | None) -> RunReport:
     store, policy = fold.store, fold.policy
-    queue = store.read("click_queue")
-    position, queued = in_parallel(store.spark, partial(log_position, store.read("run_log")), partial(id_range, queue))
+    position, queued = in_parallel(store.spark, partial(log_position, store.read("run_log")), store.queued_ids)
     ready = queued if up_to is None else IdRange(queued.lo, min(queued.hi, up_to))
     counted = batch_bounds(ready, position.checkpoint, policy.span)
     purged = purge_bounds(queued, counted.hi, policy.span if policy.bounded_purge else None)
     copied = IdRange(max(purged.lo, policy.archive_floor), purged.hi)
 
-    has_batch = counted and queued.lo <= counted.hi
+    has_batch = counted and store.folders("click_queue", ids=counted)
     in_parallel(
         store.spark,
-        partial(fold.count, scan_click_range(queue, counted)) if has_batch else fold.expire,
-        partial(fold.keep_copies, scan_click_range(queue, copied) if copied else None),
+        partial(fold.count, store.read_ids("click_queue", counted)) if has_batch else fold.expire,
+        partial(fold.keep_copies, store.read_ids("click_queue", copied) if copied else None, copied),
         partial(fold.log, position, counted.hi),
     )
     if purged:

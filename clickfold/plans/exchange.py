@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.operators.batches import id_range
 from clickfold.operators.rollups import sum_counts
 from clickfold.operators.run_log import log_position
 from clickfold.plans.ingest import enqueue
@@ -36,7 +35,7 @@ def import_counters(store: Store, database: Database) -> None:
 
 def pull_clicks(store: Store, database: Database) -> None:
     """Queue the database's raw clicks above the highest id that the store has counted or queued."""
-    known = max(log_position(store.read("run_log")).checkpoint, id_range(store.read("click_queue")).hi)
+    known = max(log_position(store.read("run_log")).checkpoint, store.queued_ids().hi)
     enqueue(store, _read(database, "click_queue", above=known))
     store.publish()
 

@@ -1,29 +1,33 @@
 """The steps that the backfill, the scheduled run and the stream share. They change a store but do not publish it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import week_of
 from clickfold.operators import archive, dictionaries, merges
+from clickfold.operators.batches import IdRange
 from clickfold.operators.clicks import countable, uncountable
-from clickfold.operators.joins import probable_matches
+from clickfold.operators.joins import fits_broadcast, probable_matches
 from clickfold.operators.retention import expire_time_counts
-from clickfold.operators.rollups import clicks_by_period
+from clickfold.operators.rollups import clicks_by_period, sum_counts
 from clickfold.operators.run_log import LogPosition, record_run
-from clickfold.runtime import checkpointed, in_parallel, local_table
-from clickfold.schemas import COUNTER_KEYS, DICTIONARY_TABLES, table_schema
+from clickfold.runtime import checkpointed, in_parallel, local_table, staging
+from clickfold.schemas import COUNTER_KEYS, DICTIONARY_TABLES, TIME_KEY, table_schema
 from clickfold.settings import RunPolicy
-from clickfold.sources.store import Store
+from clickfold.sources.store import Store, partition_of
+from clickfold.sources.tables import Tables
 
 # A mark in the store: the highest value id that each dimension has used.
 HIGHEST_IDS = "highest value ids"
 
 # Called with a step's name just before the step starts. An exception from it stops the job there.
 StepHook = Callable[[str], None]
+# Takes the stored counters and a delta.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def no_hook(step: str) -> None:
@@ -44,18 +48,22 @@ def stop_before(last_step: str) -> StepHook:
     return hook
 
 
-def reserve_ids(store: Store, values: DataFrame, prefilter: bool = False) -> dictionaries.Assignment:
-    """Find or make the ids of ``values`` in the dictionaries of ``store``. The caller writes the new entries.
+def taken_ids(tables: Tables) -> DataFrame:
+    """The (dimension, value_id) above which new values are numbered, besides those of the dictionaries.
 
-    The highest ids are published with the tables. So only a store's first run searches the counters for them, and
-    an id that a run has handed out is not given to another value even after its entry has been vacuumed.
+    A store publishes its highest ids with its tables. So only its first run searches the counters for them, and an
+    id that a run has handed out is not given to another value even after its entry has been vacuumed.
     """
-    if HIGHEST_IDS in store.marks:
-        noted = [{"dimension": name, "value_id": last_id} for name, last_id in store.marks[HIGHEST_IDS].items()]
-        taken = local_table(store.spark, noted, table_schema("dimension_counts"))
-    else:
-        taken = store.read("dimension_counts")
-    assigned = dictionaries.assign_ids(values, store.dictionary(), taken, prefilter)
+    if not isinstance(tables, Store) or HIGHEST_IDS not in tables.marks:
+        return tables.read("dimension_counts")
+    noted = [{"dimension": name, "value_id": last_id} for name, last_id in tables.marks[HIGHEST_IDS].items()]
+    return local_table(tables.spark, noted, table_schema("dimension_counts"))
+
+
+def reserve_ids(store: Store, values: DataFrame) -> dictionaries.Assignment:
+    """Find or make the ids of ``values`` in the dictionaries of ``store``. The caller writes the new entries."""
+    most_entries = sum(store.marks.get(HIGHEST_IDS, {}).values())
+    assigned = dictionaries.assign_ids(values, store.dictionary(), taken_ids(store), not fits_broadcast(most_entries))
     store.marks[HIGHEST_IDS] = assigned.highest_ids
     return assigned
 
@@ -69,30 +77,37 @@ class Fold:
         self.as_of: date = run_at.date()
         self.policy = policy
         self.before_step = before_step
-        # Retention moves only with the date, so a table rewritten under this stamp has nothing left to expire.
-        self._stamp = f"{self.as_of} {policy.retention if policy.expire else 'without expiry'}"
+        # Retention moves only with the date, so a table with one of these stamps has nothing left to expire.
+        kept = f"{self.as_of} {policy.retention if policy.expire else 'without expiry'}"
+        self._merged, self._appended = f"one row per key, {kept}", f"with increments, {kept}"
 
     def count(self, batch: DataFrame) -> None:
         """Add a batch of raw rows to all counters and dictionaries, and quarantine those that cannot be counted."""
-        clicks = countable(batch)
+        clicks = countable(batch).where("click_id IS NOT NULL")
+        may_skip = not self.policy.append_increments and self._merged in map(self.store.stamps.get, COUNTER_KEYS)
+        buckets = self.store.buckets_of(clicks) if may_skip else None
         in_parallel(
             self.store.spark,
-            partial(self._count_dimensions, clicks),
-            partial(self._count_periods, clicks),
+            partial(self._count_dimensions, clicks, buckets),
+            partial(self._count_periods, clicks, buckets),
             partial(self.store.append, "quarantine", uncountable(batch)),
         )
 
     def expire(self) -> None:
         """Apply retention in a run that has nothing to count."""
         if self.policy.expire and not self._is_fresh("time_counts"):
-            stored = self.store.read("time_counts")
-            self._rewrite("time_counts", expire_time_counts(stored, self.as_of, self.policy.retention))
+            kept = expire_time_counts(self.store.read("time_counts"), self.as_of, self.policy.retention)
+            self.store.replace("time_counts", sum_counts(kept, TIME_KEY))
+            self.store.stamps["time_counts"] = self._merged
+
+    def keep_copies(self, rows: DataFrame | None, ids: IdRange | None = None) -> None:
+        """Copy raw rows, if there are any, to the weekly archive and the safety copy, as far as the policy has them.
 
-    def keep_copies(self, rows: DataFrame | None) -> None:
-        """Copy raw rows, if there are any, to the weekly archive and the safety copy, as far as the policy has them."""
-        steps = [partial(self._archive, rows)] if self.policy.archive else []
+        Queued rows may have been restored from there. Given their ``ids``, each target takes only those that it lacks.
+        """
+        steps = [partial(self._archive, rows, ids)] if self.policy.archive else []
         if self.policy.safety_copy and rows is not None:
-            steps.append(partial(self.store.append, "safety_copy", rows))
+            steps.append(partial(self.store.append, "safety_copy", self._lacking("safety_copy", rows, ids)))
         in_parallel(self.store.spark, *steps)
 
     def log(self, position: LogPosition, last_click_id: int) -> None:
@@ -102,65 +117,75 @@ class Fold:
         # One row per run: without this the log would gain a file with each.
         self.store.replace("run_log", log.coalesce(1))
 
-    def _archive(self, rows: DataFrame | None) -> None:
-        """Rotate the archive in the first run of each week, and add ``rows`` in a folder that holds no other week."""
-        week = week_of(self.as_of)
-        if self.store.marks.get("archive week") != week:
-            self.store.discard("click_archive", archive.is_rotated_out(self.as_of))
-            self.store.marks["archive week"] = week
+    def _archive(self, rows: DataFrame | None, ids: IdRange | None) -> None:
+        """Rotate the archive and add ``rows``. Old weeks go as whole folders; only adopted ones need rewriting."""
+        weeks = {folder: partition_of(folder) for folder in self.store.locations("click_archive")}
+        mixed = [folder for folder, week in weeks.items() if week is None]
+        leaving = [folder for folder in weeks if folder in mixed or weeks[folder] < archive.first_week_kept(self.as_of)]
+        added = [archive.rotate_archive(self.store.scan("click_archive", mixed), self.as_of)] if mixed else []
         if rows is not None:
-            self.store.append("click_archive", archive.stamp_week(rows, self.as_of), f"week-{week}")
-
-    def _count_periods(self, clicks: DataFrame) -> None:
+            new = self._lacking("click_archive", rows, ids, [week_of(self.as_of)])
+            added.append(archive.stamp_week(new, self.as_of))
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), added) if added else None
+        self.store.swap("click_archive", leaving, together)
+
+    def _lacking(self, table: str, rows: DataFrame, ids: IdRange | None, weeks: list[int] | None = None) -> DataFrame:
+        """Normally no folder of the target reaches into ``ids``, and there is nothing to join."""
+        if not ids or not self.store.folders(table, weeks, ids):
+            return rows
+        copies = self.store.read_ids(table, ids, weeks)
+        return archive.not_yet_copied(rows, copies.where(F.col("archive_week").isin(weeks)) if weeks else copies)
+
+    def _count_periods(self, clicks: DataFrame, buckets: set[int] | None) -> None:
         def merge(stored: DataFrame, delta: DataFrame) -> DataFrame:
             merged = merges.merge_time_counts(stored, delta, self.as_of, self.policy.retention)
             return expire_time_counts(merged, self.as_of, self.policy.retention) if self.policy.expire else merged
 
-        self._upsert("time_counts", clicks_by_period(clicks), merge)
+        self._upsert("time_counts", clicks_by_period(clicks), merge, buckets)
 
-    def _count_dimensions(self, clicks: DataFrame) -> None:
-        assigned = reserve_ids(self.store, dictionaries.spellings(clicks), self._is_large("dict_referrer"))
-        delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes)
-        in_parallel(
-            self.store.spark,
-            partial(self._upsert, "dimension_counts", delta, merges.merge_dimension_counts),
-            *(partial(self._extend, dimension, assigned.new_entries) for dimension in assigned.grown),
-        )
+    def _count_dimensions(self, clicks: DataFrame, buckets: set[int] | None) -> None:
+        with staging(dictionaries.link_spellings(clicks)) as tallies:
+            assigned = reserve_ids(self.store, dictionaries.of_all_links(tallies))
+            delta = dictionaries.dimension_deltas(tallies, assigned.ids, assigned.sizes)
+            in_parallel(
+                self.store.spark,
+                partial(self._upsert, "dimension_counts", delta, merges.merge_dimension_counts, buckets),
+                *(partial(self._extend, dimension, assigned.new_entries) for dimension in assigned.grown),
+            )
 
     def _extend(self, dimension: str, entries: DataFrame) -> None:
+        """Append new entries. The first run of a day to do so joins the dictionary's folders into one again."""
         table = DICTIONARY_TABLES[dimension]
         added = dictionaries.of_dimensions(entries, [dimension]).drop("dimension")
-        if self._takes_increments(table):
+        if self._is_fresh(table):
             self.store.append(table, added)
         else:
-            self._rewrite(table, self.store.read(table).unionByName(added))
+            self.store.replace(table, self.store.read(table).unionByName(added))
+        self.store.stamps[table] = self._merged
 
-    def _upsert(self, table: str, delta: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite a counter table as ``merge`` gives it or, if that is out of proportion, append the increments.
+    def _upsert(self, table: str, delta: DataFrame, merge: Merge, buckets: set[int] | None) -> None:
+        """Make a counter table what ``merge`` gives: one row per key, with retention applied.
 
-        Rows that share a key add up, so both give the same counts. Increments still need the stored rows that they
-        add to, for their owners and open days, but the rest is neither shuffled nor written.
+        If the table is in that state already, only the link ``buckets`` that the delta falls in can change, and the
+        others are neither read nor written.
         """
         self.before_step(table)
-        stored = self.store.read(table)
-        if self._takes_increments(table):
-            delta = checkpointed(delta)
-            # A very large run has so many keys that their filter lets most rows through; that of its links still holds.
-            of_clicked_links = probable_matches(stored, delta, ["url_id"])
-            merged = merge(probable_matches(of_clicked_links, delta, COUNTER_KEYS[table]), delta)
-            self.store.append(table, merged.where("added > 0").withColumn("clicks", F.col("added")))
+        if self.policy.append_increments and self._is_fresh(table):
+            self.store.append(table, _increments(self.store.read(table), delta, COUNTER_KEYS[table], merge))
+            self.store.stamps[table] = self._appended
         else:
-            self._rewrite(table, merge(stored, delta))
+            folders = self.store.folders(table, buckets if self.store.stamps.get(table) == self._merged else None)
+            self.store.swap(table, folders, merge(self.store.scan(table, folders), delta))
+            self.store.stamps[table] = self._merged
 
     def _is_fresh(self, table: str) -> bool:
-        return self.store.marks.get(f"{table} rewritten") == self._stamp
-
-    def _is_large(self, table: str) -> bool:
-        return self.store.size(table) > self.policy.rewrite_bytes
+        return self.store.stamps.get(table) in (self._merged, self._appended)
 
-    def _takes_increments(self, table: str) -> bool:
-        return self._is_fresh(table) and self._is_large(table)
 
-    def _rewrite(self, table: str, rows: DataFrame) -> None:
-        self.store.replace(table, rows)
-        self.store.marks[f"{table} rewritten"] = self._stamp
+def _increments(stored: DataFrame, delta: DataFrame, key: Sequence[str], merge: Merge) -> DataFrame:
+    """What ``merge`` adds to each key. Only the stored rows that probably grow, with their owners, are shuffled."""
+    delta = checkpointed(delta)
+    # A very large run has so many keys that their filter lets most rows through; that of its links still holds.
+    of_clicked_links = probable_matches(stored, delta, ["url_id"])
+    merged = merge(probable_matches(of_clicked_links, delta, key), delta)
+    return merged.where("added > 0").withColumn("clicks", F.col("added"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickfold.operators.batches import id_range
-from clickfold.operators.clicks import conform_clicks, defect, typed_clicks
+from clickfold.operators.batches import IdRange
+from clickfold.operators.clicks import NO_ID, conform_clicks, defect, typed_clicks
+from clickfold.operators.joins import without_keys
 from clickfold.operators.run_log import log_position
 from clickfold.runtime import cached, in_parallel
 from clickfold.schemas import VISITOR_CLICKS
@@ -32,29 +33,40 @@ def enqueue(store: Store, clicks: DataFrame, rejected: Column | None = None) ->
     """Add to the queue those ``clicks`` whose id it does not hold, each id once. The caller publishes.
 
     No run would ever count a click without an id or with one that the checkpoint has passed, so these go to the
-    quarantine instead, as do rows for which ``rejected`` gives a reason.
+    quarantine instead, as do rows for which ``rejected`` gives a reason. It too takes only what it does not hold.
     """
     store.accept_columns(clicks.drop("raw_line").schema)
-    queue = store.read("click_queue").select("click_id")
     behind = F.col("click_id") <= log_position(store.read("run_log")).checkpoint
-    reason = F.coalesce(F.lit(rejected), F.when(F.isnull("click_id"), "no_id").when(behind, "behind_checkpoint"))
+    reason = F.coalesce(F.lit(rejected), F.when(F.isnull("click_id"), NO_ID).when(behind, "behind_checkpoint"))
 
     with cached(typed_clicks(clicks).withColumn("defect", reason)) as rows:
         in_parallel(
             store.spark,
-            partial(store.append, "click_queue", _new_ids_only(rows.where("defect IS NULL"), queue)),
-            partial(store.append, "quarantine", rows.where("defect IS NOT NULL")),
+            partial(_queue_new_ids, store, rows.where("defect IS NULL")),
+            partial(_quarantine_new_rows, store, rows.where("defect IS NOT NULL")),
         )
 
 
-def _new_ids_only(clicks: DataFrame, queue: DataFrame) -> DataFrame:
+def _queue_new_ids(store: Store, clicks: DataFrame) -> None:
     """Drop repeats, as overlapping exports bring them. Normally there are none, and only the ids are shuffled."""
-    if not clicks.groupBy("click_id").count().where("count > 1").isEmpty():
-        clicks = clicks.dropDuplicates(["click_id"]).repartitionByRange("click_id")
-    if not (queued := id_range(queue)):
-        return clicks
-    is_later = F.col("click_id") > queued.hi
-    return clicks.where(is_later).unionByName(clicks.where(~is_later).join(queue, "click_id", "left_anti"))
+    by_id = clicks.groupBy("click_id").count()
+    lo, hi, copies = by_id.agg(F.min("click_id"), F.max("click_id"), F.max("count")).first()
+    if not copies:
+        return
+    ids = IdRange(lo, hi)
+    if copies > 1:
+        clicks = clicks.dropDuplicates(["click_id"])
+    if store.folders("click_queue", ids=ids):
+        clicks = without_keys(clicks, store.read_ids("click_queue", ids), ["click_id"])
+    store.append("click_queue", clicks, ids)
+
+
+def _quarantine_new_rows(store: Store, rows: DataFrame) -> None:
+    """A damaged line is known by its text, any other row by its id or, if it has none, by all its click columns."""
+    whole_row = F.when(F.isnull("click_id"), F.to_json(F.struct(*store.click_schema.names)))
+    identity = F.struct("click_id", F.coalesce("raw_line", whole_row).alias("text")).alias("_identity")
+    rows = rows.to(store.checked_schema("quarantine")).select("*", identity).dropDuplicates(["_identity"])
+    store.append("quarantine", rows.join(store.read("quarantine").select(identity), "_identity", "left_anti"))
 
 
 def load_parquet(spark: SparkSession, folder: str, root: str, schema: StructType = VISITOR_CLICKS) -> Store:

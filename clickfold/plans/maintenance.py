@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickfold.functions.counts import clicks_where, has_grain
 from clickfold.operators import archive, dictionaries, merges
 from clickfold.operators.clicks import countable
-from clickfold.operators.joins import lookup
+from clickfold.operators.joins import KEY_LOAD, anti_lookup, lookup
 from clickfold.operators.rollups import clicks_by_period, rollup_day_to_month, rollup_month_to_year, sum_counts
 from clickfold.plans.compaction import finish_purge
 from clickfold.plans.fold import Fold
@@ -113,7 +113,8 @@ def reassign_owners(store: Store, links: DataFrame) -> DataFrame:
 def drop_deleted_links(store: Store, links: DataFrame) -> DataFrame:
     """Erase the counters, queued clicks and archived clicks of links that ``links`` lacks.
 
-    The safety copy and the quarantine keep theirs. Reports the rows removed per link.
+    The safety copy and the quarantine keep theirs. Reports the rows removed per link. A table without such rows is
+    left alone. In the others, only the rows that probably go are shuffled, so raw clicks keep their order.
     """
     mentions = (store.read(table).select("url_id", F.lit(table).alias("source")) for table in LINK_TABLES)
     per_link = (
@@ -123,9 +124,13 @@ def drop_deleted_links(store: Store, links: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("source") == table).alias(column) for table, column in LINK_TABLES.items()))
     )
     deleted = checkpointed(per_link.join(links, "url_id", "left_anti"))
-    gone, gone_rows = deleted.selectExpr("url_id", "true AS _deleted"), deleted.count()
-    flagged = {table: lookup(store.read(table), gone, ["url_id"], gone_rows) for table in LINK_TABLES}
-    publish_tables(store, {table: rows.where("_deleted IS NULL") for table, rows in flagged.items()})
+    affected = deleted.agg(*(F.count_if(F.col(column) > 0) for column in LINK_TABLES.values())).first()
+
+    def remaining(table: str, links_gone: int) -> DataFrame:
+        gone = deleted.where(F.col(LINK_TABLES[table]) > 0).select("url_id", F.col(LINK_TABLES[table]).alias(KEY_LOAD))
+        return anti_lookup(store.read(table), gone, ["url_id"], links_gone)
+
+    publish_tables(store, {table: remaining(table, count) for table, count in zip(LINK_TABLES, affected) if count})
     return deleted
 
 
@@ -143,11 +148,11 @@ def retract_week(store: Store, week: int | None = None) -> DataFrame:
     copies = countable(archived.where(F.col("archive_week") == F.lit(week)))
     clicks = checkpointed(archive.latest_copies(copies).select(*CLICKS.names))
 
-    dictionary = store.dictionary()
+    dictionary, tallies = store.dictionary(), dictionaries.link_spellings(clicks)
     index = dictionaries.dictionary_index(dictionary)
     deltas = {
         "time_counts": clicks_by_period(clicks),
-        "dimension_counts": dictionaries.dimension_deltas(clicks, index, dictionaries.dimension_sizes(dictionary)),
+        "dimension_counts": dictionaries.dimension_deltas(tallies, index, dictionaries.dimension_sizes(dictionary)),
     }
     corrected = {
         table: merges.subtract_counts(store.read(table), deltas[table], key) for table, key in COUNTER_KEYS.items()
@@ -185,6 +190,14 @@ def release_quarantine(store: Store, links: DataFrame, run_at: datetime, retenti
     return released
 
 
+def rebucket_counters(store: Store, link_buckets: int) -> None:
+    """Deal the counters into another number of link buckets, as a growing site needs from time to time."""
+    if link_buckets < 1:
+        raise ValueError(f"link_buckets must be positive, not {link_buckets}")
+    store.link_buckets = link_buckets
+    publish_tables(store, {table: store.read(table) for table in COUNTER_KEYS})
+
+
 def pack_tables(store: Store, tables: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files of tables, such as those that gain a folder with every run."""
     in_parallel(store.spark, *(partial(store.pack, table, target_bytes) for table in tables))

@@ -7,20 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickfold.functions import text
-from clickfold.operators import dictionaries, merges
+from clickfold.operators import dictionaries
 from clickfold.plans.backfill import backfill
 from clickfold.plans.consolidation import absorb
+from clickfold.plans.fold import taken_ids
+from clickfold.plans.single_merges import merge_values, write_dictionaries
 from clickfold.queries.inputs import DICTIONARIES, RUN_AT, counted_history, pending, read, working_store
 from clickfold.reports.counters import merged_values
 from clickfold.runtime import in_parallel, scratch_folder
 from clickfold.schemas import DIMENSIONS, LABEL_DIMENSIONS
 from clickfold.sources.layout import write_table
 from clickfold.sources.store import open_tables
-
-
-def _write_dictionaries(dictionary: DataFrame) -> DataFrame:
-    """Write one table of ids and values per dimension, and read them back stacked."""
-    return write_table(dictionary, scratch_folder(dictionary.sparkSession, "dictionaries"), ["dimension"])
+from clickfold.sources.tables import folder_tables
 
 
 def _as_origins(counts: DataFrame) -> DataFrame:
@@ -45,7 +43,8 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dictionary(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Dictionaries of the history's values, numbered from 1 in alphabetical order."""
     built = dictionaries.build_dictionary(read(spark, data_dir, "click_history"), dimensions)
-    return _write_dictionaries(built).select("dimension", "value", "value_id")
+    written = write_table(built, scratch_folder(spark, "dictionaries"), ["dimension"])
+    return written.select("dimension", "value", "value_id")
 
 
 def build_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +60,16 @@ def build_referrer_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the entries that the pending clicks would add to the dictionaries, with the ids that they would get."""
     tables = open_tables(spark, data_dir)
-    return dictionaries.assign_ids(dictionaries.spellings(pending(tables)), tables.dictionary()).new_entries
+    values = dictionaries.spellings(pending(tables))
+    return dictionaries.assign_ids(values, tables.dictionary(), taken_ids(tables)).new_entries
 
 
 def extend_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dictionaries as written with the unseen values of the pending clicks, whose ``stored_id`` is null."""
     tables = open_tables(spark, data_dir)
     extended = dictionaries.extend_dictionary(tables.dictionary(), pending(tables))
-    return _write_dictionaries(extended).selectExpr(
-        "dimension", "value", "if(is_new, NULL, value_id) AS stored_id", "value_id"
-    )
+    write_dictionaries(extended, scratch_folder(spark, "tables"))
+    return extended.selectExpr("dimension", "value", "if(is_new, NULL, value_id) AS stored_id", "value_id")
 
 
 def encode_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +114,9 @@ def merge_dimension_counts(
     spark: SparkSession, data_dir: str, dimensions: Sequence[str] = LABEL_DIMENSIONS
 ) -> DataFrame:
     """The browser, system and country counters with the pending clicks, as written beside the grown dictionaries."""
-    tables = open_tables(spark, data_dir)
-    clicks, dictionary, stored = pending(tables), tables.dictionary(dimensions), tables.read("dimension_counts")
-    assigned = dictionaries.assign_ids(dictionaries.spellings(clicks, dimensions), dictionary, stored)
-    delta = dictionaries.dimension_deltas(clicks, assigned.ids, assigned.sizes, dimensions)
-
-    chosen = stored["dimension"].isin(*dimensions)
-    merged = merges.merge_dimension_counts(stored.where(chosen), delta)
-    whole = merged.unionByName(merges.unchanged(stored.where(~chosen)))
-    counts, extended = in_parallel(
-        spark,
-        partial(write_table, whole, scratch_folder(spark, "dimension_counts")),
-        partial(_write_dictionaries, dictionary.unionByName(assigned.new_entries)),
-    )
-    return merged_values(counts.where(counts["dimension"].isin(*dimensions)), extended)
+    tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "tables")
+    merged = merge_values(tables, pending(tables), dimensions, folder)
+    return merged_values(merged, folder_tables(spark, folder).dictionary(dimensions))
 
 
 def merge_browser(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,16 +24,23 @@ BUILD_DICTIONARY = f"""
 BUILD_DICTIONARIES = f"{BUILD_DICTIONARY} WHERE dimension <> 'referrer'"
 BUILD_REFERRER_DICTIONARY = f"SELECT value, value_id FROM ({BUILD_DICTIONARY}) WHERE dimension = 'referrer'"
 
-EXTEND_DICTIONARY = f"""
-    SELECT dimension,
-           coalesce(last_id, 0) + row_number() OVER (PARTITION BY dimension ORDER BY match_key) AS value_id, value
-    FROM (SELECT DISTINCT dimension, match_key, value FROM {values_of(PENDING)})
-    ANTI JOIN {INDEX} USING (dimension, match_key)
-    LEFT JOIN (SELECT dimension, max(value_id) AS last_id FROM {DICTIONARY} GROUP BY ALL) USING (dimension)"""
+
+def _new_entries(taken: str) -> str:
+    return f"""
+        SELECT dimension,
+               coalesce(last_id, 0) + row_number() OVER (PARTITION BY dimension ORDER BY match_key) AS value_id, value
+        FROM (SELECT DISTINCT dimension, match_key, value FROM {values_of(PENDING)})
+        ANTI JOIN {INDEX} USING (dimension, match_key)
+        LEFT JOIN (SELECT dimension, max(value_id) AS last_id FROM {taken} GROUP BY ALL) USING (dimension)"""
+
+
+EXTEND_DICTIONARY = _new_entries(
+    f"(SELECT dimension, value_id FROM {DICTIONARY} UNION ALL SELECT dimension, value_id FROM dimension_counts)"
+)
 
 EXTEND_DICTIONARIES = f"""
     SELECT dimension, value, value_id AS stored_id, value_id FROM {DICTIONARY}
-    UNION ALL SELECT dimension, value, NULL, value_id FROM ({EXTEND_DICTIONARY})"""
+    UNION ALL SELECT dimension, value, NULL, value_id FROM ({_new_entries(DICTIONARY)})"""
 
 ENCODE_CLICKS = f"""
     SELECT click_id, url_id, clicked_at, browser_id, os_id, country_id, referrer_id

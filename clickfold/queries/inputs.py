@@ -42,9 +42,9 @@ def checkpoint(tables: Tables) -> int:
     return log_position(tables.read("run_log")).checkpoint
 
 
-def working_store(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Store:
-    """A new store that starts from the ``tables`` of ``data_dir`` and that a job may change freely."""
+def working_store(spark: SparkSession, data_dir: str, tables: Sequence[str], copy: bool = False) -> Store:
+    """A new store that starts from the ``tables`` of ``data_dir``, or a ``copy`` of them, and that a job may change."""
     store = Store(spark, scratch_folder(spark, "store"))
-    store.adopt(open_tables(spark, data_dir), tables)
+    store.adopt(open_tables(spark, data_dir), tables, copy)
     store.publish()
     return store

@@ -5,9 +5,9 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.functions.counts import has_grain
@@ -16,25 +16,35 @@ from clickfold.operators.batches import id_range
 from clickfold.operators.rollups import count_clicks, sum_counts
 from clickfold.plans import backfill as installation
 from clickfold.plans import ingest, maintenance
+from clickfold.plans.changes import export_changes
 from clickfold.plans.compaction import catch_up, compact
 from clickfold.plans.fold import Stopped, no_hook, stop_before
-from clickfold.queries.inputs import COUNTERS, DICTIONARIES, RUN_AT, checkpoint, read, working_store
+from clickfold.plans.reclaim import reclaim
+from clickfold.queries.inputs import COUNTERS, DICTIONARIES, RUN_AT, checkpoint, pending, read, working_store
 from clickfold.reports.audits import link_totals
-from clickfold.reports.counters import counter_listing, counter_summary
-from clickfold.runtime import scratch_folder
+from clickfold.reports.counters import change_listing, counter_listing, counter_summary, look_up_counters
+from clickfold.reports.storage import storage_use
+from clickfold.runtime import in_parallel, scratch_folder
 from clickfold.schemas import DIMENSIONS, STORE_TABLES, TIME_KEY, YEAR
 from clickfold.settings import MANUAL, SCHEDULED, RunPolicy
 from clickfold.sources.store import Store, open_store, open_tables
 
 UNBOUNDED = replace(SCHEDULED, span=None)
+WITHOUT_ARCHIVE = ("click_queue", "run_log", *COUNTERS, *DICTIONARIES)
+# The tables from which a scheduled run takes rows.
+SHRINKING_TABLES = ("click_queue", "click_archive", "run_log", "time_counts")
 
 # A staged migration: the share of the history's id range that is covered so many days before the last run.
 MIGRATION_STAGES = ((Fraction(90, 100), 41), (Fraction(95, 100), 19), (Fraction(1), 0))
 
 
-def _counters_after_run(before: Store, run_at: datetime, policy: RunPolicy) -> DataFrame:
+def _after_whole_run(before: Store, run_at: datetime, policy: RunPolicy = SCHEDULED) -> Store:
     compact(before.spark, before.root, run_at, replace(policy, span=None))
-    after = open_store(before.spark, before.root)
+    return open_store(before.spark, before.root)
+
+
+def _counters_after_run(before: Store, run_at: datetime, policy: RunPolicy) -> DataFrame:
+    after = _after_whole_run(before, run_at, policy)
     counts, earlier = after.read("dimension_counts"), before.read("dimension_counts")
     return counter_listing(after.read("time_counts"), counts, after.dictionary(), earlier)
 
@@ -59,8 +69,7 @@ def compact_incremental(spark: SparkSession, data_dir: str, run_at: datetime = R
 
 def compact_manual(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """All counters after one hand-started run over the whole backlog, which neither expires nor archives."""
-    store = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES])
-    return _counters_after_run(store, run_at, MANUAL)
+    return _counters_after_run(working_store(spark, data_dir, WITHOUT_ARCHIVE), run_at, MANUAL)
 
 
 def _archived_on(store: Store, run_at: datetime) -> DataFrame:
@@ -101,7 +110,7 @@ def compact_catch_up(
 ) -> DataFrame:
     """A summary of the counters once bounded runs, each over an equal share of the ids, have emptied the queue."""
     store = working_store(spark, data_dir, STORE_TABLES)
-    queued = id_range(store.read("click_queue"))
+    queued = store.queued_ids()
     ids_to_cover = queued.hi - min(queued.lo - 1, checkpoint(store))
     catch_up(spark, store.root, run_at, replace(policy, span=max(1, math.ceil(Fraction(ids_to_cover, runs)))))
     store = open_store(spark, store.root)
@@ -109,8 +118,8 @@ def compact_catch_up(
 
 
 def compact_in_increments(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """The catch-up as a large store does it: the day's first run rewrites the counters and later ones only append."""
-    return compact_catch_up(spark, data_dir, run_at, policy=replace(SCHEDULED, rewrite_bytes=0))
+    """The catch-up with the option that only the day's first run rewrites the counters, and later ones append."""
+    return compact_catch_up(spark, data_dir, run_at, policy=replace(SCHEDULED, append_increments=True))
 
 
 def compact_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -147,10 +156,45 @@ def backfill_then_compact(spark: SparkSession, data_dir: str, run_at: datetime =
 
 def release_quarantine(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Per link, the ownerless clicks that a run set aside and that its present owner then got, and its new total."""
-    root = working_store(spark, data_dir, ["click_queue", "run_log", *COUNTERS, *DICTIONARIES]).root
-    compact(spark, root, run_at, replace(MANUAL, span=None))
-    store = open_store(spark, root)
+    store = _after_whole_run(working_store(spark, data_dir, WITHOUT_ARCHIVE), run_at, MANUAL)
     clicks = maintenance.release_quarantine(store, read(spark, data_dir, "short_links"), run_at)
     years = store.read("time_counts").where(has_grain(YEAR))
     totals = years.groupBy("url_id").agg(F.sum("clicks").alias("total_clicks"))
     return count_clicks(clicks, ["url_id"]).withColumnRenamed("clicks", "released").join(totals, "url_id")
+
+
+def reclaim_space(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The rows and bytes that a copy of the tables keeps, and the bytes that it frees, by reclaiming after a run."""
+    store = _after_whole_run(working_store(spark, data_dir, STORE_TABLES, copy=True), run_at)
+    freed = reclaim(store, grace=timedelta(0)).freed
+    by_table = F.create_map(*(F.lit(value) for table in SHRINKING_TABLES for value in (table, freed[table])))
+    return storage_use(store, SHRINKING_TABLES).withColumn("bytes_freed", by_table[F.col("table_name")].cast("long"))
+
+
+def _leader(clicks: DataFrame, column: str, measure: Column) -> int | None:
+    first = clicks.groupBy(column).agg(measure.alias("measure")).orderBy(F.desc("measure"), column).first()
+    return first and first[column]
+
+
+def lookup_live_counters(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Straight after a run, the counters of its most clicked link and of the owner with most clicked links in it."""
+    before = working_store(spark, data_dir, STORE_TABLES)
+    clicks = pending(before)
+    store, link, owner = in_parallel(
+        spark,
+        partial(_after_whole_run, before, run_at),
+        partial(_leader, clicks, "url_id", F.count("*")),
+        partial(_leader, clicks, "owner_id", F.count_distinct("url_id")),
+    )
+    found = {"link": look_up_counters(store, url_id=link), "owner": look_up_counters(store, owner_id=owner)}
+    both = reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in found.items()))
+    # A run without clicks has no leading link or owner.
+    return both.where(F.lit(link is not None))
+
+
+def export_counter_changes(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The inserts, updates and deletes, as exported, that bring the application's counters up to date after a run."""
+    before = working_store(spark, data_dir, WITHOUT_ARCHIVE)
+    after = _after_whole_run(before, run_at)
+    changes = export_changes(before, after, scratch_folder(spark, "changes"))
+    return change_listing(changes.time_counts, changes.dimension_counts, after.dictionary())

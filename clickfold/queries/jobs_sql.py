@@ -54,6 +54,8 @@ COMPACT_CATCH_UP = f"""
 
 COMPACT_IN_INCREMENTS = COMPACT_CATCH_UP
 
+_NOT_ARCHIVED = "click_id NOT IN (SELECT click_id FROM click_archive WHERE archive_week = 2828)"
+
 COMPACT_RESTART = f"""
     SELECT url_id, sum(if(counter = 'year', clicks, 0))::BIGINT AS year_clicks,
            sum(if(counter = 'browser', clicks, 0))::BIGINT AS browser_clicks,
@@ -66,7 +68,7 @@ COMPACT_RESTART = f"""
         UNION ALL SELECT url_id, dimension, clicks FROM dimension_counts
         UNION ALL SELECT url_id, 'year', 1 FROM {PENDING}
         UNION ALL SELECT url_id, dimension, 1 FROM {values_of(PENDING)}
-        UNION ALL SELECT url_id, 'queue', 1 FROM click_queue WHERE url_id IS NOT NULL)
+        UNION ALL SELECT url_id, if({_NOT_ARCHIVED}, 'queue', 'archive'), 1 FROM click_queue WHERE url_id IS NOT NULL)
     GROUP BY url_id"""
 
 # A period's row is opened by the first run that has clicks for it and admits it. Admission only narrows with time,
@@ -95,3 +97,43 @@ RELEASE_QUARANTINE = f"""
     counted AS (SELECT url_id, clicks FROM time_counts WHERE grain = 3 UNION ALL SELECT url_id, 1 FROM {PENDING})
     SELECT url_id, owner_id, released, (released + coalesce(sum(clicks), 0))::BIGINT AS total_clicks
     FROM released LEFT JOIN counted USING (url_id) GROUP BY url_id, owner_id, released"""
+
+# SQL cannot state the sizes of files, so this has just the columns of the reclaim that count rows.
+RECLAIMED_ROWS = f"""
+    SELECT table_name, live_rows, live_rows AS disk_rows
+    FROM (
+        SELECT 'click_queue' AS table_name, 0::BIGINT AS live_rows
+        UNION ALL SELECT 'click_archive', count(*) + (SELECT count(*) FROM click_queue WHERE {_NOT_ARCHIVED})
+        FROM click_archive WHERE archive_week >= 2827
+        UNION ALL SELECT 'run_log', count(*) + 1 FROM run_log WHERE run_at >= DATE '2024-02-14'
+        UNION ALL SELECT 'time_counts', count(*) FROM {MERGED_PERIODS} WHERE {KEPT})"""
+
+LOOKUP_LIVE_COUNTERS = f"""
+    WITH entries AS (
+        SELECT url_id, {GRAIN_NAME} AS counter, owner_id, clicks FROM {MERGED_PERIODS} WHERE {KEPT}
+        UNION ALL SELECT url_id, dimension, coalesce(min(owner_id) FILTER (stored), min(owner_id)), sum(clicks)
+        FROM (
+            SELECT url_id, dimension, value_id::VARCHAR AS entry, owner_id, clicks, true AS stored FROM dimension_counts
+            UNION ALL SELECT url_id, dimension, coalesce(value_id::VARCHAR, 'new ' || match_key), owner_id, 1, false
+            FROM {values_of(PENDING)} LEFT JOIN {INDEX} USING (dimension, match_key))
+        GROUP BY url_id, dimension, entry)
+    SELECT lookup, url_id, counter, count(*) AS entries, sum(clicks)::BIGINT AS clicks
+    FROM (
+        SELECT 'link' AS lookup, * FROM entries
+        WHERE url_id = (SELECT url_id FROM {PENDING} GROUP BY url_id ORDER BY count(*) DESC, url_id LIMIT 1)
+        UNION ALL SELECT 'owner', * FROM entries
+        WHERE owner_id = (
+            SELECT owner_id FROM {PENDING} GROUP BY owner_id ORDER BY count(DISTINCT url_id) DESC, owner_id LIMIT 1))
+    GROUP BY ALL"""
+
+EXPORT_COUNTER_CHANGES = f"""
+    SELECT url_id, counter, item,
+           CASE WHEN old_clicks IS NULL THEN 'insert' WHEN new_clicks IS NULL THEN 'delete' ELSE 'update' END AS action,
+           owner_id, old_clicks, new_clicks
+    FROM (
+        SELECT url_id, {GRAIN_NAME} AS counter, bucket::VARCHAR AS item, owner_id,
+               nullif(clicks - added, 0) AS old_clicks, if({KEPT}, clicks, NULL) AS new_clicks
+        FROM {MERGED_PERIODS}
+        UNION ALL SELECT url_id, dimension, value, owner_id, nullif(clicks - added, 0), clicks
+        FROM {merged_values_of(PENDING)})
+    WHERE old_clicks IS DISTINCT FROM new_clicks"""

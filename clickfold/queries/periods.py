@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickfold.functions import periods
 from clickfold.operators import merges, retention, rollups
+from clickfold.plans.single_merges import merge_periods
 from clickfold.queries.inputs import RUN_AT, counted_history, pending, read
 from clickfold.runtime import scratch_folder
 from clickfold.schemas import DAY, MONTH, TIME_KEY, YEAR
@@ -97,13 +97,8 @@ def insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_grains(spark: SparkSession, data_dir: str, grains: Sequence[int], run_at: datetime) -> DataFrame:
-    """Write the time counters with the pending clicks merged into ``grains``, and read those grains back."""
     tables = open_tables(spark, data_dir)
-    stored, chosen = tables.read("time_counts"), F.col("grain").isin(*grains)
-    delta = rollups.clicks_by_period(pending(tables), grains)
-    merged = merges.merge_time_counts(stored.where(chosen), delta, run_at.date())
-    whole = merged.unionByName(merges.unchanged(stored.where(~chosen)))
-    return write_table(whole, scratch_folder(spark, "time_counts")).where(chosen)
+    return merge_periods(tables, pending(tables), grains, run_at.date(), scratch_folder(spark, "tables"))
 
 
 def merge_daily(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

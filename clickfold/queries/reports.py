@@ -1,36 +1,44 @@
-"""Exact reports and audits."""
+"""Exact reports and audits. Those that take a ``url_id`` or ``owner_id`` cover all links or owners without one."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickfold.models import link_groups
-from clickfold.queries.inputs import LAST_DAY, RUN_AT, checkpoint, counted_history, pending, read
+from clickfold.operators.batches import pending_clicks
+from clickfold.queries.inputs import COUNTERS, LAST_DAY, RUN_AT, checkpoint, counted_history, read
 from clickfold.reports import audits, links, owners, raw, site
 from clickfold.sources.store import open_tables
 
 
-def link_stats_page(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+def link_stats_page(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, url_id: int | None = None
+) -> DataFrame:
     """Each link's statistics page: its totals and its leading browser, system, country and referrer."""
     tables = open_tables(spark, data_dir)
-    periods, values = tables.read("time_counts"), tables.read("dimension_counts")
+    periods, values = (tables.read_only(table, url_id) for table in COUNTERS)
     return links.link_stats_page(periods, values, tables.dictionary(), month=last_day.replace(day=1))
 
 
-def live_link_totals(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def live_link_totals(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, url_id: int | None = None
+) -> DataFrame:
     """Up-to-the-minute totals per link: the stored counters plus the clicks not yet compacted."""
     tables = open_tables(spark, data_dir)
-    return links.live_link_totals(tables.read("time_counts"), pending(tables), run_at.date())
+    waiting = pending_clicks(tables.read_only("click_queue", url_id), tables.read("run_log"))
+    return links.live_link_totals(tables.read_only("time_counts", url_id), waiting, run_at.date())
 
 
-def link_daily_chart(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+def link_daily_chart(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY, url_id: int | None = None
+) -> DataFrame:
     """A gap-free 30-day chart for every active link."""
-    return links.link_daily_chart(read(spark, data_dir, "time_counts"), last_day)
+    return links.link_daily_chart(open_tables(spark, data_dir).read_only("time_counts", url_id), last_day)
 
 
-def link_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_timeline(spark: SparkSession, data_dir: str, url_id: int | None = None) -> DataFrame:
     """Each link's history at the finest grain still kept, with no click counted twice."""
-    return links.link_timeline(read(spark, data_dir, "time_counts"))
+    return links.link_timeline(open_tables(spark, data_dir).read_only("time_counts", url_id))
 
 
 def trending_links(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
@@ -38,29 +46,36 @@ def trending_links(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
     return links.trending_links(read(spark, data_dir, "time_counts"), last_day)
 
 
-def link_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_top_referrers(spark: SparkSession, data_dir: str, url_id: int | None = None) -> DataFrame:
     """Each link's five leading referring sites, with the rest folded into one row."""
     tables = open_tables(spark, data_dir)
-    return links.link_top_referrers(tables.read("dimension_counts"), tables.read("dict_referrer"))
+    return links.link_top_referrers(tables.read_only("dimension_counts", url_id), tables.read("dict_referrer"))
 
 
 def owner_dashboard(
-    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, last_day: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_AT,
+    last_day: date = LAST_DAY,
+    owner_id: int | None = None,
 ) -> DataFrame:
     """Each owner's links and clicks, for their account page."""
     tables = open_tables(spark, data_dir)
-    return owners.owner_dashboard(tables.read("short_links"), tables.read("time_counts"), run_at, last_day)
+    owned = tables.read_only("short_links", owner_id=owner_id)
+    return owners.owner_dashboard(owned, tables.read("time_counts"), run_at, last_day)
 
 
-def owner_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_monthly_growth(spark: SparkSession, data_dir: str, owner_id: int | None = None) -> DataFrame:
     """Each owner's monthly clicks against the month before and the same month a year earlier."""
-    return owners.owner_monthly_growth(read(spark, data_dir, "time_counts"))
+    return owners.owner_monthly_growth(open_tables(spark, data_dir).read_only("time_counts", owner_id=owner_id))
 
 
-def owner_country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_country_shares(spark: SparkSession, data_dir: str, owner_id: int | None = None) -> DataFrame:
     """Where each owner's clicks come from, and how that differs from the whole site."""
     tables = open_tables(spark, data_dir)
-    return owners.owner_country_shares(tables.read("dimension_counts"), tables.read("dict_country"))
+    shares = owners.owner_country_shares(tables.read("dimension_counts"), tables.read("dict_country"))
+    # The site's shares need all rows; Spark moves this filter to the scan of the owners' side.
+    return shares if owner_id is None else shares.where(shares["owner_id"] == owner_id)
 
 
 def site_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +117,7 @@ def link_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks arrived too late for the day counters in each month, as a guide to the admission period."""
-    return raw.late_clicks(counted_history(spark, data_dir))
+    return raw.late_clicks(counted_history(spark, data_dir), read(spark, data_dir, "click_arrivals"))
 
 
 def dimension_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,8 +165,8 @@ LATE_CLICKS = f"""
            count(*) FILTER (arrival - day > 30) AS past_admission,
            count(*) FILTER (arrival - day > 62) AS past_retention, max(arrival - day)::INT AS longest_delay_days
     FROM (
-        SELECT clicked_at::DATE AS day, quantile_disc(day, 0.5) OVER (PARTITION BY click_id // 10000) AS arrival
-        FROM {HISTORY})
+        SELECT clicked_at::DATE AS day, min(arrived_at)::DATE AS arrival
+        FROM {HISTORY} LEFT JOIN click_arrivals USING (click_id) GROUP BY click_id, clicked_at)
     GROUP BY ALL"""
 
 _COMPLETE = f"(SELECT * FROM {HISTORY} WHERE browser IS NOT NULL AND os IS NOT NULL AND country IS NOT NULL)"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from clickfold.functions.periods import grain_name
 from clickfold.operators.dictionaries import named_counts
 from clickfold.operators.joins import weighted_rows
+from clickfold.schemas import COUNTER_KEYS
+from clickfold.sources.tables import Tables
 
 
 def period_items(time_counts: DataFrame, *more: str) -> DataFrame:
@@ -49,6 +51,22 @@ def counter_summary(time_counts: DataFrame, dimension_counts: DataFrame) -> Data
     return by_counter.agg(F.count_distinct("entry").alias("entries"), F.sum("clicks").alias("clicks"))
 
 
+def look_up_counters(tables: Tables, url_id: int | None = None, owner_id: int | None = None) -> DataFrame:
+    """The :func:`counter_summary` of one link, or of the rows of one owner. An unknown id gives no rows.
+
+    In a store, a link is read from its bucket alone, and an owner's filter skips the pages of other owners.
+    """
+    return counter_summary(*(tables.read_only(table, url_id, owner_id) for table in COUNTER_KEYS))
+
+
+def change_listing(time_changes: DataFrame, dimension_changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The changes of both counter tables by link, counter and period or value."""
+    periods, values = (rows.withColumnRenamed("new_clicks", "clicks") for rows in (time_changes, dimension_changes))
+    more = ("action", "old_clicks")
+    items = period_items(periods, *more).union(value_items(named_counts(values, dictionary), "value", *more))
+    return items.selectExpr("url_id", "counter", "item", "action", "owner_id", "old_clicks", "clicks AS new_clicks")
+
+
 def merged_values(merged: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The result of a dimension merge by value instead of id. Ids spelt alike add up, and a stored owner wins."""
     stored_owner = F.min(F.when(F.col("clicks") > F.col("added"), F.col("owner_id")))

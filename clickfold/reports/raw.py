@@ -9,10 +9,10 @@ from clickfold.functions.counts import clicks_and_links, clicks_where, has_grain
 from clickfold.functions.periods import MICROS_PER_DAY, day_bucket, epoch_micros, month_bucket, month_number
 from clickfold.functions.text import dimension_text, length_limit, match_key, uncut_text
 from clickfold.operators import dictionaries
-from clickfold.operators.joins import MAX_HOT_KEYS, lookup
+from clickfold.operators.joins import MAX_HOT_KEYS, lookup, weighted_rows
 from clickfold.operators.ordering import top_rows
 from clickfold.operators.rollups import time_rollup
-from clickfold.runtime import checkpointed
+from clickfold.runtime import checkpointed, staged
 from clickfold.schemas import DIMENSIONS, LABEL_DIMENSIONS, YEAR
 from clickfold.settings import RETENTION, Retention
 
@@ -55,7 +55,7 @@ def spelling_variants(clicks: DataFrame) -> DataFrame:
 def compaction_ratio(clicks: DataFrame, as_of: date) -> DataFrame:
     """Per link, its countable ``clicks`` against the counter rows that a backfill on ``as_of`` would leave."""
     periods = time_rollup(clicks, as_of).select("url_id", "grain", "clicks")
-    values = dictionaries.clicks_by_key(clicks).selectExpr("url_id", "NULL", "0L")
+    values = dictionaries.clicks_by_key(dictionaries.link_spellings(clicks)).selectExpr("url_id", "NULL", "0L")
     sizes = (
         periods.union(values)
         .groupBy("url_id")
@@ -78,24 +78,22 @@ def link_cohorts(clicks: DataFrame) -> DataFrame:
     return cells.withColumn("active_share", F.col("links") / F.max("links").over(Window.partitionBy("cohort")))
 
 
-def late_clicks(clicks: DataFrame, retention: Retention = RETENTION, block_ids: int = 10_000) -> DataFrame:
+def late_clicks(clicks: DataFrame, arrivals: DataFrame, retention: Retention = RETENTION) -> DataFrame:
     """Per month of arrival, the clicks that came too late to open a day row, or even to find one still kept.
 
-    Arrival is not recorded, but ids follow it and most clicks are punctual. So the clicks in a block of
-    ``block_ids`` ids are taken to have arrived on the day of their median click.
+    A click arrived at the first time that ``arrivals`` (click_id, arrived_at) has for it. Clicks without one are
+    counted under a null month, with no delay.
     """
-    block = F.expr(f"click_id DIV {block_ids}L AS block")
-    days = clicks.groupBy(block, day_bucket("clicked_at").alias("day")).agg(F.count("*").alias("clicks"))
-    in_block = Window.partitionBy("block")
-    past_half = 2 * F.sum("clicks").over(in_block.orderBy("day")) >= F.sum("clicks").over(in_block)
-    median = F.min(F.when(F.col("past_half"), F.col("day"))).over(in_block)
-    dated = days.withColumn("past_half", past_half).withColumn("arrival", median)
+    happened = clicks.select("click_id", day_bucket("clicked_at").alias("day"))
+    arrived = arrivals.select("click_id", day_bucket("arrived_at").alias("arrival"))
+    by_click = happened.unionByName(arrived, allowMissingColumns=True).groupBy("click_id")
+    dated = by_click.agg(F.min("day").alias("day"), F.min("arrival").alias("arrival")).where("day IS NOT NULL")
 
     delay = F.datediff("arrival", "day")
     return dated.groupBy(month_bucket("arrival").alias("bucket")).agg(
-        F.sum("clicks").alias("clicks"),
-        clicks_where(delay > retention.admit_days).alias("past_admission"),
-        clicks_where(delay > retention.keep_days).alias("past_retention"),
+        F.count("*").alias("clicks"),
+        F.count_if(delay > retention.admit_days).alias("past_admission"),
+        F.count_if(delay > retention.keep_days).alias("past_retention"),
         F.max(delay).alias("longest_delay_days"),
     )
 
@@ -103,14 +101,14 @@ def late_clicks(clicks: DataFrame, retention: Retention = RETENTION, block_ids:
 def dimension_crosstab(clicks: DataFrame) -> DataFrame:
     """Clicks and links for every combination of browser, os and country, and for all their subtotals (as nulls)."""
     complete = clicks.where(" AND ".join(f"{name} IS NOT NULL" for name in LABEL_DIMENSIONS))
+    # Counting comes first, so the clicks are scanned once, and only a row per link and combination is folded and cubed.
+    counted = complete.groupBy("url_id", *LABEL_DIMENSIONS).agg(F.count("*").alias("clicks"))
+    per_link = staged(counted.withColumns({name: dimension_text(name) for name in LABEL_DIMENSIONS}))
     keys = {f"{name}_key": match_key(name) for name in LABEL_DIMENSIONS}
-    keyed = complete.withColumns({name: dimension_text(name) for name in LABEL_DIMENSIONS}).withColumns(keys)
-    # Counting first makes the cube copy a row per link and combination eight times, rather than every click.
-    per_link = keyed.groupBy("url_id", *keys).agg(F.count("*").alias("clicks"))
-    cells = per_link.cube(*keys).agg(*clicks_and_links())
+    cells = per_link.withColumns(keys).cube(*keys).agg(*clicks_and_links())
 
-    values = checkpointed(dictionaries.distinct_values(complete, LABEL_DIMENSIONS))
-    value_rows = values.count()
+    values = checkpointed(dictionaries.distinct_values(per_link, LABEL_DIMENSIONS))
+    value_rows = values.agg(weighted_rows(values)).first()[0]
     for name, key in zip(LABEL_DIMENSIONS, keys):
         names = values.where(F.col("dimension") == name).selectExpr(f"match_key AS {key}", f"value AS {name}")
         cells = lookup(cells, names, [key], value_rows)

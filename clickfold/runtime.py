@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickfold.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -49,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/clickfold-{purpose}-{uuid.uuid4().hex}"
+    return Files.new_folder(shared_folder(spark).rstrip("/"), f"clickfold-{purpose}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,20 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which every join multiplies. After a dozen passes that
     number has millions of digits and planning takes longer than running. A table starts again from its real size.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`staged` for the length of a block, so that a stream does not leave a table behind for every batch."""
     folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _written(rows, folder)
+    finally:
+        Files(rows.sparkSession).remove_own(folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

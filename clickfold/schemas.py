@@ -1,6 +1,7 @@
 """Declared schemas and keys of the click statistics tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -29,7 +30,7 @@ COUNTER_KEYS = {"time_counts": TIME_KEY, "dimension_counts": DIMENSION_KEY}
 # The state that a scheduled run works on.
 STORE_TABLES = ("click_queue", "click_archive", "run_log", *COUNTER_KEYS, *DICTIONARY_TABLES.values())
 # Inputs that belong to the application.
-SUPPLIED_TABLES = ("click_history", "short_links")
+SUPPLIED_TABLES = ("click_history", "click_arrivals", "click_labels", "short_links")
 
 
 class SchemaError(ValueError):
@@ -73,6 +74,8 @@ FIXED_TABLES = {
     **{table: _columns(value_id=LongType(), value=StringType()) for table in DICTIONARY_TABLES.values()},
     "run_log": _columns(run_id=LongType(), last_click_id=LongType(), run_at=TimestampNTZType(), errors=ShortType()),
     "short_links": _columns(url_id=LongType(), owner_id=LongType(), expires_at=TimestampNTZType()),
+    "click_arrivals": _columns(click_id=LongType(), arrived_at=TimestampNTZType()),
+    "click_labels": _columns(click_id=LongType(), automated=BooleanType()),
     "imported_ids": _columns(source=StringType(), dimension=StringType(), source_id=LongType(), value_id=LongType()),
 }
 

@@ -27,8 +27,8 @@ class RunPolicy:
         safety_copy: Copy them also to a table that never rotates.
         archive_floor: Raw rows with a lower id are purged without being copied.
         bounded_purge: Purge one span of the oldest processed rows per run instead of all of them.
-        rewrite_bytes: A counter table or dictionary above this size is rewritten once a day; the day's
-            other runs only append their increments to it.
+        append_increments: Let only the first run of a day rewrite the counters, and the others append what they
+            add. That suits frequent runs on very large counters, but keys then repeat and readers must sum them.
     """
 
     span: int | None = 200_000
@@ -37,7 +37,7 @@ class RunPolicy:
     safety_copy: bool = True
     archive_floor: int = 0
     bounded_purge: bool = True
-    rewrite_bytes: int = 256 << 20
+    append_increments: bool = False
     retention: Retention = RETENTION
 
     def __post_init__(self) -> None:

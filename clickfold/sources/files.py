@@ -1,13 +1,22 @@
 """File operations through Hadoop's file system API, so that any URI that Spark can write to works."""
 
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process has made. Nothing else is ever removed.
+_MADE: set[str] = set()
+
+
+def parent_of(path: str) -> str:
+    """The folder that holds ``path``."""
+    return path.rpartition("/")[0]
+
 
 class Files:
-    """Lists, measures, reads and creates files. It never deletes or overwrites one."""
+    """Lists, measures, reads and creates files. It overwrites none, and removes only what this process has made."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -40,14 +49,13 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob, in name order."""
-        system, location = self._resolve(pattern)
-        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+        return list(self.last_to_first(pattern))[::-1]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob."""
+    def last_to_first(self, pattern: str) -> Iterator[str]:
+        """The paths that match a glob, in reverse name order. Each is fetched only when it is asked for."""
         system, location = self._resolve(pattern)
-        found = system.globStatus(location)
-        return found[-1].getPath().toString() if found else None
+        found = system.globStatus(location) or ()
+        return (found[place].getPath().toString() for place in reversed(range(len(found))))
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -77,3 +85,25 @@ class Files:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
+        _MADE.add(path)
+
+    @staticmethod
+    def new_folder(parent: str, name: str) -> str:
+        """An unused path in ``parent`` for the caller to write: ``name`` and a random token."""
+        path = f"{parent}/{name}-{uuid.uuid4().hex}"
+        _MADE.add(path)
+        return path
+
+    @staticmethod
+    def is_own(path: str) -> bool:
+        """Whether this process made ``path``, or the folder that it is a partition of."""
+        folder, _, name = path.rpartition("/")
+        return path in _MADE or (folder in _MADE and "=" in name)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that this process made. Raises ``PermissionError`` for any other."""
+        if not self.is_own(path):
+            raise PermissionError(f"{path} was not made by this process")
+        system, location = self._resolve(path)
+        system.delete(location, True)
+        _MADE.discard(path)

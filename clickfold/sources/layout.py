@@ -4,13 +4,24 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickfold.operators.batches import IdRange
+from clickfold.schemas import COUNTER_KEYS
 from clickfold.sources.files import Files
 
 TARGET_FILE_BYTES = 256 << 20
 
+# The columns that name the folders of a store's counters, archive and queue.
+LINK_BUCKET, WEEK_NUMBER, ID_BLOCK = "link_bucket", "week_number", "id_block"
+# The link buckets of a new store. A large site should choose about one for each gigabyte of counters.
+LINK_BUCKETS = 16
+# Queued clicks are written in up to so many blocks of at least so many ids. A purge cuts up only the block that it
+# ends in, so working off a backlog rewrites each click a logarithmic number of times.
+ID_BLOCKS, MIN_BLOCK_IDS = 32, 200_000
+
 # Sort orders of the counter tables. The first column also names the folders.
 COUNTER_ORDERS = {
     "time_counts": ("grain", "bucket", "owner_id", "url_id"),
@@ -24,6 +35,25 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (),
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def link_bucket(buckets: int) -> Column:
+    """The bucket of each row's link."""
+    return F.pmod(F.xxhash64(F.col("url_id").cast("long")), F.lit(buckets)).alias(LINK_BUCKET)
+
+
+def partitioned(rows: DataFrame, table: str, buckets: int, ids: IdRange | None) -> tuple[DataFrame, list[str]]:
+    """The rows of a store's ``table`` as they are to be written, and the column that names their folders, if any."""
+    if key := COUNTER_KEYS.get(table):
+        # Rebalancing gives a large bucket several tasks. The order lets filters on grain or owner skip pages.
+        dealt = rows.select("*", link_bucket(buckets)).hint("rebalance", LINK_BUCKET)
+        return dealt.sortWithinPartitions(LINK_BUCKET, key[1], "owner_id", "url_id"), [LINK_BUCKET]
+    if table == "click_archive":
+        return rows.withColumn(WEEK_NUMBER, F.zeroifnull("archive_week")), [WEEK_NUMBER]
+    if ids:
+        width = max(MIN_BLOCK_IDS, (ids.hi - ids.lo) // ID_BLOCKS + 1)
+        return rows.withColumn(ID_BLOCK, F.expr(f"(click_id - {ids.lo}L) DIV {width}L")), [ID_BLOCK]
+    return rows, []
+
+
 def cluster_table(
     rows: DataFrame, folder: str, sort_by: Sequence[str], partition_by: Sequence[str] = (), bloom: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,80 +2,119 @@
 
 Adding clicks to counters is not idempotent, and one run changes ten tables, so a run must become visible whole
 or not at all. Jobs therefore write only new folders, with ordinary Spark writes, and then publish one small file
-that says which paths make up each table::
+that says which folders make up each table::
 
-    <root>/<table>/<unique name>/part-*.parquet
-    <root>/versions/000000000042.json
+    <root>/time_counts/v42-<token>/link_bucket=7/part-*.parquet
+    <root>/click_archive/v42-<token>/week_number=2828/part-*.parquet
+    <root>/click_queue/v42-<token>/id_block=3/part-*.parquet
+    <root>/versions/000000000/042.json
 
-Nothing is deleted or overwritten. :meth:`Store.obsolete_folders` lists what the site's clean-up may remove.
-A store takes one writer at a time and any number of readers.
+That file also has the least and greatest click id of each raw folder, so a run opens only those in its span.
+Nothing is overwritten. A store takes one writer at a time and any number of readers.
 """
 
 import json
 import re
-import uuid
-from collections import defaultdict
-from collections.abc import Sequence
+import time
+from collections.abc import Collection, Sequence
+from dataclasses import astuple
 from functools import partial
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickfold import schemas
-from clickfold.runtime import in_parallel
+from clickfold.operators.batches import NO_IDS, IdRange, covering, id_range, scan_click_range
+from clickfold.runtime import in_parallel, local_table
 from clickfold.sources import layout
 from clickfold.sources.files import Files
 from clickfold.sources.tables import Tables, folder_tables
 
-DEFAULT_LABEL = "rows"
-# A written folder is named after its content, a random token and the version that it was written for.
-FOLDER_NAME = re.compile(r"/(?P<label>[^/]+)-[0-9a-f]{32}-v(?P<version>\d+)")
+VERSIONS_PER_FOLDER = 1000
+_VERSION_FILE = re.compile(r"/(\d+)/(\d+)\.json$")
+_PARTITION = re.compile(rf"/(?:{layout.LINK_BUCKET}|{layout.WEEK_NUMBER})=(-?\d+)$")
 
 
 class StoreError(RuntimeError):
     """The store is not in a state in which the job can run safely."""
 
 
-class Store(Tables):
-    """The newest published version of a store, plus the changes made through this object since.
+def partition_of(folder: str) -> int | None:
+    """The link bucket or archive week that a folder holds, or None if it may hold any, as an adopted one can."""
+    match = _PARTITION.search(folder)
+    return int(match[1]) if match else None
+
 
-    ``marks`` holds the few values that a job must publish together with its tables, such as the number of the
-    last micro-batch.
+class Store(Tables):
+    """A published version of a store, by default the newest, plus the changes made through this object since.
+
+    Attributes:
+        marks: The few values that a job must publish with its tables, such as the number of the last micro-batch.
+        stamps: What the last writer of a table vouches for. Any change to the table clears its stamp.
+        id_ranges: The click ids in each folder of a raw table, where they are known.
+        link_buckets: Into how many folders the counters are dealt by link.
+        inputs: The files and folders that the store was started from.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         super().__init__(spark, {}, schemas.CLICKS)
         self.files = Files(spark)
         self.root = self.files.qualified(str(root))
-        self.version = 0
+        self.version = self._newest_version() if version is None else version
+        self.published_at = 0.0
         self.marks: dict[str, Any] = {}
-        if newest := self.files.last_matching(f"{self.root}/versions/*.json"):
-            self._load(json.loads(self.files.read_text(newest)))
+        self.stamps: dict[str, str] = {}
+        self.id_ranges: dict[str, IdRange] = {}
+        self.link_buckets = layout.LINK_BUCKETS
+        self.inputs: list[str] = []
+        if self.version:
+            self._load(json.loads(self.files.read_text(self.version_file(self.version))))
+
+    def version_file(self, version: int) -> str:
+        """Where ``version`` is published. They are filed by the thousand, so two short listings find the newest."""
+        return f"{self.root}/versions/{version // VERSIONS_PER_FOLDER:09d}/{version % VERSIONS_PER_FOLDER:03d}.json"
+
+    def _newest_version(self) -> int:
+        for folder in self.files.last_to_first(f"{self.root}/versions/*"):
+            for path in self.files.last_to_first(f"{folder}/*.json"):
+                thousands, rest = map(int, _VERSION_FILE.search(path).groups())
+                return thousands * VERSIONS_PER_FOLDER + rest
+        return 0
 
     def _load(self, saved: dict[str, Any]) -> None:
-        self.version, self.marks = saved["version"], saved["marks"]
+        def absolute(path: str) -> str:
+            return path if urlsplit(path).scheme else f"{self.root}/{path}"
+
+        self.published_at, self.marks, self.stamps = saved["published_at"], saved["marks"], saved["stamps"]
+        self.link_buckets, self.inputs = saved["link_buckets"], saved["inputs"]
         self.click_schema = StructType.fromJson(saved["click_schema"])
-        for table, paths in saved["paths"].items():
-            self.paths[table] = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in paths]
+        self.paths = {table: list(map(absolute, paths)) for table, paths in saved["paths"].items()}
+        self.id_ranges = {absolute(path): IdRange(*ends) for path, ends in saved["id_ranges"].items()}
 
     def publish(self) -> None:
         """Make all changes visible at once, unless another writer has published in the meantime."""
+        relative = {path: path.removeprefix(f"{self.root}/") for paths in self.paths.values() for path in paths}
         saved = {
-            "version": self.version + 1,
+            "published_at": time.time(),
             "marks": self.marks,
+            "stamps": self.stamps,
+            "link_buckets": self.link_buckets,
+            "inputs": self.inputs,
             "click_schema": self.click_schema.jsonValue(),
-            "paths": {
-                table: [path.removeprefix(f"{self.root}/") for path in paths] for table, paths in self.paths.items()
-            },
+            "paths": {table: [relative[path] for path in paths] for table, paths in self.paths.items()},
+            "id_ranges": {relative[path]: astuple(ids) for path, ids in self.id_ranges.items() if path in relative},
         }
+        overtaken = StoreError(f"another job changed {self.root} during this one; nothing was published")
+        if self._newest_version() != self.version:
+            raise overtaken
         try:
-            self.files.create_text(f"{self.root}/versions/{saved['version']:012d}.json", json.dumps(saved, indent=1))
+            self.files.create_text(self.version_file(self.version + 1), json.dumps(saved, indent=1))
         except FileExistsError as error:
-            raise StoreError(f"another job changed {self.root} during this one; nothing was published") from error
-        self.version += 1
+            raise overtaken from error
+        self.version, self.published_at = self.version + 1, saved["published_at"]
 
     def locations(self, table: str) -> list[str]:
         """The paths of ``table``. One that the jobs keep starts empty; one that they only read must be supplied."""
@@ -97,85 +136,105 @@ class Store(Tables):
         if self.version:
             raise StoreError(f"{self.root} already holds a store")
 
-    def adopt(self, source: Tables, tables: Sequence[str]) -> None:
-        """Start an empty store from existing tables, whose files are shared until a job rewrites them."""
+    def adopt(self, source: Tables, tables: Sequence[str], copy: bool = False) -> None:
+        """Start an empty store from existing tables.
+
+        Without ``copy``, their files are shared until a job rewrites them, and must not change until then.
+        """
         self.require_empty()
+        if isinstance(source, Store):
+            self.link_buckets, self.id_ranges = source.link_buckets, dict(source.id_ranges)
         found = in_parallel(self.spark, *(partial(source.checked_schema, table) for table in tables))
         for table, schema in zip(tables, found):
             if table in schemas.RAW_TABLES:
                 self.accept_columns(schema, table)
             self.paths[table] = [self.files.qualified(path) for path in source.locations(table)]
+            self.inputs += self.paths[table]
+
+        def take_over(table: str) -> None:
             # Columns that live in folder names would be lost once the table has further paths.
-            if any(self.files.last_matching(f"{path}/*=*") for path in self.paths[table]):
+            if copy or any(any(self.files.last_to_first(f"{path}/*=*")) for path in self.paths[table]):
                 self.replace(table, self.read(table))
 
+        in_parallel(self.spark, *(partial(take_over, table) for table in tables))
+
+    def folders(self, table: str, partitions: Collection[int] | None = None, ids: IdRange | None = None) -> list[str]:
+        """The folders of ``table`` that may hold some link buckets or weeks, and some click ids."""
+        return [
+            folder
+            for folder in self.locations(table)
+            if (partitions is None or partition_of(folder) is None or partition_of(folder) in partitions)
+            and (ids is None or self.id_ranges.get(folder, ids) & ids)
+        ]
+
+    def buckets_of(self, links: DataFrame) -> set[int]:
+        """The link buckets of the ``url_id`` in some rows."""
+        return {bucket for (bucket,) in links.select(layout.link_bucket(self.link_buckets)).distinct().collect()}
+
+    def link_locations(self, table: str, url_id: int) -> list[str]:
+        """The folders of one link's bucket."""
+        link = local_table(self.spark, [{"url_id": url_id}], StructType([StructField("url_id", LongType())]))
+        return self.folders(table, set(link.select(layout.link_bucket(self.link_buckets)).first()))
+
+    def read_ids(self, table: str, ids: IdRange, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a raw table in a range of ids. Folders outside the range are not opened."""
+        return scan_click_range(self.scan(table, self.folders(table, partitions, ids)), ids)
+
+    def queued_ids(self) -> IdRange:
+        """The least and greatest id in the queue. Only adopted folders are read for this, and only once."""
+        folders = self.locations("click_queue")
+        if unknown := [folder for folder in folders if folder not in self.id_ranges]:
+            self.id_ranges |= dict.fromkeys(unknown, id_range(self.scan("click_queue", unknown)))
+        return covering(self.id_ranges[folder] for folder in folders)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``."""
-        self.paths[table] = [self._write(table, rows)]
+        self.swap(table, self.paths.get(table, []), rows)
 
-    def append(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
-        """Add ``rows`` to ``table``, in a folder whose name starts with ``label``, and return them as written."""
-        folder = self._write(table, rows, label)
-        self.paths[table] = [*self.locations(table), folder]
-        return self._scan([folder], self.checked_schema(table))
+    def append(self, table: str, rows: DataFrame, ids: IdRange | None = None) -> DataFrame:
+        """Add ``rows`` to ``table``, and return them as written. See :meth:`swap` for ``ids``."""
+        return self.scan(table, self.swap(table, [], rows, ids))
 
-    def discard(self, table: str, unwanted: Column) -> None:
-        """Take the ``unwanted`` rows out of a raw click table, rewriting only files that also hold wanted ones.
+    def swap(self, table: str, old: Collection[str], rows: DataFrame | None, ids: IdRange | None = None) -> list[str]:
+        """Put ``rows``, if any, in the place of the folders ``old``, and return their folders.
 
-        Clicks arrive in id order and are archived week by week, so a purge or rotation rewrites almost nothing.
-        Files that prove to be in another order are put into that one, or every later purge would rewrite them too.
+        Counters are written by link bucket and the archive by week. Clicks that are known to lie within ``ids`` are
+        written in blocks of that range.
         """
-        if not self.locations(table):
-            return
-        rows, unwanted = self.read(table), unwanted.eqNullSafe(True)
-        by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
-        files = by_file.agg(F.bool_or(unwanted).alias("touched"), F.bool_and(unwanted).alias("emptied")).collect()
-        untouched = [unquote(file.path) for file in files if not file.touched]
-        intact = set(self.locations(table)) - {_folder_of(unquote(file.path)) for file in files if file.touched}
-        kept = sorted({_folder_of(path) if _folder_of(path) in intact else path for path in untouched})
-        if mixed := [unquote(file.path) for file in files if file.touched and not file.emptied]:
-            survivors = self._scan(mixed, rows.schema).where(~unwanted)
-            kept.append(self._write(table, survivors.repartitionByRange("click_id") if len(mixed) > 1 else survivors))
-        self.paths[table] = kept
+        new, old = [] if rows is None else self._write(table, rows, ids), set(old)
+        self.paths[table] = [folder for folder in self.paths.get(table, []) if folder not in old] + new
+        self.stamps.pop(table, None)
+        return new
 
     def pack(self, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> None:
-        """Rewrite the small files of ``table`` into few large ones. Archive weeks stay apart and large files stay."""
-        kept, small = [], defaultdict(list)
-        for path in self.locations(table):
-            if self.files.mean_file_size(path) >= target_bytes / 4:
-                kept.append(path)
-            else:
-                small[match["label"] if (match := FOLDER_NAME.search(path)) else DEFAULT_LABEL].append(path)
-        for label, paths in small.items():
-            rows, size = self._scan(paths, self.checked_schema(table)), sum(map(self.files.size, paths))
-            kept.append(self._write(table, layout.pack(rows, size, target_bytes), label))
-        self.paths[table] = kept
-
-    def size(self, table: str) -> int:
-        """Bytes that ``table`` takes."""
-        return sum(self.files.size(path) for path in self.locations(table))
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of this store that its present version does not use: superseded, purged or left by failed runs.
-
-        Folders written for the next version are left out, since a run may be in progress.
-        """
-        paths = [path for table_paths in self.paths.values() for path in table_paths]
-        used = {*paths, *map(_folder_of, paths)}
-        unused = (FOLDER_NAME.search(path) for path in self.files.matching(f"{self.root}/*/*-v*") if path not in used)
-        return [match.string for match in unused if match and int(match["version"]) <= self.version]
-
-    def _write(self, table: str, rows: DataFrame, label: str = DEFAULT_LABEL) -> str:
-        folder = f"{self.root}/{table}/{label}-{uuid.uuid4().hex}-v{self.version + 1}"
-        if key := schemas.COUNTER_KEYS.get(table):
-            # Sorting by grain or dimension, then link, lets reports skip pages and costs no shuffle.
-            rows = rows.sortWithinPartitions(key[1], "url_id")
-        rows.to(self.checked_schema(table)).write.parquet(folder)
-        return folder
-
-
-def _folder_of(path: str) -> str:
-    return path.rpartition("/")[0]
+        """Rewrite the small files of ``table`` into few large ones. Buckets and weeks stay apart; large files stay."""
+        if small := [path for path in self.locations(table) if self.files.mean_file_size(path) < target_bytes / 4]:
+            size = sum(map(self.files.size, small))
+            self.swap(table, small, layout.pack(self.scan(table, small), size, target_bytes))
+
+    def _write(self, table: str, rows: DataFrame, ids: IdRange | None) -> list[str]:
+        folder = self.files.new_folder(f"{self.root}/{table}", f"v{self.version + 1}")
+        rows, levels = layout.partitioned(rows.to(self.checked_schema(table)), table, self.link_buckets, ids)
+        rows.write.partitionBy(*levels).parquet(folder)
+        if table in schemas.RAW_TABLES:
+            written = self._measure(folder, levels)
+        else:
+            written = self.files.matching(f"{folder}/*=*") if levels else [folder]
+        if not written:
+            self.files.remove_own(folder)
+        return written
+
+    def _measure(self, folder: str, levels: Sequence[str]) -> list[str]:
+        """Note the ids in a new raw folder, or in each of its few partitions, and list those that have rows."""
+        schema = StructType([StructField(name, LongType()) for name in ("click_id", *levels)])
+        groups = self.spark.read.schema(schema).parquet(folder).groupBy(*levels)
+        found = {}
+        for *values, rows, lo, hi in groups.agg(F.count("*"), F.min("click_id"), F.max("click_id")).collect():
+            if rows:
+                path = "/".join([folder, *(f"{level}={value}" for level, value in zip(levels, values))])
+                found[path] = NO_IDS if lo is None else IdRange(lo, hi)
+        self.id_ranges.update(found)
+        return sorted(found)
 
 
 def open_store(spark: SparkSession, root: str) -> Store:

@@ -27,7 +27,21 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """The declared columns of ``table``. A table without files is empty."""
-        return self._scan(self.locations(table), schemas.table_schema(table, self.click_schema))
+        return self.scan(table, self.locations(table))
+
+    def scan(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """:meth:`read` for just some of the table's ``paths``."""
+        return self._scan(paths, schemas.table_schema(table, self.click_schema))
+
+    def read_only(self, table: str, url_id: int | None = None, owner_id: int | None = None) -> DataFrame:
+        """The rows of ``table`` with this link and this owner, as far as either is given."""
+        rows = self.read(table) if url_id is None else self.scan(table, self.link_locations(table, url_id))
+        wanted = {"url_id": url_id, "owner_id": owner_id}
+        return reduce(DataFrame.where, (F.col(name) == one for name, one in wanted.items() if one is not None), rows)
+
+    def link_locations(self, table: str, url_id: int) -> list[str]:
+        """The :meth:`locations` that may hold rows of one link."""
+        return self.locations(table)
 
     def read_whole(self, table: str) -> DataFrame:
         """A raw click table with all its columns: the declared ones in their declared types, then any others."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clickfold.operators.batches import id_range, purge_raw_processed
+from clickfold.operators.batches import id_range
 from clickfold.operators.run_log import log_position
 from clickfold.plans.compaction import STREAM_FLOOR
 from clickfold.plans.fold import Fold
@@ -30,13 +30,14 @@ def start_compaction(
     """Fold each micro-batch of ``clicks`` into the counters and dictionaries at ``root``, and log it.
 
     The store may be new or may come from scheduled runs. Clicks up to its checkpoint at the time of the takeover
-    are skipped. Later checkpoints filter nothing, because a stream need not arrive in id order.
+    are skipped. Later checkpoints filter nothing, because a stream need not arrive in id order. Clicks without an id
+    are quarantined, as they are when files are loaded.
     """
     store = Store(clicks.sparkSession, root)
     store.accept_columns(clicks.schema)
     if STREAM_FLOOR not in store.marks:
         checkpoint = log_position(store.read("run_log")).checkpoint
-        if not purge_raw_processed(store.read("click_queue"), checkpoint).isEmpty():
+        if store.queued_ids().hi > checkpoint:
             raise StoreError(f"{root} has queued clicks that the stream would pass over; catch up first")
         store.marks[STREAM_FLOOR] = checkpoint
     store.publish()
@@ -46,14 +47,15 @@ def start_compaction(
         with cached(batch):
             log = current.read("run_log")
             position, ids = in_parallel(current.spark, partial(log_position, log), partial(id_range, batch))
+            has_rows = ids or not batch.isEmpty()
             in_parallel(
                 current.spark,
-                partial(fold.count, batch) if ids else fold.expire,
-                partial(fold.keep_copies, batch if ids else None),
+                partial(fold.count, batch) if has_rows else fold.expire,
+                partial(fold.keep_copies, batch if has_rows else None),
                 partial(fold.log, position, ids.hi),
             )
 
-    new_clicks = purge_raw_processed(clicks, store.marks[STREAM_FLOOR])
+    new_clicks = clicks.where(f"click_id > {store.marks[STREAM_FLOOR]}L OR click_id IS NULL")
     return into_store(new_clicks, root, "compaction", fold_batch, interval, after_batch)
 
 

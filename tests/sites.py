@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,7 +46,7 @@ def write_file(path: Path, table: str, rows) -> str:
 
 def write_site(folder: Path, **tables) -> str:
     """Write a plain folder of all tables; those not given are empty."""
-    for table in (*schemas.STORE_TABLES, "click_history", "short_links"):
+    for table in (*schemas.STORE_TABLES, *schemas.SUPPLIED_TABLES):
         write_file(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
@@ -152,8 +153,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         for row in _awkward_clicks(draw, [*draw.sample(range(1, 90), 40), *gap_ends, *queued[:9]])
     ]
     checkpoints = [0, 30, 30, 60, FIRST_QUEUED, CHECKPOINT, CHECKPOINT - 1000]
+    history = [*_awkward_clicks(draw, draw.sample(range(1, 900_000), 700)), *flood]
+    arriving = [row["click_id"] for row in (*history[20:], *history[::9])] + [0]
     return {
-        "click_history": [*_awkward_clicks(draw, draw.sample(range(1, 900_000), 700)), *flood],
+        "click_history": history,
+        "click_arrivals": list(zip(arriving, cycle([None, *MOMENTS]))),
         "click_queue": _awkward_clicks(draw, queued),
         "click_archive": [*archive, *archive[::3]],
         **_awkward_counters(draw),

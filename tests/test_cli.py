@@ -30,9 +30,17 @@ def test_backfill_load_compact_and_report(spark, tmp_path, capsys):
     run("query", "link_stats_page", root, *CLOCK, "--out", tmp_path / "page")
     assert list(rows_of(spark.read.parquet(str(tmp_path / "page")))) == [(1, 3, 3, "Otter", "Plan", "Peru", "")]
 
+    run("lookup", root, "--link", 1, "--out", tmp_path / "found")
+    assert rows_of(spark.read.parquet(str(tmp_path / "found")), "clicks") == {(3,): 7}
+    run("changes", root, tmp_path / "changes", "--since", store.version)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/changes/time_counts.parquet"), "new_clicks") == {(3,): 3}
+
     capsys.readouterr()
-    run("obsolete", root)
+    run("obsolete", root, "--grace", 0)
     assert f"{root}/time_counts/" in capsys.readouterr().out
+    run("compact", root, *CLOCK, "--reclaim", 0)
+    run("obsolete", root, "--grace", 0)
+    assert capsys.readouterr().out == ""
 
 
 def test_release_counts_what_a_backfill_set_aside(spark, tmp_path):
@@ -47,7 +55,7 @@ def test_release_counts_what_a_backfill_set_aside(spark, tmp_path):
 def test_adopt_and_repair(spark, tmp_path, awkward_site):
     run("adopt", tmp_path, awkward_site)
     before = counts_in(Store(spark, str(tmp_path)))
-    for command in ("repair", "vacuum", "restore", "pack"):
+    for command in ("repair", "vacuum", "restore", "pack", "rebucket", "usage"):
         run(command, tmp_path)
     assert counts_in(Store(spark, str(tmp_path))) == before
 

@@ -14,10 +14,13 @@ from clickfold.operators.batches import IdRange
 from clickfold.plans import fold
 from clickfold.plans.backfill import TotalsError, backfill
 from clickfold.plans.compaction import catch_up, compact
+from clickfold.plans.consolidation import absorb
 from clickfold.plans.fold import Stopped, stop_before
 from clickfold.plans.ingest import enqueue
 from clickfold.schemas import COUNTER_KEYS, STORE_TABLES, TIME_KEY, SchemaError
 from clickfold.settings import MANUAL, SCHEDULED
+from clickfold.sources import layout
+from clickfold.sources.files import parent_of
 from clickfold.sources.store import Store, StoreError
 from tests import sites
 from tests.sites import NOW, click, counts_in, frame, ids_in, make_store, reopened, rows_of, write_file
@@ -200,20 +203,62 @@ def test_appended_increments_give_the_same_counters_as_rewrites(spark, tmp_path)
     rewritten, appended = (make_store(spark, tmp_path / name, **tables) for name in ("rewritten", "appended"))
     for _ in range(3):
         compact(spark, rewritten.root, NOW, replace(SCHEDULED, span=90_000))
-        compact(spark, appended.root, NOW, replace(SCHEDULED, span=90_000, rewrite_bytes=0))
+        compact(spark, appended.root, NOW, replace(SCHEDULED, span=90_000, append_increments=True))
 
     for table, key in COUNTER_KEYS.items():
-        assert len(reopened(appended).paths[table]) == 3
+        assert len(set(map(parent_of, reopened(appended).paths[table]))) == 3
         summed = rollups.sum_counts(reopened(appended).read(table), key)
         assert rows_of(summed) == rows_of(reopened(rewritten).read(table), *summed.columns)
 
-    compact(spark, appended.root, NOW + timedelta(days=1), replace(SCHEDULED, rewrite_bytes=0))
+    compact(spark, appended.root, NOW + timedelta(days=1), replace(SCHEDULED, append_increments=True))
     assert set(rows_of(reopened(appended).read("time_counts"), *TIME_KEY).values()) == {1}
 
 
-def test_a_large_dictionary_only_gains_its_new_entries(spark, store):
+@pytest.mark.parametrize("append_increments", [False, True])
+def test_after_another_writer_a_run_leaves_one_row_per_key_and_nothing_expired(spark, tmp_path, append_increments):
+    ours = make_store(spark, tmp_path / "ours", click_queue=[click(1), click(2)])
+    imported = [(10, 1, 3, date(2024, 1, 1), 5), (20, 2, 2, date(2020, 1, 1), 7)]
+    policy = replace(SCHEDULED, span=1, append_increments=append_increments)
+    compact(spark, ours.root, NOW, policy)
+    absorb(reopened(ours), make_store(spark, tmp_path / "theirs", time_counts=imported))
+    compact(spark, ours.root, NOW, policy)
+
+    expected = [(10, 1, 1, NOW.date(), 2), (10, 1, 2, date(2024, 3, 1), 2), (10, 1, 3, date(2024, 1, 1), 7)]
+    assert rows_of(reopened(ours).read("time_counts")) == Counter(expected)
+    assert rows_of(reopened(ours).read("dimension_counts"), "url_id", "value_id", "clicks") == {(1, 1, 2): 4}
+
+
+def test_a_run_leaves_the_buckets_of_other_links_alone(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[click(n, url_id=n % 40) for n in range(1, 42)])
+    compact(spark, store.root, NOW, up_to=40)
+    before = reopened(store)
+    compact(spark, store.root, NOW)
+    for table in COUNTER_KEYS:
+        assert len(set(before.paths[table]) - set(reopened(store).paths[table])) == 1 < len(before.paths[table])
+    assert rows_of(reopened(store).read("time_counts"), "clicks") == {(1,): 3 * 39, (2,): 3}
+
+
+def test_a_bounded_run_opens_no_queued_file_outside_its_span(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_BLOCK_IDS", 10)
+    store = Store(spark, str(tmp_path))
+    enqueue(store, frame(spark, "click_queue", [click(n) for n in range(1, 201)]))
+    store.publish()
+    later = [file for file in tmp_path.glob("click_queue/*/*/*.parquet") if int(file.parent.name.split("=")[1]) >= 2]
+    assert len(later) >= 18
+    # Damaged on purpose for this test: reading any of them would fail.
+    for file in later:
+        file.write_bytes(b"not Parquet")
+
+    report = compact(spark, store.root, NOW, replace(SCHEDULED, span=15))
+    assert (report.queued, report.counted, report.purged) == (IdRange(1, 200), IdRange(1, 15), IdRange(1, 15))
+    assert counts_in(store)[1, "year", "2024-01-01"] == 15
+    assert reopened(store).queued_ids() == IdRange(16, 200)
+    assert ".parquet" not in store.files.read_text(store.version_file(reopened(store).version))
+
+
+def test_after_the_first_run_of_a_day_a_dictionary_only_gains_its_new_entries(spark, store, as_if_huge):
     for _ in range(2):
-        compact(spark, store.root, NOW, replace(SCHEDULED, span=5, rewrite_bytes=0))
+        compact(spark, store.root, NOW, replace(SCHEDULED, span=5))
     assert len(reopened(store).paths["dict_referrer"]) == 2
     assert counts_in(store) == AFTER_THE_RUN
 

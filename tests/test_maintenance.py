@@ -8,6 +8,7 @@ from clickfold.plans import maintenance
 from clickfold.plans.compaction import compact
 from clickfold.plans.consolidation import absorb
 from clickfold.plans.fold import Fold
+from clickfold.queries.dimensions import extend_dictionary
 from clickfold.reports.audits import audit_time_counts
 from clickfold.settings import SCHEDULED
 from clickfold.sources.store import StoreError
@@ -50,8 +51,9 @@ def test_the_id_of_a_vacuumed_entry_is_not_given_to_another_value(spark, tmp_pat
 def test_later_runs_still_avoid_the_id_of_an_orphaned_counter(spark, tmp_path):
     tables = {"dict_os": [(1, "Plan")], "dimension_counts": [(8, 1, "os", 7, 4)]}
     store = make_store(spark, tmp_path, **tables, click_queue=[click(1, os=None), click(2, os="Later")])
-    compact(spark, store.root, NOW, up_to=1)
-    compact(spark, store.root, NOW)
+    for last_id in (1, 2):
+        assert ("os", 8, "Later") in rows_of(extend_dictionary(spark, store.root))
+        compact(spark, store.root, NOW, up_to=last_id)
     assert published(store, "dict_os") == [(1, "Plan"), (8, "Later")]
 
 
@@ -97,6 +99,16 @@ def test_deleted_links_leave_every_table_but_expired_and_unknown_ones_stay(spark
     assert published(store, "dimension_counts", "url_id") == [(1,)]
 
 
+def test_dropping_links_keeps_weeks_apart_and_skips_tables_without_them(spark, tmp_path):
+    archived = [{**click(n, url_id=n % 2), "archive_week": 2827 + n // 2, "slot": "any"} for n in range(4)]
+    store = make_store(spark, tmp_path, click_archive=archived, click_queue=[click(9)])
+    queue = store.paths["click_queue"]
+    maintenance.drop_deleted_links(store, frame(spark, "short_links", [(1, 8, None)]))
+    weeks = [rows_of(spark.read.parquet(path), "archive_week", "click_id") for path in store.paths["click_archive"]]
+    assert weeks == [{(2827, 1): 1}, {(2828, 3): 1}]
+    assert store.paths["click_queue"] == queue
+
+
 def test_retracting_a_week_undoes_its_runs_once(spark, tmp_path):
     store = make_store(
         spark,
@@ -114,7 +126,7 @@ def test_retracting_a_week_undoes_its_runs_once(spark, tmp_path):
         maintenance.retract_week(reopened(store), 2828)
 
 
-def test_restored_clicks_are_not_counted_again(spark, tmp_path):
+def test_restored_clicks_are_neither_counted_nor_copied_again(spark, tmp_path):
     store = make_store(spark, tmp_path, click_queue=[click(1), click(2, None), click(9)])
     compact(spark, store.root, NOW, up_to=2)
     for _ in range(2):
@@ -122,6 +134,12 @@ def test_restored_clicks_are_not_counted_again(spark, tmp_path):
         assert rows_of(reopened(store).read("click_queue")) == rows_of(store.read("click_queue"))
     compact(spark, store.root, NOW)
     assert counts_in(store)[1, "year", "2024-01-01"] == 2
+    assert ids_in(store, "click_archive") == ids_in(store, "safety_copy") == [1, 2, 9]
+
+    maintenance.restore_raw_clicks(reopened(store))
+    compact(spark, store.root, NOW + timedelta(weeks=1))
+    assert rows_of(reopened(store).read("click_archive"), "archive_week") == {(2828,): 3, (2829,): 3}
+    assert ids_in(store, "safety_copy") == [1, 2, 9]
 
 
 def test_packing_leaves_one_file_with_the_same_rows(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from clickfold.operators import archive, batches, dictionaries, merges, retention, run_log
 from clickfold.operators.batches import NO_IDS, IdRange
 from clickfold.operators.clicks import conform_clicks, uncountable
+from clickfold.reports.raw import late_clicks
 from clickfold.schemas import TIME_KEY, SchemaError
 from clickfold.settings import RunPolicy
 from tests.sites import NOW, click, frame, rows_of
@@ -124,3 +125,15 @@ def test_conforming_widens_renames_and_cuts_once(spark):
 def test_conforming_refuses_a_table_without_a_needed_column(spark):
     with pytest.raises(SchemaError, match="owner_id, os"):
         conform_clicks(frame(spark, "click_queue", []).drop("owner_id", "os"))
+
+
+@pytest.mark.parametrize(("per_day", "days"), [(10, 365), (100, 365), (100_000, 32)])
+def test_just_the_planted_clicks_are_late_at_any_rate_of_traffic(spark, per_day, days):
+    arrivals = spark.range(per_day * days).selectExpr(
+        "id AS click_id", f"TIMESTAMP_NTZ '2023-01-01 12:00' + make_dt_interval(id DIV {per_day}) AS arrived_at"
+    )
+    delay = "CASE click_id WHEN 3 THEN 30 WHEN 4 THEN 31 WHEN 5 THEN 63 ELSE 0 END"
+    clicks = arrivals.selectExpr("click_id", f"arrived_at - make_dt_interval({delay}) AS clicked_at")
+    first, *later = sorted(rows_of(late_clicks(clicks, arrivals)))
+    assert first == (date(2023, 1, 1), 31 * per_day, 2, 1, 63)
+    assert [row[2:] for row in later] == [(0, 0, 0)] * (days // 32)

@@ -11,6 +11,8 @@ from clickfold.runtime import in_parallel
 from tests.comparison import assert_matches_sql
 
 EXACT = {name: query for name, query in all_queries().items() if query.__module__ != estimates.__name__}
+# It reports the sizes of files too, and is compared with SQL for its other columns beside the tests of reclaiming.
+del EXACT["reclaim_space"]
 
 # The queries that take another path once a lookup table or an ordering no longer fits one executor.
 SIZE_DEPENDENT = [

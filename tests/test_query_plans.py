@@ -3,15 +3,22 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from clickfold.models import bots
 from clickfold.operators import dictionaries, joins
-from clickfold.queries import dimensions, periods, reports
-from clickfold.queries.inputs import counted_history
+from clickfold.plans.compaction import compact
+from clickfold.queries import dimensions, estimates, jobs, periods, reports
+from clickfold.queries.inputs import counted_history, working_store
 from clickfold.reports import raw
+from clickfold.reports.counters import look_up_counters
+from clickfold.runtime import staged
+from clickfold.schemas import STORE_TABLES
 from clickfold.sources.store import open_tables
-from tests.sites import rows_of
+from tests.sites import NOW, click, frame, reopened, rows_of
 
 
 def plan_of(rows) -> str:
@@ -38,7 +45,8 @@ def test_the_checkpoint_and_retention_reach_the_scan(spark, awkward_site):
 
 def test_dimensions_are_counted_by_hashing_and_folded_only_afterwards(spark, awkward_site):
     ids = dictionaries.dictionary_index(open_tables(spark, awkward_site).dictionary(["os"]))
-    plan = plan_of(dictionaries.dimension_deltas(counted_history(spark, awkward_site), ids, {"os": 4}))
+    tallies = dictionaries.link_spellings(counted_history(spark, awkward_site))
+    plan = plan_of(dictionaries.dimension_deltas(tallies, ids, {"os": 4}))
     before_the_first_shuffle = re.split(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)[0]
     assert "click_history" in before_the_first_shuffle and "partial_count" in before_the_first_shuffle
     assert "translate" not in before_the_first_shuffle
@@ -47,12 +55,67 @@ def test_dimensions_are_counted_by_hashing_and_folded_only_afterwards(spark, awk
 
 def test_a_large_referrer_dictionary_does_not_stop_the_others_from_being_broadcast(spark, awkward_site, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
-    clicks, dictionary = counted_history(spark, awkward_site), open_tables(spark, awkward_site).dictionary()
+    tallies = staged(dictionaries.link_spellings(counted_history(spark, awkward_site)))
+    dictionary = open_tables(spark, awkward_site).dictionary()
     ids, sizes = dictionaries.dictionary_index(dictionary), dictionaries.dimension_sizes(dictionary)
-    split = dictionaries.dimension_deltas(clicks, ids, {**sizes, "referrer": 21})
-    for columns in ("browser:string,os:string,country:string", "referrer:string"):
-        assert f"clicked_at:timestamp_ntz,{columns}>" in plan_of(split)
-    assert rows_of(split) == rows_of(dictionaries.dimension_deltas(clicks, ids, sizes))
+    split = dictionaries.dimension_deltas(tallies, ids, {**sizes, "referrer": 21})
+    for pushed in ("In(dimension, [browser,country,os])", "EqualTo(dimension,referrer)"):
+        assert pushed in plan_of(split)
+    assert rows_of(split) == rows_of(dictionaries.dimension_deltas(tallies, ids, sizes))
+
+
+def scans_of(spark, table: str, job) -> int:
+    """How often the final plans of all that ``job`` runs scan the file ``table``."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [found.apply(place) for place in range(found.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    job().write.format("noop").mode("append").save()
+    scans = 0
+    for plan in (e.physicalPlanDescription() for e in executions() if e.executionId() not in earlier):
+        scans += len(re.findall(rf"^Location: .*{table}", plan, re.MULTILINE))
+    return scans
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans"),
+    [
+        (jobs.backfill, 4),
+        (dimensions.clicks_by_dimension, 1),
+        (dimensions.clicks_by_referrer, 1),
+        (reports.dimension_crosstab, 1),
+        (estimates.score_bot_traffic, 1),
+    ],
+)
+def test_the_history_is_scanned_no_more_often_than_need_be(spark, awkward_site, query, most_scans):
+    assert 0 < scans_of(spark, "click_history", lambda: query(spark, awkward_site)) <= most_scans
+
+
+def test_one_link_is_read_from_one_bucket_and_an_owner_reaches_the_scan(spark, awkward_site):
+    store = working_store(spark, awkward_site, STORE_TABLES)
+    compact(spark, store.root, NOW)
+    page, everyone = reports.link_stats_page(spark, store.root, url_id=5), reports.link_stats_page(spark, store.root)
+    assert rows_of(page) == rows_of(everyone.where("url_id = 5"))
+    buckets = [set(re.findall(r"link_bucket=\d+", " ".join(rows.inputFiles()))) for rows in (page, everyone)]
+    assert len(buckets[0]) == 1 < len(buckets[1])
+
+    assert plan_of(look_up_counters(reopened(store), owner_id=12)).count("EqualTo(owner_id,12)") == 2
+    assert look_up_counters(reopened(store), url_id=-1).isEmpty()
+    for path in reopened(store).read("time_counts").inputFiles():
+        order = list(zip(*pq.read_table(path, columns=["grain", "owner_id"], partitioning=None).to_pydict().values()))
+        assert order == sorted(order)
+
+
+def test_without_broadcasts_only_probable_matches_go_through_a_join(spark, as_if_huge):
+    rows, unwanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    with patch.object(joins, "salted_lookup", wraps=joins.salted_lookup) as join:
+        assert joins.anti_lookup(rows, unwanted, ["id"], 200).count() == 19_800
+        clicks = [click(n, visitor="flooder" if n < 20 else f"v{n}") for n in range(2000)]
+        assert rows_of(bots.score_bot_traffic(frame(spark, "click_history", clicks)), "suspect_clicks") == {(20,): 2}
+    assert join.call_count == 3 and all(call.args[0].count() <= 210 for call in join.call_args_list)
 
 
 @pytest.mark.parametrize(("length", "salted"), [(10, False), (5000, True)])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from clickfold.plans.compaction import PURGE_DUE, finish_purge
 from clickfold.plans.ingest import enqueue, load_dump, load_parquet, migrate_raw_clicks
 from clickfold.sources import layout
 from clickfold.sources.dumps import parse_dump, write_dump
@@ -32,42 +33,42 @@ def test_changes_are_invisible_until_published_and_old_readers_keep_their_versio
         reader.publish()
 
 
-def test_discarding_rewrites_only_the_file_that_straddles_the_limit(spark, tmp_path):
+def purge(store: Store, last_id: int) -> None:
+    store.marks[PURGE_DUE] = last_id
+    finish_purge(store)
+
+
+def test_an_adopted_queue_in_any_order_is_rewritten_by_its_first_purge_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_BLOCK_IDS", 20)
     folder = tmp_path / "a b%20é+c"
-    files = [write_file(folder / f"{lo}.parquet", "click_queue", [click(lo), click(lo + 1)]) for lo in (1, 3, 5)]
+    files = [write_file(folder / f"{n}.parquet", "click_queue", map(click, range(n, 100, 3))) for n in range(3)]
     store = Store(spark, str(tmp_path / "st ore%"))
     store.adopt(Tables(spark, {"click_queue": [str(folder)]}), ["click_queue"])
-    for limit, remaining in ((3, [4, 5, 6]), (4, [5, 6])):
-        store.discard("click_queue", F.col("click_id") <= limit)
-        store.publish()
-        assert ids_in(store, "click_queue") == remaining
-    assert store.paths["click_queue"] == [f"file:{files[2]}"]
+    purge(store, 19)
+    blocks = set(store.paths["click_queue"])
+    assert ids_in(store, "click_queue") == list(range(20, 100)) and len(blocks) == 4
+    purge(store, 44)
+    assert ids_in(store, "click_queue") == list(range(45, 100)) and len(blocks & set(store.paths["click_queue"])) == 2
     assert all(Path(file).exists() for file in files)
 
 
-def test_a_shuffled_queue_is_rewritten_by_its_first_purge_only(spark, tmp_path, as_if_huge):
-    store = make_store(spark, tmp_path, click_queue=[])
-    store.replace("click_queue", frame(spark, "click_queue", [click(n) for n in range(100)]).repartition(4))
-    store.discard("click_queue", F.col("click_id") < 20)
-    ordered = set(store.read("click_queue").inputFiles())
-    store.discard("click_queue", F.col("click_id") < 25)
+def test_ids_of_any_spread_take_a_bounded_number_of_folders(spark, tmp_path):
+    store, ids = Store(spark, str(tmp_path)), [*range(1, 2**63, 2**56), 2**63 - 1]
+    enqueue(store, frame(spark, "click_queue", map(click, ids)))
     store.publish()
-    assert len(ordered - set(store.read("click_queue").inputFiles())) == 1 < len(ordered)
-    assert ids_in(store, "click_queue") == list(range(25, 100))
-
-
-def test_obsolete_folders_are_those_neither_in_use_nor_being_written(spark, tmp_path):
-    store, rows = make_store(spark, tmp_path, click_queue=[]), frame(spark, "click_queue", [click(1)])
-    store.replace("click_queue", rows)
-    superseded = store.paths["click_queue"]
-    store.replace("click_queue", rows.union(frame(spark, "click_queue", [click(2)])).repartitionByRange(2, "click_id"))
-    whole = store.paths["click_queue"]
-    store.discard("click_queue", F.col("click_id") < 1)
-    assert store.paths["click_queue"] == whole
-    store.discard("click_queue", F.col("click_id") < 2)
-    store.publish()
-    store.append("safety_copy", rows)
-    assert reopened(store).obsolete_folders() == superseded
+    assert ids_in(store, "click_queue") == ids and len(store.paths["click_queue"]) == layout.ID_BLOCKS
+
+
+def test_the_newest_version_is_found_across_folders_and_empty_appends_leave_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickfold.sources.store.VERSIONS_PER_FOLDER", 2)
+    store = Store(spark, str(tmp_path))
+    for version in range(1, 6):
+        store.publish()
+        assert reopened(store).version == version
+    (tmp_path / "versions" / "000000003").mkdir()
+    assert reopened(store).version == 5
+    store.append("quarantine", frame(spark, "quarantine", []))
+    assert store.paths["quarantine"] == list((tmp_path / "quarantine").iterdir()) == []
 
 
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
@@ -84,8 +85,8 @@ def test_adopting_a_partitioned_archive_keeps_its_weeks(spark, tmp_path):
     layout.write_table(rows, str(tmp_path / "click_archive.parquet"), ["archive_week"])
     store = Store(spark, str(tmp_path / "store"))
     store.adopt(open_tables(spark, str(tmp_path)), ["click_archive"])
-    store.discard("click_archive", F.col("archive_week") < 2)
-    assert rows_of(store.read("click_archive")) == rows_of(rows.where("click_id = 3"))
+    assert rows_of(store.read("click_archive")) == rows_of(rows)
+    assert rows_of(spark.read.parquet(*store.folders("click_archive", [3]))) == rows_of(rows.where("click_id = 3"))
 
 
 def test_no_existing_folder_is_overwritten(spark, tmp_path):
@@ -145,8 +146,8 @@ def test_a_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path):
     dump.mkdir()
     (dump / "first.txt").write_bytes(b"\n".join([dump_line(), *damaged, dump_line("2", url_id="\\N")]))
 
-    for _ in range(2):
-        store = load_dump(spark, str(dump), root)
+    for folder in (dump, dump, shutil.copytree(dump, tmp_path / "same files elsewhere")):
+        store = load_dump(spark, str(folder), root)
         assert list(rows_of(store.read("click_queue"), "click_id", "os", "country").elements()) == [(1, None, "")]
         assert rows_of(store.read("quarantine"), "defect") == {("unreadable",): len(damaged), ("no_link",): 1}
     assert ("3\t1\tcut short",) in rows_of(store.read("quarantine"), "raw_line")
@@ -165,9 +166,10 @@ def test_a_parquet_load_takes_a_new_file_however_old_its_date(spark, tmp_path):
 
 def test_clicks_that_no_run_would_count_are_quarantined_on_arrival(spark, tmp_path):
     store = make_store(spark, tmp_path, run_log=[(1, 10, sites.NOW, 0)])
-    enqueue(store, frame(spark, "click_queue", [click(10), click(11), click(None)]))
-    assert list(rows_of(store.read("click_queue"), "click_id")) == [(11,)]
-    assert set(rows_of(store.read("quarantine"), "click_id", "defect")) == {(10, "behind_checkpoint"), (None, "no_id")}
+    for _ in range(2):
+        enqueue(store, frame(spark, "click_queue", [click(10), click(11), click(None), click(None, os="Other")]))
+    assert rows_of(store.read("click_queue"), "click_id") == {(11,): 1}
+    assert rows_of(store.read("quarantine"), "click_id", "defect") == {(10, "behind_checkpoint"): 1, (None, "no_id"): 2}
 
 
 def test_a_store_without_links_does_not_pass_for_a_site_without_links(spark, tmp_path):

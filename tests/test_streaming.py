@@ -49,7 +49,7 @@ def test_a_stream_takes_over_and_counts_a_redelivered_batch_once(spark, tmp_path
     with pytest.raises(StreamingQueryException, match="crashed"):
         start_compaction(feed.deliver(*first), store.root, lambda: NOW, after_batch=crash).awaitTermination()
     first_ids = set(rows_of(reopened(store).dictionary()))
-    policy = replace(STREAMING, archive=True, rewrite_bytes=0)
+    policy = replace(STREAMING, archive=True, append_increments=True)
     start_compaction(feed.deliver(*second), store.root, lambda: NOW, policy).awaitTermination()
 
     assert counts_in(store) == counts_in(scheduled)
@@ -58,6 +58,14 @@ def test_a_stream_takes_over_and_counts_a_redelivered_batch_once(spark, tmp_path
     assert sorted(rows_of(reopened(store).read("run_log"), "run_id", "last_click_id")) == [(1, 10), (2, 31), (3, 31)]
 
 
+def test_a_streamed_click_without_an_id_is_quarantined(spark, tmp_path, feed):
+    store = Store(spark, str(tmp_path / "store"))
+    feed.deliver(click(1), click(None))
+    start_compaction(feed.deliver(click(None, url_id=2)), store.root, lambda: NOW).awaitTermination()
+    assert rows_of(reopened(store).read("quarantine"), "url_id", "defect") == {(1, "no_id"): 1, (2, "no_id"): 1}
+    assert set(counts_in(store).values()) == {1}
+
+
 def test_scheduled_runs_wait_until_the_stream_hands_the_store_back(spark, tmp_path, feed):
     store = make_store(spark, tmp_path, click_queue=[])
     start_compaction(feed.stream, store.root).awaitTermination()
@@ -78,7 +86,7 @@ def test_the_archive_stream_resumes_and_rotates_with_the_clock(spark, tmp_path,
         start_archiving(feed.deliver(click(1, None)), store.root, lambda: NOW, after_batch=crash).awaitTermination()
     start_archiving(feed.deliver(click(2)), store.root, lambda: NOW + timedelta(weeks=1)).awaitTermination()
     assert ids_in(store, "click_archive") == [1, 2]
-    assert spark.read.parquet(f"{store.root}/click_archive/week-2829-*").first().click_id == 2
+    assert spark.read.parquet(f"{store.root}/click_archive/*/week_number=2829").first().click_id == 2
 
     start_archiving(feed.deliver(click(3)), store.root, lambda: NOW + timedelta(weeks=2)).awaitTermination()
     archived = rows_of(reopened(store).read("click_archive"), "click_id", "archive_week", "slot", "visitor")

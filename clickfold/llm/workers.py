@@ -1,6 +1,7 @@
 """Running vectorised Python over a text column, in slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -23,21 +24,26 @@ SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a slice also has a bounded number of rows.
 ROW_BYTES = 64
 PACKAGE_ARCHIVE = "clickfold-code.zip"
+# Spark refuses a second file of that name, so two threads must not ship it at once.
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive already."""
     context, package = spark.sparkContext, Path(clickfold.__file__).parent
-    if not package.is_dir() or any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(path.endswith(PACKAGE_ARCHIVE) for path in context.listFiles):
+            files, path = Files(spark), f"{scratch_folder(spark, 'code')}/{PACKAGE_ARCHIVE}"
+            files.create_bytes(path, _zipped(package))
+            context.addPyFile(files.qualified(path))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{PACKAGE_ARCHIVE}"
-    files = Files(spark)
-    files.create_bytes(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
+    return content.getvalue()
 
 
 def per_text(

@@ -4,23 +4,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.llm.columns import whole_text
-from clickfold.operators.joins import lookup
-from clickfold.operators.ordering import top_rows
+from clickfold.operators.joins import KEY_LOAD, lookup
 from clickfold.runtime import checkpointed, staged
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_characters: int) -> DataFrame:
     """(label, place, text) for a random sample of the ``docs`` that have ``labels`` (doc_id, label).
 
-    Each label has at most ``max_rows`` whole texts, with at most ``max_characters`` together. ``place`` is the order
-    of the draw, which depends only on the ids. Rows with a null id or label are not drawn. Empty texts, and any that
-    would take over half of the characters, are left out after the draw. Only drawn texts are ever shuffled.
+    Each label has at most ``max_rows`` different whole texts, with at most ``max_characters`` together. ``place`` is
+    the order of the draw, which depends only on the ids. Rows with a null id or label are not drawn. Empty texts,
+    later copies of a text, and any text that would take over half of the characters are left out after the draw.
+    Only drawn texts are ever shuffled.
     """
-    labelled = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    drawn = top_rows(labelled, ["label"], [F.xxhash64("doc_id"), "doc_id"], max_rows)
+    drawn = _draw(labels.where("doc_id IS NOT NULL AND label IS NOT NULL"), max_rows)
     drawn = checkpointed(drawn.groupBy("doc_id").agg(F.min(F.struct("label", "place")).alias("draw")))
     texts = lookup(docs.select("doc_id", "text"), drawn, ["doc_id"]).where("draw IS NOT NULL")
     texts = texts.select("draw.*", whole_text().alias("text")).where(F.length("text").between(1, max_characters // 2))
+    distinct = texts.groupBy("label", "text").agg(F.min("place").alias("place"))
 
     so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("place", "text"))
-    return staged(texts.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= max_characters).drop("so_far"))
+    within_bounds = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= max_characters)
+    return staged(within_bounds.select("label", "place", "text"))
+
+
+def _draw(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` ids of each label with the least hashes, and their ``place``.
+
+    The leading rows of every input file would still swamp the task that ranks a label. So the labels are counted
+    first, and only hashes low enough to leave about twice the wanted number are ranked.
+    """
+    sizes = checkpointed(labelled.groupBy("label").agg(F.count("*").alias("rows"), F.count("*").alias(KEY_LOAD)))
+    expected_place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("rows")
+    likely = lookup(labelled, sizes, ["label"]).where(expected_place <= 2 * max_rows + 50)
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return likely.select("label", "doc_id").distinct().withColumn("place", place).where(F.col("place") <= max_rows)

@@ -67,3 +67,10 @@ def test_the_sample_keeps_to_both_bounds(spark):
     docs = documents(spark, [f"{n:0{10 if n % 2 else 100}}" for n in range(200)])
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
     assert dict(training_sample(docs, labels, 30, 1000).groupBy("label").count().collect()) == {0: 10, 1: 30}
+
+
+def test_the_draw_takes_the_least_hashes_and_copies_spend_no_characters(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 3 = 0, repeat('copy ', 50), hex(id)) AS text")
+    first = docs.orderBy(F.xxhash64("doc_id")).take(60)
+    sample = training_sample(docs, docs.selectExpr("doc_id", "1 AS label"), 60, 600)
+    assert [row.text for row in sample.orderBy("place").collect()] == list(dict.fromkeys(row.text for row in first))

@@ -58,7 +58,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class Band:
-    """How far a measure may lie from its group's median: so many deviations, but at least ``tolerance``."""
+    """How far a measure may lie from its group's median: so many deviations, but at least ``tolerance``.
+
+    A measure is a mean over a text, so the deviation is scaled by the root of the median length over the text's.
+    """
 
     measure: str
     tolerance: float
@@ -68,7 +71,7 @@ class Band:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits on the plain counts, and the bands. A group needs ``min_group`` documents to have its own."""
+    """The limits on the plain counts, and the bands. A group needs ``min_group`` texts to have its own."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -76,7 +79,7 @@ class QualityRules:
     bands: tuple[Band, ...] = (
         Band("chars_per_token", tolerance=0.2, below=4.5, above=8),
         Band("fallback_share", tolerance=0.05, above=8),
-        Band("token_entropy", tolerance=0.08, below=6),
+        Band("token_entropy", tolerance=0.05, below=6),
     )
 
 
@@ -89,12 +92,13 @@ def judge_quality(
     """For each row of ``docs``: its :func:`measure_texts`, ``base_failed``, ``outside`` and ``kept``.
 
     ``base_failed`` says that the text is too short or too repetitive. ``outside`` names the measures that leave their
-    band. Bands come from the exact quartiles of all documents that pass the base rules and share the language and
+    band. Bands come from the exact quartiles of all texts that pass the base rules and share the language and
     script, or just the script if these are too few or the language is null. If those are too few as well, no band
-    applies. Most of a group must be sound for its bands to be.
+    applies. Texts with equal counts and measures count once there, so that a flood of copies cannot set the norm,
+    but most of the rest must be sound for the bands to be.
 
-    A null text is empty and fails the base rules. Repeated rows and null ids each get a row and count in the
-    quartiles. Other columns are ignored, and an empty table gives an empty result.
+    A null text is empty and fails the base rules. Repeated rows and null ids each get a row. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
@@ -130,15 +134,17 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
 def _quartiles(measured: DataFrame, keys: list[str], name: str, rules: QualityRules) -> DataFrame:
     """Rounding leaves a group a few thousand different values, so the aggregate stays small for any number of rows."""
     quartiles = (F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75]).alias(measure) for measure in MEASURES)
-    groups = measured.where("NOT base_failed").groupBy(*keys)
-    found = groups.agg(F.struct(*quartiles).alias(name), F.count("*").alias("documents"))
-    return checkpointed(found.where(F.col("documents") >= rules.min_group).drop("documents"))
+    length = F.exp(F.median(F.round(F.log("n_words"), 2))).alias("median_words")
+    groups = measured.where("NOT base_failed").select(*keys, *COUNTS, *MEASURES).distinct().groupBy(*keys)
+    found = groups.agg(F.struct(*quartiles, length).alias(name), F.count("*").alias("texts"))
+    return checkpointed(found.where(F.col("texts") >= rules.min_group).drop("texts"))
 
 
 def _is_outside(band: Band, quartiles: Column) -> Column:
     lower, median, upper = (quartiles[band.measure][place] for place in range(3))
     # The quartiles of a normal distribution are 1.349 standard deviations apart.
-    deviation, excess = (upper - lower) / 1.349, F.col(band.measure) - median
+    deviation = (upper - lower) / 1.349 * F.sqrt(F.try_divide(quartiles["median_words"], "n_words"))
+    excess = F.col(band.measure) - median
     allowed = F.when(excess < 0, F.lit(band.below)).otherwise(F.lit(band.above)) * deviation
     return (F.abs(excess) > allowed) & (F.abs(excess) > band.tolerance)
 

@@ -68,6 +68,13 @@ def test_each_language_and_script_has_its_own_band(spark, vocabularies, as_if_hu
     assert "chars_per_token" in rejected[0].outside and "fallback_share" in rejected[1].outside
 
 
+def test_a_flood_of_copies_does_not_set_the_norm_and_short_texts_get_more_room(spark, vocabularies):
+    fluent = "the ing er at ion con ment pro"
+    sound = [prose(seed, 60 if seed % 4 == 0 else 1500, fluent) for seed in range(60)]
+    found = by_id(quality.judge_quality(documents(spark, [*sound, *[prose(0, 300, "qx zk jv")] * 100]), vocabularies))
+    assert {doc_id for doc_id, row in found.items() if row.kept} == set(range(len(sound)))
+
+
 def test_tables_without_a_word(spark, vocabularies):
     assert quality.judge_quality(documents(spark, []), vocabularies).collect() == []
     assert not quality.judge_quality(documents(spark, [None]), vocabularies).first().kept

@@ -5,7 +5,7 @@ number of tasks run through a share of the sample each, and their changes are av
 texts that were kept out of this, then calibrates the probabilities (Guo et al., ICML 2017).
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -126,15 +126,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict(whole_text()))
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in some language of the model with at least ``min_score``.
+def keep_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have at least ``min_score`` for a ``wanted`` language, by default any.
 
     A model that knows no language has no grounds to reject a text, other than that it has no letter.
     """
+    if unknown := set(wanted or ()) - set(model.languages):
+        raise ValueError(f"the model does not know {', '.join(sorted(unknown))}")
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)).select("row.*")
+    is_wanted = F.col("lang_pred").isin(*(model.languages if wanted is None else wanted))
+    return judged.where(is_wanted & (F.col("lang_score") >= min_score)).select("row.*")
 
 
 def ngram_counts(texts: pa.Array) -> SparseRows:

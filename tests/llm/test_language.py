@@ -57,6 +57,9 @@ def test_short_long_and_odd_texts(spark, model):
 def test_texts_in_no_known_language_go(spark, model):
     docs = awkward(documents(spark, [prose(1, 30, SYLLABLES["aa"]), None, "123", "汉字没有空格"]), "lang_score")
     assert language.keep_languages(docs, model).collect() == docs.take(1)
+    assert language.keep_languages(docs, model, wanted=["bb"]).isEmpty()
+    with pytest.raises(ValueError, match="zz"):
+        language.keep_languages(docs, model, wanted=["zz"])
 
 
 def test_training_repeats_and_the_penalty_makes_it_sparse(labelled, model):

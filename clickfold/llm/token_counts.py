@@ -6,7 +6,7 @@ The cache is a Parquet table of (content_digest, n_tokens), partitioned by ``tok
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -43,7 +43,7 @@ def count_tokens(
     rows = staged(texts.select("doc_id", *_ROW_KEY, F.octet_length("content").cast("long").alias("n_bytes")))
 
     distinct = rows.groupBy("content_digest").agg(F.min("row_hash").alias("row_hash"))
-    misses = staged(distinct.join(_stored_counts(spark, partition), "content_digest", "left_anti"))
+    misses = staged(distinct.join(_stored_counts(partition, rows), "content_digest", "left_anti"))
     if not misses.isEmpty():
         # Whether nearly all texts are missing or nearly none, one of the two filters spares them the shuffle.
         others = rows.join(misses, _ROW_KEY, "left_anti")
@@ -52,13 +52,15 @@ def count_tokens(
         entries = missing.select("content_digest", count("content")["n_tokens"].alias("n_tokens"))
         entries.distinct().write.mode("append").parquet(partition)
 
-    counts = _stored_counts(spark, partition).distinct()
+    counts = _stored_counts(partition, rows).distinct()
     return salted_lookup(rows, counts, ["content_digest"]).select("doc_id", "n_bytes", "n_tokens", "content_digest")
 
 
-def _stored_counts(spark: SparkSession, partition: str) -> DataFrame:
+def _stored_counts(partition: str, wanted: DataFrame) -> DataFrame:
+    """The entries for the digests in ``wanted`` and a few others, so a small batch shuffles little of the cache."""
+    spark = wanted.sparkSession
     if Files(spark).exists(partition):
-        return spark.read.schema(CACHE_SCHEMA).parquet(partition)
+        return probable_matches(spark.read.schema(CACHE_SCHEMA).parquet(partition), wanted, ["content_digest"])
     return local_table(spark, [], CACHE_SCHEMA)
 
 

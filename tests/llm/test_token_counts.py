@@ -9,6 +9,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from clickfold.llm import queries
+from clickfold.llm.__main__ import main
 from clickfold.llm.token_counts import count_tokens
 from clickfold.llm.vocabulary import load_vocabulary
 from clickfold.operators import joins
@@ -72,3 +73,10 @@ def test_an_empty_table(spark, pieces, tmp_path):
 def test_an_unknown_kind_of_file_is_refused(spark):
     with pytest.raises(ValueError, match="not a tokenizer file"):
         load_vocabulary(spark, "README.md")
+
+
+def test_the_command_keeps_its_cache(spark, tmp_path, tokens_in):
+    documents(spark, ["a text"]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token_counts", str(tmp_path), f"{tmp_path}/out", "--cache", f"{tmp_path}/cache"])
+    for folder in ("out", "cache"):
+        assert spark.read.parquet(f"{tmp_path}/{folder}").first().n_tokens == tokens_in("a text")

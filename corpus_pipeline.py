@@ -5,11 +5,15 @@ the last return the columns that they were given. The operators' docstrings say
 an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.llm import decontamination, language, mixing, queries, secret_scan, simhash
-from clickfold.runtime import staged
+from clickfold.runtime import build_session, scratch_folder
+from clickfold.sources.files import Files, parent_of
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +57,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result to the shared folder for the next to read."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each one's result for the next to read.
+
+    Results go to ``folder``, by default a new one in the shared folder. A run that is given the folder of a failed
+    one goes on after its last finished stage. A result that this run wrote is removed once the next is complete, so
+    at most two copies of the corpus take space at a time.
+    """
+    files, folder = Files(spark), folder or scratch_folder(spark, "corpus")
+    source, done = f"{sf_dir}/documents.parquet", 0
+    for number, (name, _) in enumerate(STAGES, 1):
+        if finished := files.matching(f"{folder}/{name}-*/_SUCCESS"):
+            source, done = parent_of(finished[0]), number
+
+    written = None
+    for name, stage in STAGES[done:]:
+        target = files.new_folder(folder, name)
+        stage(spark, spark.read.parquet(source), sf_dir).write.parquet(target)
+        if written:
+            files.remove_own(written)
+        source = written = target
+    return spark.read.parquet(source)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and say where the mix is."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where the stages write; give the same one again to resume")
+    args = parser.parse_args(argv)
+    mix = run(SparkSession.getActiveSession() or build_session(), args.tables, args.folder)
+    print(f"{mix.count()} documents in {args.folder}/{STAGES[-1][0]}-*")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickfold.llm.queries import read_table
@@ -55,3 +56,21 @@ def test_odd_rows(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_site(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def add_a_word(spark, docs, sf_dir):
+        calls.append(docs.first().text)
+        fails = F.raise_error(F.lit("lost")) if len(calls) == 3 else F.lit(" more")
+        return docs.withColumn("text", F.concat("text", fails))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, add_a_word) for name in ("one", "two", "three")])
+    arguments = [write_site(spark, tmp_path, [(1, "text")], []), str(tmp_path / "work")]
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["text", "text more", "text more more", "text more more"]
+    assert spark.read.parquet(capsys.readouterr().out.split()[-1]).first().text == "text more more more"
+    assert not list(tmp_path.glob("work/one-*")) and read_table(spark, str(tmp_path)).count() == 1

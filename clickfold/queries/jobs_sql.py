@@ -108,15 +108,22 @@ RECLAIMED_ROWS = f"""
         UNION ALL SELECT 'run_log', count(*) + 1 FROM run_log WHERE run_at >= DATE '2024-02-14'
         UNION ALL SELECT 'time_counts', count(*) FROM {MERGED_PERIODS} WHERE {KEPT})"""
 
+# The dimension counters after a run by id, so that two ids with one spelling stay apart.
+_MERGED_IDS = f"""(
+    SELECT url_id, dimension, min(item) AS item, coalesce(min(owner_id) FILTER (stored), min(owner_id)) AS owner_id,
+           (sum(clicks) FILTER (stored))::BIGINT AS old_clicks, sum(clicks)::BIGINT AS clicks
+    FROM (
+        SELECT url_id, dimension, value_id::VARCHAR AS entry, NULL AS item, owner_id, clicks, true AS stored
+        FROM dimension_counts
+        UNION ALL SELECT url_id, dimension, coalesce(value_id::VARCHAR, 'new ' || match_key),
+                         coalesce(rtrim(i.value, ' '), v.value), owner_id, 1, false
+        FROM {values_of(PENDING)} v LEFT JOIN {INDEX} i USING (dimension, match_key))
+    GROUP BY url_id, dimension, entry)"""
+
 LOOKUP_LIVE_COUNTERS = f"""
     WITH entries AS (
         SELECT url_id, {GRAIN_NAME} AS counter, owner_id, clicks FROM {MERGED_PERIODS} WHERE {KEPT}
-        UNION ALL SELECT url_id, dimension, coalesce(min(owner_id) FILTER (stored), min(owner_id)), sum(clicks)
-        FROM (
-            SELECT url_id, dimension, value_id::VARCHAR AS entry, owner_id, clicks, true AS stored FROM dimension_counts
-            UNION ALL SELECT url_id, dimension, coalesce(value_id::VARCHAR, 'new ' || match_key), owner_id, 1, false
-            FROM {values_of(PENDING)} LEFT JOIN {INDEX} USING (dimension, match_key))
-        GROUP BY url_id, dimension, entry)
+        UNION ALL SELECT url_id, dimension, owner_id, clicks FROM {_MERGED_IDS})
     SELECT lookup, url_id, counter, count(*) AS entries, sum(clicks)::BIGINT AS clicks
     FROM (
         SELECT 'link' AS lookup, * FROM entries
@@ -134,6 +141,5 @@ EXPORT_COUNTER_CHANGES = f"""
         SELECT url_id, {GRAIN_NAME} AS counter, bucket::VARCHAR AS item, owner_id,
                nullif(clicks - added, 0) AS old_clicks, if({KEPT}, clicks, NULL) AS new_clicks
         FROM {MERGED_PERIODS}
-        UNION ALL SELECT url_id, dimension, value, owner_id, nullif(clicks - added, 0), clicks
-        FROM {merged_values_of(PENDING)})
+        UNION ALL SELECT * FROM {_MERGED_IDS})
     WHERE old_clicks IS DISTINCT FROM new_clicks"""

@@ -187,11 +187,12 @@ def _rank() -> Column:
 def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
     """The rank of the last document that each stratum draws, found without sorting the stratum.
 
-    Ranks are counted in cells, and only the cell in which the sample ends is sorted. Both the number of cells and
-    the rows in one grow with the square root of the stratum.
+    Ranks are counted in cells, and only the cell in which the sample ends is sorted. The probabilities add up to the
+    sample size, so it ends near a ratio of 1. Cells are narrow there and widen geometrically, which leaves a stratum
+    of any size some dozens of them, and about the square root of its rows in the last.
     """
     ranked = lookup(units.where("measure IS NOT NULL"), strata, ["stratum"]).where("sample_size > 0")
-    cell = F.floor(_rank()["log_ratio"] * F.sqrt("documents"))
+    cell = F.floor(2 * F.asinh(_rank()["log_ratio"] * F.sqrt("documents")))
     ranked = ranked.select("stratum", "sample_size", _rank().alias("cutoff"), cell.alias("cell"))
 
     earlier = Window.partitionBy("stratum").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)

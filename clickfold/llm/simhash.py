@@ -93,7 +93,8 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     parts = max(max_distance, 2) + 1
     entries = _split_crowded(_entries(distinct, parts), parts)
     left = entries.withColumnRenamed("fingerprint", "node")
-    right = entries.selectExpr("bucket AS other_bucket", "fingerprint AS neighbour")
+    # Spark's size estimate ignores that each fingerprint has many entries, and would have it broadcast too much.
+    right = entries.selectExpr("bucket AS other_bucket", "fingerprint AS neighbour").hint("merge")
 
     # A pair's own bucket is that of its first fitting segment and its least shared codeword.
     shared = F.array_intersect(*(golay.codeword_indices(_word_after(end, "turn")) for end in ("node", "neighbour")))

@@ -23,6 +23,19 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets(lengths), lengths) + np.arange(lengths.sum())
 
 
+def covering_windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cover each sequence with as few windows of exactly ``width`` as it takes, evenly spaced, so they may overlap.
+
+    A shorter sequence is one window, and an empty one has none. Returns each window's sequence and size, and the
+    places of all windows' elements, end to end.
+    """
+    counts = -(-lengths // width)
+    sequence = owners(counts)
+    sizes = np.minimum(lengths, width)[sequence]
+    starts = ranges(0, counts) * (lengths[sequence] - sizes) // np.maximum(counts - 1, 1)[sequence]
+    return sequence, sizes, ranges(offsets(lengths)[sequence] + starts, sizes)
+
+
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
     is_first = np.ones(len(values), bool)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.arrays import offsets, owners, ranges, tally
+from clickfold.llm.arrays import covering_windows, offsets, owners, ranges, tally
 from clickfold.llm.characters import TABLE_SIZE, code_points
 from clickfold.llm.columns import whole_text
 from clickfold.llm.vocabulary import Vocabulary
@@ -28,7 +28,7 @@ from clickfold.runtime import checkpointed, in_parallel, staged
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
-# Entropy is averaged over windows of up to so many tokens, or it would mostly measure length.
+# Entropy is averaged over windows of so many tokens, or it would mostly measure length.
 ENTROPY_TOKENS = 128
 # Each distinct word of a slice is encoded once, so larger slices than usual pay.
 SLICE_BYTES = 2 << 20
@@ -199,14 +199,15 @@ def _in_repeated_run(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _entropies(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each text's mean entropy over equal windows of its tokens, as a share of the most that a window could have."""
-    windows = -(-counts // ENTROPY_TOKENS)
-    text_of = owners(windows)
-    sizes = (counts[text_of] + ranges(0, windows)) // windows[text_of]
-    keys, repeats = tally(owners(sizes) << 32 | tokens)
+    """Each text's mean entropy over windows of its tokens, as a share of the most that a window could have.
+
+    That share falls as a window grows. So windows overlap rather than shrink to fit, or short junk would pass.
+    """
+    text_of, sizes, places = covering_windows(counts, ENTROPY_TOKENS)
+    keys, repeats = tally(owners(sizes) << 32 | tokens[places])
     lost = np.bincount(keys >> 32, repeats * np.log(repeats), len(sizes))
     shares = 1 - lost / (sizes * np.log(np.maximum(sizes, 2)))
-    return np.bincount(text_of, shares, len(counts)) / np.maximum(windows, 1)
+    return np.bincount(text_of, shares, len(counts)) / np.maximum(np.bincount(text_of, minlength=len(counts)), 1)
 
 
 @cache

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from clickfold.llm import quality, queries
+from clickfold.llm.arrays import covering_windows
 from clickfold.llm.vocabulary import load_vocabulary
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, awkward, by_id, documents, prose, stored, table, words_of
 
@@ -56,6 +58,13 @@ def test_measures_of_a_short_text(spark, name):
     assert row.fallback_share == 4 / len(tokens)
 
 
+def test_entropy_covers_every_token_and_does_not_depend_on_length():
+    lengths = np.array([128, 129, 200, 0, 257, 5000])
+    cycles = np.concatenate([np.arange(length) % 16 for length in lengths])
+    assert quality._entropies(cycles, lengths) == pytest.approx(np.where(lengths, math.log(16, 128), 0))
+    assert set(covering_windows(lengths, 128)[2]) == set(range(len(cycles)))
+
+
 def test_each_language_and_script_has_its_own_band(spark, vocabularies, as_if_huge):
     fluent, foreign, greek = "the ing er at ion con ment pro", "qx zk jv wq xz kq vj", "αβ γδ εζ ηθ ικ λμ"
     groups = [("en", fluent), ("xx", foreign), (None, greek)]

@@ -1,7 +1,7 @@
 """Scores for how much of the traffic of a link or a referring site looks automated."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from clickfold.functions.text import plain_origin, referrer_origin
 from clickfold.operators.joins import KEY_LOAD, lookup, probable_matches
 from clickfold.runtime import checkpointed, in_parallel, staged
 
-SIGNALS = ("flood", "roaming", "agent")
-ROAMING_KEY = ("visitor", "day")
-FLOOD_KEY = (*ROAMING_KEY, "url_id", "hour")
+# The ways in which a visitor can offend, each with the group of their visits that is judged together.
+OFFENCE_KEYS = {"flood": ("visitor", "url_id", "hour"), "roaming": ("visitor", "day"), "crawling": ("visitor",)}
+SIGNALS = (*OFFENCE_KEYS, "agent")
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,14 @@ class BotRules:
     Attributes:
         flood_clicks: Its visitor clicked the same link this often in that clock hour.
         roaming_links: Its visitor clicked this many different links on that day.
+        crawling_links: Its visitor clicked this many different links in all, however slowly. Raise it for a site
+            whose people follow many of its links.
         agent_pattern: Its browser text matches, or it has neither a browser nor an operating system.
     """
 
     flood_clicks: int = 10
     roaming_links: int = 10
+    crawling_links: int = 20
     agent_pattern: str = r"(?i)bot\b|crawl|spider|headless|curl/|wget/|python|http-?client"
 
 
@@ -51,7 +54,7 @@ def score_bot_traffic(clicks: DataFrame, rules: BotRules | None = None) -> DataF
     # Every visit counts once as it stands, and an offender's counts again for just what its further signals add.
     plain = visits.select("url_id", "referrer", "clicks", _part("agent", "agent"), _part("suspect", "agent"))
     extra = _offences(visits, rules).select(
-        "url_id", "referrer", _part("flood", "flood"), _part("roaming", "roaming"), _part("suspect", "NOT agent")
+        "url_id", "referrer", *(_part(name, name) for name in OFFENCE_KEYS), _part("suspect", "NOT agent")
     )
     amounts = ["clicks", *(f"{name}_clicks" for name in (*SIGNALS, "suspect"))]
     named = plain.unionByName(extra, allowMissingColumns=True).withColumns(
@@ -67,17 +70,24 @@ def _part(name: str, condition: str) -> Column:
 
 
 def _offences(visits: DataFrame, rules: BotRules) -> DataFrame:
-    """The ``visits`` that are part of a ``flood`` or of ``roaming``. Only those of probable offenders are joined."""
-    known, load = visits.where("visitor IS NOT NULL"), F.count("*").alias(KEY_LOAD)
-    is_flood, is_roaming = F.sum("clicks") >= rules.flood_clicks, F.count_distinct("url_id") >= rules.roaming_links
-    floods, roamers = in_parallel(
-        visits.sparkSession,
-        partial(checkpointed, known.groupBy(*FLOOD_KEY).agg(is_flood.alias("flood"), load).where("flood")),
-        partial(checkpointed, known.groupBy(*ROAMING_KEY).agg(is_roaming.alias("roaming"), load).where("roaming")),
-    )
-    offenders = floods.select(*ROAMING_KEY).union(roamers.select(*ROAMING_KEY))
-    suspects = probable_matches(known, offenders, ROAMING_KEY)
-    return lookup(lookup(suspects, floods, FLOOD_KEY), roamers, ROAMING_KEY).where("flood OR roaming")
+    """The ``visits`` that are part of an offence, with a flag for each. Only those of probable offenders are joined."""
+    known = visits.where("visitor IS NOT NULL")
+    tests = {
+        "flood": F.sum("clicks") >= rules.flood_clicks,
+        "roaming": F.count_distinct("url_id") >= rules.roaming_links,
+        "crawling": F.count_distinct("url_id") >= rules.crawling_links,
+    }
+
+    def find(name: str) -> DataFrame:
+        judged = known.groupBy(*OFFENCE_KEYS[name]).agg(tests[name].alias(name), F.count("*").alias(KEY_LOAD))
+        return checkpointed(judged.where(name))
+
+    found = in_parallel(visits.sparkSession, *(partial(find, name) for name in OFFENCE_KEYS))
+    offenders = reduce(DataFrame.union, (offences.select("visitor") for offences in found))
+    suspects = probable_matches(known, offenders, ["visitor"])
+    for offences, keys in zip(found, OFFENCE_KEYS.values()):
+        suspects = lookup(suspects, offences, keys)
+    return suspects.where(" OR ".join(OFFENCE_KEYS))
 
 
 def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:

@@ -228,6 +228,15 @@ def test_automated_traffic_outscores_people(spark):
     assert sum(row.clicks for row in rows.values() if row.kind == "link") == 194
 
 
+def test_a_slow_crawler_is_suspect_but_a_regular_reader_is_not(spark):
+    days = [f"2024-01-{day:02} 12:00" for day in range(1, 26)]
+    crawler = [click(n, day, url_id=n, visitor="crawler") for n, day in enumerate(days)]
+    reader = [click(100 + n, day, url_id=100 + n % 3, visitor="reader") for n, day in enumerate(days)]
+    scored = bots.score_bot_traffic(frame(spark, "click_history", crawler + reader)).where("kind = 'link'")
+    found = {int(row.subject): (row.crawling_clicks, row.suspect_clicks) for row in scored.collect()}
+    assert found == dict.fromkeys(range(25), (1, 1)) | dict.fromkeys(range(100, 103), (0, 0))
+
+
 def test_bot_scores_rank_links_as_their_labelled_clicks_do(spark, large_site):
     labelled = counted_history(spark, large_site).join(read(spark, large_site, "click_labels"), "click_id")
     by_link = labelled.groupBy(F.col("url_id").cast("string").alias("subject"))

@@ -115,7 +115,7 @@ def test_without_broadcasts_only_probable_matches_go_through_a_join(spark, as_if
         assert joins.anti_lookup(rows, unwanted, ["id"], 200).count() == 19_800
         clicks = [click(n, visitor="flooder" if n < 20 else f"v{n}") for n in range(2000)]
         assert rows_of(bots.score_bot_traffic(frame(spark, "click_history", clicks)), "suspect_clicks") == {(20,): 2}
-    assert join.call_count == 3 and all(call.args[0].count() <= 210 for call in join.call_args_list)
+    assert join.call_count == 4 and all(call.args[0].count() <= 210 for call in join.call_args_list)
 
 
 @pytest.mark.parametrize(("length", "salted"), [(10, False), (5000, True)])

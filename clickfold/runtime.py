@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# The tables that the innermost scratch scope, if there is one, will remove.
+_STAGED_FOLDERS: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master`` it runs wherever ``spark-submit`` points it."""
@@ -68,7 +72,9 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which every join multiplies. After a dozen passes that
     number has millions of digits and planning takes longer than running. A table starts again from its real size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = scratch_folder(rows.sparkSession, "stage")
+    _STAGED_FOLDERS.get([]).append(folder)
+    return _written(rows, folder)
 
 
 @contextmanager
@@ -81,6 +87,22 @@ def staging(rows: DataFrame) -> Iterator[DataFrame]:
         Files(rows.sparkSession).remove_own(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block all tables that it :func:`staged`, also in its :func:`in_parallel` steps.
+
+    Whatever is computed from them must be written or collected within the block.
+    """
+    folders: list[str] = []
+    token = _STAGED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED_FOLDERS.reset(token)
+        for folder in folders:
+            Files(spark).remove_own(folder)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -102,7 +124,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised only after every step has ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickfold import runtime
+from clickfold.sources.files import Files
 
 
 def session_without_folder(master: str):
@@ -32,6 +33,20 @@ def test_a_local_session_makes_itself_one_folder():
     assert runtime.shared_folder(session) == runtime.shared_folder(session)
 
 
+def test_a_scope_removes_just_what_it_staged_even_if_it_fails(spark):
+    def stage() -> str:
+        return runtime.staged(spark.range(3)).inputFiles()[0]
+
+    exists, before = Files(spark).exists, stage()
+    with runtime.scratch_scope(spark):
+        outer = stage()
+        with pytest.raises(KeyError), runtime.scratch_scope(spark):
+            inner = [stage(), *runtime.in_parallel(spark, stage, stage)]
+            raise KeyError
+        assert exists(outer) and not any(map(exists, inner))
+    assert exists(before) and not exists(outer)
+
+
 def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

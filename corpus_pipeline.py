@@ -6,13 +6,13 @@ an empty table passes through every stage.
 """
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.llm import decontamination, language, mixing, queries, secret_scan, simhash
-from clickfold.runtime import build_session, scratch_folder
+from clickfold.runtime import build_session, scratch_folder, scratch_scope
 from clickfold.sources.files import Files, parent_of
 
 
@@ -57,14 +57,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    folder: str | None = None,
+    after_stage: Callable[[str, DataFrame], None] | None = None,
+) -> DataFrame:
     """Apply all stages to ``documents``, writing each one's result for the next to read.
 
     Results go to ``folder``, by default a new one in the shared folder. A run that is given the folder of a failed
-    one goes on after its last finished stage. A result that this run wrote is removed once the next is complete, so
+    one goes on after its last finished stage, provided that it reads the same tables. ``after_stage`` is given each
+    stage's name and result.
+
+    A stage's working tables are removed when it ends, and a result that this run wrote once the next is complete. So
     at most two copies of the corpus take space at a time.
     """
     files, folder = Files(spark), folder or scratch_folder(spark, "corpus")
+    _claim(files, folder, files.qualified(sf_dir))
     source, done = f"{sf_dir}/documents.parquet", 0
     for number, (name, _) in enumerate(STAGES, 1):
         if finished := files.matching(f"{folder}/{name}-*/_SUCCESS"):
@@ -73,20 +82,33 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     written = None
     for name, stage in STAGES[done:]:
         target = files.new_folder(folder, name)
-        stage(spark, spark.read.parquet(source), sf_dir).write.parquet(target)
+        with scratch_scope(spark):
+            stage(spark, spark.read.parquet(source), sf_dir).write.parquet(target)
         if written:
             files.remove_own(written)
         source = written = target
+        if after_stage:
+            after_stage(name, spark.read.parquet(source))
     return spark.read.parquet(source)
 
 
+def _claim(files: Files, folder: str, tables: str) -> None:
+    """Note which ``tables`` the results in ``folder`` come from, so that none is taken for that of another corpus."""
+    note = f"{folder}/input.txt"
+    if not files.exists(note):
+        files.create_text(note, tables)
+    elif (other := files.read_text(note)) != tables:
+        raise ValueError(f"{folder} holds a run over {other}, not over {tables}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline from the command line, and say where the mix is."""
+    """Run the pipeline from the command line, and say what each stage leaves and where the mix is."""
     parser = ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("folder", help="where the stages write; give the same one again to resume")
     args = parser.parse_args(argv)
-    mix = run(SparkSession.getActiveSession() or build_session(), args.tables, args.folder)
+    spark = SparkSession.getActiveSession() or build_session()
+    mix = run(spark, args.tables, args.folder, lambda name, docs: print(f"{docs.count()} documents after {name}"))
     print(f"{mix.count()} documents in {args.folder}/{STAGES[-1][0]}-*")
 
 

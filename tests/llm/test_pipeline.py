@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from clickfold.llm.queries import read_table
 from clickfold.runtime import staged
+from clickfold.sources.files import Files
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, awkward, by_id, prose, stored, table
 
 
@@ -58,6 +59,25 @@ def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_site(spark, tmp_path, [], [])).collect() == []
 
 
+def test_working_tables_go_and_a_folder_serves_one_corpus(spark, tmp_path, monkeypatch, capsys):
+    working_files = []
+
+    def keep_the_first(spark, docs, sf_dir):
+        first = staged(docs.where("doc_id = 1"))
+        working_files.extend(first.inputFiles())
+        return first
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("choice", keep_the_first)])
+    one, other = (write_site(spark, tmp_path / name, [(1, name), (2, name)], []) for name in ("one", "other"))
+    work = str(tmp_path / "work")
+    corpus_pipeline.main([one, work])
+    assert capsys.readouterr().out.startswith("1 documents after choice")
+    assert working_files and not any(map(Files(spark).exists, working_files))
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, other, work)
+    assert [row.text for row in corpus_pipeline.run(spark, f"{one}/", work).collect()] == ["one"]
+
+
 def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
     calls = []
 

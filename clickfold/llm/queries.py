@@ -96,6 +96,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "likelihood_gap",
+        "passage_gap",
     )
 
 

@@ -1,6 +1,10 @@
-"""Toxicity as the gap between a text's log-likelihoods per word under a toxic and an ordinary language model."""
+"""Toxicity as the gap between log-likelihoods per word under a toxic and an ordinary language model.
+
+A text is as toxic as its worst passage. A mean over all of a long text would hide a toxic paragraph in it.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -8,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.arrays import offsets, owners
+from clickfold.llm.arrays import chained, covering_windows, offsets, owners
 from clickfold.llm.characters import hashed_words
 from clickfold.llm.columns import whole_text, with_fields
 from clickfold.llm.kneser_ney import Counts, KneserNey
@@ -18,8 +22,9 @@ from clickfold.runtime import in_parallel, staged
 
 # Longer words are read as a stem and an ending, so that inflections of an insult share its counts.
 STEM_CHARACTERS = 5
-# Every text counts as if it had so many neutral words more, so that one word cannot decide a very short one.
-NEUTRAL_WORDS = 10
+# Every text counts as if it had so many ordinary words more, so that one word cannot decide a very short one.
+PRIOR_WORDS = 10
+PASSAGE_WORDS = 256
 FOLDS = 4
 # The penalty on the squared slope of the calibration, which keeps it finite when the classes are perfectly apart.
 RIDGE = 1e-3
@@ -27,9 +32,10 @@ RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language models, and the logistic curve that turns their gap into a probability."""
+    """The language models, their gap on ordinary text, and the logistic curve that turns a gap into a probability."""
 
     languages: KneserNey
+    ordinary_gap: float
     slope: float
     intercept: float
 
@@ -54,22 +60,29 @@ def train_toxicity(
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "label", "place")
     *partial, whole = map(KneserNey, _count(sample))
 
-    unseen_gap = per_text(docs.sparkSession, _unseen_gaps, "gap double", partial)
-    gaps = sample.select("label", unseen_gap("text", "fold")["gap"].alias("gap")).toArrow()
-    gaps = gaps.sort_by([("label", "ascending"), ("gap", "ascending")])
+    worst_passage = per_text(docs.sparkSession, _unseen_passages, "total double, length long", partial)
+    unseen = sample.select("label", worst_passage("text", "fold").alias("worst")).toArrow().flatten()
+    unseen = unseen.sort_by([(name, "ascending") for name in unseen.column_names])
+    classes, totals, lengths = (column.to_numpy() for column in unseen.columns)
+    ordinary_gap = float(totals[classes == 0].sum() / max(lengths[classes == 0].sum(), 1))
     sizes = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    return ToxicityModel(whole, *_calibrate(gaps["gap"].to_numpy(), gaps["label"].to_numpy(), np.array(sizes)))
+    curve = _calibrate(_gaps(totals, lengths, ordinary_gap), classes, np.array(sizes))
+    return ToxicityModel(whole, ordinary_gap, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to ``docs`` the ``likelihood_gap`` per word, toxic less ordinary, and the probability ``toxicity``.
 
-    Only the text is read, and all of it. A null or wordless text has the gap 0. Each row is scored on its own and
-    none is shuffled, so repeated rows and null ids need no care. Other columns pass through, except that those named
-    like a result are replaced.
+    The probability follows from ``passage_gap``, the greatest gap among the passages that cover the text. As in
+    training, a word counts once for each different pair of words before it, so repetition neither inflates a score
+    nor dilutes it.
+
+    Only the text is read, and all of it. A null or wordless text has the gap of ordinary text. Each row is scored on
+    its own and none is shuffled, so repeated rows and null ids need no care. Other columns pass through, except that
+    those named like a result are replaced.
     """
-    score = per_text(docs.sparkSession, _scores, "likelihood_gap double, toxicity double", model)
-    return with_fields(docs, score(whole_text()))
+    fields = "likelihood_gap double, passage_gap double, toxicity double"
+    return with_fields(docs, per_text(docs.sparkSession, _scores, fields, model)(whole_text()))
 
 
 def _count(sample: DataFrame) -> list[Counts]:
@@ -149,20 +162,38 @@ def _trigrams(texts: pa.Array) -> dict[str, pa.Array]:
     return {"trigrams": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), trigrams)}
 
 
-def _gaps(languages: KneserNey, texts: pa.Array) -> np.ndarray:
+def _log_ratios(languages: KneserNey, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Toxic less ordinary log-likelihood of each word that ends a trigram new to its text, and each text's number."""
     words, lengths = hashed_words(texts, STEM_CHARACTERS)
-    ordinary, toxic = languages.probabilities(_previous(words, lengths), words).T
-    return np.bincount(owners(lengths), np.log(toxic / ordinary), len(lengths)) / (lengths + NEUTRAL_WORDS)
+    rows, contexts = owners(lengths), _previous(words, lengths)
+    trigrams = reduce(chained, (rows.astype(np.uint64), _previous(contexts, lengths), contexts, words))
+    is_new = ~pd.Index(trigrams).duplicated()
+    ordinary, toxic = languages.probabilities(contexts[is_new], words[is_new]).T
+    return np.log(toxic / ordinary), np.bincount(rows[is_new], minlength=len(lengths))
+
+
+def _gaps(totals: np.ndarray, lengths: np.ndarray, ordinary_gap: float) -> np.ndarray:
+    return (totals + PRIOR_WORDS * ordinary_gap) / (lengths + PRIOR_WORDS)
+
+
+def _worst_passages(log_ratios: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest total of the log ratios in a passage of each text, and the length of that text's passages."""
+    text_of, sizes, places = covering_windows(lengths, PASSAGE_WORDS)
+    greatest = np.where(lengths > 0, -np.inf, 0)
+    np.maximum.at(greatest, text_of, np.bincount(owners(sizes), log_ratios[places]))
+    return greatest, np.minimum(lengths, PASSAGE_WORDS)
 
 
-def _unseen_gaps(partial: list[KneserNey], texts: pa.Array, folds: pa.Array) -> dict[str, np.ndarray]:
-    gaps = np.zeros(len(texts))
+def _unseen_passages(partial: list[KneserNey], texts: pa.Array, folds: pa.Array) -> dict[str, np.ndarray]:
+    totals, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
     for fold, languages in enumerate(partial):
         in_fold = folds.to_numpy() == fold
-        gaps[in_fold] = _gaps(languages, texts.filter(in_fold))
-    return {"gap": gaps}
+        totals[in_fold], lengths[in_fold] = _worst_passages(*_log_ratios(languages, texts.filter(in_fold)))
+    return {"total": totals, "length": lengths}
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> dict[str, np.ndarray]:
-    gaps = _gaps(model.languages, texts)
-    return {"likelihood_gap": gaps, "toxicity": _logistic(model.slope * gaps + model.intercept)}
+    log_ratios, lengths = _log_ratios(model.languages, texts)
+    whole = _gaps(np.bincount(owners(lengths), log_ratios, len(lengths)), lengths, model.ordinary_gap)
+    worst = _gaps(*_worst_passages(log_ratios, lengths), model.ordinary_gap)
+    return {"likelihood_gap": whole, "passage_gap": worst, "toxicity": _logistic(model.slope * worst + model.intercept)}

@@ -53,6 +53,21 @@ def test_a_phrase_of_harmless_words_and_odd_rows(spark):
     texts = [text(400, True), text(401, False), " ".join(text(n, False) for n in range(2000, 8000)), *ODD_TEXTS]
     found = by_id(score_toxicity(awkward(documents(spark, texts), "toxicity"), model))
     assert [doc_id for doc_id, row in found.items() if not 0 <= row.toxicity < 0.3] == [0]
+    assert all(row.passage_gap == row.likelihood_gap for doc_id, row in found.items() if doc_id != 2)
+
+
+def test_neither_repetition_nor_length_hides_an_insult(spark):
+    # 'zork' is an insult made up for the test.
+    def rant(seed: int, insults: int = 3) -> str:
+        return " zork ".join(prose(seed * 100 + n, 12) for n in range(insults + 1))
+
+    docs = documents(spark, [prose(-n, 50) if n % 4 else rant(n) for n in range(400)])
+    model = train_toxicity(docs, table(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS))
+    filler, before, after = f" {prose(7, 5)}", prose(8, 10_000), prose(9, 10_000)
+    texts = [rant(500) + filler * 2, rant(500) + filler * 5000, f"{before} {rant(501, 30)} {after}", before + after]
+    found = by_id(score_toxicity(documents(spark, texts), model))
+    assert found[0].toxicity == found[1].toxicity > 0.9
+    assert found[2].toxicity > 0.9 and found[3].toxicity < 0.3
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 0), (1, 0)], 0.25), ([(0, 1), (1, 1)], 0.75)])

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from clickfold.llm.arrays import owners, ranges, runs, slices, tally
+from clickfold.llm.arrays import offsets, owners, ranges, runs, slices, tally
 
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 8
@@ -29,9 +29,19 @@ class BlockMaxIndex:
     ``idf`` maps each word to its inverse document frequency, and ``mean_length`` is that of an entry. They describe
     the whole collection, of which this index may hold a part. Scores are divided by what an entry scores for its own
     text, so that one threshold suits short and long entries.
+
+    With ``needed``, they are divided by what so many of the entry's lightest words score, so that any query with that
+    many of its words reaches 1. ``floors`` has that divisor as a share of the entry's own score.
     """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray, idf: pd.Series, mean_length: float) -> None:
+    def __init__(
+        self,
+        words: np.ndarray,
+        lengths: np.ndarray,
+        idf: pd.Series,
+        mean_length: float,
+        needed: np.ndarray | None = None,
+    ) -> None:
         self.terms = idf.index
         self.blocks = -(-len(lengths) // BLOCK_ENTRIES)
         self.width = self.blocks * BLOCK_ENTRIES
@@ -39,7 +49,13 @@ class BlockMaxIndex:
         term, self.entries = np.divmod(self.postings, self.width)
         damping = K1 * (1 - B + B * lengths[self.entries] / mean_length)
         weights = idf.to_numpy()[term] * frequency * (K1 + 1) / (frequency + damping)
-        self.weights = weights / np.bincount(self.entries, weights)[self.entries]
+        own = least = np.bincount(self.entries, weights)
+        if needed is not None:
+            # The occurrences of a word share its weight.
+            order = np.lexsort((weights / frequency, self.entries))
+            lightest_first = np.repeat((weights / frequency)[order], frequency[order])
+            least = np.bincount(owners(needed), lightest_first[ranges(offsets(lengths), needed)])
+        self.weights, self.floors = weights / least[self.entries], least / own
 
         self.block_starts, self.block_lengths = runs(self.postings // BLOCK_ENTRIES)
         self.block_numbers = self.entries[self.block_starts] // BLOCK_ENTRIES
@@ -78,7 +94,8 @@ class BlockMaxIndex:
             order = np.argsort(lanes * BLOCK_ENTRIES + self.entries[cursors] % BLOCK_ENTRIES)
             lanes, blocks, cursors = lanes[order], blocks[order], cursors[order]
             starts, lengths = runs(lanes)
-            entries, maxima = self.entries[cursors], self.block_maxima[blocks]
+            # What a maximum has above the threshold moves no pivot, and would cost the running sum its precision.
+            entries, maxima = self.entries[cursors], np.minimum(self.block_maxima[blocks], threshold)
             bound = np.cumsum(maxima)
             bound -= np.repeat((bound - maxima)[starts], lengths)
             pivots = np.minimum.reduceat(np.where(bound >= threshold - SLACK, entries, self.width), starts)

@@ -1,13 +1,14 @@
 """Finding test items in training documents: retrieve by BM25, then verify the question and the answer.
 
-Items are indexed in segments. Documents are cut into passages of twice that length, overlapping by half, so that a
-copied segment always lies whole in some passage. Every passage is a query. Documents are never shuffled: the index
-goes to them, a bounded part of it at a time.
+The terms of the index are the shingles that verification compares, and every whole document is a query. An item is
+retrieved at the score of the fewest and lightest shingles that could pass verification, so retrieval loses no leak.
+Documents are never shuffled: the index goes to them, a bounded part of it at a time.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,12 @@ from clickfold.operators.joins import without_keys
 from clickfold.operators.ordering import running_totals
 from clickfold.runtime import staged
 
-SEGMENT_WORDS = 32
 # Words overlap only as part of so many in a row. An item with fewer words cannot be told from chance, and is skipped.
 SHINGLE_WORDS = 4
-# Words in one broadcast part of the index, give or take an item. They take under 100 MB.
+# Words in one broadcast part of the index, give or take an item. They take about 100 MB.
 INDEX_WORDS = 1_000_000
+# Keeps rounding from pruning an item of which a document has just the lightest shingles that suffice.
+SLACK = 1e-6
 LEAKS = "array<struct<item string, bm25 double, question_overlap double, answer_overlap double>>"
 
 
@@ -38,17 +40,15 @@ class Thresholds:
     """When an item counts as leaked.
 
     Attributes:
-        bm25: The share of a segment's own score that a passage must reach to retrieve it.
         overlap: The share of a question's or an answer's words that the document must repeat for that part to count.
         words: The repeated words that the parts which count must have together, unless the item has fewer.
     """
 
-    bm25: float = 0.5
     overlap: float = 0.5
     words: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.bm25, self.overlap, self.words) <= 0:
+        if min(self.overlap, self.words) <= 0:
             raise ValueError(f"all thresholds must be positive: {self}")
 
 
@@ -78,7 +78,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thres
     """One row for each row of ``docs`` and each of the ``items`` (item_id, question, answer) that it repeats.
 
     The columns are (doc_id, row_hash, item_id, bm25, question_overlap, answer_overlap). Case, punctuation and spacing
-    do not matter. The overlap of a part that has no words is null.
+    do not matter. ``bm25`` is the share of the item's own score that the document reaches. The overlap of a part that
+    has no words is null.
 
     Null texts, questions and answers are empty, and long ones are searched whole. Repeated documents each get their
     rows, repeated items count once, and ids may be null. Other columns are ignored, and either table may be empty.
@@ -89,7 +90,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thres
         found = docs.select("doc_id", _row_hash().alias("row_hash"), F.inline(leaks))
         return found.withColumn("item", F.col("item").cast(id_type)).withColumnRenamed("item", "item_id")
 
-    searches = (per_text(spark, _search, f"leaks {LEAKS}", part, thresholds) for part in _index_parts(items))
+    parts = _index_parts(items, thresholds)
+    searches = (per_text(spark, _search, f"leaks {LEAKS}", part, thresholds) for part in parts)
     results = [staged(listed(search(whole_text())["leaks"])) for search in searches]
     return reduce(DataFrame.union, results) if results else listed(F.lit(None).cast(LEAKS))
 
@@ -105,16 +107,18 @@ def _row_hash() -> Column:
 
 
 class IndexedItems:
-    """Some test items with the index of their segments."""
+    """Some test items with the index of their shingles."""
 
-    def __init__(self, items: pa.Table, idf: pd.Series, mean_length: float) -> None:
-        segments = pc.list_flatten(items["segments"])
+    def __init__(self, items: pa.Table, idf: pd.Series, mean_length: float, thresholds: Thresholds) -> None:
         self.ids = items["item"].to_pylist()
         self.question_lengths, self.lengths = items["question_length"].to_numpy(), items["length"].to_numpy()
         self.starts = offsets(self.lengths)
-        self.words = pc.list_flatten(segments).to_numpy().view(np.uint64)
-        self.item_of = owners(pc.list_value_length(items["segments"]).to_numpy())
-        self.index = BlockMaxIndex(self.words, pc.list_value_length(segments).to_numpy(), idf, mean_length)
+        self.words, terms = (pc.list_flatten(items[name]).to_numpy().view(np.uint64) for name in ("words", "terms"))
+        sizes = np.stack([self.question_lengths, self.lengths - self.question_lengths])
+        self.widths = np.union1d(np.minimum(sizes[sizes > 0], SHINGLE_WORDS), SHINGLE_WORDS)
+        counts = pc.list_value_length(items["terms"]).to_numpy()
+        needed = np.minimum(_fewest_shingles(sizes, thresholds), counts)
+        self.index = BlockMaxIndex(terms, counts, idf, mean_length, needed)
 
     def parts(self, item: int) -> list[np.ndarray]:
         """The words of an item's question and of its answer."""
@@ -122,97 +126,119 @@ class IndexedItems:
         return np.split(words, [self.question_lengths[item]])
 
 
-def _index_parts(items: DataFrame) -> Iterator[IndexedItems]:
+def _fewest_shingles(sizes: np.ndarray, thresholds: Thresholds) -> np.ndarray:
+    """How many of an item's shingles any leak has, given a row of the questions' ``sizes`` and one of the answers'."""
+    words, shares = np.minimum(thresholds.words, sizes.sum(axis=0)), np.ceil(thresholds.overlap * sizes)
+    # A part with too few words of its own makes a leak only together with the other.
+    repeated = np.where(sizes >= words, shares, shares.sum(axis=0)).min(axis=0)
+    return np.ceil(np.maximum(repeated, words) / SHINGLE_WORDS).astype(np.int64)
+
+
+def _index_parts(items: DataFrame, thresholds: Thresholds) -> Iterator[IndexedItems]:
     """The index in parts of bounded size. All use the statistics of the whole, so the split changes no score."""
-    segmented = staged(_segmented(items))
-    words, segments = segmented.agg(F.sum("length"), F.sum(F.size("segments"))).first()
+    shingled = staged(_shingled(items))
+    words, shingles, entries = shingled.agg(F.sum("length"), F.sum(F.size("terms")), F.count("*")).first()
     if not words:
         return
-    terms = F.explode(F.flatten(F.transform("segments", lambda segment: F.array_distinct(segment)))).alias("term")
-    rarity = F.log1p((segments - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    idf = segmented.select(terms).groupBy("term").agg(rarity.alias("idf"))
+    terms = F.explode(F.array_distinct("terms")).alias("term")
+    rarity = F.log1p((entries - F.count("*") + 0.5) / (F.count("*") + 0.5))
+    idf = shingled.select(terms).groupBy("term").agg(rarity.alias("idf"))
 
     def indexed(part: DataFrame, part_idf: DataFrame) -> IndexedItems:
-        # Segments of similar length have similar weights, which makes the maxima of their blocks tight.
-        order = [(name, "ascending") for name in ("segment_length", "item_hash")]
+        # Items of similar length have similar weights, which makes the maxima of their blocks tight.
+        order = [(name, "ascending") for name in ("length", "item_hash")]
         table = part_idf.toArrow().sort_by("term")
         series = pd.Series(table["idf"].to_numpy(), table["term"].to_numpy().view(np.uint64))
-        return IndexedItems(part.toArrow().sort_by(order), series, words / segments)
+        return IndexedItems(part.toArrow().sort_by(order), series, shingles / entries, thresholds)
 
     if words <= INDEX_WORDS:
-        yield indexed(segmented, idf)
+        yield indexed(shingled, idf)
         return
-    idf, numbered = staged(idf), running_totals(segmented, ["item_hash"], F.col("length"))
+    idf, numbered = staged(idf), running_totals(shingled, ["item_hash"], F.col("length"))
     numbered = staged(numbered.withColumn("part", F.expr(f"(running_total - 1) DIV {INDEX_WORDS}")))
     for (number,) in sorted(numbered.select("part").distinct().collect()):
         part = numbered.where(F.col("part") == number)
         yield indexed(part, idf.join(part.select(terms).distinct(), "term"))
 
 
-def _segmented(items: DataFrame) -> DataFrame:
-    """Each distinct item's words in equal segments of at most ``SEGMENT_WORDS``."""
-    split = per_text(items.sparkSession, _word_lists, "words array<long>")
-    parts = (split(whole_text(part))["words"].alias(part) for part in ("question", "answer"))
-    words = items.select(F.col("item_id").cast("string").alias("item"), *parts).distinct()
-    sized = words.selectExpr(
-        "item",
-        "xxhash64(item, size(question), question, answer) AS item_hash",
-        "size(question) AS question_length",
-        "concat(question, answer) AS words",
-        "size(words) AS length",
-        f"int(ceil(try_divide(length, ceil(length / {SEGMENT_WORDS})))) AS segment_length",
-    ).where(F.col("length") >= SHINGLE_WORDS)
-    segments = "transform(sequence(1, length, segment_length), first -> slice(words, first, segment_length))"
-    return sized.withColumn("segments", F.expr(segments)).drop("words")
-
-
-def _word_lists(texts: pa.Array) -> dict[str, pa.Array]:
-    words, lengths = hashed_words(texts)
-    return {"words": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), words.view(np.int64))}
+def _shingled(items: DataFrame) -> DataFrame:
+    """Each distinct item's words, and the terms under which it is indexed."""
+    split = per_text(items.sparkSession, _item_terms, "question_length long, words array<long>, terms array<long>")
+    question, answer = whole_text("question"), whole_text("answer")
+    fields = split(F.concat_ws(" ", question, answer), question).alias("fields")
+    words = items.select(F.col("item_id").cast("string").alias("item"), fields).select("item", "fields.*").distinct()
+    sized = words.selectExpr("*", "xxhash64(item, question_length, words) AS item_hash", "size(words) AS length")
+    return sized.where(F.col("length") >= SHINGLE_WORDS)
+
+
+def _item_terms(texts: pa.Array, questions: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+    """An item's terms are the shingles of its whole text, and a question or answer that is shorter than those."""
+    (words, lengths), (_, question_lengths) = hashed_words(texts), hashed_words(questions)
+    sizes = np.column_stack([question_lengths, lengths - question_lengths]).ravel()
+    found = [_shingles_of_each(words, lengths, SHINGLE_WORDS)]
+    for width in range(1, SHINGLE_WORDS):
+        terms, parts = _shingles_of_each(words, sizes, width)
+        whole = sizes[parts] == width
+        found.append((terms[whole], parts[whole] // 2))
+    terms, items = map(np.concatenate, zip(*found))
+
+    def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), values.view(np.int64))
+
+    terms = lists(terms[np.argsort(items, kind="stable")], np.bincount(items, minlength=len(lengths)))
+    return {"question_length": question_lengths, "words": lists(words, lengths), "terms": terms}
 
 
 def _search(items: IndexedItems, thresholds: Thresholds, texts: pa.Array) -> dict[str, list[list[tuple]]]:
     words, lengths = hashed_words(texts)
     starts, leaks = offsets(lengths), [[] for _ in lengths]
-    for (doc, item), (score, first, last) in sorted(_retrieve(items, words, lengths, thresholds.bm25).items()):
-        # The rest of the item can lie on either side of the passages that retrieved a segment of it.
-        reach = items.lengths[item] + SEGMENT_WORDS
-        begin, end = max(first * SEGMENT_WORDS - reach, 0), min((last + 2) * SEGMENT_WORDS + reach, lengths[doc])
-        parts = items.parts(item)
-        repeated = [_repeated_words(part, words[starts[doc] + begin : starts[doc] + end]) for part in parts]
-        counted = sum(count for count, part in zip(repeated, parts) if count >= thresholds.overlap * len(part))
-        if counted >= min(thresholds.words, items.lengths[item]):
-            overlaps = (count / len(part) if len(part) else None for count, part in zip(repeated, parts))
-            leaks[doc].append((items.ids[item], round(score, 6), *overlaps))
+    for doc, hits in _retrieve(items, words, lengths).items():
+        text = cache(partial(_sorted_shingles, words[starts[doc] : starts[doc] + lengths[doc]]))
+        for item, score in sorted(hits):
+            parts = items.parts(item)
+            repeated = [_repeated_words(part, text, min(SHINGLE_WORDS, len(part))) for part in parts]
+            counted = sum(count for count, part in zip(repeated, parts) if count >= thresholds.overlap * len(part))
+            if counted >= min(thresholds.words, items.lengths[item]):
+                overlaps = (count / len(part) if len(part) else None for count, part in zip(repeated, parts))
+                leaks[doc].append((items.ids[item], round(score, 6), *overlaps))
     return {"leaks": leaks}
 
 
-def _retrieve(
-    items: IndexedItems, words: np.ndarray, lengths: np.ndarray, threshold: float
-) -> dict[tuple[int, int], tuple[float, int, int]]:
-    """For each document and item that it retrieves: the best score, and the first and last passage that does."""
-    passages = np.maximum((lengths - 1) // SEGMENT_WORDS, 1)
-    first_passages, passage_docs = offsets(passages), owners(passages)
-    terms = items.index.terms.get_indexer(words)
-    known = terms >= 0
-    terms, docs, steps = terms[known], owners(lengths)[known], ranges(0, lengths)[known] // SEGMENT_WORDS
-    holders = np.maximum(steps - 1, 0), np.minimum(steps, passages[docs] - 1)
-    queries = np.concatenate([first_passages[docs] + passage for passage in holders])
-
-    found = {}
-    for hits in items.index.search(queries, np.tile(terms, 2), threshold):
-        for query, segment, score in zip(*hits):
-            doc, item = passage_docs[query], items.item_of[segment]
-            passage = query - first_passages[doc]
-            best, first, last = found.get((doc, item), (score, passage, passage))
-            found[doc, item] = max(best, score), min(first, passage), max(last, passage)
+def _retrieve(items: IndexedItems, words: np.ndarray, lengths: np.ndarray) -> dict[int, list[tuple[int, float]]]:
+    """For each document, the items that it may repeat, with the share of their own score that it reaches."""
+    queries = []
+    for width in items.widths:
+        shingles, docs = _shingles_of_each(words, lengths, width)
+        terms = items.index.terms.get_indexer(shingles)
+        queries.append((docs[terms >= 0], terms[terms >= 0]))
+
+    found = defaultdict(list)
+    for hits in items.index.search(*map(np.concatenate, zip(*queries)), 1 - SLACK):
+        for doc, item, score in zip(*hits):
+            found[doc].append((item, score * items.index.floors[item]))
     return found
 
 
-def _repeated_words(part: np.ndarray, text: np.ndarray) -> int:
-    """How many words of ``part`` lie in a shingle that ``text`` has too. A shorter part is one shingle."""
-    width = min(SHINGLE_WORDS, len(part))
-    if not 0 < width <= len(text):
+def _repeated_words(part: np.ndarray, text: Callable[[int], np.ndarray], width: int) -> int:
+    """How many words of ``part`` lie in a shingle that is also among the sorted ones of ``text(width)``."""
+    if not 0 < width <= len(part) or not len(other := text(width)):
         return 0
-    own, other = (reduce(chained, np.lib.stride_tricks.sliding_window_view(words, width).T) for words in (part, text))
-    return np.count_nonzero(np.convolve(np.isin(own, other), np.ones(width)))
+    own = _shingles(part, width)
+    shared = other.take(np.searchsorted(other, own), mode="clip") == own
+    return np.count_nonzero(np.convolve(shared, np.ones(width)))
+
+
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` words in a row."""
+    count = max(len(words) - width + 1, 0)
+    return reduce(chained, (words[first : first + count] for first in range(width)))
+
+
+def _sorted_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    return np.sort(_shingles(words, width))
+
+
+def _shingles_of_each(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of texts that lie end to end, and the text that each belongs to."""
+    counts = np.maximum(lengths - width + 1, 0)
+    return _shingles(words, width)[ranges(offsets(lengths), counts)], owners(counts)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from clickfold.llm import bm25, decontamination, queries
-from clickfold.llm.decontamination import decontaminate, find_leaks, split_items
+from clickfold.llm.decontamination import Thresholds, decontaminate, find_leaks, split_items
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, awkward, by_id, documents, prose, stored, table
 
 ITEMS = "item_id long, question string, answer string"
@@ -67,6 +67,36 @@ def test_parts_and_disguises_at_any_offset(spark, monkeypatch, index_words):
     }
 
 
+def by_hand(text: str, question: str, answer: str, overlap: float = 0.5, words: int = 10) -> tuple | None:
+    def repeated(part: list, width: int) -> int:
+        firsts = (n for n in range(len(part) - width + 1) if f" {' '.join(part[n : n + width])} " in f" {text} ")
+        return len({first + step for first in firsts for step in range(width)})
+
+    parts = question.split(), answer.split()
+    counts = [(repeated(part, min(4, len(part))), len(part)) for part in parts]
+    leaked = sum(count for count, size in counts if count >= overlap * size) >= min(words, sum(map(len, parts)))
+    return tuple(count / size if size else None for count, size in counts) if leaked else None
+
+
+@pytest.mark.parametrize("limits", [{}, {"overlap": 0.2, "words": 3}])
+def test_retrieval_loses_nothing_that_verification_accepts(spark, limits):
+    sizes = [(q, a) for q in (3, 9, 10, 12, 14, 40) for a in (1, 3, 18, 50, 120)] + [(0, 12), (4, 0)]
+    items = [(n, prose(n, q), prose(100 + n, a)) for n, (q, a) in enumerate(sizes)]
+    items.append((len(items), " ".join([prose(50, 2)] * 8), prose(51, 30)))
+    texts = []
+    # Made-up items, deliberately torn apart and set among nonsense.
+    for n, question, answer in items:
+        words = f"{question} {answer}".split()
+        scraps = [" ".join(words[first : first + 4]) for first in range(0, len(words), 7)]
+        for pieces in ([question], [answer], [answer, question], scraps, [" ".join(words[n % 5 :][:14])]):
+            texts.append(f"{prose(200 + n, n)} {f' {prose(300 + n, 150)} '.join(pieces)} {prose(400 + n, 9)}")
+    every = {(i, n): by_hand(text, q, a, **limits) for i, text in enumerate(texts) for n, q, a in items}
+    wanted = {pair: overlaps for pair, overlaps in every.items() if overlaps}
+    found = find_leaks(documents(spark, texts), table(spark, items, ITEMS), Thresholds(**limits)).collect()
+    assert len(found) == len(wanted) > 0
+    assert {(row.doc_id, row.item_id): (row.question_overlap, row.answer_overlap) for row in found} == wanted
+
+
 def test_items_are_split_at_their_answer(spark):
     texts = ["Why? Pick one. Answer: so", "Who? When?\nThen", "a b c d e", "Is it?", None]
     found = split_items(table(spark, enumerate(texts), "item_id long, text string")).collect()

@@ -42,14 +42,19 @@ class Thresholds:
     Attributes:
         overlap: The share of a question's or an answer's words that the document must repeat for that part to count.
         words: The repeated words that the parts which count must have together, unless the item has fewer.
+        run: So many of an item's words in a row are a leak whatever their share. They may cross from the question to
+            the answer, with or without 'Answer:' between them.
     """
 
     overlap: float = 0.5
     words: int = 10
+    run: int = 13
 
     def __post_init__(self) -> None:
         if min(self.overlap, self.words) <= 0:
             raise ValueError(f"all thresholds must be positive: {self}")
+        if self.run < 2 * SHINGLE_WORDS:
+            raise ValueError(f"a run must have at least {2 * SHINGLE_WORDS} words, to hold a shingle beside a label")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -113,6 +118,7 @@ class IndexedItems:
         self.ids = items["item"].to_pylist()
         self.question_lengths, self.lengths = items["question_length"].to_numpy(), items["length"].to_numpy()
         self.starts = offsets(self.lengths)
+        self.label, _ = hashed_words(pa.array(["Answer:"]))
         self.words, terms = (pc.list_flatten(items[name]).to_numpy().view(np.uint64) for name in ("words", "terms"))
         sizes = np.stack([self.question_lengths, self.lengths - self.question_lengths])
         self.widths = np.union1d(np.minimum(sizes[sizes > 0], SHINGLE_WORDS), SHINGLE_WORDS)
@@ -125,13 +131,20 @@ class IndexedItems:
         words = self.words[self.starts[item] : self.starts[item] + self.lengths[item]]
         return np.split(words, [self.question_lengths[item]])
 
+    def wordings(self, item: int) -> list[np.ndarray]:
+        """All the words of an item, without and with the label that :func:`split_items` takes out."""
+        question, answer = self.parts(item)
+        return [np.concatenate([question, answer]), np.concatenate([question, self.label, answer])]
+
 
 def _fewest_shingles(sizes: np.ndarray, thresholds: Thresholds) -> np.ndarray:
     """How many of an item's shingles any leak has, given a row of the questions' ``sizes`` and one of the answers'."""
     words, shares = np.minimum(thresholds.words, sizes.sum(axis=0)), np.ceil(thresholds.overlap * sizes)
     # A part with too few words of its own makes a leak only together with the other.
     repeated = np.where(sizes >= words, shares, shares.sum(axis=0)).min(axis=0)
-    return np.ceil(np.maximum(repeated, words) / SHINGLE_WORDS).astype(np.int64)
+    for_share = np.ceil(np.maximum(repeated, words) / SHINGLE_WORDS).astype(np.int64)
+    # The shingles of a run, less those that the label of the answer may be in.
+    return np.minimum(for_share, thresholds.run - 2 * SHINGLE_WORDS + 1)
 
 
 def _index_parts(items: DataFrame, thresholds: Thresholds) -> Iterator[IndexedItems]:
@@ -198,7 +211,8 @@ def _search(items: IndexedItems, thresholds: Thresholds, texts: pa.Array) -> dic
             parts = items.parts(item)
             repeated = [_repeated_words(part, text, min(SHINGLE_WORDS, len(part))) for part in parts]
             counted = sum(count for count, part in zip(repeated, parts) if count >= thresholds.overlap * len(part))
-            if counted >= min(thresholds.words, items.lengths[item]):
+            runs = (_repeated_words(wording, text, thresholds.run) for wording in items.wordings(item))
+            if counted >= min(thresholds.words, items.lengths[item]) or any(runs):
                 overlaps = (count / len(part) if len(part) else None for count, part in zip(repeated, parts))
                 leaks[doc].append((items.ids[item], round(score, 6), *overlaps))
     return {"leaks": leaks}

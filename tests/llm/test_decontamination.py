@@ -67,7 +67,7 @@ def test_parts_and_disguises_at_any_offset(spark, monkeypatch, index_words):
     }
 
 
-def by_hand(text: str, question: str, answer: str, overlap: float = 0.5, words: int = 10) -> tuple | None:
+def by_hand(text: str, question: str, answer: str, overlap=0.5, words=10, run=13) -> tuple | None:
     def repeated(part: list, width: int) -> int:
         firsts = (n for n in range(len(part) - width + 1) if f" {' '.join(part[n : n + width])} " in f" {text} ")
         return len({first + step for first in firsts for step in range(width)})
@@ -75,10 +75,11 @@ def by_hand(text: str, question: str, answer: str, overlap: float = 0.5, words:
     parts = question.split(), answer.split()
     counts = [(repeated(part, min(4, len(part))), len(part)) for part in parts]
     leaked = sum(count for count, size in counts if count >= overlap * size) >= min(words, sum(map(len, parts)))
+    leaked = leaked or repeated(parts[0] + parts[1], run)
     return tuple(count / size if size else None for count, size in counts) if leaked else None
 
 
-@pytest.mark.parametrize("limits", [{}, {"overlap": 0.2, "words": 3}])
+@pytest.mark.parametrize("limits", [{}, {"overlap": 0.2, "words": 3}, {"overlap": 1.0, "run": 8}])
 def test_retrieval_loses_nothing_that_verification_accepts(spark, limits):
     sizes = [(q, a) for q in (3, 9, 10, 12, 14, 40) for a in (1, 3, 18, 50, 120)] + [(0, 12), (4, 0)]
     items = [(n, prose(n, q), prose(100 + n, a)) for n, (q, a) in enumerate(sizes)]
@@ -97,6 +98,35 @@ def test_retrieval_loses_nothing_that_verification_accepts(spark, limits):
     assert {(row.doc_id, row.item_id): (row.question_overlap, row.answer_overlap) for row in found} == wanted
 
 
+def test_a_long_run_is_a_leak_whatever_its_share(spark):
+    long, completion = prose(1, 400).split(), prose(2, 59).split()
+    benchmark = [(0, f"{' '.join(long)}? Answer: {prose(3, 40)}"), (1, " ".join(completion))]
+    cases = [
+        (long[100:299], (0, 199 / 400, 0.0)),
+        (long[7:20], (0, 13 / 400, 0.0)),
+        (completion[16:44], (1, 14 / 30, 14 / 29)),
+        (completion[24:37], (1, 6 / 30, 7 / 29)),
+        (completion[28:41], (1, 0.0, 11 / 29)),
+        (completion[24:36], None),
+        ([*long[:12], "zzz", *long[9:21]], None),
+    ]
+    docs = documents(spark, [f"{prose(4, 50)} {' '.join(words)} {prose(5, 50)}" for words, _ in cases])
+    found = by_id(find_leaks(docs, split_items(table(spark, benchmark, "item_id long, text string"))))
+    assert {i: (row.item_id, row.question_overlap, row.answer_overlap) for i, row in found.items()} == {
+        doc_id: leak for doc_id, (_, leak) in enumerate(cases) if leak
+    }
+
+
+def test_a_run_goes_on_through_the_label_of_the_answer(spark):
+    question, answer = prose(1, 40).split(), prose(2, 40).split()
+    benchmark = table(spark, [(0, " ".join([*question, "Answer:", *answer]))], "item_id long, text string")
+    runs = [[*question[-n:], *label, *answer[: 13 - n]] for n in range(1, 13) for label in ([], ["Answer:"])]
+    runs += [[*question[40 - n :], "Answer:", *answer[: 12 - n]] for n in range(13)]
+    too_short = [*question[-6:], "Answer:", *answer[:5]]
+    found = by_id(find_leaks(documents(spark, map(" ".join, [*runs, too_short])), split_items(benchmark)))
+    assert sorted(found) == list(range(len(runs)))
+
+
 def test_items_are_split_at_their_answer(spark):
     texts = ["Why? Pick one. Answer: so", "Who? When?\nThen", "a b c d e", "Is it?", None]
     found = split_items(table(spark, enumerate(texts), "item_id long, text string")).collect()

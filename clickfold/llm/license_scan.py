@@ -2,7 +2,8 @@
 
 For sets A and B, Dice is 2|A ∩ B| / (|A| + |B|). To reach a threshold t, they must share at least t / (2 - t) of
 either one. That prunes twice without losing a match: only templates of a similar size are compared, and a passage
-needs no comparing unless it has one of the few bigrams that it cannot all lack.
+needs no comparing unless it has one of the few bigrams that it cannot all lack. Likewise, a window is compared only
+if it holds that share of a template's bigrams.
 """
 
 import math
@@ -33,6 +34,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     case, punctuation and comment signs. A passage counts for its closest template if Dice reaches ``threshold``, and
     each licence is listed once, with its closest passage. Ties go to more shared bigrams, then to the later name.
 
+    Each template is also compared with every window of as many words as it has, across all breaks. Of windows that
+    match the same words, the one with the greatest product of Dice and shared bigrams counts, so that a licence is
+    not also taken for a relative or for one that it contains. A window's passage is its matched words, normalised.
+
     Null and empty texts have no licence, and templates of under two words match nothing. Each row is scanned on its
     own and none is shuffled, so repeated rows and null ids need no care. Other columns pass through, except one
     named ``licenses``.
@@ -42,10 +47,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     least_share = threshold / (2 - threshold) - SLACK
     prepared = _prepare(docs.sparkSession, templates)
     library = constant(
-        [{"license": row.license, "bigrams": row.bigrams} for row in prepared],
-        "array<struct<license string, bigrams array<bigint>>>",
+        [row.asDict() for row in prepared],
+        "array<struct<license string, bigrams array<bigint>, length int>>",
     )
     has_telltale = _telltale_test(prepared, least_share)
+    known = [F.lit(bigram) for bigram in sorted({bigram for row in prepared for bigram in row.bigrams})]
 
     def closest(passage: Column) -> Column:
         def compare(own: Column) -> Column:
@@ -58,10 +64,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
         return let(F.array_distinct(_bigrams(passage, F.xxhash64)), compare)
 
+    def windows_of(words: Column) -> Column:
+        windows = let(_pairs(words, F.xxhash64), lambda own: _windows(own, library, known, least_share, threshold))
+        return _without_overlaps(windows, words)
+
     def scan(text: Column) -> Column:
         passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in BREAKS)))
         matches = F.filter(F.transform(passages, closest), lambda match: match["dice"] >= threshold)
-        found = let(F.sort_array(matches, asc=False), _first_of_each_license)
+        windows = let(_words(text), windows_of)
+        found = let(F.sort_array(F.concat(matches, windows), asc=False), _first_of_each_license)
         return F.when(has_telltale(_bigrams(text, F.xxhash64)), found).otherwise(F.array())
 
     return with_fields(docs, F.struct(let(whole_text(), scan).alias("licenses")))
@@ -69,18 +80,22 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
 def _bigrams(text: Column, pair: Callable[[Column, Column], Column]) -> Column:
     """``pair`` of every two neighbouring words of the normalised text."""
+    return let(_words(text), lambda words: _pairs(words, pair))
+
+
+def _words(text: Column) -> Column:
     text = F.lower(text)
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: pair(F.get(words, place), word))
 
-    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+def _pairs(words: Column, pair: Callable[[Column, Column], Column]) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: pair(F.get(words, place), word))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
-    """(license, bigrams) of each template: distinct hashes, those of the longest words first."""
+    """(license, bigrams, length) of each template: distinct hashes, longest words first, and a count with repeats."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters; scan with a part at a time")
     schema = StructType([StructField(name, StringType()) for name in Template._fields])
@@ -90,7 +105,8 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
         return F.struct((F.length(first) * F.length(second)).alias("weight"), F.xxhash64(first, second).alias("hash"))
 
     bigrams = F.array_distinct(F.sort_array(_bigrams(F.col("text"), weighed), asc=False)["hash"])
-    return [row for row in table.select("license", bigrams.alias("bigrams")).collect() if row.bigrams]
+    length = F.size(_bigrams(F.col("text"), F.xxhash64)).alias("length")
+    return [row for row in table.select("license", bigrams.alias("bigrams"), length).collect() if row.bigrams]
 
 
 def _telltale_test(prepared: Sequence[Row], least_share: float) -> Callable[[Column], Column]:
@@ -113,6 +129,71 @@ def _match(passage: Column, own: Column, template: Column) -> Column:
     return let(F.size(F.array_intersect(own, template["bigrams"])), describe)
 
 
+def _windows(own: Column, library: Column, known: list[Column], least_share: float, threshold: float) -> Column:
+    """All windows of the bigrams ``own`` that match a template of their length, given all ``known`` bigrams."""
+
+    def fewest(template: Column) -> Column:
+        return F.greatest(F.ceil(F.size(template["bigrams"]) * least_share).cast("int"), F.lit(1))
+
+    def search(known_places: Column) -> Column:
+        def candidates(seen: Column) -> Column:
+            return F.filter(library, lambda other: F.size(F.array_intersect(seen, other["bigrams"])) >= fewest(other))
+
+        def matches(template: Column) -> Column:
+            places = F.filter(known_places, lambda place: F.array_contains(template["bigrams"], F.get(own, place)))
+            return let(places, lambda places: _windows_around(places, own, template, fewest(template), threshold))
+
+        present = F.array_distinct(F.transform(known_places, lambda place: F.get(own, place)))
+        return F.flatten(F.transform(let(present, candidates), matches))
+
+    return let(F.array_compact(F.transform(own, lambda bigram, place: F.when(bigram.isin(known), place))), search)
+
+
+def _windows_around(places: Column, own: Column, template: Column, fewest: Column, threshold: float) -> Column:
+    """The matches among the windows that hold at least ``fewest`` of the ``places`` of the template's bigrams.
+
+    Each is cut down to its first and last shared bigram, and the strongest sorts last.
+    """
+    length, bigrams = template["length"], template["bigrams"]
+
+    def opened_by(first: Column, number: Column) -> Column:
+        def compare(start: Column) -> Column:
+            def located(match: Column) -> Column:
+                last = F.array_max(F.filter(F.slice(places, number + 1, length), lambda place: place < start + length))
+                strength = (match["dice"] * match["shared_bigrams"]).alias("strength")
+                fields = strength, match.alias("match"), first.alias("first"), (first - last - 1).alias("brevity")
+                return F.when(match["dice"] >= threshold, F.struct(*fields))
+
+            window = F.array_distinct(F.slice(own, start + 1, length))
+            return let(let(window, lambda window: _match(F.lit(""), window, template)), located)
+
+        enough = F.get(places, number + fewest - 1)
+        earliest = F.greatest(F.get(places, number - 1) + 1, enough - length + 1, F.lit(0))
+        latest = F.least(first, F.size(own) - length)
+        starts = F.when(enough.isNotNull() & (earliest <= latest), F.sequence(earliest, latest)).otherwise(F.array())
+        return F.array_compact(F.transform(starts, compare))
+
+    return F.flatten(F.transform(places, opened_by))
+
+
+def _without_overlaps(windows: Column, words: Column) -> Column:
+    """The matches of ``windows``, taken strongest first unless one taken before covers any of their bigrams."""
+
+    def marks(mark: str, count: Column) -> Column:
+        return F.repeat(F.lit(mark), count).cast("binary")
+
+    def take(state: Column, window: Column) -> Column:
+        first, count = window["first"] + 1, -window["brevity"]
+        match = window["match"].withField("passage", F.array_join(F.slice(words, first, count + 1), " "))
+        covered = F.overlay(state["covered"], marks("1", count), first)
+        taken = F.struct(covered.alias("covered"), F.array_append(state["matches"], match).alias("matches"))
+        return F.when(F.substring(state["covered"], first, count) == marks("0", count), taken).otherwise(state)
+
+    none = F.array().cast("array<struct<dice double, shared_bigrams int, license string, passage string>>")
+    start = F.struct(marks("0", F.size(words)).alias("covered"), none.alias("matches"))
+    return F.aggregate(F.sort_array(windows, asc=False), start, take)["matches"]
+
+
 def _first_of_each_license(matches: Column) -> Column:
     def reordered(match: Column) -> Column:
         return F.struct(*(match[name].alias(name) for name in ("license", "dice", "shared_bigrams", "passage")))

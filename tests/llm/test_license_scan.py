@@ -1,4 +1,4 @@
-"""Pruning changes no result: the scan equals comparing every passage with every template."""
+"""Pruning changes no result: the scan equals comparing every passage and window with every template."""
 
 import random
 import re
@@ -14,17 +14,38 @@ from clickfold.llm.license_scan import BREAKS, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, plan_of, prose, stored
 
 
-def bigrams(text: str) -> set:
+def bigrams(text: str) -> list:
     plain = text.lower().replace("licenc", "licens").replace("https:", "http:").replace("&", " and ")
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", plain)))
+    return list(pairwise(regex.findall(r"[\p{L}\p{N}]+", plain)))
 
 
-LIBRARY = [(template.license, bigrams(template.text)) for template in known.TEMPLATES]
+LIBRARY = [(template.license, set(bigrams(template.text))) for template in known.TEMPLATES]
+LENGTHS = [len(bigrams(template.text)) for template in known.TEMPLATES]
+
+
+def compared(a: set, b: set, name: str) -> tuple:
+    return 2 * len(a & b) / (len(a) + len(b)), len(a & b), name
+
+
+def windows_by_hand(own: list, threshold: float) -> list[tuple]:
+    matches, kept, taken = [], [], set()
+    for (name, other), length in zip(LIBRARY, LENGTHS):
+        for start in range(len(own) - length + 1):
+            dice, shared, _ = match = compared(set(own[start : start + length]), other, name)
+            if dice >= threshold:
+                places = [place for place in range(start, start + length) if own[place] in other]
+                matches.append((dice * shared, match, places[0], places[0] - places[-1] - 1))
+    for _, match, first, brevity in sorted(matches, reverse=True):
+        if taken.isdisjoint(span := range(first, first - brevity)):
+            taken.update(span)
+            kept.append(match)
+    return kept
 
 
 def by_hand(text: str, threshold: float) -> dict[str, float]:
     passages = map(bigrams, {text, *(part for pattern in BREAKS for part in regex.split(pattern, text))})
-    closest = (max((2 * len(a & b) / (len(a) + len(b)), len(a & b), name) for name, b in LIBRARY) for a in passages)
+    closest = [max(compared(a, b, name) for name, b in LIBRARY) for a in map(set, passages)]
+    closest += windows_by_hand(bigrams(text), threshold)
     return {name: dice for dice, _, name in sorted(closest) if dice >= threshold}
 
 
@@ -53,6 +74,37 @@ def test_headers_files_and_footers(spark):
     assert [found[doc_id].licenses[0].license for doc_id in range(len(texts))] == list(texts)
 
 
+WHOLE_LICENSES = {
+    "MIT": known.MIT_GRANT + known.MIT_TERMS,
+    "ISC": known.ISC_GRANT + known.ISC_TERMS,
+    "BSD-2-Clause": known.BSD_GRANT + known.BSD_TERMS,
+    "BSD-3-Clause": known.BSD_GRANT + known.BSD_THIRD_CLAUSE + known.BSD_TERMS,
+    **{spdx: (known.GNU_GRANT + known.GNU_TERMS).format(name=n, version=v) for spdx, n, v in known.GNU_LICENSES},
+}
+
+
+def test_licences_are_found_in_long_texts_whatever_their_layout(spark):
+    cases = [
+        (name, layout)
+        for name, text in WHOLE_LICENSES.items()
+        for layout in (textwrap.fill(text, 80), re.sub(r"([.:])\n", r"\1\n\n", text), text.replace(" ", "\n\n"))
+    ]
+    found = by_id(scan_licenses(documents(spark, [f"{prose(1, 900)}\n{text}\n{prose(2, 900)}" for _, text in cases])))
+    closest = [[(match.license, match.dice) for match in found[n].licenses[:1]] for n in range(len(cases))]
+    assert sum(match == [(name, 1.0)] for match, (name, _) in zip(closest, cases)) == len(cases)
+
+
+def test_neighbouring_licences_are_all_listed_but_not_their_relatives(spark):
+    notices = {**WHOLE_LICENSES, "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0"}
+    # The holder is made up for the test.
+    renamed = WHOLE_LICENSES["BSD-3-Clause"].replace("the copyright holder", "Nobody Ltd")
+    texts = [f"{prose(1, 900)} {text} {prose(2, 900)}" for text in (" ".join(notices.values()), renamed)]
+    found = by_id(scan_licenses(documents(spark, [re.sub(r"\.?\s+", " ", text) for text in texts])))
+    assert {match.license: match.dice for match in found[0].licenses} == dict.fromkeys(notices, 1.0)
+    assert found[0].licenses[-1].passage == "this work is licensed under cc by nc 4 0"
+    assert [match.license for match in found[1].licenses] == ["BSD-3-Clause"]
+
+
 def test_the_query_finds_the_notices_and_nothing_else(spark, sample_site):
     result = queries.license_matches(spark, sample_site)
     noticed = {doc["doc_id"] for doc in stored(sample_site) if re.search("[Ll]icense|rights reserved", doc["text"])}

stream_compaction: stop redoing work that a micro-batch has done

Symptom: Each micro-batch read back the quarantine it had just written, scanned every dictionary twice and numbered new values once per reader; the summary then looked for repeated keys in merged counters.
Evidence: On 2.5 million clicks the query ran 100 stages, 40 file scans and 9 numbering windows, cached 172 MB of whole clicks, and shuffled 48 MB for the summary.
Fix: Note the ids of an unpartitioned raw folder during its write, reuse the highest ids and the one-row-per-key stamp that the store has, number new values once, and cache whole only the rows that are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1414 -> 1104 s, shuffle 3.77 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 11.11 -> 6.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5344 -> 4776 s, shuffle 22.97 -> 20.32 GB, spill 1.13 -> 1.13 GB, read 67.16 -> 44.57 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1275 -> 738 MB; with hot keys, at 1 GB of input CPU 1164 -> 1003 s, shuffle 3.37 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 6.89 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold import schemas
-from clickfold.functions.text import LENGTH_LIMITS, dimension_text
+from clickfold.functions.text import LENGTH_LIMITS, dimension_text, uncut_text
 
 # A click needs all of these columns to be counted; the first that is null names its defect.
 DEFECTS = {"url_id": "no_link", "owner_id": "no_owner", "clicked_at": "no_time"}
@@ -28,12 +28,25 @@ def countable(clicks: DataFrame) -> DataFrame:
     return clicks.where(is_countable())
 
 
+def _is_set_aside() -> Column:
+    return ~is_countable() | F.isnull("click_id")
+
+
 def uncountable(clicks: DataFrame) -> DataFrame:
     """The other clicks and those without an id, which no checkpoint could cover, whole and with their ``defect``."""
-    rows = clicks.where(~is_countable() | F.isnull("click_id"))
+    rows = clicks.where(_is_set_aside())
     return rows.withColumn("defect", F.when(F.isnull("click_id"), NO_ID).otherwise(defect()))
 
 
+def trim_countable(clicks: DataFrame) -> DataFrame:
+    """Blank what no counter reads: the referrer's path and further columns. :func:`uncountable` rows stay whole."""
+    whole = _is_set_aside()
+    further = {name: "`" + name.replace("`", "``") + "`" for name in clicks.columns if name not in schemas.CLICKS.names}
+    blanked = {name: F.when(whole, F.col(quoted)) for name, quoted in further.items()}
+    origin = F.when(whole, F.col("referrer")).otherwise(uncut_text("referrer"))
+    return clicks.withColumns({**blanked, "referrer": origin})
+
+
 def typed_clicks(raw: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give a site's raw table the declared column names and types, such as 64-bit ids. Other columns stay."""
     named = raw.withColumnsRenamed(dict(renames or {}))

@@ -103,7 +103,11 @@ class Assignment:
 
 
 def assign_ids(
-    values: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None, prefilter: bool = False
+    values: DataFrame,
+    dictionary: DataFrame,
+    counts: DataFrame | None = None,
+    prefilter: bool = False,
+    known_highest: Mapping[str, int] | None = None,
 ) -> Assignment:
     """Find or make an id for each (dimension, value, clicks) row of ``values``.
 
@@ -111,9 +115,12 @@ def assign_ids(
     id, so the result depends neither on partitioning nor on retries. Ids in ``counts`` are taken too, even without
     an entry: a new value must not inherit the clicks of a lost one.
 
-    ``prefilter`` spends an extra step on keeping a very large dictionary out of the shuffle.
+    ``prefilter`` spends an extra step on keeping a very large dictionary out of the shuffle. The dimensions in
+    ``known_highest`` are not searched for their highest id, so their dictionaries are read only once.
     """
     taken = dictionary if counts is None else dictionary.select(*ENTRY_KEY).union(counts.select(*ENTRY_KEY))
+    if known_highest:
+        taken = taken.where(~F.col("dimension").isin(*known_highest))
     seen, entries = keyed(values), keyed(dictionary.where("value IS NOT NULL"))
     if prefilter:
         seen = checkpointed(seen)
@@ -132,11 +139,15 @@ def assign_ids(
     by_dimension, weight = matched.groupBy("dimension"), weighted_rows(matched.drop("value")).alias("weight")
     sizes = by_dimension.agg(weight, F.expr("count_if(value_id IS NULL) AS new")).collect()
 
-    last_ids, new = dict(highest), {size.dimension: size.new for size in sizes if size.new}
+    last_ids = dict(highest) | dict(known_highest or {})
+    new = {size.dimension: size.new for size in sizes if size.new}
     unknown = matched.where("value_id IS NULL")
     numbered = number_rows(unknown, ["match_key"], within=["dimension"], row_count=sum(new.values()))
-    start = F.coalesce(*(F.when(F.col("dimension") == name, last_id) for name, last_id in highest), F.lit(0))
+    start = F.coalesce(*(F.when(F.col("dimension") == name, last_id) for name, last_id in last_ids.items()), F.lit(0))
     added = numbered.withColumn("value_id", start + F.col("place")).drop("place")
+    if new:
+        # The counters and each grown dictionary read these ids, and would each number them again.
+        added = checkpointed(added)
     return Assignment(
         ids=matched.where("value_id IS NOT NULL").union(added).drop("value"),
         sizes={size.dimension: size.weight for size in sizes},

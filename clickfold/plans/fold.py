@@ -23,6 +23,8 @@ from clickfold.sources.tables import Tables
 
 # A mark in the store: the highest value id that each dimension has used.
 HIGHEST_IDS = "highest value ids"
+# How the stamp of a table begins if a run has merged all of it.
+_MERGED = "one row per key"
 
 # Called with a step's name just before the step starts. An exception from it stops the job there.
 StepHook = Callable[[str], None]
@@ -62,12 +64,20 @@ def taken_ids(tables: Tables) -> DataFrame:
 
 def reserve_ids(store: Store, values: DataFrame) -> dictionaries.Assignment:
     """Find or make the ids of ``values`` in the dictionaries of ``store``. The caller writes the new entries."""
-    most_entries = sum(store.marks.get(HIGHEST_IDS, {}).values())
-    assigned = dictionaries.assign_ids(values, store.dictionary(), taken_ids(store), not fits_broadcast(most_entries))
+    noted = store.marks.get(HIGHEST_IDS, {})
+    # A dictionary with a stamp was last written by a run, which noted its highest id.
+    known = {name: noted[name] for name, table in DICTIONARY_TABLES.items() if name in noted and table in store.stamps}
+    prefilter = not fits_broadcast(sum(noted.values()))
+    assigned = dictionaries.assign_ids(values, store.dictionary(), taken_ids(store), prefilter, known)
     store.marks[HIGHEST_IDS] = assigned.highest_ids
     return assigned
 
 
+def has_unique_keys(store: Store) -> bool:
+    """Whether a run has left one row per key in both counter tables, and nothing has written to them since."""
+    return all(store.stamps.get(table, "").startswith(_MERGED) for table in COUNTER_KEYS)
+
+
 class Fold:
     """One run's changes to a store, all made with the same clock and policy."""
 
@@ -79,7 +89,7 @@ class Fold:
         self.before_step = before_step
         # Retention moves only with the date, so a table with one of these stamps has nothing left to expire.
         kept = f"{self.as_of} {policy.retention if policy.expire else 'without expiry'}"
-        self._merged, self._appended = f"one row per key, {kept}", f"with increments, {kept}"
+        self._merged, self._appended = f"{_MERGED}, {kept}", f"with increments, {kept}"
 
     def count(self, batch: DataFrame) -> None:
         """Add a batch of raw rows to all counters and dictionaries, and quarantine those that cannot be counted."""

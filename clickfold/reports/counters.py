@@ -43,12 +43,16 @@ def counter_listing(
     )
 
 
-def counter_summary(time_counts: DataFrame, dimension_counts: DataFrame) -> DataFrame:
-    """For each link and counter, how many periods or values it has and their total clicks."""
+def counter_summary(time_counts: DataFrame, dimension_counts: DataFrame, unique_keys: bool = False) -> DataFrame:
+    """For each link and counter, how many periods or values it has and their total clicks.
+
+    Tables that are known to have ``unique_keys`` are spared the shuffle of all their rows that finds repeated ones.
+    """
     periods = time_counts.select("url_id", grain_name(F.col("grain")), F.unix_date("bucket"), "clicks")
     values = dimension_counts.selectExpr("url_id", "dimension AS counter", "value_id AS entry", "clicks")
     by_counter = values.union(periods).groupBy("url_id", "counter")
-    return by_counter.agg(F.count_distinct("entry").alias("entries"), F.sum("clicks").alias("clicks"))
+    entries = F.count("entry") if unique_keys else F.count_distinct("entry")
+    return by_counter.agg(entries.alias("entries"), F.sum("clicks").alias("clicks"))
 
 
 def look_up_counters(tables: Tables, url_id: int | None = None, owner_id: int | None = None) -> DataFrame:

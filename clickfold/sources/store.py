@@ -22,7 +22,7 @@ from functools import partial
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -215,21 +215,31 @@ class Store(Tables):
     def _write(self, table: str, rows: DataFrame, ids: IdRange | None) -> list[str]:
         folder = self.files.new_folder(f"{self.root}/{table}", f"v{self.version + 1}")
         rows, levels = layout.partitioned(rows.to(self.checked_schema(table)), table, self.link_buckets, ids)
+        # An observation cannot tell partitions apart, and would make Spark sort rows even if all go to the same one.
+        seen = Observation() if table in schemas.RAW_TABLES and not levels else None
+        if seen:
+            rows = rows.observe(seen, *_rows_and_ids())
         rows.write.partitionBy(*levels).parquet(folder)
         if table in schemas.RAW_TABLES:
-            written = self._measure(folder, levels)
+            written = self._measure(folder, levels, seen)
         else:
             written = self.files.matching(f"{folder}/*=*") if levels else [folder]
         if not written:
             self.files.remove_own(folder)
         return written
 
-    def _measure(self, folder: str, levels: Sequence[str]) -> list[str]:
-        """Note the ids in a new raw folder, or in each of its few partitions, and list those that have rows."""
-        schema = StructType([StructField(name, LongType()) for name in ("click_id", *levels)])
-        groups = self.spark.read.schema(schema).parquet(folder).groupBy(*levels)
+    def _measure(self, folder: str, levels: Sequence[str], seen: Observation | None) -> list[str]:
+        """Note the ids in a new raw folder, or in each of its few partitions, and list those that have rows.
+
+        The ids are read back only if the write has not ``seen`` them.
+        """
+        if seen:
+            groups = [seen.get.values()]
+        else:
+            schema = StructType([StructField(name, LongType()) for name in ("click_id", *levels)])
+            groups = self.spark.read.schema(schema).parquet(folder).groupBy(*levels).agg(*_rows_and_ids()).collect()
         found = {}
-        for *values, rows, lo, hi in groups.agg(F.count("*"), F.min("click_id"), F.max("click_id")).collect():
+        for *values, rows, lo, hi in groups:
             if rows:
                 path = "/".join([folder, *(f"{level}={value}" for level, value in zip(levels, values))])
                 found[path] = NO_IDS if lo is None else IdRange(lo, hi)
@@ -237,6 +247,10 @@ class Store(Tables):
         return sorted(found)
 
 
+def _rows_and_ids() -> list[Column]:
+    return [F.count("*").alias("rows"), F.min("click_id").alias("lo"), F.max("click_id").alias("hi")]
+
+
 def open_store(spark: SparkSession, root: str) -> Store:
     """The store at ``root``, which must exist: a mistyped path must not pass for a site without clicks."""
     store = Store(spark, root)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickfold.operators.batches import id_range
+from clickfold.operators.clicks import trim_countable
 from clickfold.operators.run_log import log_position
 from clickfold.plans.compaction import STREAM_FLOOR
 from clickfold.plans.fold import Fold
@@ -44,6 +45,8 @@ def start_compaction(
 
     def fold_batch(current: Store, batch: DataFrame) -> None:
         fold = Fold(current, clock(), policy)
+        if not (policy.archive or policy.safety_copy):
+            batch = trim_countable(batch)
         with cached(batch):
             log = current.read("run_log")
             position, ids = in_parallel(current.spark, partial(log_position, log), partial(id_range, batch))

@@ -263,6 +263,17 @@ def test_after_the_first_run_of_a_day_a_dictionary_only_gains_its_new_entries(sp
     assert counts_in(store) == AFTER_THE_RUN
 
 
+def test_a_run_numbers_after_the_ids_that_another_writer_put_into_a_dictionary(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[click(1), click(2, os="New", browser="New", country=None)])
+    compact(spark, store.root, NOW, up_to=1)
+    writer = reopened(store)
+    writer.append("dict_os", frame(spark, "dict_os", [(7, "Haiku"), (9, None)]))
+    writer.publish()
+    compact(spark, store.root, NOW)
+    new = reopened(store).dictionary().where("value = 'New'")
+    assert sorted(rows_of(new, "dimension", "value_id")) == [("browser", 2), ("os", 10)]
+
+
 def test_columns_that_appear_later_reach_every_copy(spark, store):
     enqueue(store, frame(spark, "click_queue", [click(111), click(112, None)]).withColumn("campaign", F.lit(7)))
     store.publish()

@@ -11,14 +11,16 @@ import pytest
 from clickfold.models import bots
 from clickfold.operators import dictionaries, joins
 from clickfold.plans.compaction import compact
+from clickfold.plans.fold import Fold, has_unique_keys
 from clickfold.queries import dimensions, estimates, jobs, periods, reports
 from clickfold.queries.inputs import counted_history, working_store
 from clickfold.reports import raw
-from clickfold.reports.counters import look_up_counters
+from clickfold.reports.counters import counter_summary, look_up_counters
 from clickfold.runtime import staged
-from clickfold.schemas import STORE_TABLES
+from clickfold.schemas import COUNTER_KEYS, STORE_TABLES
+from clickfold.settings import SCHEDULED
 from clickfold.sources.store import open_tables
-from tests.sites import NOW, click, frame, reopened, rows_of
+from tests.sites import NOW, click, frame, make_store, reopened, rows_of
 
 
 def plan_of(rows) -> str:
@@ -64,8 +66,8 @@ def test_a_large_referrer_dictionary_does_not_stop_the_others_from_being_broadca
     assert rows_of(split) == rows_of(dictionaries.dimension_deltas(tallies, ids, sizes))
 
 
-def scans_of(spark, table: str, job) -> int:
-    """How often the final plans of all that ``job`` runs scan the file ``table``."""
+def plans_run_by(spark, action) -> str:
+    """The final plans of all that ``action`` runs."""
 
     def executions() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -73,11 +75,23 @@ def scans_of(spark, table: str, job) -> int:
         return [found.apply(place) for place in range(found.size())]
 
     earlier = {execution.executionId() for execution in executions()}
-    job().write.format("noop").mode("append").save()
-    scans = 0
-    for plan in (e.physicalPlanDescription() for e in executions() if e.executionId() not in earlier):
-        scans += len(re.findall(rf"^Location: .*{table}", plan, re.MULTILINE))
-    return scans
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    # By default a long path is cut off before the name of its table.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        action()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    return "\n".join(e.physicalPlanDescription() for e in executions() if e.executionId() not in earlier)
+
+
+def scans_in(plans: str, table: str) -> int:
+    return len(re.findall(rf"^Location: .*{table}", plans, re.MULTILINE))
+
+
+def scans_of(spark, table: str, job) -> int:
+    """How often the final plans of all that ``job`` runs scan the file ``table``."""
+    return scans_in(plans_run_by(spark, lambda: job().write.format("noop").mode("append").save()), table)
 
 
 @pytest.mark.parametrize(
@@ -94,6 +108,39 @@ def test_the_history_is_scanned_no_more_often_than_need_be(spark, awkward_site,
     assert 0 < scans_of(spark, "click_history", lambda: query(spark, awkward_site)) <= most_scans
 
 
+def test_a_later_run_reads_each_dictionary_once_and_neither_quarantine_nor_safety_copy(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[click(1), click(2, referrer="new"), click(3, None)])
+    compact(spark, store.root, NOW, up_to=1)
+    plans = plans_run_by(spark, lambda: compact(spark, store.root, NOW))
+    expected = {"dict_os": 1, "dict_referrer": 1, "quarantine": 0, "safety_copy": 0}
+    assert {table: scans_in(plans, f"/{table}/") for table in expected} == expected
+    assert sorted(rows_of(reopened(store).read("dict_referrer"))) == [(1, ""), (2, "new")]
+
+
+def test_raw_clicks_are_copied_without_sorting(spark, tmp_path):
+    store = make_store(spark, tmp_path, click_queue=[click(2), click(1)])
+    plans = plans_run_by(spark, lambda: Fold(store, NOW, SCHEDULED).keep_copies(store.read("click_queue")))
+    assert (nodes(plans, "WriteFiles"), nodes(plans, "Sort")) == (2, 0)
+
+
+def test_new_values_are_not_numbered_again_by_each_reader(spark, awkward_site):
+    values = dictionaries.spellings(counted_history(spark, awkward_site))
+    assigned = dictionaries.assign_ids(values, open_tables(spark, awkward_site).dictionary())
+    assert assigned.grown and "Window" not in plan_of(assigned.ids) + plan_of(assigned.new_entries)
+
+
+def test_merged_counters_are_summarised_in_one_shuffle_until_another_job_writes(spark, awkward_site):
+    store = working_store(spark, awkward_site, STORE_TABLES)
+    compact(spark, store.root, NOW)
+    merged = reopened(store)
+    assert has_unique_keys(merged) and not has_unique_keys(store)
+    summary = counter_summary(*map(merged.read, COUNTER_KEYS), unique_keys=True)
+    assert nodes(plan_of(summary), "Exchange") == 1
+    assert rows_of(summary) == rows_of(counter_summary(*map(merged.read, COUNTER_KEYS)))
+    merged.append("time_counts", merged.read("time_counts"))
+    assert not has_unique_keys(merged)
+
+
 def test_one_link_is_read_from_one_bucket_and_an_owner_reaches_the_scan(spark, awkward_site):
     store = working_store(spark, awkward_site, STORE_TABLES)
     compact(spark, store.root, NOW)

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from clickfold.operators.batches import NO_IDS, IdRange, covering
 from clickfold.plans.compaction import PURGE_DUE, finish_purge
 from clickfold.plans.ingest import enqueue, load_dump, load_parquet, migrate_raw_clicks
 from clickfold.sources import layout
 from clickfold.sources.dumps import parse_dump, write_dump
-from clickfold.sources.store import Store, StoreError, open_tables
+from clickfold.sources.store import Store, StoreError, open_tables, partition_of
 from clickfold.sources.tables import Tables
 from tests import sites
 from tests.sites import click, frame, ids_in, make_store, reopened, rows_of, write_file
@@ -71,6 +72,23 @@ def test_the_newest_version_is_found_across_folders_and_empty_appends_leave_noth
     assert store.paths["quarantine"] == list((tmp_path / "quarantine").iterdir()) == []
 
 
+@pytest.mark.parametrize(
+    ("ids_and_weeks", "ranges"),
+    [
+        ([], {}),
+        ([(None, None)], {0: NO_IDS}),
+        ([(7, 1), (7, 1), (None, 1), (-2, 1)], {1: IdRange(-2, 7)}),
+        ([(7, 1), (9, 2), (3, 2), (None, None)], {0: NO_IDS, 1: IdRange(7, 7), 2: IdRange(3, 9)}),
+    ],
+)
+def test_a_write_notes_the_ids_of_each_raw_folder(spark, tmp_path, ids_and_weeks, ranges):
+    store = Store(spark, str(tmp_path))
+    rows = frame(spark, "click_archive", [click(n, archive_week=week) for n, week in ids_and_weeks])
+    weeks, copies = (store.swap(table, [], rows) for table in ("click_archive", "safety_copy"))
+    assert {partition_of(folder): store.id_ranges[folder] for folder in weeks} == ranges
+    assert [store.id_ranges[folder] for folder in copies] == ([covering(ranges.values())] if ranges else [])
+
+
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
     store = Store(spark, str(tmp_path / "here"))
     enqueue(store, frame(spark, "click_queue", [click(1)]))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from clickfold.plans.compaction import compact
 from clickfold.plans.fold import Stopped
 from clickfold.settings import STREAMING
 from clickfold.sources.store import Store, StoreError
-from clickfold.streaming import monitors
+from clickfold.streaming import compaction, monitors
 from clickfold.streaming.compaction import hand_back, start_archiving, start_compaction
 from clickfold.streaming.runner import STATE_SETTINGS, read_click_stream
 from tests.sites import NOW, click, counts_in, frame, ids_in, make_store, reopened, rows_of, write_file
@@ -66,6 +67,23 @@ def test_a_streamed_click_without_an_id_is_quarantined(spark, tmp_path, feed):
     assert set(counts_in(store).values()) == {1}
 
 
+@pytest.mark.parametrize("safety_copy", [False, True])
+def test_a_stream_caches_whole_only_the_rows_that_it_keeps(spark, tmp_path, feed, safety_copy):
+    page = "https://a.example/x?q=1"
+    counted = [click(1, referrer=page), click(1, referrer=page), click(2, referrer=None, browser=None)]
+    odd = [click(3, None, referrer=page), click(None, referrer=page), click(4, url_id=None, referrer=None)]
+    store, policy = Store(spark, str(tmp_path / "store")), replace(STREAMING, safety_copy=safety_copy)
+    with patch.object(compaction, "cached", wraps=compaction.cached) as cache:
+        start_compaction(feed.deliver(*counted, *odd), store.root, lambda: NOW, policy).awaitTermination()
+
+    with_text = cache.call_args.args[0].where(f"visitor IS NOT NULL OR referrer = '{page}'")
+    assert rows_of(with_text) == rows_of(frame(spark, "click_queue", counted + odd if safety_copy else odd))
+    assert rows_of(reopened(store).read("quarantine"), *with_text.columns) == rows_of(frame(spark, "click_queue", odd))
+    assert rows_of(reopened(store).read("safety_copy")) == (rows_of(with_text) if safety_copy else {})
+    counts = counts_in(store)
+    assert (counts[1, "referrer", "https://a.example"], counts[1, "year", "2024-01-01"]) == (2, 3)
+
+
 def test_scheduled_runs_wait_until_the_stream_hands_the_store_back(spark, tmp_path, feed):
     store = make_store(spark, tmp_path, click_queue=[])
     start_compaction(feed.stream, store.root).awaitTermination()

@@ -1,9 +1,10 @@
 """The backfill: install a statistics store from a raw click history."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.functions.periods import grain_name
@@ -39,21 +40,22 @@ def backfill(
     scheduled runs. Only recent days get a row, and no month expires. Nothing is published or purged unless the
     written counters add up to the raw rows.
 
-    The history is scanned four times: for its ids and totals, for the periods, for the dimensions and for the
-    quarantine. Purging it takes a fifth scan only if ``up_to`` leaves some clicks in the queue.
+    The history is scanned three times: for the quarantine, which also gives its ids and totals, for the periods and
+    for the dimensions. Purging it takes a fourth scan only if ``up_to`` leaves some clicks in the queue.
     """
     store = Store(spark, root)
     store.link_buckets = link_buckets
     store.adopt(Tables(spark, {"click_queue": [history] if isinstance(history, str) else history}), ["click_queue"])
     raw = store.read("click_queue")
-    queued, expected = _ids_and_totals(raw, up_to)
+    fold = Fold(store, run_at, RunPolicy(expire=False, retention=retention))
+    queued, expected = _ids_and_totals(raw, up_to, fold.quarantine)
     store.id_ranges = dict.fromkeys(store.locations("click_queue"), queued)
     clicks, last_id = scan_click_snapshot(raw, queued.hi if up_to is None else up_to)
 
     seeded = record_run(store.read("run_log"), LogPosition(), 0, run_at)
     in_parallel(
         spark,
-        partial(Fold(store, run_at, RunPolicy(expire=False, retention=retention)).count, clicks),
+        partial(fold.count, clicks, quarantined=True),
         partial(store.replace, "run_log", record_run(seeded, LogPosition(run_id=1), last_id, run_at)),
     )
     if (written := _written_totals(store)) != expected:
@@ -65,14 +67,24 @@ def backfill(
     return store
 
 
-def _ids_and_totals(raw: DataFrame, up_to: int | None) -> tuple[IdRange, dict[str, int]]:
-    """The ids of the raw rows, and how many of them each complete counter, and the quarantine, must hold."""
+def _ids_and_totals(
+    raw: DataFrame, up_to: int | None, write: Callable[[DataFrame], None]
+) -> tuple[IdRange, dict[str, int]]:
+    """The ids of the raw rows, and how many of them each complete counter, and the quarantine, must hold.
+
+    They are observed while ``write`` goes through the rows to be counted. It must not shuffle these: only in a job's
+    last stage does Spark count a repeated task once.
+    """
     taken = F.isnotnull("click_id") if up_to is None else F.col("click_id") <= up_to
     counted = taken & is_countable()
     takes = {"month": counted, "year": counted, "quarantine": taken & ~is_countable()}
     takes.update({name: counted & F.isnotnull(name) for name in DIMENSIONS})
-    lo, hi, *totals = raw.agg(F.min("click_id"), F.max("click_id"), *map(F.count_if, takes.values())).first()
-    return NO_IDS if lo is None else IdRange(lo, hi), {name: total for name, total in zip(takes, totals) if total}
+    observation, totals = Observation(), (F.count_if(rule).alias(name) for name, rule in takes.items())
+    observed = raw.observe(observation, F.min("click_id").alias("lo"), F.max("click_id").alias("hi"), *totals)
+    write(observed.where(taken))
+    seen = observation.get
+    ids = NO_IDS if seen["lo"] is None else IdRange(seen["lo"], seen["hi"])
+    return ids, {name: seen[name] for name in takes if seen[name]}
 
 
 def _written_totals(store: Store) -> dict[str, int]:

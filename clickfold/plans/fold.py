@@ -12,7 +12,7 @@ from clickfold.operators import archive, dictionaries, merges
 from clickfold.operators.batches import IdRange
 from clickfold.operators.clicks import countable, uncountable
 from clickfold.operators.joins import fits_broadcast, probable_matches
-from clickfold.operators.retention import expire_time_counts
+from clickfold.operators.retention import admit_recent_days, expire_time_counts
 from clickfold.operators.rollups import clicks_by_period, sum_counts
 from clickfold.operators.run_log import LogPosition, record_run
 from clickfold.runtime import checkpointed, in_parallel, local_table, staging
@@ -91,17 +91,22 @@ class Fold:
         kept = f"{self.as_of} {policy.retention if policy.expire else 'without expiry'}"
         self._merged, self._appended = f"{_MERGED}, {kept}", f"with increments, {kept}"
 
-    def count(self, batch: DataFrame) -> None:
-        """Add a batch of raw rows to all counters and dictionaries, and quarantine those that cannot be counted."""
+    def count(self, batch: DataFrame, quarantined: bool = False) -> None:
+        """Add a batch of raw rows to all counters and dictionaries.
+
+        Those that cannot be counted go to the :meth:`quarantine`, unless the caller has ``quarantined`` them already.
+        """
         clicks = countable(batch).where("click_id IS NOT NULL")
         may_skip = not self.policy.append_increments and self._merged in map(self.store.stamps.get, COUNTER_KEYS)
         buckets = self.store.buckets_of(clicks) if may_skip else None
-        in_parallel(
-            self.store.spark,
-            partial(self._count_dimensions, clicks, buckets),
-            partial(self._count_periods, clicks, buckets),
-            partial(self.store.append, "quarantine", uncountable(batch)),
-        )
+        steps = [partial(self._count_dimensions, clicks, buckets), partial(self._count_periods, clicks, buckets)]
+        if not quarantined:
+            steps.append(partial(self.quarantine, batch))
+        in_parallel(self.store.spark, *steps)
+
+    def quarantine(self, batch: DataFrame) -> None:
+        """Set aside the raw rows that cannot be counted."""
+        self.store.append("quarantine", uncountable(batch))
 
     def expire(self) -> None:
         """Apply retention in a run that has nothing to count."""
@@ -151,7 +156,11 @@ class Fold:
             merged = merges.merge_time_counts(stored, delta, self.as_of, self.policy.retention)
             return expire_time_counts(merged, self.as_of, self.policy.retention) if self.policy.expire else merged
 
-        self._upsert("time_counts", clicks_by_period(clicks), merge, buckets)
+        delta = clicks_by_period(clicks)
+        if not self.store.locations("time_counts"):
+            # No stored day can grow, so days too old to open can go before they are counted and shuffled.
+            delta = admit_recent_days(delta, self.as_of, self.policy.retention)
+        self._upsert("time_counts", delta, merge, buckets)
 
     def _count_dimensions(self, clicks: DataFrame, buckets: set[int] | None) -> None:
         with staging(dictionaries.link_spellings(clicks)) as tallies:

@@ -306,6 +306,23 @@ def test_a_backfill_counts_up_to_its_snapshot_and_leaves_the_rest_queued(spark,
         backfill(spark, history, store.root, NOW)
 
 
+@pytest.mark.parametrize(
+    ("up_to", "counted", "quarantined", "queued", "checkpoint"),
+    [(None, 4, [3, 3, 6], [], 6), (3, 3, [3, 3], [5, 6], 3), (0, 0, [], [None, None, 1, 1, 2, 3, 3, 5, 6], 0)],
+)
+def test_a_backfill_takes_repeated_ids_and_passes_over_missing_ones(
+    spark, tmp_path, up_to, counted, quarantined, queued, checkpoint
+):
+    sound = [click(1), click(1), click(2, "2020-01-01", browser=None, referrer=None), click(5)]
+    odd = [click(None), click(None, None), click(3, url_id=None), click(3, None), click(6, owner_id=None)]
+    history = write_file(tmp_path / "history.parquet", "click_history", sound + odd)
+    store = backfill(spark, history, str(tmp_path / "store"), NOW, up_to=up_to)
+    assert sum(clicks for key, clicks in counts_in(store).items() if key[1] == "year") == counted
+    assert ids_in(store, "quarantine") == quarantined
+    assert rows_of(store.read("click_queue"), "click_id") == Counter((click_id,) for click_id in queued)
+    assert log_of(store)[-1] == (2, checkpoint, 0)
+
+
 def test_a_backfill_whose_counters_do_not_add_up_publishes_nothing(spark, tmp_path, history, monkeypatch):
     monkeypatch.setattr(fold, "clicks_by_period", lambda rows: rollups.clicks_by_period(rows.where("click_id > 99")))
     with pytest.raises(TotalsError):

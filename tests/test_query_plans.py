@@ -97,7 +97,8 @@ def scans_of(spark, table: str, job) -> int:
 @pytest.mark.parametrize(
     ("query", "most_scans"),
     [
-        (jobs.backfill, 4),
+        (jobs.backfill, 3),
+        (jobs.backfill_then_compact, 5),
         (dimensions.clicks_by_dimension, 1),
         (dimensions.clicks_by_referrer, 1),
         (reports.dimension_crosstab, 1),
@@ -108,6 +109,12 @@ def test_the_history_is_scanned_no_more_often_than_need_be(spark, awkward_site,
     assert 0 < scans_of(spark, "click_history", lambda: query(spark, awkward_site)) <= most_scans
 
 
+def test_a_backfill_drops_days_too_old_to_open_before_counting_them(spark, awkward_site):
+    plans = plans_run_by(spark, lambda: jobs.backfill(spark, awkward_site))
+    before_counting = re.search(r"^\(\d+\) Generate.*?^\(\d+\) HashAggregate", plans, re.MULTILINE | re.DOTALL)[0]
+    assert ">= 2024-02-14" in before_counting
+
+
 def test_a_later_run_reads_each_dictionary_once_and_neither_quarantine_nor_safety_copy(spark, tmp_path):
     store = make_store(spark, tmp_path, click_queue=[click(1), click(2, referrer="new"), click(3, None)])
     compact(spark, store.root, NOW, up_to=1)

@@ -7,6 +7,7 @@ from clickfold.operators import dictionaries, merges
 from clickfold.operators.joins import lookup
 from clickfold.plans.fold import reserve_ids
 from clickfold.plans.maintenance import dictionary_tables, publish_tables
+from clickfold.runtime import checkpointed
 from clickfold.schemas import TIME_KEY
 from clickfold.sources.store import Store, StoreError
 
@@ -27,7 +28,8 @@ def absorb(store: Store, other: Store) -> DataFrame:
     pairs = their_keys.join(assigned.ids, list(dictionaries.VALUE_KEY)).withColumn("source", F.lit(other.root))
     mapping = store.append("imported_ids", pairs).drop("source")
 
-    merged = merges.merge_dimension_counts(store.read("dimension_counts"), _translated(other, mapping))
+    # The store does not keep ``added``, so the caller would otherwise merge both stores again to get it.
+    merged = checkpointed(merges.merge_dimension_counts(store.read("dimension_counts"), _translated(other, mapping)))
     store.marks["absorbed stores"] = [*absorbed, other.root]
     publish_tables(
         store,

@@ -193,6 +193,20 @@ def test_absorbing_translates_ids_once(spark, tmp_path, ours):
         absorb(reopened(ours), theirs)
 
 
+def test_absorbing_reports_its_merge_without_reading_the_stores_again(spark, tmp_path):
+    stored = [(10, 1, "os", 1, 2), (9, 1, "os", 1, 3), (10, None, "os", 1, 4), (10, 1, "os", None, 5)]
+    imported = [(5, 1, "os", 7, 10), (5, 1, "os", 7, 10), (5, None, "os", 7, 1), (None, 2, "os", 8, 6)]
+    ours = make_store(spark, tmp_path / "ours", dict_os=[(1, "Plan"), (2, None)], dimension_counts=stored)
+    theirs = make_store(spark, tmp_path / "theirs", dict_os=[(7, "plan "), (8, "")], dimension_counts=imported)
+    report = absorb(ours, theirs)
+    assert report.inputFiles() == []
+
+    written = reopened(ours).read("dimension_counts")
+    assert rows_of(written) == rows_of(report, *written.columns)
+    merged = [(9, 1, 1, 25, 20), (10, None, 1, 5, 1), (10, 1, None, 5, 0), (None, 2, 3, 6, 6)]
+    assert rows_of(report, "owner_id", "url_id", "value_id", "clicks", "added") == dict.fromkeys(merged, 1)
+
+
 def test_a_store_whose_clicks_cannot_all_be_translated_is_not_absorbed(spark, tmp_path, ours):
     theirs = make_store(spark, tmp_path / "theirs", dimension_counts=[(5, 1, "os", 7, 10)])
     before = counts_in(ours)
